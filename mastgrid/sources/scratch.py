@@ -1,0 +1,44 @@
+"""Working storage that outlives any one executor."""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="mastgrid-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and return them without their lineage."""
+    return materialize_counted(rows)[0]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also tell how many rows there are."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
+    count = write_counted(rows, lambda observed: observed.write.parquet(path))
+    return spark.read.schema(rows.schema).parquet(path), count
+
+
+def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Write the rows with the given function and count them in the same pass."""
+    observation = Observation()
+    write(rows.observe(observation, F.count("*").alias("rows")))
+    return observation.get["rows"]
