@@ -1,9 +1,13 @@
 """Points and polygons as plain structs, planar in degrees.
 
-A point is ``struct<x, y, srid>``. A polygon holds its ``rings`` as written and, so that later steps
-need not walk them, its bounds, area, centroid and whether it is an axis-aligned rectangle.
+A point is ``struct<x, y, srid>``. A polygon holds its bounds, area and centroid, so that later steps need
+not walk its corners. Nearly all speed tiles are axis-aligned rectangles; their ``rings`` are null and a
+small ``corner_order`` stands in, which halves what is stored and shuffled. :func:`rings_of` gives the rings
+of any polygon as they were written.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +17,10 @@ from mastgrid.regions import BBox
 
 WGS84 = 4326
 WKT_PREFIX = "POLYGON("
+RINGS = "array<array<struct<x: double, y: double>>>"
+
+# The flags in a rectangle's corner_order: where its ring starts, and whether it first runs along x.
+_STARTS_EAST, _STARTS_NORTH, _X_FIRST = 1, 2, 4
 
 # Possessive quantifiers keep Java's matcher off the stack, however many corners a ring has.
 _GAP = r"[ \t\r\n]"
@@ -20,12 +28,16 @@ _PAIR = rf"{_GAP}*+{NUMBER}{_GAP}++{NUMBER}{_GAP}*+"
 _RING = rf"{_GAP}*+\({_PAIR}(?:,{_PAIR}){{3,}}+\){_GAP}*+"
 _ANY_POLYGON = rf"^POLYGON\({_RING}(?:,{_RING})*+\){_GAP}*+\z"
 
-# Nearly every speed tile is a rectangle written in one of these two ways, and then two corners tell all.
+# The two usual spellings of a rectangle, in which two corners tell all.
 _DEGREES = r"(-?\d{1,3}+(?:\.\d++)?+)"
 _BOX_X_FIRST = rf"^POLYGON\(\({_DEGREES} {_DEGREES}, ?{_DEGREES} \2, ?\3 {_DEGREES}, ?\1 \4, ?\1 \2\)\)\z"
 _BOX_Y_FIRST = rf"^POLYGON\(\({_DEGREES} {_DEGREES}, ?\1 {_DEGREES}, ?{_DEGREES} \3, ?\4 \2, ?\1 \2\)\)\z"
 
 
+def _vertex(x: str, y: str) -> str:
+    return f"named_struct('x', {x}, 'y', {y})"
+
+
 def point(x: Column, y: Column, srid: int = WGS84) -> Column:
     """The point at x, y; null if either is null."""
     return F.when(
@@ -38,17 +50,23 @@ def rectangle(x1: str, y1: str, x2: str, y2: str, x_first: str = "true") -> Colu
 
     Its ring starts at the first corner and runs along x first, or along y where ``x_first`` is false.
     """
-    start, opposite = _vertex(x1, y1), _vertex(x2, y2)
-    second = _vertex(f"IF({x_first}, {x2}, {x1})", f"IF({x_first}, {y1}, {y2})")
-    fourth = _vertex(f"IF({x_first}, {x1}, {x2})", f"IF({x_first}, {y2}, {y1})")
+    return F.expr(f"CASE WHEN {x1} != {x2} AND {y1} != {y2} THEN {_rectangle(x1, y1, x2, y2, x_first)} END")
+
+
+def rings_of(polygon: str, vertex: Callable[[str, str], str] = _vertex) -> Column:
+    """A polygon's closed rings, with each corner as the SQL that ``vertex`` makes of its x and y."""
+    x1, y1, x2, y2 = (
+        f"IF({polygon}.corner_order & {flag} = 0, {polygon}.{axis}{usual}, {polygon}.{axis}{other})"
+        for usual, other in (("min", "max"), ("max", "min"))
+        for axis, flag in (("x", _STARTS_EAST), ("y", _STARTS_NORTH))
+    )
+    start, along_x, opposite, along_y = vertex(x1, y1), vertex(x2, y1), vertex(x2, y2), vertex(x1, y2)
     return F.expr(f"""
-        CASE WHEN {x1} != {x2} AND {y1} != {y2} THEN named_struct(
-            'rings', array(array({start}, {second}, {opposite}, {fourth}, {start})),
-            'xmin', least({x1}, {x2}), 'ymin', least({y1}, {y2}),
-            'xmax', greatest({x1}, {x2}), 'ymax', greatest({y1}, {y2}),
-            'area', abs(({x2} - {x1}) * ({y2} - {y1})),
-            'centroid_x', ({x1} + {x2}) / 2, 'centroid_y', ({y1} + {y2}) / 2,
-            'is_rectangle', true, 'srid', {WGS84})
+        CASE WHEN {polygon}.rings IS NOT NULL
+             THEN transform({polygon}.rings, ring -> transform(ring, corner -> {vertex("corner.x", "corner.y")}))
+             WHEN {polygon}.corner_order & {_X_FIRST} = 0
+             THEN array(array({start}, {along_y}, {opposite}, {along_x}, {start}))
+             ELSE array(array({start}, {along_x}, {opposite}, {along_y}, {start}))
         END""")
 
 
@@ -126,8 +144,17 @@ def _coordinates(pair: str) -> tuple[str, str]:
     return f"double(substring_index({pair}, ' ', 1))", f"double(substring_index({pair}, ' ', -1))"
 
 
-def _vertex(x: str, y: str) -> str:
-    return f"named_struct('x', {x}, 'y', {y})"
+def _rectangle(x1: str, y1: str, x2: str, y2: str, x_first: str) -> str:
+    return f"""named_struct(
+        'xmin', least({x1}, {x2}), 'ymin', least({y1}, {y2}),
+        'xmax', greatest({x1}, {x2}), 'ymax', greatest({y1}, {y2}),
+        'area', abs(({x2} - {x1}) * ({y2} - {y1})),
+        'centroid_x', ({x1} + {x2}) / 2, 'centroid_y', ({y1} + {y2}) / 2,
+        'is_rectangle', true,
+        'corner_order', IF({x1} > {x2}, {_STARTS_EAST}, 0) + IF({y1} > {y2}, {_STARTS_NORTH}, 0)
+                        + IF({x_first}, {_X_FIRST}, 0),
+        'rings', CAST(NULL AS {RINGS}),
+        'srid', {WGS84})"""
 
 
 def _polygon(rings: str) -> str:
@@ -144,16 +171,19 @@ def _polygon(rings: str) -> str:
             named_struct('area', m.area + t.area, 'x', m.x + t.area * t.x, 'y', m.y + t.area * t.y))"""
     a, b, c, d = (f"{shell}[{corner}]" for corner in range(4))
     polygon = f"""
-        CASE WHEN forall({rings}, ring -> ring[0] = element_at(ring, -1))
-              AND moments.area > 0 AND moments.area < double('Infinity') THEN named_struct(
-            'rings', {rings},
-            'xmin', array_min({xs}), 'ymin', array_min({ys}),
-            'xmax', array_max({xs}), 'ymax', array_max({ys}),
-            'area', moments.area,
-            'centroid_x', {x0} + moments.x / moments.area, 'centroid_y', {y0} + moments.y / moments.area,
-            'is_rectangle', size({rings}) = 1 AND size({shell}) = 5
-                AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x
-                  OR {a}.x = {b}.x AND {b}.y = {c}.y AND {c}.x = {d}.x AND {d}.y = {a}.y),
-            'srid', {WGS84})
+        CASE WHEN exists({rings}, ring -> ring[0] != element_at(ring, -1))
+               OR NOT (moments.area > 0 AND moments.area < double('Infinity'))
+             THEN NULL
+             WHEN size({rings}) = 1 AND size({shell}) = 5
+              AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x
+                OR {a}.x = {b}.x AND {b}.y = {c}.y AND {c}.x = {d}.x AND {d}.y = {a}.y)
+             THEN {_rectangle(f"{a}.x", f"{a}.y", f"{c}.x", f"{c}.y", f"{a}.y = {b}.y")}
+             ELSE named_struct(
+                'xmin', array_min({xs}), 'ymin', array_min({ys}),
+                'xmax', array_max({xs}), 'ymax', array_max({ys}),
+                'area', moments.area,
+                'centroid_x', {x0} + moments.x / moments.area,
+                'centroid_y', {y0} + moments.y / moments.area,
+                'is_rectangle', false, 'corner_order', 0, 'rings', {rings}, 'srid', {WGS84})
         END"""
     return let("moments", moments, polygon)

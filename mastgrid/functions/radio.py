@@ -21,8 +21,10 @@ _LOOSE_SUBSTRINGS = {"5G": FIVE_G, "LTE": LTE, "UMTS": "3G", "GSM": "2G"}
 def technology(radio: Column | str = "radio") -> Column:
     """5G, LTE, 3G, 2G or OTHER. The newest generation named wins; case is ignored and spaces are not."""
     label = F.upper(radio)
+    # Spares most rows the pattern.
+    may_be_5g = label.contains("NR") | label.contains(FIVE_G)
     return (
-        F.when(label.rlike(_5G_PATTERN), FIVE_G)
+        F.when(may_be_5g & label.rlike(_5G_PATTERN), FIVE_G)
         .when(label.contains(LTE), LTE)
         .when(label.isin(*_3G_LABELS), "3G")
         .when(label.isin(*_2G_LABELS), "2G")

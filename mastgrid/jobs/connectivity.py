@@ -196,7 +196,7 @@ def _outputs(
 ) -> dict[str, Callable[[], object]]:
     """The writes of all tables and layers by name. They do not depend on each other."""
     writes = {}
-    in_files = measured.coalesce(max(math.ceil(count / FEATURES_PER_FILE), 1))
+    in_files = _in_partitions(measured, max(math.ceil(count / FEATURES_PER_FILE), 1))
     for label in (ALL, *labels):
         name, layer = names.layers[label], in_files.select("geom", *_layer_columns(label))
         writes[f"layer.{label}"] = partial(write_layer, layer, f"{layers_dir}/{name}", name if named_layers else None)
@@ -205,6 +205,10 @@ def _outputs(
     return writes
 
 
+def _in_partitions(scan: DataFrame, count: int) -> DataFrame:
+    return scan.coalesce(count) if scan.rdd.getNumPartitions() >= count else scan.repartition(count, "tile_id")
+
+
 def _layer_columns(label: str) -> list[str]:
     return ["tile_id", count_column(label), *SPEEDS, *([] if label == ALL else [distance_column(label)])]
 

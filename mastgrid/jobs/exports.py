@@ -42,7 +42,7 @@ def export_tower_points(towers: DataFrame, folder: str, technology: str | None =
     """Export each listing, or each of one technology, as a point with its raw radio label."""
     if technology is not None:
         towers = filter_radio(normalize_radio(towers), technology)
-    return _logged(write_layer(spread(ensure_geometry(towers).select("geom", "radio")), folder, "towers"), folder)
+    return _logged(write_layer(ensure_geometry(towers).select("geom", "radio"), folder, "towers"), folder)
 
 
 def export_shards(tiles: DataFrame, folder: str, zoom: int = SHARD_ZOOM) -> DataFrame:
@@ -89,7 +89,7 @@ def region_tile_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 def tower_points_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the point layer that the density map is drawn from and return its features."""
     folder = f"{output_dir or new_folder(spark, 'export')}/layers/tower_points"
-    export_tower_points(read_table(spark, data_dir, "towers"), folder)
+    export_tower_points(spread(read_table(spark, data_dir, "towers")), folder)
     features = read_layer(spark, folder, "radio string", POINT)
     return features.selectExpr("geometry_type", "coordinates[0] AS lon", "coordinates[1] AS lat", "radio")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.operators.ordered import latest
+from mastgrid.operators.skew import spread
 from mastgrid.plans.harvest import (
     count_requests,
     open_requests,
@@ -47,7 +48,7 @@ def harvest_areas(
     spark = warehouse.spark
     requests = count_requests(areas if radio is None else areas.withColumn("radio", F.lit(radio)))
     counts = materialize(with_outcomes(requests, service.call(requests, COUNT), COUNT))
-    requests = page_requests(counts)
+    requests = page_requests(spread(counts))
     pages = materialize(with_outcomes(requests, service.call(requests, PAGE), PAGE))
     lines = page_lines(pages).select("area_id", "bbox", "page_offset", "line_no", "csv_line")
 

@@ -1,16 +1,15 @@
 """Towers-per-tile counts that follow the change feed without being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.radio import BROADBAND
-from mastgrid.operators.containment import aggregate_in_shapes
+from mastgrid.operators.containment import PreparedShapes
 from mastgrid.operators.feeds import UPDATES, is_upsert, last_updates, valid_updates
-from mastgrid.operators.skew import spread
-from mastgrid.operators.tiles import shaped, with_site_totals
+from mastgrid.operators.tiles import shaped
 from mastgrid.operators.towers import count_at_sites, label_counts, located_towers
 from mastgrid.schemas import CELL, POSITION
-from mastgrid.sources.scratch import materialize, new_folder
+from mastgrid.sources.scratch import materialize, materialize_sized, new_folder
 from mastgrid.sources.tables import read_tables
 from mastgrid.sources.versioned import VersionedTable
 
@@ -30,14 +29,14 @@ class TileCounts:
         schema = ", ".join(f"{name} bigint" for name in ("tile_id", *COUNTS))
         self.counts = VersionedTable(spark, f"{folder}/counts", schema, _sum_per_tile)
         self.cells = VersionedTable(spark, f"{folder}/changed_cells", UPDATES, last_updates)
-        self._shapes = materialize(shaped(spread(tiles)).select("tile_id", "geom"))
+        self._shapes = PreparedShapes(shaped(tiles).select("tile_id", "geom"))
         self._towers = towers
 
     def build(self) -> None:
         """Count the towers of every shaped tile, unless counts are stored already."""
         if self.counts.version == 0 and self._towers is not None:
             sites = count_at_sites(located_towers(self._towers), label_counts(*BROADBAND))
-            self.counts.replace(with_site_totals(self._shapes, sites))
+            self.counts.replace(self._shapes.aggregate(sites, _sums()).drop("geom").fillna(0))
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Merge a batch of the feed and return by how much each affected tile's counts changed."""
@@ -45,9 +44,9 @@ class TileCounts:
         # If the run stops before the cells are committed too, the next batch replaces that commit.
         version = self.cells.version
         updates = materialize(last_updates(valid_updates(feed)))
-        sums = [F.sum(name).alias(name) for name in COUNTS]
-        matched = aggregate_in_shapes(self._shapes, self._site_changes(updates), sums, how="inner")
-        changes = materialize(matched.drop("geom"))
+        # Once stored, the changes have a known size, and Spark sends few of them to the shapes unshuffled.
+        sites = materialize_sized(self._site_changes(updates))
+        changes = materialize(self._shapes.aggregate(sites, _sums(), how="inner").drop("geom"))
         self.counts.merge(changes, batch=version)
         self.cells.merge(updates)
         return changes
@@ -78,5 +77,9 @@ def tile_counts_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in COUNTS]
+
+
 def _sum_per_tile(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("tile_id").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    return counts.groupBy("tile_id").agg(*_sums())

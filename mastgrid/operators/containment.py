@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import let
-from mastgrid.functions.geometry import edges_of, passes_east_of, side_of_edge
+from mastgrid.functions.geometry import RINGS, edges_of, passes_east_of, rings_of, side_of_edge
+from mastgrid.sources.scratch import materialize_observed, materialize_sized
 
 # Cell sides in degrees. Powers of two make every cell border exact in floating point.
 _CELL_SIDES = (1 / 64, 1.0, 64.0)
@@ -41,12 +42,8 @@ def points_in_shapes(shapes: DataFrame, points: DataFrame) -> DataFrame:
     The result has the columns of both sides except ``geom``. A point lies in one cell of each grid, so no
     pair comes twice; a point on an edge that polygons share pairs with each of them.
     """
-    pieces = _pieces(shapes.withColumn("_side", _own_side()))
-    placed = _on_grids(points, _sides_in_use(shapes)).select(
-        *points.columns, _cell("floor(lon / _side)", "floor(lat / _side)")
-    )
-    # Spark estimates the pieces at the size of the uncut shapes; the hint keeps it from broadcasting them.
-    matches = pieces.hint("merge").join(placed, "_cell").where(_PIECE_HOLDS_POINT)
+    shapes, sides = _stored_with_sides(shapes)
+    matches = _match(_unbroadcast(_own_pieces(shapes)), points, sides)
     return matches.select(*_attributes(shapes), *points.columns)
 
 
@@ -62,15 +59,28 @@ def aggregate_in_shapes(
     Copies of one polygon are matched once, so many copies over many points cost their sum and not their
     product. With ``how="left"`` a shape without points keeps one row, with null aggregates.
     """
-    totals = points_in_shapes(distinct_shapes(shapes), points).groupBy(*_SHAPE_ID, *by).agg(*aggregates)
-    return _with_shape_id(shapes).join(totals, _SHAPE_ID, how).drop(*_SHAPE_ID)
+    return PreparedShapes(shapes, keep_pieces=False).aggregate(points, aggregates, by, how)
 
 
 def distinct_shapes(shapes: DataFrame) -> DataFrame:
     """One row per distinct polygon, with no more of ``geom`` than the joins of this module need."""
-    rings = F.expr("IF(geom.is_rectangle, NULL, geom.rings) AS rings")
-    outline = F.struct(*(f"geom.{bound}" for bound in _BOUNDS), "geom.is_rectangle", rings)
-    return _with_shape_id(shapes).groupBy(*_SHAPE_ID).agg(F.first(outline).alias("geom"))
+    return _one_per_shape_id(_with_shape_id(shapes))
+
+
+class PreparedShapes:
+    """Polygons that are cut once and stored, for jobs that match one batch of points after another."""
+
+    def __init__(self, shapes: DataFrame, keep_pieces: bool = True):
+        self._shapes, self._sides = _stored_with_sides(_with_shape_id(shapes))
+        pieces = _own_pieces(_one_per_shape_id(self._shapes))
+        self._pieces = materialize_sized(pieces) if keep_pieces else _unbroadcast(pieces)
+
+    def aggregate(
+        self, points: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = (), how: str = "left"
+    ) -> DataFrame:
+        """:func:`aggregate_in_shapes` for these shapes."""
+        totals = _match(self._pieces, points, self._sides).groupBy(*_SHAPE_ID, *by).agg(*aggregates)
+        return self._shapes.join(totals, _SHAPE_ID, how).drop(*_SHAPE_ID)
 
 
 def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -79,15 +89,18 @@ def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     The result has the columns of both sides except ``geom``, and ``overlap`` in square degrees. A pair's
     area may be spread over several rows; pairs that only touch have none.
     """
-    sides = _sides_in_use(shapes).union(_sides_in_use(boxes))
+    shapes, shape_sides = _stored_with_sides(shapes)
+    boxes, box_sides = _stored_with_sides(boxes)
+    sides = sorted({*shape_sides, *box_sides})
 
-    def cut(rows: DataFrame, own_grid: str, as_rectangles: bool) -> DataFrame:
+    def cut(rows: DataFrame, own_grid: str) -> DataFrame:
         placed = _on_grids(rows, sides).where(F.col("_side") >= _own_side())
-        geom = F.col("geom").withField("is_rectangle", F.lit(as_rectangles))
-        return _pieces(placed.withColumns({own_grid: F.col("_side") == _own_side(), "geom": geom}))
+        return _pieces(placed.withColumn(own_grid, F.col("_side") == _own_side()))
 
-    pieces = cut(shapes, "_shape_grid", as_rectangles=False)
-    clipped = cut(boxes, "_box_grid", as_rectangles=True).selectExpr(
+    outlines = shapes.withColumn("geom", F.col("geom").withField("rings", rings_of("geom")))
+    pieces = cut(outlines, "_shape_grid")
+    rectangles = boxes.withColumn("geom", F.col("geom").withField("rings", F.lit(None).cast(RINGS)))
+    clipped = cut(rectangles, "_box_grid").selectExpr(
         *_attributes(boxes),
         "_cell",
         "_box_grid",
@@ -97,11 +110,26 @@ def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
         "least(_ymax, _north) - _bottom AS _height",
     )
     # A pair meets on the grid of its larger member only.
-    pairs = pieces.hint("merge").join(clipped, "_cell").where("_shape_grid OR _box_grid")
+    pairs = _unbroadcast(pieces).join(clipped, "_cell").where("_shape_grid OR _box_grid")
     overlap = f"filter(array({_shared_area()}), area -> area > {_NEGLIGIBLE_SHARE} * _width * _height)"
     return pairs.select(*_attributes(shapes), *_attributes(boxes), F.explode(F.expr(overlap)).alias("overlap"))
 
 
+def _match(pieces: DataFrame, points: DataFrame, sides: list[float]) -> DataFrame:
+    placed = _on_grids(points, sides).select(*points.columns, _cell("floor(lon / _side)", "floor(lat / _side)"))
+    return pieces.join(placed, "_cell").where(_PIECE_HOLDS_POINT)
+
+
+def _unbroadcast(pieces: DataFrame) -> DataFrame:
+    """Rule out a broadcast, which Spark would consider because it takes the pieces for uncut shapes."""
+    return pieces.hint("merge")
+
+
+def _one_per_shape_id(shapes: DataFrame) -> DataFrame:
+    outline = F.struct(*(f"geom.{part}" for part in (*_BOUNDS, "rings")))
+    return shapes.groupBy(*_SHAPE_ID).agg(F.first(outline).alias("geom"))
+
+
 def _with_shape_id(shapes: DataFrame) -> DataFrame:
     """Add 128 bits that are equal for copies of a polygon."""
     hashes = F.xxhash64("geom.rings"), F.xxhash64(*(f"geom.{bound}" for bound in _BOUNDS))
@@ -118,14 +146,18 @@ def _own_side() -> Column:
     return F.expr(f"CASE {fits} ELSE {_CELL_SIDES[-1]}D END")
 
 
-def _sides_in_use(shapes: DataFrame) -> DataFrame:
-    return shapes.select(_own_side().alias("_side")).distinct()
+def _stored_with_sides(shapes: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The shapes, computed once, and the grids that they use. Points need only be put on those."""
+    stored, sides = materialize_observed(shapes, F.collect_set(_own_side()))
+    return stored, sorted(sides)
+
 
+def _on_grids(rows: DataFrame, sides: list[float]) -> DataFrame:
+    return rows.withColumn("_side", F.explode(F.lit(sides).cast("array<double>")))
 
-def _on_grids(rows: DataFrame, sides: DataFrame) -> DataFrame:
-    """One copy of each row per grid in ``sides``, which has a few rows at most."""
-    copies = rows.withColumn("_side", F.explode(F.lit(list(_CELL_SIDES))))
-    return copies.join(F.broadcast(sides), "_side", "left_semi")
+
+def _own_pieces(shapes: DataFrame) -> DataFrame:
+    return _pieces(shapes.withColumn("_side", _own_side()))
 
 
 def _cell(column: str, row: str) -> Column:
@@ -150,7 +182,7 @@ def _pieces(shapes: DataFrame) -> DataFrame:
     outlines = shapes.selectExpr(
         *_attributes(shapes),
         *(f"geom.{bound} AS _{bound}" for bound in _BOUNDS),
-        f"IF(geom.is_rectangle, NULL, {edges_of('geom.rings')}) AS _edges",
+        f"{edges_of('geom.rings')} AS _edges",
     )
     kept = [name for name in outlines.columns if name != "_edges"]
     strips = outlines.withColumn("_column", _cells_along("x")).selectExpr(
@@ -178,8 +210,9 @@ def _shared_area() -> str:
 
     Each edge adds or takes away the part of the rectangle that lies west of it.
     """
-    low, high = (f"least(greatest(e.{y} - _bottom, 0D), _height)" for y in ("y1", "y2"))
-    x_low, x_high = (f"e.x1 - _left + (e.x2 - e.x1) * ({y} - (e.y1 - _bottom)) / (e.y2 - e.y1)" for y in (low, high))
+    x_low, x_high = (
+        f"e.x1 - _left + (e.x2 - e.x1) * (rise[{end}] - (e.y1 - _bottom)) / (e.y2 - e.y1)" for end in (0, 1)
+    )
     near, far = (f"least(greatest(span[{end}], 0D), _width)" for end in (0, 1))
     mean_width = let(
         "span",
@@ -187,7 +220,13 @@ def _shared_area() -> str:
         f"""IF({near} = {far}, {near},
                (({far} - {near}) * ({far} + {near}) / 2 + _width * (span[1] - {far})) / (span[1] - span[0]))""",
     )
-    return f"""
-        aggregate(_edges, _winding * _width * _height, (area, e) -> area + e.sense * (
-            IF({high} > {low}, ({high} - {low}) * {mean_width}, 0D)
-            + _width * ({low} * int(e.x1 >= _east) - {high} * int(e.x2 >= _east))))"""
+    west_of_edge = let(
+        "rise",
+        "array(least(greatest(e.y1 - _bottom, 0D), _height), least(greatest(e.y2 - _bottom, 0D), _height))",
+        f"""IF(rise[1] > rise[0], (rise[1] - rise[0]) * {mean_width}, 0D)
+            + _width * (rise[0] * int(e.x1 >= _east) - rise[1] * int(e.x2 >= _east))""",
+    )
+    matters = """e.y2 > _bottom AND (e.x1 > _left OR e.x2 > _left)
+                 AND (e.y1 - _bottom < _height OR e.x1 >= _east OR e.x2 >= _east)"""
+    return f"""aggregate(filter(_edges, e -> {matters}), _winding * _width * _height,
+                         (area, e) -> area + e.sense * {west_of_edge})"""

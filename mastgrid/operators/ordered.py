@@ -39,7 +39,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, slice_width: f
     of the key. No task sees more of a key than the distinct values in a range of ``slice_width``.
     """
     values = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
-    values = values.withColumn("_slice", F.floor(F.col(value) / slice_width))
+    values = materialize(values.withColumn("_slice", F.floor(F.col(value) / slice_width)))
     group = Window.partitionBy(*keys)
     slices = values.groupBy(*keys, "_slice").agg(F.sum("ties").alias("_rows"))
     offsets = slices.select(
@@ -74,7 +74,7 @@ def with_adjacent(
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     hour = [*keys, "_hour"]
-    sliced = rows.withColumns({"_hour": hour_start(order[0]), "_value": value})
+    sliced = materialize(rows).withColumns({"_hour": hour_start(order[0]), "_value": value})
     candidate = F.when(F.isnotnull("_value"), F.struct(*order, "_value"))
     hours = sliced.groupBy(*hour).agg(closing(candidate)["_value"].alias("_closing"))
     handed_on = hours.select(*hour, closest("_closing", keys, ["_hour"]).alias("_handed_on"))

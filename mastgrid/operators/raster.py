@@ -6,36 +6,32 @@ them overlap.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mastgrid.functions.binding import computed_once
 from mastgrid.functions.sphere import EARTH_RADIUS_M
 from mastgrid.operators.components import connected_components, lowest_connected
+from mastgrid.operators.skew import fan_out
 from mastgrid.schemas import POSITION
 from mastgrid.sources.scratch import materialize
 
 _ROWS_PER_DEGREE = 768
 _PIXELS_PER_DEGREE = 2048
 _WORDS_PER_DEGREE = _PIXELS_PER_DEGREE // 64
+_PATCHES_PER_DEGREE = 16
 
 _ROW_LATITUDE = f"((row_no + 0.5D) / {_ROWS_PER_DEGREE} - 90)"
 _EQUATOR_PIXEL_KM2 = (np.pi / 180 * EARTH_RADIUS_M / 1000) ** 2 / _ROWS_PER_DEGREE / _PIXELS_PER_DEGREE
 
-_PART = pa.schema(
-    {
-        "part_no": pa.int32(),
-        "area_km2": pa.float64(),
-        "rings": pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))),
-        "contacts": pa.list_(pa.int64()),
-    }
-)
-_PART_COLUMNS = (
-    "part_no int, area_km2 double, rings array<array<struct<x: double, y: double>>>, contacts array<bigint>"
-)
+_PART = "part_no int, area_km2 double, rings array<array<array<double>>>, contacts array<bigint>"
+_DECIMALS = 6
 
 
 def paint_discs(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,7 +50,9 @@ def paint_discs(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     half_width = F.expr(f"degrees(2 * asin(sqrt(least(greatest({haversine}, 0D), 1D))))")
     spans = (
-        widest.withColumn("row_no", F.expr(f"explode(sequence({south}, {north}))"))
+        # Neighbouring discs are brought together first, so that most overlaps vanish before the shuffle.
+        fan_out(widest, *keys, *(F.floor(F.col(axis) * _PATCHES_PER_DEGREE) for axis in POSITION))
+        .withColumn("row_no", F.expr(f"explode(sequence({south}, {north}))"))
         .withColumn("half_width", computed_once(half_width))
         .selectExpr(
             *keys,
@@ -77,7 +75,7 @@ def painted_km2() -> Column:
 
 
 def trace_outlines(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The painted areas as valid polygons ``geom`` with holes, each with ``part_id`` and ``area_km2``.
+    """The painted areas as valid GeoJSON polygons ``geom`` with holes, each with ``part_id`` and ``area_km2``.
 
     Tracing is done per sheet of one degree square, which bounds the size of a task and of a polygon. Parts
     that meet at a sheet's border have the same ``outline_id``.
@@ -87,13 +85,15 @@ def trace_outlines(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
         "*", f"word DIV {_WORDS_PER_DEGREE} AS sheet_x", f"row_no DIV {_ROWS_PER_DEGREE} AS sheet_y"
     )
 
+    part_schema = to_arrow_schema(StructType.fromDDL(_PART))
+
     def trace(words: pa.Table) -> pa.Table:
-        parts = pa.Table.from_pylist(list(_trace_sheet(words)), _PART)
+        parts = pa.Table.from_pylist(list(_trace_sheet(words)), part_schema)
         for name in sheet:
             parts = parts.append_column(name, pa.repeat(words[name][0], len(parts)))
         return parts
 
-    traced = sheets.groupBy(*sheet).applyInArrow(trace, f"{_PART_COLUMNS}, {sheets.select(*sheet).schema.toDDL()}")
+    traced = sheets.groupBy(*sheet).applyInArrow(trace, f"{_PART}, {sheets.select(*sheet).schema.toDDL()}")
     parts = materialize(traced.withColumn("part_id", F.xxhash64(*sheet, "part_no")))
     links = (
         parts.withColumn("contact", F.explode("contacts"))
@@ -103,7 +103,11 @@ def trace_outlines(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     outlines = connected_components(links.select("a", "b").distinct()).toDF("part_id", "outline_id")
     return parts.join(outlines, "part_id", "left").selectExpr(
-        "struct(rings) AS geom", *keys, "coalesce(outline_id, part_id) AS outline_id", "part_id", "area_km2"
+        "named_struct('type', 'Polygon', 'coordinates', rings) AS geom",
+        *keys,
+        "coalesce(outline_id, part_id) AS outline_id",
+        "part_id",
+        "area_km2",
     )
 
 
@@ -115,11 +119,11 @@ def _trace_sheet(words: pa.Table) -> Iterator[dict]:
     following, part_of_run = _link_edges(x, head_y)
 
     rings = {}
-    is_corner = x != x[following]
+    lon = (x / _PIXELS_PER_DEGREE - 180).round(_DECIMALS).tolist()
+    lat = (head_y / _ROWS_PER_DEGREE - 90).round(_DECIMALS).tolist()
     for cycle in _cycles(following.tolist()):
-        turns = cycle[is_corner[cycle]]
-        lon = np.column_stack([x[turns], x[following[turns]]]).ravel() / _PIXELS_PER_DEGREE - 180
-        ring = list(zip(lon.tolist(), (head_y[turns].repeat(2) / _ROWS_PER_DEGREE - 90).tolist()))
+        turns = [(edge, then) for edge, then in pairwise([*cycle, cycle[0]]) if lon[edge] != lon[then]]
+        ring = [[lon[end], lat[turn[0]]] for turn in turns for end in turn]
         # A part's first run is its southernmost, so its outer ring is found before its holes.
         rings.setdefault(part_of_run[cycle[0] // 2], []).append([*ring, ring[0]])
 
@@ -135,12 +139,14 @@ def _trace_sheet(words: pa.Table) -> Iterator[dict]:
 def _runs(words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first pixel and the pixel after the last of each painted stretch, from south-west to north-east."""
     row, word, bits = (np.asarray(words[name], dtype=np.int64) for name in ("row_no", "word", "bits"))
-    dense = np.zeros((np.ptp(row) + 1, np.ptp(word) + 1), dtype="<i8")
-    dense[row - row.min(), word - word.min()] = bits
-    pixels = np.unpackbits(dense.view(np.uint8), axis=1, bitorder="little")
-    rows, changes = np.nonzero(np.diff(np.pad(pixels, ((0, 0), (1, 1)))))
-    changes += word.min() * 64
-    return rows[::2] + row.min(), changes[::2], changes[1::2]
+    order = np.lexsort((word, row))
+    pixels = np.unpackbits(bits[order, None].astype("<i8").view(np.uint8), axis=1, bitorder="little")
+    which, bit = np.nonzero(np.diff(pixels, prepend=np.uint8(0), append=np.uint8(0)))
+    row, x = row[order][which], word[order][which] * 64 + bit
+    # A stretch that goes on in the next word ends and starts again at one pixel.
+    seam = np.flatnonzero((np.diff(row) == 0) & (np.diff(x) == 0))
+    row, x = np.delete([row, x], np.append(seam, seam + 1), axis=1)
+    return row[::2], x[::2], x[1::2]
 
 
 def _link_edges(x: np.ndarray, head_y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +174,7 @@ def _link_edges(x: np.ndarray, head_y: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return successors(order), part_of_run
 
 
-def _cycles(following: list[int]) -> Iterator[np.ndarray]:
+def _cycles(following: list[int]) -> Iterator[list[int]]:
     seen = [False] * len(following)
     for edge in range(len(following)):
         cycle = []
@@ -177,7 +183,7 @@ def _cycles(following: list[int]) -> Iterator[np.ndarray]:
             cycle.append(edge)
             edge = following[edge]
         if cycle:
-            yield np.array(cycle)
+            yield cycle
 
 
 def _border_contacts(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, Sequence[int]]]:

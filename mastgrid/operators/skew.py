@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 20_000
@@ -11,13 +11,21 @@ ROWS_PER_SALT = 20_000
 _MAX_SALTED_KEYS = 10_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores, ahead of costly work per row.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that would leave most of them idle, ahead of costly work per row.
 
-    Large splittable inputs pass through untouched.
+    This helps with small or unsplittable files. A scan with enough splits passes through untouched.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows that are each about to become many.
+
+    The number of partitions is fixed, because Spark would otherwise merge them by their small size now.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def salted_join(

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastgrid.functions.geometry import rings_of
 from mastgrid.functions.tile_units import BUFFER, EXTENT, PIXEL, map_bounds
 from mastgrid.functions.webmap import clamp, mercator_x, mercator_y
 
@@ -32,7 +33,7 @@ def cut_polygons(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
     bounds = map_bounds()
     projected = shapes.select(
         *kept,
-        F.transform("geom.rings", lambda ring: F.flatten(F.transform(ring, on_map))).alias("rings"),
+        F.transform(rings_of("geom"), lambda ring: F.flatten(F.transform(ring, on_map))).alias("rings"),
         F.greatest(bounds["east"] - bounds["west"], bounds["south"] - bounds["north"]).alias("extent"),
     )
     per_zoom = projected.withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<int>")))

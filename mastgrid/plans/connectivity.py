@@ -18,6 +18,8 @@ from mastgrid.sources.warehouse import Warehouse
 
 SPEEDS = ["avg_download_kbps", "avg_upload_kbps"]
 
+_TILE = ["tile_id", "geom", "avg_d_kbps", "avg_u_kbps"]
+
 
 def count_column(label: str) -> str:
     """The name of the count of one technology's towers, or of ``all``."""
@@ -35,7 +37,7 @@ def count_towers(tiles: DataFrame, towers: DataFrame, *labels: str, column: str
     Every listing counts, a tower on a shared edge counts in each tile, and an empty tile gets 0.
     """
     counts = label_counts(*labels, column=column)
-    counted = with_site_totals(shaped(tiles), count_at_sites(located_towers(towers), counts))
+    counted = with_site_totals(shaped(tiles).select(*_TILE), count_at_sites(located_towers(towers), counts))
     return counted.select("tile_id", *counts, *_speeds())
 
 
@@ -77,13 +79,15 @@ def tile_connectivity(
     counts: Sequence[str] = BROADBAND,
     distances: Sequence[str] = BROADBAND,
     column: str = "radio_norm",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The shaped tiles with centroid, speeds, counts of the given labels and distances to some of them.
 
     The towers are scanned and joined once, and distances see all of them, also those far from any tile.
+    ``keep`` names further tile columns to pass on.
     """
     sites = materialize(count_at_sites(located_towers(towers), label_counts(*counts, column=column)))
-    measured = with_site_totals(shaped_tiles(tiles), sites)
+    measured = shaped_tiles(with_site_totals(shaped(tiles).select(*_TILE, *keep), sites))
     for label in distances:
         equipped = sites.where(F.col(count_column(label)) > 0)
         measured = with_nearest_distance(measured, equipped, distance_column(label))
@@ -94,7 +98,7 @@ def towers_per_tile(spark: SparkSession, data_dir: str, region: BBox | None = No
     """Towers and speeds of every tile, or of the tiles that touch a region."""
     tiles, towers = read_tables(spark, data_dir, "speed_tiles", "towers")
     if region is not None:
-        tiles = materialize(filter_bbox(shaped(tiles), region))
+        tiles = materialize(filter_bbox(shaped(tiles), region).select(*_TILE))
         towers = _within_extent(towers, tiles)
     return count_towers(tiles, towers)
 
@@ -143,32 +147,43 @@ def speed_vs_distance(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def tile_lte_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """LTE towers, speeds and distance to LTE of every tile."""
-    return technology_summary(towers_per_tile_lte(spark, data_dir), nearest_lte_distance(spark, data_dir))
+    return _summary(*_parsed_tiles_and_towers(spark, data_dir), LTE)
 
 
 def tile_5g_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """5G towers, speeds and distance to 5G of every tile."""
-    return technology_summary(towers_per_tile_5g(spark, data_dir), nearest_5g_distance(spark, data_dir))
+    return _summary(*_parsed_tiles_and_towers(spark, data_dir), FIVE_G)
 
 
 def layer_all_towers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-towers map layer as a table, with each polygon as GeoJSON text."""
-    return _layer_table(spark, data_dir, towers_per_tile(spark, data_dir))
+    """The all-towers map layer as a table, with each polygon's GeoJSON ``coordinates``."""
+    tiles, towers = _parsed_tiles_and_towers(spark, data_dir)
+    return _with_coordinates(map_layer(tiles, count_towers(tiles, towers)))
 
 
 def layer_lte(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The LTE map layer as a table, with each polygon as GeoJSON text."""
-    return _layer_table(spark, data_dir, tile_lte_summary(spark, data_dir))
+    """The LTE map layer as a table, with each polygon's GeoJSON ``coordinates``."""
+    tiles, towers = _parsed_tiles_and_towers(spark, data_dir)
+    return _with_coordinates(map_layer(tiles, _summary(tiles, towers, LTE)))
 
 
 def layer_5g(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5G map layer as a table, with each polygon as GeoJSON text."""
-    return _layer_table(spark, data_dir, tile_5g_summary(spark, data_dir))
+    """The 5G map layer as a table, with each polygon's GeoJSON ``coordinates``."""
+    tiles, towers = _parsed_tiles_and_towers(spark, data_dir)
+    return _with_coordinates(map_layer(tiles, _summary(tiles, towers, FIVE_G)))
+
+
+def _parsed_tiles_and_towers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    tiles, towers = read_tables(spark, data_dir, "speed_tiles", "towers")
+    return materialize(shaped(tiles).select(*_TILE)), towers
+
+
+def _summary(tiles: DataFrame, towers: DataFrame, label: str) -> DataFrame:
+    return technology_summary(count_technology(tiles, towers, label), nearest_distance(tiles, towers, label))
 
 
-def _layer_table(spark: SparkSession, data_dir: str, measures: DataFrame) -> DataFrame:
-    layer = map_layer(read_table(spark, data_dir, "speed_tiles"), measures)
-    return layer.withColumn("geom", F.to_json(geometry_of(layer)))
+def _with_coordinates(layer: DataFrame) -> DataFrame:
+    return layer.select(geometry_of(layer)["coordinates"].alias("coordinates"), *layer.columns[1:])
 
 
 def _speeds() -> list[Column]:

@@ -1,6 +1,6 @@
 """Towers per tile and distances to the nearest tower, in plain SQL."""
 
-from mastgrid.sql_terms import SHAPED_TILES, TILES_AND_TOWERS, nearest
+from mastgrid.sql_terms import SHAPED_TILES, TILE_COORDINATES, TILES_AND_TOWERS, nearest
 
 SPEEDS = "avg_download_kbps, avg_upload_kbps"
 
@@ -47,3 +47,14 @@ SELECT tile_id, towers_lte, {SPEEDS}, meters_to_nearest_lte FROM counted_tiles N
 TILE_5G_SUMMARY = f"""
 WITH {COUNTED_TILES}
 SELECT tile_id, towers_5g, {SPEEDS}, meters_to_nearest_5g FROM counted_tiles NATURAL LEFT JOIN nearest_5g"""
+
+
+def _layer(measures: str) -> str:
+    return f"""
+WITH {SHAPED_TILES}, {TILE_COORDINATES}
+SELECT coordinates, measures.* FROM tile_coordinates JOIN ({measures}) AS measures USING (tile_id)"""
+
+
+LAYER_ALL_TOWERS = _layer(TOWERS_PER_TILE)
+LAYER_LTE = _layer(TILE_LTE_SUMMARY)
+LAYER_5G = _layer(TILE_5G_SUMMARY)

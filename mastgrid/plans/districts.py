@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mastgrid.functions.measures import mean_per_test, weighted_mean
 from mastgrid.functions.radio import BROADBAND
 from mastgrid.operators.containment import overlap_areas, points_in_shapes
-from mastgrid.operators.skew import spread
 from mastgrid.operators.tiles import shaped, shaped_tiles
 from mastgrid.operators.towers import label_counts, located_towers
 from mastgrid.schemas import NETWORK, POSITION
@@ -15,9 +14,8 @@ from mastgrid.sources.tables import read_tables
 
 
 def district_shapes(districts: DataFrame, *more_columns: str) -> DataFrame:
-    """``district_id`` and ``geom`` of the shaped districts. Boundaries are long, so they are parsed only once."""
-    boundaries = spread(districts.select("district_id", "boundary", *more_columns))
-    return materialize(shaped(boundaries, "boundary").drop("boundary"))
+    """``district_id`` and ``geom`` of the shaped districts."""
+    return shaped(districts, "boundary").select("district_id", "geom", *more_columns)
 
 
 def summarize_speeds(districts: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -38,7 +36,7 @@ def summarize_speeds(districts: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def weigh_speeds_by_area(districts: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per shaped district, the share of its area that measured tiles cover and their speed by that area."""
-    shapes = district_shapes(districts)
+    shapes = materialize(district_shapes(districts))
     measured = shaped(tiles.where(F.isnotnull("avg_d_kbps"))).select("avg_d_kbps", "geom")
     overlaps = (
         overlap_areas(shapes, measured)

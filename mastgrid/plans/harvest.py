@@ -13,6 +13,7 @@ from mastgrid.functions.json_values import json_whole_number, member, parse_docu
 from mastgrid.functions.sphere import is_located
 from mastgrid.functions.text import as_whole_number, text_lines
 from mastgrid.operators.containment import points_in_shapes
+from mastgrid.operators.skew import fan_out
 from mastgrid.schemas import POSITION
 from mastgrid.sources.tables import read_tables
 from mastgrid.sources.tower_service import COUNT, PAGE, PAGE_SIZE, REQUEST, calls_of_kind, is_answer, request_key
@@ -31,7 +32,7 @@ def area_boxes(areas: DataFrame, lat_step: float = BOX_DEGREES, lon_step: float
     height, width = _units(lat_step), _units(lon_step)
     rows = _bounds_in_units(areas).selectExpr("*", f"explode(sequence(0, int((north - south - 1) DIV {height}))) AS row_no")
     # Spreading the rows keeps one large area from being cut up by a single task.
-    boxes = rows.hint("rebalance", "area_id", "row_no").selectExpr(
+    boxes = fan_out(rows, "area_id", "row_no").selectExpr(
         "*", f"explode(sequence(0, int((east - west - 1) DIV {width}))) AS col_no"
     )
     sides = (
@@ -40,7 +41,7 @@ def area_boxes(areas: DataFrame, lat_step: float = BOX_DEGREES, lon_step: float
         f"least(south + (row_no + 1) * {height}, north)",
         f"least(west + (col_no + 1) * {width}, east)",
     )
-    texts = (F.expr(f"string(CAST(decimal({side}) / {_UNITS_PER_DEGREE} AS DECIMAL(8, 5)))") for side in sides)
+    texts = (F.expr(f"string(decimal({side}) * {1 / _UNITS_PER_DEGREE:.5f})") for side in sides)
     return boxes.select(*_BOX, F.concat_ws(",", *texts).alias("bbox"), "radio")
 
 

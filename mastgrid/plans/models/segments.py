@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.sources.scratch import materialize_counted
-from mastgrid.sources.tables import read_table
+from mastgrid.sources.tables import read_table, small_table
 from mastgrid.sources.warehouse import Warehouse
 
 # The four parts of a profile, and the measures whose standardised logarithms they are.
@@ -39,7 +39,8 @@ def segment_tiles(tiles: DataFrame, count: int = 5) -> Segmentation:
     for number, (cluster, _, *mean) in numbered:
         found = F.struct(F.lit(number).alias("segment"), F.sqrt(_squared_distance(mean)).alias("distance"))
         segment = F.when(F.col("cluster") == cluster, found).otherwise(segment)
-    summary = tiles.sparkSession.createDataFrame(
+    summary = small_table(
+        tiles.sparkSession,
         [(number, *cluster[1:]) for number, cluster in numbered],
         ", ".join(["segment int", "tiles bigint", *(f"{part} double" for part in _PROFILE)]),
     )

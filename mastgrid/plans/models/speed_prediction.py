@@ -86,7 +86,7 @@ def _describe(tiles: DataFrame, towers: DataFrame, folds: int) -> DataFrame:
         for area, zoom in _AREA_ZOOMS.items()
     )
     return (
-        tile_connectivity(tiles, towers)
+        tile_connectivity(tiles, towers, keep=["iso_country"])
         .withColumns(map_tile())
         .selectExpr(
             "tile_id",

@@ -25,10 +25,14 @@ def with_carrier_name(rows: DataFrame, carriers: DataFrame) -> DataFrame:
     return rows.join(names, NETWORK, "left")
 
 
-def networks_in_tiles(tiles: DataFrame, towers: DataFrame) -> DataFrame:
-    """One row per shaped tile and ``mcc``, ``mnc`` with located ``towers`` in it; null codes form groups too."""
+def networks_in_tiles(tiles: DataFrame, towers: DataFrame, *measures: str) -> DataFrame:
+    """``tile_id`` and its ``measures``, once for each ``mcc``, ``mnc`` with located ``towers`` in the tile.
+
+    Null codes form groups too.
+    """
+    shapes = shaped(tiles).select("tile_id", "geom", *measures)
     sites = towers.where(is_located()).groupBy(*POSITION, *NETWORK).count()
-    return aggregate_in_shapes(shaped(tiles), sites, [F.sum("count").alias("towers")], NETWORK, "inner")
+    return aggregate_in_shapes(shapes, sites, [F.sum("count").alias("towers")], NETWORK, "inner")
 
 
 def break_down_towers(towers: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def leading_networks(tiles: DataFrame, towers: DataFrame, carriers: DataFrame) -
 
 def compare_network_speeds(tiles: DataFrame, towers: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per network, the speeds in the tiles where it has a tower and in those where only it has."""
-    present = networks_in_tiles(tiles, towers.where(all_present(NETWORK)))
+    present = networks_in_tiles(tiles, towers.where(all_present(NETWORK)), "avg_d_kbps", "avg_u_kbps", "tests")
     # A tile has one row per network, so this window is small.
     present = present.withColumn("sole", F.count("*").over(Window.partitionBy("tile_id")) == 1)
     speeds = present.groupBy(*NETWORK).agg(
@@ -114,7 +118,7 @@ def shared_sites(towers: DataFrame) -> DataFrame:
 
 def count_filter_facets(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     """Tiles and tests per network, speed band and tower density class. Density counts all of a tile's towers."""
-    present = networks_in_tiles(tiles, towers).withColumn(
+    present = networks_in_tiles(tiles, towers, "avg_d_kbps", "tests").withColumn(
         "towers_all", F.sum("towers").over(Window.partitionBy("tile_id"))
     )
     density = class_number(F.col("towers_all"), LAYER_STYLES["all"].breaks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastgrid.functions.radio import BROADBAND, technologies_in, technology_bits
 from mastgrid.functions.sphere import earth_centred, is_located, meters_between
 from mastgrid.operators.components import connected_components
-from mastgrid.operators.containment import distinct_shapes, points_in_shapes
+from mastgrid.operators.containment import aggregate_in_shapes, distinct_shapes, points_in_shapes
 from mastgrid.operators.proximity import as_sites, within_distance
 from mastgrid.operators.skew import salted_join
 from mastgrid.operators.tiles import shaped
@@ -39,12 +39,13 @@ def match_towers(tiles: DataFrame, towers: DataFrame) -> DataFrame:
 
     Geometry is tested once per site. The listings are joined on afterwards, with crowded sites salted.
     """
-    outlines = shaped(tiles).select("tile_id", "geom")
     located = towers.where(is_located())
-    held = materialize(points_in_shapes(outlines, located.select(*POSITION).distinct()))
-    pairs = salted_join(located, held, POSITION).select("tile_id", F.lit(True).alias("matched"), *towers.columns)
-    empty = outlines.join(held.select("tile_id").distinct(), "tile_id", "left_anti")
-    return pairs.unionByName(empty.select("tile_id", F.lit(False).alias("matched")), allowMissingColumns=True)
+    sites = located.select(*POSITION).distinct()
+    matched = [F.lit(True).alias("matched")]
+    held = materialize(aggregate_in_shapes(shaped(tiles).select("tile_id", "geom"), sites, matched, POSITION).drop("geom"))
+    pairs = salted_join(located, held, POSITION).select("tile_id", "matched", *towers.columns)
+    empty = held.where(F.isnull("matched")).select("tile_id", F.lit(False).alias("matched"))
+    return pairs.unionByName(empty, allowMissingColumns=True)
 
 
 def uncovered_sites(tiles: DataFrame, towers: DataFrame) -> DataFrame:

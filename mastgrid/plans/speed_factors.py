@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastgrid.functions.measures import all_present, total, weighted_mean
+from mastgrid.functions.measures import total, weighted_mean
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.operators.least_squares import fit_linear
 from mastgrid.operators.ordered import middle_value, value_ranks
@@ -11,7 +11,7 @@ from mastgrid.operators.tiles import shaped, with_site_totals
 from mastgrid.operators.towers import count_at_sites, filter_radio, located_towers
 from mastgrid.plans.connectivity import distance_column, tile_connectivity, with_distance_to
 from mastgrid.sources.scratch import materialize
-from mastgrid.sources.tables import read_tables
+from mastgrid.sources.tables import read_tables, small_table
 
 DISTANCE_BANDS_M = (0, 250, 500, 1_000, 2_000, 5_000, 20_000)
 
@@ -22,7 +22,7 @@ _VALUES_PER_SLICE = 4096
 def correlate_5g_with_speed(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     """Per country, the speeds of tiles with and without 5G, and Spearman's correlation with the 5G count."""
     sites = count_at_sites(filter_radio(located_towers(towers), FIVE_G), {"towers_5g": F.lit(True)})
-    measured = shaped(tiles.where(all_present(["iso_country", "avg_d_kbps"])))
+    measured = shaped(tiles).select("geom", "iso_country", "avg_d_kbps").dropna()
     pairs = materialize(with_site_totals(measured, sites).select("iso_country", "towers_5g", "avg_d_kbps"))
 
     def mean_ranks(value: str, name: str) -> DataFrame:
@@ -79,7 +79,7 @@ def regress_speed(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     else:
         coefficients = {"intercept": fit.intercept, **fit.slopes}
         terms = [(term, value, fit.r_squared, fit.rows) for term, value in coefficients.items()]
-    return tiles.sparkSession.createDataFrame(terms, "term string, coefficient double, r_squared double, tiles bigint")
+    return small_table(tiles.sparkSession, terms, "term string, coefficient double, r_squared double, tiles bigint")
 
 
 def speed_5g_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

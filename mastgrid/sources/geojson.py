@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import computed_once
+from mastgrid.functions.geometry import rings_of
 from mastgrid.functions.json_values import member, parse_document
 from mastgrid.sources import files
 from mastgrid.sources.scratch import write_counted
@@ -29,17 +30,20 @@ _CLOSING = "]}"
 
 
 def geometry_of(layer: DataFrame) -> Column:
-    """The layer's ``geom`` as a GeoJSON geometry struct. It is null for a point that is not finite."""
+    """The layer's ``geom`` as a GeoJSON geometry, unless it is one. A point that is not finite gives null."""
 
-    def position(vertex: Column) -> Column:
-        return F.array(*(F.round(vertex[axis], COORDINATE_DECIMALS) for axis in ("x", "y")))
+    def position(x: str, y: str) -> str:
+        return f"array({_rounded(x)}, {_rounded(y)})"
 
-    if "rings" in layer.schema["geom"].dataType.names:
+    fields = layer.schema["geom"].dataType.names
+    if "coordinates" in fields:
+        return F.col("geom")
+    if "rings" in fields:
         kind, present = "Polygon", F.isnotnull("geom")
-        coordinates = F.transform("geom.rings", lambda ring: F.transform(ring, position))
+        coordinates = rings_of("geom", position)
     else:
         kind, present = "Point", F.expr("greatest(abs(geom.x), abs(geom.y)) < double('Infinity')")
-        coordinates = position(F.col("geom"))
+        coordinates = F.expr(position("geom.x", "geom.y"))
     return F.when(present, F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
 
 
@@ -150,6 +154,13 @@ def layer_features(layer_files: DataFrame) -> DataFrame:
     return numbered.select(*others, (F.col("pos") + 1).alias("feature_no"), "col.*")
 
 
+def _rounded(degrees: str) -> str:
+    """SQL that rounds half away from zero, many times faster than ``round``, which goes through text."""
+    scale = f"1e{COORDINATE_DECIMALS}"
+    whole = f"bigint({degrees} * {scale} + signum({degrees}) / 2)"
+    return f"IF(abs({degrees}) < 1e6, {whole} / {scale}, {degrees})"
+
+
 def _opening(name: str | None) -> str:
     members = {"type": "FeatureCollection", **({"name": name, "crs": _CRS} if name else {}), "features": []}
     return json.dumps(members, separators=(",", ":")).removesuffix(_CLOSING)

@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,16 +26,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and return them without their lineage."""
-    return materialize_counted(rows)[0]
+    """Compute the rows once, as a checkpoint in the shared folder, and return them without their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, and also return one small aggregate over the rows, from the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also tell how many rows there are."""
+    return materialize_observed(rows, F.count("*"))
+
+
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: slower, yet Spark plans the next join by its true size."""
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    count = write_counted(rows, lambda observed: observed.write.parquet(path))
-    return spark.read.schema(rows.schema).parquet(path), count
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:

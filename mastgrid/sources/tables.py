@@ -1,9 +1,18 @@
 """Reading the tables of a data set: a folder with one ``<table>.parquet`` file or folder per table."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from mastgrid.operators.skew import spread
 from mastgrid.schemas import TABLES
 
+# Tables whose rows hold long text, so that parsing even a small file is worth several cores.
+_TEXT_TABLES = {"speed_tiles", "districts", "layer_files", "tower_dump"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data set keeps a table."""
@@ -12,9 +21,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(rows) if name in _TEXT_TABLES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+    """A few local rows, such as a model's coefficients, as a DataFrame that needs no Python task to read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -7,12 +7,15 @@ flat list of x, y tile units per ring, or a single pair for a point; ``propertie
 import json
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from functools import cache
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mastgrid.functions.tile_units import EXTENT
 from mastgrid.sources import files
@@ -20,17 +23,6 @@ from mastgrid.sources import files
 FEATURE = ["zoom", "x", "y", "layer", "paths", "properties"]
 INDEX = "zoom int, x int, y int, layers array<string>, features bigint, bytes bigint"
 
-_INDEX_ROW = pa.schema(
-    {
-        "zoom": pa.int32(),
-        "x": pa.int32(),
-        "y": pa.int32(),
-        "layers": pa.list_(pa.string()),
-        "features": pa.int64(),
-        "bytes": pa.int64(),
-    }
-)
-
 # Field numbers, geometry types and drawing commands of the format.
 _TILE_LAYER = 3
 _LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
@@ -47,40 +39,52 @@ def write_tiles(features: DataFrame, folder: str) -> DataFrame:
     """
     spark = features.sparkSession
     uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    index_row = pa.struct(to_arrow_schema(StructType.fromDDL(INDEX)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        rows = chain.from_iterable(map(_rows, batches))
         index = []
         for (zoom, x, y), members in groupby(rows, itemgetter(0, 1, 2)):
             layers = {name: [row[4:] for row in layer] for name, layer in groupby(members, itemgetter(3))}
-            content = encode_tile(layers)
+            content = b"".join(_block(_TILE_LAYER, _layer(*layer)) for layer in layers.items())
             system.create_dir(f"{root}/{zoom}/{x}")
             with system.open_output_stream(f"{root}/{zoom}/{x}/{y}.pbf") as file:
                 file.write(content)
             index.append((zoom, x, y, list(layers), sum(map(len, layers.values())), len(content)))
-        yield pa.RecordBatch.from_struct_array(pa.array(index, pa.struct(_INDEX_ROW)))
+        yield pa.RecordBatch.from_struct_array(pa.array(index, index_row))
 
     ordered = features.select(*FEATURE).repartition("zoom", "x", "y").sortWithinPartitions(*FEATURE)
     ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def encode_tile(layers: dict[str, list[tuple[list[list[int]], str]]]) -> bytes:
-    """One tile from the paths and properties of each layer's features."""
-    return b"".join(_block(_TILE_LAYER, _layer(name, features)) for name, features in layers.items())
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The batch as tuples, without making an Arrow scalar of every number on the way."""
+
+    def values(column: pa.Array) -> list:
+        if not pa.types.is_list(column.type):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        items = values(column.values)
+        return [items[start:end] for start, end in pairwise(values(column.offsets))]
+
+    return zip(*map(values, batch.columns))
 
 
 def _layer(name: str, features: list[tuple[list[list[int]], str]]) -> bytes:
     keys, values = {}, {}
-    parts = [_varints([_LAYER_VERSION << 3, 2]), _block(_LAYER_NAME, name.encode())]
-    for paths, properties in features:
+
+    @cache
+    def tags_and_type(properties: str, kind: int) -> bytes:
         tags = []
         for key, value in json.loads(properties).items():
             tags += keys.setdefault(key, len(keys)), values.setdefault((type(value), value), len(values))
-        kind = _POINT if len(paths[0]) == 2 else _POLYGON
-        feature = _block(_FEATURE_TAGS, _varints(tags)) + _varints([_FEATURE_TYPE << 3, kind])
-        parts.append(_block(_LAYER_FEATURE, feature + _block(_FEATURE_GEOMETRY, _varints(_commands(paths)))))
+        return _block(_FEATURE_TAGS, _varints(tags)) + _varints([_FEATURE_TYPE << 3, kind])
+
+    parts = [_varints([_LAYER_VERSION << 3, 2]), _block(_LAYER_NAME, name.encode())]
+    for paths, properties in features:
+        start = tags_and_type(properties, _POINT if len(paths[0]) == 2 else _POLYGON)
+        parts.append(_block(_LAYER_FEATURE, start + _block(_FEATURE_GEOMETRY, _varints(_commands(paths)))))
     parts += (_block(_LAYER_KEY, key.encode()) for key in keys)
     parts += (_block(_LAYER_VALUE, _value(value)) for _, value in values)
     return b"".join([*parts, _varints([_LAYER_EXTENT << 3, EXTENT])])

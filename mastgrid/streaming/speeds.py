@@ -16,13 +16,13 @@ from mastgrid.functions.radio import technology
 from mastgrid.functions.sphere import is_located
 from mastgrid.functions.times import hour_start, hours
 from mastgrid.functions.webmap import map_tile, quadkey
-from mastgrid.operators.containment import points_in_shapes
+from mastgrid.operators.containment import PreparedShapes
 from mastgrid.operators.feeds import is_upsert, valid_updates
 from mastgrid.plans.districts import district_shapes
 from mastgrid.schemas import CELL, NETWORK, POSITION, SPEED_TESTS
 from mastgrid.session import run_together
 from mastgrid.sources import files
-from mastgrid.sources.scratch import materialize
+from mastgrid.sources.scratch import materialize, materialize_sized
 from mastgrid.sources.versioned import VersionedTable
 from mastgrid.streaming.runner import StreamJob
 
@@ -89,7 +89,7 @@ class HourlyDistrictSpeeds(StreamJob):
     def __init__(self, tests: DataFrame, districts: DataFrame, folder: str):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
-        self._shapes = district_shapes(districts)
+        self._shapes = PreparedShapes(district_shapes(districts))
         self.hourly = VersionedTable(self.spark, f"{folder}/hourly", self._SCHEMA, _adding_up(self._KEY))
 
     def writer(self) -> DataStreamWriter:
@@ -100,16 +100,13 @@ class HourlyDistrictSpeeds(StreamJob):
         return self.hourly.read().select(*self._KEY, "tests", "slow_tests", _mean("d_kbps").alias("mean_kbps"))
 
     def _add_tests(self, tests: DataFrame, number: int) -> None:
-        totals = (
-            points_in_shapes(self._shapes, materialize(tests))
-            .groupBy("district_id", hour_start("tested_at").alias("hour_start"))
-            .agg(
-                F.count("*").alias("tests"),
-                F.count_if(is_slow("d_kbps")).alias("slow_tests"),
-                *_sum_and_count("d_kbps"),
-            )
-        )
-        self.hourly.merge(totals, number)
+        hourly = materialize_sized(tests.select(*POSITION, "d_kbps", hour_start("tested_at").alias("hour_start")))
+        totals = [
+            F.count("*").alias("tests"),
+            F.count_if(is_slow("d_kbps")).alias("slow_tests"),
+            *_sum_and_count("d_kbps"),
+        ]
+        self.hourly.merge(self._shapes.aggregate(hourly, totals, ["hour_start"], "inner").drop("geom"), number)
 
 
 class NetworkSlumps(StreamJob):
