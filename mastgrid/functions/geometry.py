@@ -22,6 +22,9 @@ RINGS = "array<array<struct<x: double, y: double>>>"
 # The flags in a rectangle's corner_order: where its ring starts, and whether it first runs along x.
 _STARTS_EAST, _STARTS_NORTH, _X_FIRST = 1, 2, 4
 
+# Corners on one line still enclose a sliver once they are doubles, but none as thick as this, in degrees.
+_MIN_THICKNESS = 1e-13
+
 # Possessive quantifiers keep Java's matcher off the stack, however many corners a ring has.
 _GAP = r"[ \t\r\n]"
 _PAIR = rf"{_GAP}*+{NUMBER}{_GAP}++{NUMBER}{_GAP}*+"
@@ -169,10 +172,11 @@ def _polygon(rings: str) -> str:
     moments = f"""
         aggregate({triangles}, named_struct('area', 0D, 'x', 0D, 'y', 0D), (m, t) ->
             named_struct('area', m.area + t.area, 'x', m.x + t.area * t.x, 'y', m.y + t.area * t.y))"""
+    extent = f"array_max({xs}) - array_min({xs}) + array_max({ys}) - array_min({ys})"
     a, b, c, d = (f"{shell}[{corner}]" for corner in range(4))
     polygon = f"""
         CASE WHEN exists({rings}, ring -> ring[0] != element_at(ring, -1))
-               OR NOT (moments.area > 0 AND moments.area < double('Infinity'))
+               OR NOT (moments.area > {_MIN_THICKNESS} * ({extent}) AND moments.area < double('Infinity'))
              THEN NULL
              WHEN size({rings}) = 1 AND size({shell}) = 5
               AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x

@@ -39,12 +39,9 @@ def json_whole_number(value: Column) -> Column:
 def display_text(value: str, path: str) -> Column:
     """A member as people read it: a string as it is, a number in its shortest form without an exponent."""
     # Spark spells doubles as 1500.0 or 1.5E-7; the point is moved to where the exponent puts it.
-    padded = "repeat('0', -shift) || regexp_replace(text, r'E.*|\\D', '') || repeat('0', shift)"
-    point = "1 + greatest(shift, 0)"
-    plain = let(
-        "shift",
-        "coalesce(try_cast(regexp_extract(text, 'E(.+)') AS INT), 0)",
-        rf"regexp_extract(text, '^(-?)') || regexp_replace(overlay({padded}, '.', {point} + 1, 0), r'\.?0*$', '')",
-    )
-    shown = f"IF(schema_of_variant(item) = 'DOUBLE', {let('text', 'string(item)', plain)}, string(item))"
+    point = "instr(text, '.') - 1 + coalesce(try_cast(regexp_extract(text, 'E(.+)') AS INT), 0)"
+    digits = r"repeat('0', 1 - point) || regexp_replace(text, r'E.*|\.', '') || repeat('0', point)"
+    plain = let("point", point, rf"regexp_replace(overlay({digits}, '.', greatest(point, 1) + 1, 0), r'\.?0*$', '')")
+    signed = f"IF(double(item) < 0, '-', '') || {let('text', 'string(abs(double(item)))', plain)}"
+    shown = f"IF(schema_of_variant(item) = 'DOUBLE', {signed}, string(item))"
     return F.expr(let("item", f"try_variant_get({value}, '$.{path}')", shown))

@@ -16,6 +16,11 @@ def hour_start(time: str) -> Column:
     return F.expr(f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))")
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """The whole seconds from one timestamp to a later one."""
+    return (F.col(end) - F.col(start)).cast("bigint")
+
+
 def hours(count: Column | int) -> Column:
     """An interval of whole hours."""
     return F.make_dt_interval(hours=F.lit(count))

@@ -141,13 +141,13 @@ def read_layers(
     spark: SparkSession, layers_dir: str, labels: Sequence[str] = BROADBAND, names: Names = Names()
 ) -> DataFrame:
     """One row per tile with what the exported layers say about it, to check them before they are published."""
-    speeds = ", ".join(f"{name} decimal(12,2)" for name in SPEEDS)
-    schemas = {ALL: speeds, **{label: f"{distance_column(label)} double" for label in labels}}
-    layers = (
-        read_layer(spark, f"{layers_dir}/{names.layers[label]}", f"tile_id bigint, {count_column(label)} bigint, {rest}")
-        for label, rest in schemas.items()
-    )
-    return _side_by_side(list(layers)).select("tile_id", *_measure_columns(labels))
+
+    def read(label: str) -> DataFrame:
+        own = [f"{name} decimal(12,2)" for name in SPEEDS] if label == ALL else [f"{distance_column(label)} double"]
+        properties = ", ".join(["tile_id bigint", f"{count_column(label)} bigint", *own])
+        return read_layer(spark, f"{layers_dir}/{names.layers[label]}", properties)
+
+    return _side_by_side([read(label) for label in (ALL, *labels)]).select("tile_id", *_measure_columns(labels))
 
 
 def connectivity_etl_worldwide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from mastgrid.functions.webmap import map_tile
 from mastgrid.operators.raster import paint_discs, trace_outlines
 from mastgrid.operators.skew import spread
 from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles
-from mastgrid.operators.towers import ensure_geometry, filter_radio, normalize_radio, reaching_towers
+from mastgrid.operators.towers import ensure_geometry, filter_radio, network_discs, normalize_radio
 from mastgrid.regions import HOME_REGION, BBox
 from mastgrid.schemas import NETWORK
 from mastgrid.sources import files
@@ -55,7 +55,7 @@ def export_shards(tiles: DataFrame, folder: str, zoom: int = SHARD_ZOOM) -> Data
     layer = placed.select("geom", "tile_id", "avg_d_kbps", "avg_u_kbps", *shard)
     write_sharded_layer(layer, f"{folder}/shards", shard, "tile_id")
 
-    written = read_layer(spark, f"{folder}/shards", "tile_id bigint", POLYGON, shard_by="x int, y int")
+    written = read_layer(spark, f"{folder}/shards", "tile_id bigint", POLYGON, shard)
     corners = written.select(*shard, "location", F.posexplode(F.flatten("coordinates")).alias("corner_no", "at"))
     index = corners.groupBy(*shard, "location").agg(
         F.expr("count_if(corner_no = 0) AS features"),
@@ -69,7 +69,7 @@ def export_shards(tiles: DataFrame, folder: str, zoom: int = SHARD_ZOOM) -> Data
 def export_coverage(towers: DataFrame, folder: str) -> int:
     """Export the ground within reach of each network's LTE and of its 5G towers, dissolved into polygons."""
     keys = [*NETWORK, "technology"]
-    discs = reaching_towers(towers).withColumnRenamed("radio_norm", "technology")
+    discs = network_discs(towers)
     # The ids are written as text because they do not fit the numbers of a browser.
     outlines = trace_outlines(paint_discs(discs, keys), keys).withColumns(
         {name: F.hex(name) for name in ("outline_id", "part_id")}

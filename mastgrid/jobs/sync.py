@@ -87,7 +87,9 @@ def tower_sync_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     return sync.current()
 
 
-def quarterly_release_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
+def quarterly_release_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Load a data set's releases in the order they were delivered, and return the history table."""
     history = SpeedHistory(spark, f"{output_dir or new_folder(spark, 'sync')}/tiles/history")
     for load in cut_batches(read_table(spark, data_dir, "speed_history"), F.col("row_id"), loads):

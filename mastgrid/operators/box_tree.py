@@ -8,7 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 
 _LEAF_SIZE = 4
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 13
+
+# Shrinking the radii pays only while more nodes than this are in reach of the average point.
+_NODES_PER_POINT = 2
 
 
 class BoxTree:
@@ -18,15 +21,15 @@ class BoxTree:
         self.size = low.shape[1]
         self.depth = max((self.size // max(min_leaf_size, _LEAF_SIZE)).bit_length() - 1, 0)
         self.order = np.arange(self.size)
+        self._dividers = []
         centres = (low + high) / 2
         for depth in range(self.depth):
-            self.order = self.order[self._split(centres[:, self.order], self._starts(depth))]
-        low, high = low[:, self.order], high[:, self.order]
-        self._items = (low, high)
-        self._nodes = [
-            (np.minimum.reduceat(low, starts[:-1], axis=1), np.maximum.reduceat(high, starts[:-1], axis=1))
-            for starts in map(self._starts, range(self.depth + 1))
-        ]
+            axis, order = _sorted_along_widest_axis(centres, self._starts(depth))
+            self.order, centres = self.order[order], centres.take(order, axis=1)
+            middle = self._starts(depth + 1)[1::2]
+            self._dividers.append((axis, (centres[axis, middle - 1] + centres[axis, middle]) / 2))
+        self._items = (centres, centres) if low is high else (low[:, self.order], high[:, self.order])
+        self._nodes = [_bounds(*self._items, self._starts(depth)) for depth in range(self.depth + 1)]
 
     @property
     def leaves(self) -> int:
@@ -34,10 +37,11 @@ class BoxTree:
         return 1 << self.depth
 
     def nearby_leaf(self, points: np.ndarray) -> np.ndarray:
-        """For each point, the leaf reached by always stepping into the nearer child."""
-        node = np.zeros(points.shape[1], dtype=np.int64)
-        for boxes in self._nodes[1:]:
-            node = 2 * node + (_squared_gap(points, boxes, 2 * node + 1) < _squared_gap(points, boxes, 2 * node))
+        """For each point, the leaf on its side of every dividing plane."""
+        everyone = np.arange(points.shape[1])
+        node = np.zeros_like(everyone)
+        for axis, position in self._dividers:
+            node = 2 * node + (points[axis[node], everyone] > position[node])
         return node
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -78,9 +82,9 @@ class BoxTree:
             else:
                 point, node = point.repeat(2), (2 * node[:, None] + (0, 1)).ravel()
                 gap = _squared_gap(points.take(point, axis=1), self._nodes[depth + 1], node)
-                reached = gap <= radius[point] ** 2
-                point, node = point[reached], node[reached]
-                if count is not None:
+                reached = np.flatnonzero(gap <= radius.take(point) ** 2)
+                point, node = point.take(reached), node.take(reached)
+                if count is not None and len(point) > _NODES_PER_POINT * (np.count_nonzero(np.diff(point)) + 1):
                     # Any `count` members of a node bound the distance to the `count`-th nearest.
                     first, at = (node * self.size) >> (depth + 1), points.take(point, axis=1)
                     gaps = [_squared_gap(at, self._items, first + step) for step in range(count)]
@@ -102,19 +106,25 @@ class BoxTree:
         """Where each node of a level begins in tree order, and where the last one ends."""
         return (np.arange((1 << depth) + 1) * self.size) >> depth
 
-    @staticmethod
-    def _split(centres: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The order that sorts each node's members along the node's widest axis."""
-        low = np.minimum.reduceat(centres, starts[:-1], axis=1)
-        width = np.maximum.reduceat(centres, starts[:-1], axis=1) - low
-        node = np.arange(len(starts) - 1).repeat(np.diff(starts))
-        axis = width.argmax(axis=0)[node]
-        offset = centres[axis, np.arange(len(node))] - low[axis, node]
-        return np.argsort(2 * node + offset / np.maximum(width[axis, node], np.finfo(float).tiny))
+
+def _bounds(low: np.ndarray, high: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.minimum.reduceat(low, starts[:-1], axis=1), np.maximum.reduceat(high, starts[:-1], axis=1)
+
+
+def _sorted_along_widest_axis(centres: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's widest axis, and the order that sorts every node's members along it."""
+    low, high = _bounds(centres, centres, starts)
+    axis, nodes, sizes = (high - low).argmax(axis=0), np.arange(len(starts) - 1), np.diff(starts)
+    width = np.maximum((high - low)[axis, nodes], np.finfo(float).tiny)
+    offset = centres[axis.repeat(sizes), np.arange(centres.shape[1])] - low[axis, nodes].repeat(sizes)
+    return axis, np.argsort(2 * nodes.repeat(sizes) + offset / width.repeat(sizes))
 
 
 def _squared_gap(points: np.ndarray, boxes: tuple[np.ndarray, np.ndarray], which: np.ndarray) -> np.ndarray:
     """The squared distance from each point to its box."""
     low, high = boxes
-    gap = np.minimum(np.maximum(points, low.take(which, axis=1)), high.take(which, axis=1)) - points
+    gap = low.take(which, axis=1)
+    if high is not low:
+        np.minimum(np.maximum(gap, points, out=gap), high.take(which, axis=1), out=gap)
+    gap -= points
     return np.einsum("ij,ij->j", gap, gap)

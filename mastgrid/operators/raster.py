@@ -2,7 +2,8 @@
 
 The world is ruled into rows about 145 m high and pixels at most 54 m wide, and 64 pixels make one word.
 Discs are united by a bitwise or, which Spark applies before the shuffle, so it does not matter how many of
-them overlap.
+them overlap. An outline is off by at most half a row. These errors mostly cancel in an area, except for a
+disc centred on a pole, whose whole outline lies along one row.
 """
 
 from collections.abc import Iterator, Sequence

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.functions.geometry import WGS84, point
+from mastgrid.functions.measures import all_present
 from mastgrid.functions.radio import BROADBAND, loose_technology, technology
 from mastgrid.functions.sphere import is_located
-from mastgrid.schemas import POSITION
+from mastgrid.schemas import NETWORK, POSITION
 
 # Stated ranges beyond this are implausible and are taken to cover nothing.
 MAX_RANGE_M = 35_000
@@ -69,6 +70,11 @@ def reaching_towers(towers: DataFrame) -> DataFrame:
     return filter_radio(located_towers(towers), *BROADBAND).where(F.col("range_m").between(1, MAX_RANGE_M))
 
 
+def network_discs(towers: DataFrame) -> DataFrame:
+    """The reaching towers that name a network, with their ``technology``."""
+    return reaching_towers(towers).where(all_present(NETWORK)).withColumnRenamed("radio_norm", "technology")
+
+
 def label_counts(*labels: str, column: str = "radio_norm") -> dict[str, Column]:
     """Conditions for :func:`count_at_sites`: ``towers_all``, then ``towers_lte`` and so on for each label."""
     return {"towers_all": F.lit(True), **{f"towers_{label.lower()}": F.col(column) == label for label in labels}}

@@ -15,7 +15,7 @@ from mastgrid.operators.nearest import with_nearest_distance
 from mastgrid.operators.ordered import top_rows
 from mastgrid.operators.raster import paint_discs, painted_km2
 from mastgrid.operators.tiles import shaped, shaped_tiles
-from mastgrid.operators.towers import filter_radio, located_towers, reaching_towers
+from mastgrid.operators.towers import filter_radio, located_towers, network_discs
 from mastgrid.plans.connectivity import distance_column
 from mastgrid.schemas import CELL, NETWORK, POSITION
 from mastgrid.sources.tables import read_table, read_tables
@@ -74,7 +74,7 @@ def estimate_distance(tiles: DataFrame, towers: DataFrame, label: str, tolerance
 def estimate_coverage_area(towers: DataFrame) -> DataFrame:
     """Per network and technology, its reaching towers and the square kilometres that at least one covers."""
     keys = [*NETWORK, "technology"]
-    discs = reaching_towers(towers).withColumnRenamed("radio_norm", "technology")
+    discs = network_discs(towers)
     areas = paint_discs(discs, keys).groupBy(*keys).agg(painted_km2().alias("area_km2"))
     return discs.groupBy(*keys).agg(F.count("*").alias("towers")).join(areas, keys, "left").fillna(0, "area_km2")
 

@@ -30,7 +30,9 @@ def area_boxes(areas: DataFrame, lat_step: float = BOX_DEGREES, lon_step: float
     ``bbox`` is the text that the service expects: ``south,west,north,east`` with five decimals.
     """
     height, width = _units(lat_step), _units(lon_step)
-    rows = _bounds_in_units(areas).selectExpr("*", f"explode(sequence(0, int((north - south - 1) DIV {height}))) AS row_no")
+    rows = _bounds_in_units(areas).selectExpr(
+        "*", f"explode(sequence(0, int((north - south - 1) DIV {height}))) AS row_no"
+    )
     # Spreading the rows keeps one large area from being cut up by a single task.
     boxes = fan_out(rows, "area_id", "row_no").selectExpr(
         "*", f"explode(sequence(0, int((east - west - 1) DIV {width}))) AS col_no"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mastgrid.functions.measures import all_present, positive, total
+from mastgrid.functions.measures import all_present, positive
 from mastgrid.functions.sphere import is_located
 from mastgrid.functions.tile_units import map_bounds, tile_units, tiles_between, world_units
 from mastgrid.functions.webmap import SQUARE_ZOOM, is_square, map_tile

@@ -64,7 +64,7 @@ def _logs(releases: DataFrame, *kept: str) -> DataFrame:
 
 def _medians(logs: DataFrame, basis: str) -> DataFrame:
     samples = logs.groupBy("x", "y").agg(F.collect_list(F.struct(*_MEASURES)).alias("samples"))
-    ordered = samples.selectExpr("x", "y", *(f"sort_array(array_compact(samples.{name})) AS {name}" for name in _MEASURES))
+    ordered = samples.withColumns({name: F.sort_array(F.array_compact(f"samples.{name}")) for name in _MEASURES})
     middles = (
         F.expr(f"(get({name}, int((size({name}) - 1) / 2)) + get({name}, int(size({name}) / 2))) / 2 AS {name}")
         for name in _MEASURES

@@ -41,8 +41,8 @@ def match_towers(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     """
     located = towers.where(is_located())
     sites = located.select(*POSITION).distinct()
-    matched = [F.lit(True).alias("matched")]
-    held = materialize(aggregate_in_shapes(shaped(tiles).select("tile_id", "geom"), sites, matched, POSITION).drop("geom"))
+    shapes = shaped(tiles).select("tile_id", "geom")
+    held = materialize(aggregate_in_shapes(shapes, sites, [F.lit(True).alias("matched")], POSITION).drop("geom"))
     pairs = salted_join(located, held, POSITION).select("tile_id", "matched", *towers.columns)
     empty = held.where(F.isnull("matched")).select("tile_id", F.lit(False).alias("matched"))
     return pairs.unionByName(empty, allowMissingColumns=True)

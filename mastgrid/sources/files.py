@@ -41,9 +41,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI with its scheme."""
+    """The absolute path with its scheme."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return system.makeQualified(location).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -92,14 +92,14 @@ def write_sharded_layer(layer: DataFrame, folder: str, shard_by: Sequence[str],
 
 
 def read_layer(
-    spark: SparkSession, folder: str, properties: str, coordinates: str | None = None, shard_by: str | None = None
+    spark: SparkSession, folder: str, properties: str, coordinates: str | None = None, shard_by: Sequence[str] = ()
 ) -> DataFrame:
     """The features of a layer written by this module, with the ``properties`` of a schema as columns.
 
     With ``coordinates`` (:data:`POINT` or :data:`POLYGON`) there are also ``geometry_type`` and
-    ``coordinates``. ``location`` is the feature's file, and ``shard_by`` is the schema of any shard columns.
+    ``coordinates``. ``location`` is the feature's file, and ``shard_by`` names any whole-number shard columns.
     """
-    lines = spark.read.schema(f"value string, {shard_by}" if shard_by else "value string").text(folder)
+    lines = spark.read.text(folder)
     schema = f"properties struct<{properties}>"
     columns = [F.col("feature.properties.*")]
     if coordinates:
@@ -111,7 +111,9 @@ def read_layer(
         F.col("_metadata.file_path").alias("location"),
         computed_once(F.from_json(text, schema, {"mode": "FAILFAST"})).alias("feature"),
     )
-    return features.select(*columns, "location", *lines.columns[1:])
+    # A layer without features has no subfolders for Spark to find the shard columns in.
+    shards = (name if name in lines.columns else F.lit(None).cast("int").alias(name) for name in shard_by)
+    return features.select(*columns, "location", *shards)
 
 
 def read_layer_files(spark: SparkSession, folder: str, layer: str) -> DataFrame:

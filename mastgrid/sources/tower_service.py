@@ -1,5 +1,6 @@
 """The tower service: it tells how many cells lie in a small box and hands them out in CSV pages."""
 
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.schemas import AREA_RESPONSES
 from mastgrid.sources import files
+from mastgrid.sources.scratch import materialize_counted
 
 REQUEST = ["area_id", "bbox", "kind", "page_offset"]
 COUNT = "count"
@@ -84,15 +86,16 @@ class LoggedService:
 class LiveService:
     """The real service, called from a fixed number of tasks.
 
-    Every attempt is appended to the Parquet log in ``log_dir``, and requests that the log already answers
-    are not made again, so a stopped harvest is resumed by running it again. The key is part of each URL,
-    so URLs and error messages are never kept.
+    Requests are made in waves, and each wave's attempts are appended to the Parquet log in ``log_dir``. What
+    the log answers is not asked again, so a stopped harvest loses one wave at most and is resumed by running
+    it again. The key is part of each URL, so URLs and error messages are never kept.
     """
 
     base_url: str
     key: str = field(repr=False)
     log_dir: str
     connections: int = 4
+    requests_per_wave: int = 1_000
     get: Callable[[str, float], tuple[int, str]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
@@ -107,14 +110,19 @@ class LiveService:
         if files.exists(spark, self.log_dir):
             answered = calls_of_kind(reader.parquet(self.log_dir), kind).where(is_answer())
             requests = requests.join(answered, request_key(kind), "left_anti")
-        requests = requests.select(*REQUEST, "radio")
+        requests, count = materialize_counted(requests.select(*REQUEST, "radio"))
+        waves = max(math.ceil(count / self.requests_per_wave), 1)
+        for wave in range(waves):
+            self._call_and_log(requests.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave))
+        return calls_of_kind(reader.parquet(self.log_dir), kind)
+
+    def _call_and_log(self, requests: DataFrame) -> None:
         made = requests.repartition(self.connections).mapInArrow(
             self._call_all, f"{requests.schema.toDDL()}, attempts {_ATTEMPTS}"
         )
         attempts = made.select(*REQUEST, F.inline("attempts"))
         logged = attempts.withColumn("response_id", F.xxhash64(*REQUEST, "attempt", "requested_at"))
         logged.write.mode("append").parquet(self.log_dir)
-        return calls_of_kind(reader.parquet(self.log_dir), kind)
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -38,7 +39,7 @@ def write_tiles(features: DataFrame, folder: str) -> DataFrame:
     The tasks write the files themselves. A repeated task writes the same bytes to the same names.
     """
     spark = features.sparkSession
-    uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
     index_row = pa.struct(to_arrow_schema(StructType.fromDDL(INDEX)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

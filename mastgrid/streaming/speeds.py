@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from mastgrid.functions.measures import all_present, is_slow
 from mastgrid.functions.radio import technology
 from mastgrid.functions.sphere import is_located
-from mastgrid.functions.times import hour_start, hours
+from mastgrid.functions.times import hour_start, hours, seconds_between
 from mastgrid.functions.webmap import map_tile, quadkey
 from mastgrid.operators.containment import PreparedShapes
 from mastgrid.operators.feeds import is_upsert, valid_updates
@@ -183,7 +183,7 @@ class ChangedCellTests(StreamJob):
             .dropDuplicates(["test_id"])
             .withColumn("hour", hour_start("tested_at"))
         )
-        seconds_after = F.timestamp_diff("SECOND", "observed_at", "tested_at")
+        seconds_after = seconds_between("observed_at", "tested_at")
         self._pairs = (
             upserts.join(served, [*CELL, "hour"])
             .where((F.col("tested_at") >= F.col("observed_at")) & (seconds_after < 3600))
