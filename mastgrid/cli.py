@@ -98,6 +98,7 @@ def _extract_towers(spark: SparkSession, options: Namespace) -> None:
 
 def _export_points(spark: SparkSession, options: Namespace) -> None:
     """Export the towers of a Parquet table as a GeoJSON point layer."""
+    files.require_apart(spark, options.input, options.output)
     exports.export_tower_points(spark.read.parquet(options.input), options.output, options.technology)
 
 
@@ -150,7 +151,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     stores_tables = "output_dir" in inspect.signature(report).parameters
     rows = report(spark, options.data, **({"output_dir": options.output} if stores_tables else {}))
     if options.output:
-        files.replacing(rows).parquet(f"{options.output}/reports/{options.name}")
+        files.replacing(rows, f"{options.output}/reports/{options.name}").save(format="parquet")
     else:
         rows.show(options.rows)
 

@@ -62,7 +62,7 @@ def export_shards(tiles: DataFrame, folder: str, zoom: int = SHARD_ZOOM) -> Data
         *(F.expr(f"{end}(at[{place}]) AS {axis}{end}") for end in ("min", "max") for place, axis in enumerate("xy")),
     )
     index = index.select(*shard, "features", "xmin", "ymin", "xmax", "ymax", "location")
-    files.replacing(index).parquet(f"{folder}/index")
+    files.replacing(index, f"{folder}/index").save(format="parquet")
     return spark.read.schema(index.schema).parquet(f"{folder}/index")
 
 

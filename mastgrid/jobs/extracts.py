@@ -20,8 +20,9 @@ def extract_tiles(
 ) -> DataFrame:
     """Replace a Parquet folder with one country's rows of a speed release, unchanged, and return them."""
     output_dir = output_dir or new_folder(spark, f"tiles-{country.iso_code}")
+    files.require_apart(spark, parquet_path, output_dir)
     tiles = filter_country(spark.read.parquet(parquet_path), country)
-    count = write_counted(tiles, lambda rows: files.replacing(rows).parquet(output_dir))
+    count = write_counted(tiles, lambda rows: files.replacing(rows, output_dir).save(format="parquet"))
     log.info("Kept %d tiles of %s in %s", count, country.name, output_dir)
     return spark.read.schema(tiles.schema).parquet(output_dir)
 
@@ -34,6 +35,7 @@ def extract_towers(
     The input may be plain or gzip. Its header and column order are kept, and values stay text.
     """
     output_dir = output_dir or new_folder(spark, f"towers-{mcc}")
+    files.require_apart(spark, csv_path, output_dir)
     count = write_counted(filter_mcc(read_text_csv(spark, csv_path), mcc), lambda rows: write_csv(rows, output_dir))
     log.info("Kept %d lines with mcc %d in %s", count, mcc, output_dir)
     return read_text_csv(spark, output_dir)

@@ -53,7 +53,7 @@ def harvest_areas(
     lines = page_lines(pages).select("area_id", "bbox", "page_offset", "line_no", "csv_line")
 
     def write_lines() -> None:
-        files.replacing(lines.select("csv_line")).text(csv_dir)
+        files.replacing(lines.select("csv_line"), csv_dir).save(format="text")
         files.name_parts(spark, csv_dir, "csv")
 
     def write_failures() -> DataFrame:

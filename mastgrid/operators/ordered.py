@@ -6,10 +6,9 @@ the shuffle or cut each group into slices and pass one summary row from slice to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mastgrid.functions.times import hour_start
 from mastgrid.sources.scratch import materialize
 
 
@@ -65,22 +64,25 @@ def with_adjacent(
 ) -> DataFrame:
     """Add the closest non-null ``value`` among the earlier rows of the same key, or among the later ones.
 
-    ``order`` starts with a timestamp, and keys must not be null. Rows are shuffled by key and hour, and
-    each hour hands its closing value on to the next, so a busy key is spread over its whole time span.
+    ``order`` must tell the rows of a key apart. The table is cut into ranges of similar size, which split a
+    large key wherever its rows are dense, and each range hands its closing value on to those after it.
     """
     direction, closing = (F.desc, F.min) if later else (F.asc, F.max)
 
-    def closest(column: str, partition: Sequence[str], ordering: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*map(direction, ordering))
+    def closest(column: str, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    hour = [*keys, "_hour"]
-    sliced = materialize(rows).withColumns({"_hour": hour_start(order[0]), "_value": value})
-    candidate = F.when(F.isnotnull("_value"), F.struct(*order, "_value"))
-    hours = sliced.groupBy(*hour).agg(closing(candidate)["_value"].alias("_closing"))
-    handed_on = hours.select(*hour, closest("_closing", keys, ["_hour"]).alias("_handed_on"))
-    joined = sliced.withColumn("_in_hour", closest("_value", hour, order)).join(handed_on, hour)
-    return joined.select(*rows.columns, F.coalesce("_in_hour", "_handed_on").alias(name))
+    ranges = rows.repartitionByRange(*map(direction, [*keys, *order]))
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id())).withColumn("_value", value)
+    last_row = F.when(F.isnotnull("_value"), F.struct(F.struct(*keys).alias("key"), *order, "_value"))
+    # One row per shuffle partition, so neither the window over all of them nor the broadcast grows with the data.
+    slices = sliced.groupBy("_slice").agg(closing(last_row).alias("_closing"))
+    handed_on = slices.select("_slice", closest("_closing", Window.orderBy("_slice")).alias("_handed_on"))
+
+    in_slice = closest("_value", Window.partitionBy("_slice", *keys).orderBy(*map(direction, order)))
+    from_before = F.when(F.col("_handed_on.key") == F.struct(*keys), F.col("_handed_on._value"))
+    joined = sliced.withColumn("_in_slice", in_slice).join(F.broadcast(handed_on), "_slice")
+    return joined.select(*rows.columns, F.coalesce("_in_slice", from_before).alias(name))
 
 
 def cut_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:

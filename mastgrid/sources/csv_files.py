@@ -33,8 +33,8 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder with CSV files that each have a header. Values are not trimmed."""
-    files.replacing(rows).csv(
-        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    files.replacing(rows, folder).save(
+        format="csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 

@@ -1,8 +1,12 @@
 """Small file operations on any file system that Spark can read, with Spark's own credentials."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_OUTPUT_NAME = re.compile(r"part-\d+|\w+=")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -15,15 +19,29 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer whose output takes the place of all earlier output, whatever the session's defaults."""
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose output takes the place of all earlier output in a folder.
+
+    A folder that holds anything but the part files and partitions of an earlier write is refused, so that a
+    mistyped path cannot cost anyone their files.
+    """
+    foreign = [name for name in list_names(rows.sparkSession, folder) if not _OUTPUT_NAME.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not an earlier output, since it holds {foreign[0]}")
     return (
         rows.write.mode("overwrite")
+        .option("path", qualified(rows.sparkSession, folder))
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output folder that is, or holds, the input."""
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
+        raise ValueError(f"The output {output} would replace the input {source}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     system, location = _locate(spark, folder)

@@ -69,11 +69,11 @@ def write_layer(layer: DataFrame, folder: str, name: str | None = None) -> int:
             yield pa.record_batch({"value": lines.cast(pa.string())})
 
     def write(features: DataFrame) -> None:
-        files.replacing(features.mapInArrow(enclose, "value string")).text(folder)
+        files.replacing(features.mapInArrow(enclose, "value string"), folder).save(format="text")
 
     count = write_counted(layer.select(feature_of(layer).alias("value")), write)
     if count == 0:
-        files.replacing(spark.range(1, numPartitions=1).select(F.lit(opening + _CLOSING))).text(folder)
+        files.replacing(spark.range(1, numPartitions=1).select(F.lit(opening + _CLOSING)), folder).save(format="text")
     files.name_parts(spark, folder, "geojson")
     return count
 
@@ -88,7 +88,7 @@ def write_sharded_layer(layer: DataFrame, folder: str, shard_by: Sequence[str],
     after = F.when(F.lead(order_by).over(shard).isNull(), "\n" + _CLOSING).otherwise("")
     line = F.concat(before, feature_of(layer.drop(*shard_by)), after)
     lines = layer.select(*shard_by, order_by, line.alias("value")).sortWithinPartitions(*shard_by, order_by)
-    files.replacing(lines.drop(order_by)).option("maxRecordsPerFile", 0).partitionBy(*shard_by).text(folder)
+    files.replacing(lines.drop(order_by), folder).save(format="text", partitionBy=list(shard_by), maxRecordsPerFile=0)
 
 
 def read_layer(

@@ -53,8 +53,7 @@ class Warehouse:
             # Gives each partition few files, while Spark splits the ones that are too large for a task.
             rows = rows.hint("rebalance", *partition_by)
         catalog_name = f"`{self.prefix}{namespace}`.`{table}`"
-        writer = files.replacing(rows).format("parquet").partitionBy(*partition_by)
-        writer.option("path", files.qualified(self.spark, self.path(name))).saveAsTable(catalog_name)
+        files.replacing(rows, self.path(name)).saveAsTable(catalog_name, "parquet", partitionBy=list(partition_by))
         return self.spark.table(catalog_name).select(*(f"`{column}`" for column in rows.columns))
 
 

@@ -12,6 +12,7 @@ from mastgrid.operators.components import connected_components
 from mastgrid.operators.least_squares import fit_linear
 from mastgrid.operators.ordered import cut_batches, latest, middle_value, top_rows, value_ranks, with_adjacent
 from mastgrid.operators.skew import salted_join
+from mastgrid.session import session_defaults
 from mastgrid.sources.tables import small_table
 from tests.support import assert_same_rows, components, physical_plan
 
@@ -27,18 +28,21 @@ def test_components_follow_long_chains_in_any_numbering(spark, links_per_task):
 
 
 @pytest.mark.parametrize("later", [False, True])
-def test_adjacent_values_equal_one_window_over_the_whole_key(spark, later):
+@pytest.mark.parametrize("share_with_value", [0.5, 0.015])
+def test_adjacent_values_equal_one_window_over_the_whole_key(spark, later, share_with_value):
     rng = random.Random(2)
-    start = datetime(2024, 4, 1)
+    times = [datetime(2024, 4, 1) + timedelta(minutes=rng.choice([0, rng.randrange(200)])) for _ in range(400)]
     rows = [
-        (rng.choice("aaab"), start + timedelta(minutes=15 * rng.randrange(200)), number, rng.choice([None, number]))
-        for number in range(400)
+        (rng.choice("aaaaabc"), at, number, number if rng.random() < share_with_value else None)
+        for number, at in enumerate(times)
     ]
     frame = small_table(spark, rows, "key string, at timestamp_ntz, id int, value int")
     order = [F.desc("at"), F.desc("id")] if later else ["at", "id"]
     whole = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = frame.withColumn("found", F.last("value", ignorenulls=True).over(whole))
-    assert_same_rows(with_adjacent(frame, ["key"], ["at", "id"], F.col("value"), "found", later), expected.collect())
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_adjacent(frame, ["key"], ["at", "id"], F.col("value"), "found", later)
+    assert_same_rows(found, expected.collect())
 
 
 def test_ranks_and_medians_are_exact_across_slices(spark):

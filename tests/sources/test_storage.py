@@ -73,6 +73,16 @@ def test_a_half_written_table_does_not_exist(spark, tmp_path):
     assert not warehouse.exists("stock.broken")
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            files.replacing(spark.range(1), str(path))
+    with pytest.raises(ValueError, match="would replace the input"):
+        files.require_apart(spark, f"{tmp_path}/tiles/part-0.parquet", f"file:{tmp_path}/tiles/")
+    files.require_apart(spark, f"{tmp_path}/tiles_all", f"{tmp_path}/tiles")
+
+
 def test_table_names_cannot_leave_the_warehouse(spark, tmp_path):
     with pytest.raises(ValueError, match="namespace.table"):
         Warehouse(spark, str(tmp_path)).path("../elsewhere")
