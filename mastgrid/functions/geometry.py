@@ -17,6 +17,7 @@ from mastgrid.regions import BBox
 
 WGS84 = 4326
 WKT_PREFIX = "POLYGON("
+BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 RINGS = "array<array<struct<x: double, y: double>>>"
 
 # The flags in a rectangle's corner_order: where its ring starts, and whether it first runs along x.

@@ -41,10 +41,25 @@ def total(value: Column | str) -> Column:
 
 def weighted_mean(value: Column | str, weight: Column) -> Column:
     """Aggregate: the weighted mean over the rows that have both a value and a weight, null if none does."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.try_divide(F.sum(value.cast("double") * weight), F.sum(F.when(F.isnotnull(value), weight)))
+    return F.try_divide(*_weighted_sums(value, weight))
 
 
 def mean_per_test(value: Column | str) -> Column:
     """Aggregate: the mean of a tile measure in which each tile counts as often as it was tested."""
     return weighted_mean(value, positive("tests"))
+
+
+def mean_parts(name: str, value: Column | str, weight: Column | None = None) -> list[Column]:
+    """Aggregates: ``<name>_sum`` and ``<name>_weight``. Unlike the mean itself, they add up over groups."""
+    weighted, weights = _weighted_sums(value, F.lit(1) if weight is None else weight)
+    return [weighted.alias(f"{name}_sum"), weights.alias(f"{name}_weight")]
+
+
+def mean_of_parts(name: str) -> Column:
+    """Aggregate over :func:`mean_parts`: the mean."""
+    return F.expr(f"sum({name}_sum) / sum({name}_weight) AS {name}")
+
+
+def _weighted_sums(value: Column | str, weight: Column) -> tuple[Column, Column]:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum(value.cast("double") * weight), F.sum(F.when(F.isnotnull(value), weight))

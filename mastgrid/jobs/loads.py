@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastgrid.functions.geometry import rings_of
+from mastgrid.functions.geometry import BOUNDS, rings_of
 from mastgrid.functions.radio import technology
 from mastgrid.operators.ordered import latest
 from mastgrid.operators.skew import spread
@@ -110,7 +110,7 @@ def tile_import_once(spark: SparkSession, data_dir: str, output_dir: str | None
     import_tiles(warehouse, source)
     if import_tiles(warehouse, source) is not TileImport.TABLE_EXISTS:
         raise FileNotFoundError(f"No speed tiles were imported from {source}")
-    bounds = (f"geom.{bound}" for bound in ("xmin", "ymin", "xmax", "ymax"))
+    bounds = (f"geom.{bound}" for bound in BOUNDS)
     rings = F.when(F.isnotnull("geom"), F.size(rings_of("geom"))).alias("rings")
     return warehouse.read(TILES_TABLE).select(
         "tile_id", "import_id", "quadkey", "avg_d_kbps", "avg_u_kbps", rings, *bounds

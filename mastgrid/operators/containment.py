@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import let
-from mastgrid.functions.geometry import RINGS, edges_of, passes_east_of, rings_of, side_of_edge
+from mastgrid.functions.geometry import BOUNDS, RINGS, edges_of, passes_east_of, rings_of, side_of_edge
+from mastgrid.operators.skew import heavy_keys, salted_join
 from mastgrid.sources.scratch import materialize_observed, materialize_sized
 
 # Cell sides in degrees. Powers of two make every cell border exact in floating point.
@@ -23,7 +24,6 @@ _GRID_LIMIT_DEGREES = 360
 # Shares of a rectangle below this are what rounding leaves of an overlap that is really zero.
 _NEGLIGIBLE_SHARE = 1e-12
 
-_BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 _SHAPE_ID = ["_rings_hash", "_bounds_hash"]
 
 _PIECE_HOLDS_POINT = f"""
@@ -42,7 +42,7 @@ def points_in_shapes(shapes: DataFrame, points: DataFrame) -> DataFrame:
     The result has the columns of both sides except ``geom``. A point lies in one cell of each grid, so no
     pair comes twice; a point on an edge that polygons share pairs with each of them.
     """
-    shapes, sides = _stored_with_sides(shapes)
+    shapes, sides = materialize_observed(shapes, _sides_in_use())
     matches = _match(_unbroadcast(_own_pieces(shapes)), points, sides)
     return matches.select(*_attributes(shapes), *points.columns)
 
@@ -71,7 +71,8 @@ class PreparedShapes:
     """Polygons that are cut once and stored, for jobs that match one batch of points after another."""
 
     def __init__(self, shapes: DataFrame, keep_pieces: bool = True):
-        self._shapes, self._sides = _stored_with_sides(_with_shape_id(shapes))
+        facts = _sides_in_use(), heavy_keys(_SHAPE_ID)
+        self._shapes, self._sides, self._much_copied = materialize_observed(_with_shape_id(shapes), *facts)
         pieces = _own_pieces(_one_per_shape_id(self._shapes))
         self._pieces = materialize_sized(pieces) if keep_pieces else _unbroadcast(pieces)
 
@@ -80,7 +81,7 @@ class PreparedShapes:
     ) -> DataFrame:
         """:func:`aggregate_in_shapes` for these shapes."""
         totals = _match(self._pieces, points, self._sides).groupBy(*_SHAPE_ID, *by).agg(*aggregates)
-        return self._shapes.join(totals, _SHAPE_ID, how).drop(*_SHAPE_ID)
+        return salted_join(self._shapes, totals, _SHAPE_ID, self._much_copied, how).drop(*_SHAPE_ID)
 
 
 def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -89,8 +90,8 @@ def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     The result has the columns of both sides except ``geom``, and ``overlap`` in square degrees. A pair's
     area may be spread over several rows; pairs that only touch have none.
     """
-    shapes, shape_sides = _stored_with_sides(shapes)
-    boxes, box_sides = _stored_with_sides(boxes)
+    shapes, shape_sides = materialize_observed(shapes, _sides_in_use())
+    boxes, box_sides = materialize_observed(boxes, _sides_in_use())
     sides = sorted({*shape_sides, *box_sides})
 
     def cut(rows: DataFrame, own_grid: str) -> DataFrame:
@@ -126,13 +127,13 @@ def _unbroadcast(pieces: DataFrame) -> DataFrame:
 
 
 def _one_per_shape_id(shapes: DataFrame) -> DataFrame:
-    outline = F.struct(*(f"geom.{part}" for part in (*_BOUNDS, "rings")))
+    outline = F.struct(*(f"geom.{part}" for part in (*BOUNDS, "rings")))
     return shapes.groupBy(*_SHAPE_ID).agg(F.first(outline).alias("geom"))
 
 
 def _with_shape_id(shapes: DataFrame) -> DataFrame:
     """Add 128 bits that are equal for copies of a polygon."""
-    hashes = F.xxhash64("geom.rings"), F.xxhash64(*(f"geom.{bound}" for bound in _BOUNDS))
+    hashes = F.xxhash64("geom.rings"), F.xxhash64(*(f"geom.{bound}" for bound in BOUNDS))
     return shapes.withColumns(dict(zip(_SHAPE_ID, hashes)))
 
 
@@ -146,10 +147,9 @@ def _own_side() -> Column:
     return F.expr(f"CASE {fits} ELSE {_CELL_SIDES[-1]}D END")
 
 
-def _stored_with_sides(shapes: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The shapes, computed once, and the grids that they use. Points need only be put on those."""
-    stored, sides = materialize_observed(shapes, F.collect_set(_own_side()))
-    return stored, sorted(sides)
+def _sides_in_use() -> Column:
+    """Aggregate: the grids that the shapes use. Points need only be put on those."""
+    return F.collect_set(_own_side())
 
 
 def _on_grids(rows: DataFrame, sides: list[float]) -> DataFrame:
@@ -181,7 +181,7 @@ def _pieces(shapes: DataFrame) -> DataFrame:
     """
     outlines = shapes.selectExpr(
         *_attributes(shapes),
-        *(f"geom.{bound} AS _{bound}" for bound in _BOUNDS),
+        *(f"geom.{bound} AS _{bound}" for bound in BOUNDS),
         f"{edges_of('geom.rings')} AS _edges",
     )
     kept = [name for name in outlines.columns if name != "_edges"]

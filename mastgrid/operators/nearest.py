@@ -14,6 +14,7 @@ Neither way compares a remote point with whole towns, as a search in growing cir
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.functions.sphere import EARTH_RADIUS_M, earth_centred
 from mastgrid.operators.box_tree import BoxTree
+from mastgrid.operators.skew import with_summary
 from mastgrid.schemas import POSITION
 from mastgrid.sources.scratch import materialize, materialize_counted
 
@@ -55,8 +57,8 @@ def with_nearest_sites(
     if site_count == 0:
         return points.withColumn(name, F.array().cast(_FOUND))
     if site_count > broadcast_limit:
-        found = _search_in_blocks(points, sites, site_count, count, broadcast_limit)
-        joined = points.join(found, keys, "left")
+        search = partial(_search_in_blocks, sites=sites, site_count=site_count, count=count, limit=broadcast_limit)
+        joined = with_summary(points, keys, search, "left")
         return joined.select(*points.columns, F.coalesce("_found", F.array().cast(_FOUND)).alias(name))
 
     index = _SiteIndex(sites.toArrow().columns, count)

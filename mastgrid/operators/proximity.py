@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.functions.sphere import earth_centred, meters_between
+from mastgrid.operators.skew import heavy_keys, salted_join
+from mastgrid.sources.scratch import materialize_observed
 
 _AXES = ("x", "y", "z")
 
@@ -63,10 +65,11 @@ def _join_on_cubes(sites: DataFrame, points: DataFrame, radius: Column, sides: l
         .withColumn("_side", side)
         .withColumn("_cube", _cube_key(*(f"floor(_{axis} / _side)" for axis in _AXES)))
     )
+    placed, crowded_cubes = materialize_observed(placed.drop("_grid", "_side"), heavy_keys(["_cube"]))
+    # Both sides are larger than Spark estimates; the hint keeps it from broadcasting either.
+    pairs = salted_join(placed, balls.hint("merge"), ["_cube"], crowded_cubes)
     squared_chord = " + ".join(f"(_{axis} - _site_{axis}) * (_{axis} - _site_{axis})" for axis in _AXES)
     meters = meters_between("lat", "lon", "site_lat", "site_lon")
-    # Both sides are larger than Spark estimates; the hint keeps it from broadcasting either.
-    pairs = balls.hint("merge").join(placed, "_cube")
     close = pairs.where(F.expr(f"{squared_chord} <= _chord * _chord") & (meters <= F.col("_radius")))
     return close.select(*points.columns, *sites.columns, meters.alias("meters"))
 

@@ -1,14 +1,18 @@
 """Spreading uneven work over the cluster."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from mastgrid.sources.scratch import materialize_observed
+
 ROWS_PER_SALT = 20_000
 
-# Bounds the broadcast list of salted keys. Any key not on it has under 0.01% of the rows.
-_MAX_SALTED_KEYS = 10_000
+# A key that is not among this many heaviest has under 0.5% of the rows, and is left to Spark's skew handling.
+_MAX_SALTED_KEYS = 200
+_TRACKED_KEYS = 3_000
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -25,24 +29,49 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     The number of partitions is fixed, because Spark would otherwise merge them by their small size now.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def heavy_keys(keys: Sequence[str]) -> Column:
+    """Aggregate: the hashes of the most frequent keys and their estimated counts, from a sketch of fixed size."""
+    return F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_SALTED_KEYS}, {_TRACKED_KEYS})")
 
 
 def salted_join(
-    scan: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy: Sequence[Row], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the :func:`heavy_keys` of ``rows`` over many tasks.
+
+    Rows are salted by their place in the input, so identical rows spread too. They must come straight from
+    files or a checkpoint, where a repeated task finds each row in the same place.
+    """
+    most = 4 * _shuffle_partitions(rows)
+    salts = {key: min(math.ceil(count / ROWS_PER_SALT), most) for key, count in heavy if count > ROWS_PER_SALT}
+    if not salts:
+        return rows.join(lookup, list(keys), how)
+    entries = ", ".join(f"{key}L, {count}" for key, count in salts.items())
+    salt_count = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
+    split = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salt_count))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_summary(
+    rows: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame], how: str = "inner"
 ) -> DataFrame:
-    """An inner join that splits the heaviest keys of ``scan`` over many tasks.
+    """Join to the rows a table that is worked out from them per key, such as each group's total.
 
-    Rows are salted by their place in the input, so identical rows spread too. ``scan`` should come straight
-    from files, where a repeated task finds each row in the same place.
+    The rows are computed once. Their heavy keys are salted, because Spark cannot split a skewed join whose
+    other side was just grouped by the same keys.
     """
-    counts = scan.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
-    heaviest = counts.orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS)
-    salts = F.broadcast(heaviest.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
-    salt_count = F.coalesce("_salts", F.lit(1))
-    numbered = scan.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
-    split = numbered.join(salts, list(keys), "left").withColumn("_salt", F.pmod("_place", salt_count))
-    copied = lookup.join(salts, list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
-    )
-    return split.drop("_salts", "_place").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    stored, heavy = materialize_observed(rows, heavy_keys(keys))
+    return salted_join(stored, summarize(stored), keys, heavy, how)
+
+
+def with_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """What window aggregates over the non-null keys would add, without putting a whole group in one task."""
+    return with_summary(rows, keys, lambda stored: stored.groupBy(*keys).agg(*aggregates))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -44,6 +44,11 @@ def shaped_tiles(tiles: DataFrame) -> DataFrame:
     return shaped(tiles).withColumns({"lat": F.col("geom.centroid_y"), "lon": F.col("geom.centroid_x")})
 
 
+def tile_centres(tiles: DataFrame, *measures: str) -> DataFrame:
+    """``tile_id``, the centroid ``lat``, ``lon`` and the named columns of each tile that has a polygon."""
+    return shaped_tiles(tiles).select("tile_id", *POSITION, *measures)
+
+
 def filter_bbox(shapes: DataFrame, box: BBox) -> DataFrame:
     """The polygons that touch or overlap a rectangle, whole."""
     return shapes.where(intersects_box("geom", box))

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastgrid.functions.binding import computed_once
 from mastgrid.functions.geometry import point
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.operators.nearest import with_nearest_distance
-from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles, with_site_totals
+from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles, tile_centres, with_site_totals
 from mastgrid.operators.towers import count_at_sites, filter_radio, label_counts, located_towers
 from mastgrid.regions import BBox
 from mastgrid.sources.geojson import geometry_of
@@ -52,15 +53,16 @@ def centroids(tiles: DataFrame) -> DataFrame:
     return shaped_tiles(tiles).select("tile_id", point(F.col("lon"), F.col("lat")).alias("geom"))
 
 
-def with_distance_to(tiles: DataFrame, towers: DataFrame, label: str, column: str = "radio_norm") -> DataFrame:
-    """The shaped tiles with the metres from their centroid to one technology's nearest tower, however far."""
+def with_distance_to(points: DataFrame, towers: DataFrame, label: str, column: str = "radio_norm") -> DataFrame:
+    """Add the metres from each ``lat``, ``lon`` to the nearest tower of one technology, however far it is."""
     chosen = filter_radio(located_towers(towers), label, column=column)
-    return with_nearest_distance(shaped_tiles(tiles), chosen, distance_column(label))
+    return with_nearest_distance(points, chosen, distance_column(label))
 
 
 def nearest_distance(tiles: DataFrame, towers: DataFrame, label: str, column: str = "radio_norm") -> DataFrame:
-    """``tile_id`` and that distance. There are no rows if the technology has no tower."""
-    return with_distance_to(tiles, towers, label, column).select("tile_id", distance_column(label)).dropna()
+    """``tile_id`` and that distance from its centroid. There are no rows if the technology has no tower."""
+    measured = with_distance_to(tile_centres(tiles), towers, label, column)
+    return measured.select("tile_id", computed_once(distance_column(label)).alias(distance_column(label))).dropna()
 
 
 def technology_summary(counts: DataFrame, distances: DataFrame) -> DataFrame:
@@ -141,7 +143,8 @@ def nearest_5g_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_vs_distance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every tile's download speed beside its distance to a tower labelled exactly LTE."""
     tiles, towers = read_tables(spark, data_dir, "speed_tiles", "towers")
-    paired = with_distance_to(tiles, towers, LTE, "radio").select("tile_id", distance_column(LTE), "avg_d_kbps")
+    measured = with_distance_to(tile_centres(tiles, "avg_d_kbps"), towers, LTE, column="radio")
+    paired = measured.select("tile_id", distance_column(LTE), "avg_d_kbps")
     return Warehouse.at(spark, output_dir).replace("analysis.speed_vs_distance", paired)
 
 

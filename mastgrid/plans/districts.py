@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastgrid.functions.measures import mean_per_test, weighted_mean
+from mastgrid.functions.geometry import BOUNDS, rectangle
+from mastgrid.functions.measures import mean_of_parts, mean_parts, positive, weighted_mean
 from mastgrid.functions.radio import BROADBAND
 from mastgrid.operators.containment import overlap_areas, points_in_shapes
 from mastgrid.operators.tiles import shaped, shaped_tiles
@@ -20,31 +21,33 @@ def district_shapes(districts: DataFrame, *more_columns: str) -> DataFrame:
 
 def summarize_speeds(districts: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per district, the tiles whose centroid it holds and their plain and test-weighted mean speeds."""
-    centres = shaped_tiles(tiles).select(*POSITION, "avg_d_kbps", "avg_u_kbps", "tests")
-    speeds = (
-        points_in_shapes(district_shapes(districts), centres)
-        .groupBy("district_id")
-        .agg(
-            F.count("*").alias("tiles"),
-            F.avg("avg_d_kbps").alias("avg_download_kbps"),
-            F.avg("avg_u_kbps").alias("avg_upload_kbps"),
-            mean_per_test("avg_d_kbps").alias("weighted_download_kbps"),
-        )
-    )
+    # Each mean is a measure and its weight. Copies of a tile are added up before they meet the districts.
+    means = {
+        "avg_download_kbps": ("avg_d_kbps", F.lit(1)),
+        "avg_upload_kbps": ("avg_u_kbps", F.lit(1)),
+        "weighted_download_kbps": ("avg_d_kbps", positive("tests")),
+    }
+    parts = (part for name, mean in means.items() for part in mean_parts(name, *mean))
+    centres = shaped_tiles(tiles).groupBy(*POSITION).agg(F.count("*").alias("tiles"), *parts)
+    held = points_in_shapes(district_shapes(districts), centres)
+    speeds = held.groupBy("district_id").agg(F.sum("tiles").alias("tiles"), *map(mean_of_parts, means))
     return districts.select("district_id", "district_name").join(speeds, "district_id", "left").fillna(0, "tiles")
 
 
 def weigh_speeds_by_area(districts: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per shaped district, the share of its area that measured tiles cover and their speed by that area."""
     shapes = materialize(district_shapes(districts))
-    measured = shaped(tiles.where(F.isnotnull("avg_d_kbps"))).select("avg_d_kbps", "geom")
+    rectangles = (
+        shaped(tiles.where(F.isnotnull("avg_d_kbps")))
+        .groupBy(*(f"geom.{bound}" for bound in BOUNDS))
+        .agg(F.count("*").alias("copies"), F.avg("avg_d_kbps").alias("kbps"))
+        .select(rectangle(*BOUNDS).alias("geom"), "copies", "kbps")
+    )
+    area = F.col("overlap") * F.col("copies")
     overlaps = (
-        overlap_areas(shapes, measured)
+        overlap_areas(shapes, rectangles)
         .groupBy("district_id")
-        .agg(
-            F.sum("overlap").alias("measured_area"),
-            weighted_mean("avg_d_kbps", F.col("overlap")).alias("download_kbps"),
-        )
+        .agg(F.sum(area).alias("measured_area"), weighted_mean("kbps", area).alias("download_kbps"))
     )
     return shapes.join(overlaps, "district_id", "left").selectExpr(
         "district_id", "coalesce(measured_area, 0) / geom.area AS measured_share", "download_kbps"

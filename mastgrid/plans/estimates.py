@@ -14,10 +14,11 @@ from mastgrid.operators.feeds import standing_rows
 from mastgrid.operators.nearest import with_nearest_distance
 from mastgrid.operators.ordered import top_rows
 from mastgrid.operators.raster import paint_discs, painted_km2
-from mastgrid.operators.tiles import shaped, shaped_tiles
+from mastgrid.operators.tiles import shaped, tile_centres
 from mastgrid.operators.towers import filter_radio, located_towers, network_discs
 from mastgrid.plans.connectivity import distance_column
 from mastgrid.schemas import CELL, NETWORK, POSITION
+from mastgrid.sources.scratch import materialize
 from mastgrid.sources.tables import read_table, read_tables
 
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8%, and small counts are all but exact.
@@ -68,7 +69,7 @@ def estimate_distance(tiles: DataFrame, towers: DataFrame, label: str, tolerance
         .select("site.*")
     )
     name = distance_column(label)
-    return with_nearest_distance(shaped_tiles(tiles), thinned, name).select("tile_id", name)
+    return with_nearest_distance(tile_centres(tiles), thinned, name).select("tile_id", name)
 
 
 def estimate_coverage_area(towers: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def sample_tiles(tiles: DataFrame, per_country: int = 500, seed: int = 0) -> Dat
 
     The tiles with the lowest hash are drawn, so reruns draw the same ones whatever the row order.
     """
-    population = shaped(tiles.where(F.isnotnull("iso_country"))).select("iso_country", "tile_id")
+    population = materialize(shaped(tiles.where(F.isnotnull("iso_country"))).select("iso_country", "tile_id"))
     drawn = top_rows(population, ["iso_country"], [F.xxhash64("tile_id", F.lit(seed)), F.col("tile_id")], per_country)
     return drawn.join(population.groupBy("iso_country").count(), "iso_country").select(
         "iso_country",

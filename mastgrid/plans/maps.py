@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mastgrid.functions.measures import all_present, positive
+from mastgrid.functions.measures import all_present, mean_of_parts, mean_parts, positive, total
 from mastgrid.functions.sphere import is_located
 from mastgrid.functions.tile_units import map_bounds, tile_units, tiles_between, world_units
 from mastgrid.functions.webmap import SQUARE_ZOOM, is_square, map_tile
 from mastgrid.operators.ordered import value_ranks
+from mastgrid.operators.skew import with_summary
 from mastgrid.operators.tiles import shaped, spread_to_squares, square_speeds
 from mastgrid.regions import HOME_MAP_TILE, MapTile
 from mastgrid.sources.scratch import materialize
@@ -48,30 +50,23 @@ def cut_pyramid(shapes: DataFrame, zooms: Sequence[int] = PYRAMID_ZOOMS) -> Data
 def roll_up_zooms(tiles: DataFrame) -> DataFrame:
     """Tiles, tests and test-weighted measures of every map tile from zoom 1 to 15."""
     measures = {"download_kbps": "avg_d_kbps", "upload_kbps": "avg_u_kbps", "latency_ms": "avg_lat_ms"}
-    parts = {"tiles": F.lit(1), "tests": F.coalesce(positive("tests"), F.lit(0))}
-    for name, source in measures.items():
-        parts[f"{name}_sum"] = F.col(source).cast("double") * positive("tests")
-        parts[f"{name}_tests"] = F.when(F.isnotnull(source), positive("tests"))
-    sums = [F.sum(name).alias(name) for name in parts]
+    parts = (part for name, source in measures.items() for part in mean_parts(name, source, positive("tests")))
     finest = SQUARE_ZOOM - 1
-    parents = (
+    return (
         tiles.where(is_square())
-        .withColumns(parts)
         .groupBy(F.substring("quadkey", 1, finest).alias("quadkey"))
-        .agg(*sums)
-    )
-    ancestors = parents.withColumn("zoom", F.explode(F.sequence(F.lit(1), F.lit(finest))))
-    totals = ancestors.groupBy(F.expr("left(quadkey, zoom) AS quadkey"), "zoom").agg(*sums)
-    return totals.selectExpr(
-        "quadkey", "zoom", "tiles", "tests", *(f"{name}_sum / {name}_tests AS {name}" for name in measures)
+        .agg(F.count("*").alias("tiles"), total(positive("tests")).alias("tests"), *parts)
+        .withColumn("zoom", F.explode(F.sequence(F.lit(1), F.lit(finest))))
+        .groupBy(F.expr("left(quadkey, zoom) AS quadkey"), "zoom")
+        .agg(F.sum("tiles").alias("tiles"), F.sum("tests").alias("tests"), *map(mean_of_parts, measures))
     )
 
 
 def classify_speeds(tiles: DataFrame, classes: int = 6) -> DataFrame:
     """Each tile's exact share of slower tiles in its country, and its class among equally large ones."""
     measured = tiles.select("tile_id", "iso_country", "avg_d_kbps").where(all_present(["iso_country", "avg_d_kbps"]))
-    ranks = value_ranks(measured, ["iso_country"], "avg_d_kbps", slice_width=4096)
-    return measured.join(ranks, ["iso_country", "avg_d_kbps"]).selectExpr(
+    ranks_of = partial(value_ranks, keys=["iso_country"], value="avg_d_kbps", slice_width=4096)
+    return with_summary(measured, ["iso_country", "avg_d_kbps"], ranks_of).selectExpr(
         *measured.columns,
         "below / group_size AS slower_share",
         f"int(1 + {classes} * below DIV group_size) AS color_class",

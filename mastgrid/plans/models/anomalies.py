@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.functions.webmap import is_square, quadkey_tile
 from mastgrid.operators.feeds import standing_rows
+from mastgrid.operators.skew import with_summary
 from mastgrid.operators.tiles import spread_to_squares
 from mastgrid.sources.scratch import materialize
 from mastgrid.sources.tables import read_tables
@@ -35,14 +36,15 @@ def score_anomalies(tiles: DataFrame, history: DataFrame, threshold: float = 4.0
     ``history_z`` and ``neighbour_z`` are that measure's signed deviations. The score is null if there is
     nothing to compare with, and a tile is ``doubtful`` if its score exceeds the threshold.
     """
-    current = _logs(tiles, "tile_id", "quadkey")
-    # Both medians are over small groups: one row per quarter, or at most eight neighbours.
     past = _logs(standing_rows(history, "avg_d_kbps", "avg_u_kbps", "avg_lat_ms", "tests", "devices"))
-    squares = current.groupBy("x", "y").agg(*(F.avg(name).alias(name) for name in _MEASURES))
-    around = spread_to_squares(squares, 1, 1).where("dx != 0 OR dy != 0")
-    compared = current.join(_medians(past, "history"), ["x", "y"], "left").join(
-        _medians(around, "neighbours"), ["x", "y"], "left"
-    )
+
+    def expectations(current: DataFrame) -> DataFrame:
+        squares = current.groupBy("x", "y").agg(*(F.avg(name).alias(name) for name in _MEASURES))
+        around = spread_to_squares(squares, 1, 1).where("dx != 0 OR dy != 0")
+        # Both medians are over small groups: one row per quarter, or at most eight neighbours.
+        return _medians(past, "history").join(_medians(around, "neighbours"), ["x", "y"], "full")
+
+    compared = with_summary(_logs(tiles, "tile_id", "quadkey"), ["x", "y"], expectations, "left")
     differences = {f"{name}_vs_{basis}": F.expr(f"{name} - {basis}.{name}") for name in _MEASURES for basis in _BASES}
     gaps = materialize(compared.withColumns(differences).select("tile_id", "quadkey", *differences))
 

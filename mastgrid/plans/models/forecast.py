@@ -10,13 +10,14 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.webmap import clamp
 from mastgrid.operators.feeds import standing_rows
 from mastgrid.operators.least_squares import fit_linear
-from mastgrid.sources.scratch import materialize
+from mastgrid.operators.skew import with_aggregates
+from mastgrid.sources.scratch import materialize_observed
 from mastgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,26 +39,19 @@ class Forecast(NamedTuple):
 
 def forecast_speeds(history: DataFrame) -> Forecast:
     """``forecast_kbps`` for the latest quarter, for each square measured before it."""
-    measured = materialize(standing_rows(history, "avg_d_kbps").where(F.col("avg_d_kbps") > 0))
-    recent = measured.select("quarter_start").distinct().orderBy(F.desc("quarter_start"))
-    quarters = [row.quarter_start for row in recent.take(_TRAINING_QUARTERS + 1)]
+    usable = standing_rows(history, "avg_d_kbps").where(F.col("avg_d_kbps") > 0)
+    measured, quarters = materialize_observed(usable, F.collect_set("quarter_start"))
+    quarters = sorted(quarters, reverse=True)[: _TRAINING_QUARTERS + 1]
     is_target = F.col("cutoff") == F.lit(quarters[0] if quarters else None)
 
-    cases = materialize(_cases(measured, quarters))
+    cases = _cases(measured, quarters)
     model = fit_linear(cases.where(~is_target), "correction", _INPUTS, _RIDGE)
     correction = clamp(model.prediction(), -_MAX_CORRECTION, _MAX_CORRECTION) if model else F.lit(0.0)
 
-    errors = Observation()
-    forecasts = (
-        cases.where(is_target)
-        .select("quadkey", "last_kbps", "actual_kbps", F.exp(F.col("level") + correction).alias("forecast_kbps"))
-        .observe(
-            errors,
-            F.expr("sqrt(avg(pow(ln(forecast_kbps / actual_kbps), 2))) AS error"),
-            F.expr("sqrt(avg(pow(ln(last_kbps / actual_kbps), 2))) AS repeat_error"),
-        )
-    )
-    return Forecast(materialize(forecasts), **errors.get)
+    forecast = F.exp(F.col("level") + correction).alias("forecast_kbps")
+    errors = (F.expr(f"sqrt(avg(pow(ln({guess} / actual_kbps), 2)))") for guess in ("forecast_kbps", "last_kbps"))
+    squares = cases.where(is_target).select("quadkey", "last_kbps", "actual_kbps", forecast)
+    return Forecast(*materialize_observed(squares, *errors))
 
 
 def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +77,8 @@ def _cases(measured: DataFrame, cutoffs: Sequence[datetime.date]) -> DataFrame:
         .where("quarters > 0")
         .selectExpr("*", "ln(last_kbps) - level AS last_deviation", f"left(quadkey, {_TOWN_ZOOM}) AS town")
     )
-    towns = squares.groupBy("town", "cutoff").agg(
-        F.avg("level").alias("town_level"), F.avg("last_deviation").alias("town_deviation")
-    )
-    return squares.join(towns, ["town", "cutoff"]).selectExpr(
+    town_means = F.avg("level").alias("town_level"), F.avg("last_deviation").alias("town_deviation")
+    return with_aggregates(squares, ["town", "cutoff"], *town_means).selectExpr(
         "*",
         "town_level - level AS town_gap",
         "(town_level - level) / quarters AS town_gap_per_quarter",

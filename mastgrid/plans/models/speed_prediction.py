@@ -7,16 +7,18 @@ other folds only, so a tile's measures reach neither its inputs nor its model's
 
 import logging
 import math
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.measures import SLOW_BELOW_KBPS, positive
 from mastgrid.functions.webmap import SQUARE_ZOOM, clamp, map_tile
 from mastgrid.operators.least_squares import fit_linear_by
+from mastgrid.operators.skew import with_summary
 from mastgrid.plans.connectivity import tile_connectivity
-from mastgrid.sources.scratch import materialize
+from mastgrid.sources.scratch import materialize, materialize_observed
 from mastgrid.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -43,11 +45,7 @@ class SpeedPrediction(NamedTuple):
 
 def predict_speeds(tiles: DataFrame, towers: DataFrame, folds: int = 5) -> SpeedPrediction:
     """``predicted_kbps`` for every shaped tile, also those without a measured speed."""
-    described = materialize(_describe(tiles, towers, folds))
-    surrounded = described
-    for area in _AREAS:
-        surrounded = surrounded.join(_sums_without_each_fold(described, area, folds), area)
-    surrounded = materialize(surrounded)
+    surrounded = materialize(with_summary(_describe(tiles, towers, folds), _AREAS, partial(_area_sums, folds=folds)))
 
     inputs = [*_TOWER_INPUTS, *(f"{area}_speed" for area in _AREAS)]
     training = (
@@ -59,18 +57,12 @@ def predict_speeds(tiles: DataFrame, towers: DataFrame, folds: int = 5) -> Speed
     estimates = [F.when(F.col("fold") == fold, model.prediction()) for fold, model in models.items()]
     estimate = clamp(F.coalesce(*estimates, F.lit(_PRIOR_SPEED)), 0.0, _MAX_LOG_KBPS)
 
-    errors = Observation()
-    predicted = (
-        surrounded.withColumns(_surrounding_speeds("fold", leave_own_out=False))
-        .withColumn("estimate", estimate)
-        .observe(
-            errors,
-            F.expr("sqrt(avg(pow(estimate - speed, 2))) AS error"),
-            F.stddev_pop("speed").alias("constant_error"),
-        )
-        .select("tile_id", "avg_d_kbps", F.exp("estimate").alias("predicted_kbps"))
+    predicted = surrounded.withColumns(_surrounding_speeds("fold", leave_own_out=False)).select(
+        "tile_id", "avg_d_kbps", F.exp(estimate).alias("predicted_kbps")
     )
-    return SpeedPrediction(materialize(predicted), **errors.get)
+    speed = F.ln(positive("avg_d_kbps"))
+    error = F.sqrt(F.avg((F.ln("predicted_kbps") - speed) ** 2))
+    return SpeedPrediction(*materialize_observed(predicted, error, F.stddev_pop(speed)))
 
 
 def tile_speed_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +92,21 @@ def _describe(tiles: DataFrame, towers: DataFrame, folds: int) -> DataFrame:
     )
 
 
-def _sums_without_each_fold(described: DataFrame, area: str, folds: int) -> DataFrame:
-    sums = (
-        F.expr(f"""named_struct('speeds', coalesce(sum(speed) FILTER (WHERE fold != {fold}), 0),
-                                'tiles', count(speed) FILTER (WHERE fold != {fold}))""")
-        for fold in range(folds)
+def _area_sums(described: DataFrame, folds: int) -> DataFrame:
+    """For each block, the sums over it and over its wider areas, once without each fold."""
+    totals = F.sum("speed").alias("speeds"), F.count("speed").alias("tiles")
+    by_fold = materialize(described.groupBy(*_AREAS, "fold").agg(*totals))
+    without_each_fold = F.array(
+        *(
+            F.expr(f"""named_struct('speeds', coalesce(sum(speeds) FILTER (WHERE fold != {fold}), 0),
+                                    'tiles', coalesce(sum(tiles) FILTER (WHERE fold != {fold}), 0))""")
+            for fold in range(folds)
+        )
     )
-    return described.groupBy(area).agg(F.array(*sums).alias(f"{area}_sums"))
+    blocks = by_fold.select(*_AREAS).distinct()
+    for area in _AREAS:
+        blocks = blocks.join(by_fold.groupBy(area).agg(without_each_fold.alias(f"{area}_sums")), area)
+    return blocks
 
 
 def _surrounding_speeds(model: str, leave_own_out: bool) -> dict[str, Column]:

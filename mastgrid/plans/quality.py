@@ -12,6 +12,7 @@ from mastgrid.functions.sphere import is_located, meters_between
 from mastgrid.operators.nearest import with_nearest_distance
 from mastgrid.operators.ordered import middle_value, value_ranks
 from mastgrid.operators.proximity import as_sites
+from mastgrid.operators.skew import with_summary
 from mastgrid.operators.tiles import with_polygon_geometry
 from mastgrid.operators.towers import normalize_radio
 from mastgrid.plans.networks import with_carrier_name
@@ -95,16 +96,16 @@ def find_misplaced(towers: DataFrame, meters: float = 50_000, min_positions: int
     """The positions more than ``meters`` from the median position of their location area."""
     usable = towers.where(all_present(_LOCATION_AREA) & is_located())
     positions = usable.groupBy(*_LOCATION_AREA, *POSITION).agg(F.count("*").alias("towers"))
-    coordinates = positions.unpivot(_LOCATION_AREA, POSITION, "axis", "degrees")
-    medians = (
-        value_ranks(coordinates, [*_LOCATION_AREA, "axis"], "degrees", slice_width=0.01)
-        .where(F.col("group_size") >= min_positions)
-        .groupBy(*_LOCATION_AREA)
-        .agg(*(middle_value(f"IF(axis = '{axis}', degrees, NULL)").alias(f"centre_{axis}") for axis in POSITION))
-    )
+
+    def centres_of(stored: DataFrame) -> DataFrame:
+        coordinates = stored.unpivot(_LOCATION_AREA, POSITION, "axis", "degrees")
+        ranks = value_ranks(coordinates, [*_LOCATION_AREA, "axis"], "degrees", slice_width=0.01)
+        medians = (middle_value(f"IF(axis = '{axis}', degrees, NULL)").alias(f"centre_{axis}") for axis in POSITION)
+        return ranks.where(F.col("group_size") >= min_positions).groupBy(*_LOCATION_AREA).agg(*medians)
+
     distance = meters_between("lat", "lon", "centre_lat", "centre_lon")
     return (
-        positions.join(medians, _LOCATION_AREA)
+        with_summary(positions, _LOCATION_AREA, centres_of)
         .where(distance > meters)
         .select(*_LOCATION_AREA, *POSITION, "centre_lat", "centre_lon", distance.alias("meters"), "towers")
     )

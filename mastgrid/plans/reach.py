@@ -8,7 +8,8 @@ from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.operators.nearest import with_nearest_distance, with_nearest_sites
 from mastgrid.operators.ordered import top_rows
 from mastgrid.operators.proximity import as_sites, within_distance, within_reach
-from mastgrid.operators.tiles import shaped_tiles
+from mastgrid.operators.skew import with_summary
+from mastgrid.operators.tiles import tile_centres
 from mastgrid.operators.towers import MAX_RANGE_M, filter_radio, located_towers, reaching_towers
 from mastgrid.schemas import NETWORK, POSITION
 from mastgrid.sources.tables import read_tables
@@ -16,7 +17,7 @@ from mastgrid.sources.tables import read_tables
 
 def rank_nearest_sites(tiles: DataFrame, towers: DataFrame, count: int = 3) -> DataFrame:
     """For each shaped tile, its ``count`` nearest LTE sites and 5G sites by ``place``, however far they are."""
-    found = shaped_tiles(tiles).select("tile_id", *POSITION)
+    found = tile_centres(tiles)
     for label in BROADBAND:
         found = with_nearest_sites(found, filter_radio(located_towers(towers), label), label, count)
     lists = found.unpivot("tile_id", list(BROADBAND), "technology", "sites")
@@ -29,7 +30,7 @@ def pair_with_lte_sites(tiles: DataFrame, towers: DataFrame, meters: float = 1_0
     """Every pair of a shaped tile and an LTE site within ``meters`` of its centroid."""
     lte = filter_radio(located_towers(towers), LTE)
     sites = as_sites(lte.groupBy(*POSITION).agg(F.count("*").alias("towers_lte")))
-    pairs = within_distance(sites, shaped_tiles(tiles).select("tile_id", *POSITION), meters)
+    pairs = within_distance(sites, tile_centres(tiles), meters)
     return pairs.select("tile_id", "site_lat", "site_lon", "meters", "towers_lte")
 
 
@@ -46,22 +47,25 @@ def count_covering_towers(tiles: DataFrame, towers: DataFrame) -> DataFrame:
             F.count_if(F.col("radio_norm") == FIVE_G).alias("covering_5g"),
         )
     )
-    centres = shaped_tiles(tiles).select("tile_id", *POSITION)
-    covered = (
-        within_reach(as_sites(circles), centres.select(*POSITION).distinct(), "range_m", MAX_RANGE_M)
-        .groupBy(*POSITION)
-        .agg(
-            F.sum("covering_lte").alias("covering_lte"),
-            F.sum("covering_5g").alias("covering_5g"),
-            F.count_distinct(*NETWORK).alias("networks"),
+
+    def coverage_of(centres: DataFrame) -> DataFrame:
+        return (
+            within_reach(as_sites(circles), centres.select(*POSITION).distinct(), "range_m", MAX_RANGE_M)
+            .groupBy(*POSITION)
+            .agg(
+                F.sum("covering_lte").alias("covering_lte"),
+                F.sum("covering_5g").alias("covering_5g"),
+                F.count_distinct(*NETWORK).alias("networks"),
+            )
         )
-    )
-    return centres.join(covered, POSITION, "left").drop(*POSITION).fillna(0)
+
+    covered = with_summary(tile_centres(tiles), POSITION, coverage_of, "left")
+    return covered.drop(*POSITION).fillna(0)
 
 
 def rank_underserved(tiles: DataFrame, towers: DataFrame, meters: float = 1_000, count: int = 20) -> DataFrame:
     """Each country's ``count`` most tested slow tiles with no LTE or 5G tower within ``meters``."""
-    slow = shaped_tiles(tiles.where(is_slow() & F.isnotnull("iso_country")))
+    slow = tile_centres(tiles.where(is_slow() & F.isnotnull("iso_country")), "iso_country", "tests", "avg_d_kbps")
     measured = with_nearest_distance(slow, filter_radio(located_towers(towers), *BROADBAND), "meters_to_nearest")
     unserved = measured.where(F.isnull("meters_to_nearest") | (F.col("meters_to_nearest") > meters))
     ranked = top_rows(unserved, ["iso_country"], [F.desc_nulls_last("tests"), F.asc("tile_id")], count)
@@ -71,7 +75,7 @@ def rank_underserved(tiles: DataFrame, towers: DataFrame, meters: float = 1_000,
 def load_per_lte_site(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     """For each LTE site, the tiles that are nearest to it: their number, tests, speed and farthest distance."""
     sites = filter_radio(located_towers(towers), LTE).select(*POSITION).distinct()
-    assigned = with_nearest_sites(shaped_tiles(tiles), sites, "nearest")
+    assigned = with_nearest_sites(tile_centres(tiles, "tests", "avg_d_kbps"), sites, "nearest")
     loads = (
         assigned.select("tests", "avg_d_kbps", F.inline("nearest"))
         .groupBy(*POSITION)

@@ -10,7 +10,7 @@ from mastgrid.functions.sphere import earth_centred, is_located, meters_between
 from mastgrid.operators.components import connected_components
 from mastgrid.operators.containment import aggregate_in_shapes, distinct_shapes, points_in_shapes
 from mastgrid.operators.proximity import as_sites, within_distance
-from mastgrid.operators.skew import salted_join
+from mastgrid.operators.skew import heavy_keys, salted_join, with_aggregates
 from mastgrid.operators.tiles import shaped
 from mastgrid.operators.towers import count_at_sites, label_counts, located_towers
 from mastgrid.schemas import CELL, NETWORK, POSITION
@@ -43,7 +43,8 @@ def match_towers(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     sites = located.select(*POSITION).distinct()
     shapes = shaped(tiles).select("tile_id", "geom")
     held = materialize(aggregate_in_shapes(shapes, sites, [F.lit(True).alias("matched")], POSITION).drop("geom"))
-    pairs = salted_join(located, held, POSITION).select("tile_id", "matched", *towers.columns)
+    [crowded_sites] = located.agg(heavy_keys(POSITION)).first()
+    pairs = salted_join(located, held, POSITION, crowded_sites).select("tile_id", "matched", *towers.columns)
     empty = held.where(F.isnull("matched")).select("tile_id", F.lit(False).alias("matched"))
     return pairs.unionByName(empty, allowMissingColumns=True)
 
@@ -87,8 +88,7 @@ def cluster_sites(towers: DataFrame, meters: float = 300, min_sites: int = 5) ->
         .join(components.withColumnRenamed("node", "cube"), "cube", "left")
         .withColumn("component", F.coalesce("component", "cube"))
     )
-    names = cubes.groupBy("component").agg(F.min("lowest").alias("name"))
-    named_cubes = cubes.join(names, "component").select("cube", "name")
+    named_cubes = with_aggregates(cubes, ["component"], F.min("lowest").alias("name")).select("cube", "name")
     ways_in = core.select(*POSITION, "cube").union(reached.where("NOT core").select("site_lat", "site_lon", "cube"))
     members = ways_in.join(named_cubes, "cube").groupBy(*POSITION).agg(F.min("name").alias("name"))
     return sites.join(members, POSITION, "left").select(
@@ -128,8 +128,7 @@ def _in_cubes(sites: DataFrame, meters: float, min_sites: int) -> DataFrame:
     side = 0.999 * meters / math.sqrt(3)
     cube = f"shiftleft(floor(x / {side}), 42) + shiftleft(floor(y / {side}), 21) + floor(z / {side})"
     placed = sites.withColumns(dict(zip("xyz", earth_centred()))).withColumn("cube", F.expr(cube))
-    crowding = placed.groupBy("cube").agg((F.count("*") >= min_sites).alias("crowded"))
-    return materialize(placed.join(crowding, "cube"))
+    return materialize(with_aggregates(placed, ["cube"], (F.count("*") >= min_sites).alias("crowded")))
 
 
 def _crowded_links(sites: DataFrame, meters: float) -> DataFrame:

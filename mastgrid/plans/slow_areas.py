@@ -8,6 +8,7 @@ from mastgrid.functions.measures import is_slow
 from mastgrid.functions.webmap import SQUARE_ZOOM, is_square, quadkey, quadkey_tile
 from mastgrid.operators.components import connected_components
 from mastgrid.operators.ordered import top_rows
+from mastgrid.operators.skew import with_aggregates
 from mastgrid.operators.tiles import spread_to_squares, square_speeds
 from mastgrid.sources.scratch import materialize
 from mastgrid.sources.tables import read_table
@@ -27,8 +28,8 @@ def find_slow_zones(tiles: DataFrame) -> DataFrame:
     components = connected_components(ahead.join(slow.selectExpr("node AS b", "x", "y"), ["x", "y"]))
     zone_id = F.lpad(F.conv(F.coalesce("component", "node").cast("string"), 10, 4), SQUARE_ZOOM, "0")
     members = slow.join(components, "node", "left").select("quadkey", zone_id.alias("zone_id"), "kbps")
-    zones = members.groupBy("zone_id").agg(F.count("*").alias("zone_squares"), F.avg("kbps").alias("zone_kbps"))
-    return members.join(zones, "zone_id").select("quadkey", "zone_id", "zone_squares", "zone_kbps")
+    zoned = with_aggregates(members, ["zone_id"], F.count("*").alias("zone_squares"), F.avg("kbps").alias("zone_kbps"))
+    return zoned.select("quadkey", "zone_id", "zone_squares", "zone_kbps")
 
 
 def place_sites(tiles: DataFrame, picks: int = 5, reach: int = 2) -> DataFrame:

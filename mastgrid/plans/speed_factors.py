@@ -7,7 +7,7 @@ from mastgrid.functions.measures import total, weighted_mean
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.operators.least_squares import fit_linear
 from mastgrid.operators.ordered import middle_value, value_ranks
-from mastgrid.operators.tiles import shaped, with_site_totals
+from mastgrid.operators.tiles import shaped, tile_centres, with_site_totals
 from mastgrid.operators.towers import count_at_sites, filter_radio, located_towers
 from mastgrid.plans.connectivity import distance_column, tile_connectivity, with_distance_to
 from mastgrid.sources.scratch import materialize
@@ -49,7 +49,7 @@ def correlate_5g_with_speed(tiles: DataFrame, towers: DataFrame) -> DataFrame:
 
 def speeds_by_distance(tiles: DataFrame, towers: DataFrame, bands: tuple[int, ...] = DISTANCE_BANDS_M) -> DataFrame:
     """The mean and exact median download speed in each band of distance to LTE and to 5G."""
-    measured = tiles.where(F.isnotnull("avg_d_kbps"))
+    measured = tile_centres(tiles.where(F.isnotnull("avg_d_kbps")), "avg_d_kbps")
     for label in BROADBAND:
         measured = with_distance_to(measured, towers, label).withColumnRenamed(distance_column(label), label)
     band = F.coalesce(*(F.when(F.col("meters") >= start, start) for start in sorted(bands, reverse=True)))

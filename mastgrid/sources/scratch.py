@@ -31,10 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, and also return one small aggregate over the rows, from the same pass."""
+def materialize_observed(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """Like :func:`materialize`, followed by the values of some small aggregates taken in the same pass."""
     observation = Observation()
-    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+    named = (aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mastgrid.functions.measures import all_present, is_slow
+from mastgrid.functions.measures import all_present, is_slow, mean_parts
 from mastgrid.functions.radio import technology
 from mastgrid.functions.sphere import is_located
 from mastgrid.functions.times import hour_start, hours, seconds_between
@@ -39,7 +39,7 @@ class DailySpeedTiles(StreamJob):
     def __init__(self, tests: DataFrame, folder: str):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
-        sums = ", ".join(f"{name}_sum double, {name}_count bigint" for name in self._MEANS.values())
+        sums = ", ".join(f"{name}_sum double, {name}_weight bigint" for name in self._MEANS.values())
         schema = f"test_date date, quadkey string, tests bigint, devices bigint, {sums}"
         self.tiles = VersionedTable(self.spark, f"{folder}/tiles", schema, _adding_up(self._KEY), "test_date")
         self.quarantine = VersionedTable(self.spark, f"{folder}/not_located", SPEED_TESTS)
@@ -65,7 +65,7 @@ class DailySpeedTiles(StreamJob):
 
     def _add_facts(self, batch: DataFrame, number: int) -> None:
         facts = materialize(batch.withColumn("is_test", F.col("fact").startswith("test")).drop("fact"))
-        sums = (part for name in self._MEANS.values() for part in _sum_and_count(name, "is_test"))
+        sums = (part for name in self._MEANS.values() for part in mean_parts(name, name, F.when(F.col("is_test"), 1)))
         totals = (
             facts.where(F.isnotnull("quadkey"))
             .groupBy(*self._KEY)
@@ -83,7 +83,7 @@ class HourlyDistrictSpeeds(StreamJob):
     _KEY = ["district_id", "hour_start"]
     _SCHEMA = (
         "district_id bigint, hour_start timestamp_ntz, tests bigint, slow_tests bigint, "
-        "d_kbps_sum double, d_kbps_count bigint"
+        "d_kbps_sum double, d_kbps_weight bigint"
     )
 
     def __init__(self, tests: DataFrame, districts: DataFrame, folder: str):
@@ -100,13 +100,14 @@ class HourlyDistrictSpeeds(StreamJob):
         return self.hourly.read().select(*self._KEY, "tests", "slow_tests", _mean("d_kbps").alias("mean_kbps"))
 
     def _add_tests(self, tests: DataFrame, number: int) -> None:
-        hourly = materialize_sized(tests.select(*POSITION, "d_kbps", hour_start("tested_at").alias("hour_start")))
-        totals = [
+        spots = tests.groupBy(*POSITION, hour_start("tested_at").alias("hour_start")).agg(
             F.count("*").alias("tests"),
             F.count_if(is_slow("d_kbps")).alias("slow_tests"),
-            *_sum_and_count("d_kbps"),
-        ]
-        self.hourly.merge(self._shapes.aggregate(hourly, totals, ["hour_start"], "inner").drop("geom"), number)
+            *mean_parts("d_kbps", "d_kbps"),
+        )
+        sums = [F.sum(name).alias(name) for name in spots.columns if name not in (*POSITION, "hour_start")]
+        totals = self._shapes.aggregate(materialize_sized(spots), sums, ["hour_start"], "inner")
+        self.hourly.merge(totals.drop("geom"), number)
 
 
 class NetworkSlumps(StreamJob):
@@ -116,7 +117,7 @@ class NetworkSlumps(StreamJob):
     from one stored row per network and hour, so late tests can raise an alert or withdraw one.
     """
 
-    _HOURLY = "mcc int, mnc int, hour_start timestamp_ntz, d_kbps_sum double, d_kbps_count bigint"
+    _HOURLY = "mcc int, mnc int, hour_start timestamp_ntz, d_kbps_sum double, d_kbps_weight bigint"
     _ALERTS = (
         "mcc int, mnc int, period_start timestamp_ntz, tests bigint, mean_kbps double, "
         "previous_tests bigint, previous_kbps double"
@@ -139,7 +140,7 @@ class NetworkSlumps(StreamJob):
 
     def _add_tests(self, tests: DataFrame, number: int) -> None:
         by_hour = tests.groupBy(*NETWORK, hour_start("tested_at").alias("hour_start"))
-        self.hourly.merge(by_hour.agg(*_sum_and_count("d_kbps")), number)
+        self.hourly.merge(by_hour.agg(*mean_parts("d_kbps", "d_kbps")), number)
         self.alerts.replace(self._slumps(self.hourly.read()))
 
     def _slumps(self, hourly: DataFrame) -> DataFrame:
@@ -150,10 +151,10 @@ class NetworkSlumps(StreamJob):
             hourly.withColumn("lead", lead)
             .groupBy(*NETWORK, (F.col("hour_start") + hours(F.col("lead"))).alias("period_start"))
             .agg(
-                F.expr(f"sum(d_kbps_count) {current} AS tests"),
-                F.expr(f"sum(d_kbps_sum) {current} / sum(d_kbps_count) {current} AS mean_kbps"),
-                F.expr(f"sum(d_kbps_count) {previous} AS previous_tests"),
-                F.expr(f"sum(d_kbps_sum) {previous} / sum(d_kbps_count) {previous} AS previous_kbps"),
+                F.expr(f"sum(d_kbps_weight) {current} AS tests"),
+                F.expr(f"sum(d_kbps_sum) {current} / sum(d_kbps_weight) {current} AS mean_kbps"),
+                F.expr(f"sum(d_kbps_weight) {previous} AS previous_tests"),
+                F.expr(f"sum(d_kbps_sum) {previous} / sum(d_kbps_weight) {previous} AS previous_kbps"),
             )
         )
         enough = (F.col("tests") >= self._min_tests) & (F.col("previous_tests") >= self._min_tests)
@@ -199,15 +200,8 @@ class ChangedCellTests(StreamJob):
         return self.spark.read.schema(self._pairs.schema).parquet(f"{self.folder}/pairs")
 
 
-def _sum_and_count(measure: str, condition: str = "true") -> list[Column]:
-    return [
-        F.expr(f"sum(double({measure})) FILTER (WHERE {condition}) AS {measure}_sum"),
-        F.expr(f"count({measure}) FILTER (WHERE {condition}) AS {measure}_count"),
-    ]
-
-
 def _mean(measure: str) -> Column:
-    return F.try_divide(f"{measure}_sum", f"{measure}_count")
+    return F.try_divide(f"{measure}_sum", f"{measure}_weight")
 
 
 def _adding_up(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mastgrid.operators.components import connected_components
 from mastgrid.operators.least_squares import fit_linear
 from mastgrid.operators.ordered import cut_batches, latest, middle_value, top_rows, value_ranks, with_adjacent
-from mastgrid.operators.skew import salted_join
+from mastgrid.operators.skew import with_aggregates
 from mastgrid.session import session_defaults
 from mastgrid.sources.tables import small_table
 from tests.support import assert_same_rows, components, physical_plan
@@ -79,10 +79,13 @@ def test_batches_hold_every_row_once(spark, rows):
     assert [row.id for batch in batches for row in batch.collect()] == list(range(rows))
 
 
-def test_a_salted_join_splits_identical_rows_and_loses_none(spark):
-    scan = spark.range(3_000).selectExpr("IF(id < 2000, 0, id) AS key")
-    lookup = small_table(spark, [(0, "a"), (0, "b"), (2_500, "c"), (-1, "d")], "key bigint, name string")
-    assert_same_rows(salted_join(scan, lookup, ["key"], rows_per_salt=100), scan.join(lookup, "key").collect())
+def test_a_group_of_copies_is_spread_over_the_tasks_and_loses_no_row(spark):
+    rows = spark.range(450_000).selectExpr("IF(id < 300000, 0, id) AS key")
+    plain_shuffles = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_defaults(spark, plain_shuffles):
+        sized = with_aggregates(rows, ["key"], F.count("*").alias("size"))
+        assert_same_rows(sized.groupBy("size").count(), [(1, 150_000), (300_000, 300_000)])
+        assert max(count for _, count in sized.groupBy(F.spark_partition_id()).count().collect()) < 150_000
 
 
 def test_least_squares_ignores_inputs_that_add_nothing(spark):
