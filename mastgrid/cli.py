@@ -136,7 +136,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             return read_file_stream(spark, folder, table, options.files_per_batch)
         return read_table(spark, folder, table)
 
-    job = job_class(*map(read, tables), options.output)
+    job = job_class(*map(read, tables), options.output, **_if_accepted(job_class, remember=options.remember))
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -148,14 +148,17 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     report = all_reports().get(options.name)
     if report is None:
         raise SystemExit(f"There is no report {options.name}; the command 'reports' lists them")
-    stores_tables = "output_dir" in inspect.signature(report).parameters
-    rows = report(spark, options.data, **({"output_dir": options.output} if stores_tables else {}))
+    rows = report(spark, options.data, **_if_accepted(report, output_dir=options.output))
     if options.output:
         files.replacing(rows, f"{options.output}/reports/{options.name}").save(format="parquet")
     else:
         rows.show(options.rows)
 
 
+def _if_accepted(function: Callable, **arguments: object) -> dict[str, object]:
+    return {name: value for name, value in arguments.items() if name in inspect.signature(function).parameters}
+
+
 def _names(options: Namespace) -> connectivity.Names:
     layer_names = dict(zip(connectivity.Names().layers, options.layer_names))
     return connectivity.Names(
@@ -244,6 +247,7 @@ def _parser() -> ArgumentParser:
         _option("--tests", help="folder in which speed tests arrive"),
         _option("--data", help="data set with the tiles or districts"),
         _option("--every", help="keep running with this interval, such as '1 minute'; otherwise catch up and stop"),
+        _option("--remember", help="how long ids are kept to spot repeats, such as '7 days'; otherwise for ever"),
         _option("--files-per-batch", type=int, default=1_000),
         rows,
     )

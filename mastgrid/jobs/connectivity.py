@@ -23,11 +23,11 @@ from mastgrid.operators.tiles import filter_bbox, with_polygon_geometry
 from mastgrid.operators.towers import ensure_geometry
 from mastgrid.plans.connectivity import SPEEDS, centroids, count_column, distance_column, tile_connectivity
 from mastgrid.regions import HOME_REGION, BBox
+from mastgrid.scratch import materialize_counted
 from mastgrid.session import run_together
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import read_points_csv
 from mastgrid.sources.geojson import read_layer, write_layer
-from mastgrid.sources.scratch import materialize_counted
 from mastgrid.sources.tables import table_path
 from mastgrid.sources.warehouse import Warehouse
 

@@ -13,9 +13,9 @@ from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles
 from mastgrid.operators.towers import ensure_geometry, filter_radio, network_discs, normalize_radio
 from mastgrid.regions import HOME_REGION, BBox
 from mastgrid.schemas import NETWORK
+from mastgrid.scratch import new_folder
 from mastgrid.sources import files
 from mastgrid.sources.geojson import POINT, POLYGON, read_layer, write_layer, write_sharded_layer
-from mastgrid.sources.scratch import new_folder
 from mastgrid.sources.tables import read_table
 from mastgrid.sources.warehouse import Warehouse
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mastgrid.operators.tiles import filter_country
 from mastgrid.operators.towers import filter_mcc
 from mastgrid.regions import HOME_COUNTRY, Country
+from mastgrid.scratch import new_folder, write_counted
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import read_text_csv, write_csv
-from mastgrid.sources.scratch import new_folder, write_counted
 from mastgrid.sources.tables import table_path
 
 log = logging.getLogger(__name__)

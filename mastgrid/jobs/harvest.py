@@ -18,9 +18,9 @@ from mastgrid.plans.harvest import (
     with_outcomes,
 )
 from mastgrid.schemas import CELL, POSITION, TOWER_TYPES, TOWERS
+from mastgrid.scratch import materialize, materialize_counted
 from mastgrid.session import run_together
 from mastgrid.sources import files
-from mastgrid.sources.scratch import materialize, materialize_counted
 from mastgrid.sources.tables import read_tables
 from mastgrid.sources.tower_lines import parse_page_lines
 from mastgrid.sources.tower_service import COUNT, PAGE, REQUEST, LoggedService, TowerService, calls_of_kind

@@ -14,10 +14,10 @@ from mastgrid.operators.skew import spread
 from mastgrid.operators.tiles import with_polygon_geometry
 from mastgrid.operators.towers import ensure_geometry, normalize_radio
 from mastgrid.schemas import CELL, POSITION
+from mastgrid.scratch import materialize, write_counted
 from mastgrid.session import run_together
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import read_towers_csv
-from mastgrid.sources.scratch import materialize, write_counted
 from mastgrid.sources.tables import table_path
 from mastgrid.sources.tower_lines import parse_dump_lines, read_lines
 from mastgrid.sources.warehouse import Warehouse

@@ -15,8 +15,8 @@ from mastgrid.operators.feeds import (
 )
 from mastgrid.operators.ordered import cut_batches, latest
 from mastgrid.schemas import CELL, SPEED_HISTORY, TOWER_FEED, TOWERS
+from mastgrid.scratch import new_folder
 from mastgrid.session import run_together
-from mastgrid.sources.scratch import new_folder
 from mastgrid.sources.tables import read_table, read_tables
 from mastgrid.sources.versioned import VersionedTable
 

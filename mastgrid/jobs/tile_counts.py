@@ -9,7 +9,7 @@ from mastgrid.operators.feeds import UPDATES, is_upsert, last_updates, valid_upd
 from mastgrid.operators.tiles import shaped
 from mastgrid.operators.towers import count_at_sites, label_counts, located_towers
 from mastgrid.schemas import CELL, POSITION
-from mastgrid.sources.scratch import materialize, materialize_sized, new_folder
+from mastgrid.scratch import materialize, materialize_sized, new_folder
 from mastgrid.sources.tables import read_tables
 from mastgrid.sources.versioned import VersionedTable
 

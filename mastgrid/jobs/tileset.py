@@ -21,8 +21,8 @@ from mastgrid.operators.tiles import shaped_tiles
 from mastgrid.operators.towers import label_counts, located_towers
 from mastgrid.plans.districts import district_shapes
 from mastgrid.plans.maps import cut_pyramid
+from mastgrid.scratch import materialize, new_folder
 from mastgrid.sources import files
-from mastgrid.sources.scratch import materialize, new_folder
 from mastgrid.sources.tables import read_tables
 from mastgrid.sources.vector_tiles import FEATURE, write_tiles
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastgrid.sources.scratch import materialize, materialize_counted
+from mastgrid.scratch import materialize, materialize_counted
 
 LINKS_PER_TASK = 250_000
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mastgrid.functions.binding import let
 from mastgrid.functions.geometry import BOUNDS, RINGS, edges_of, passes_east_of, rings_of, side_of_edge
 from mastgrid.operators.skew import heavy_keys, salted_join
-from mastgrid.sources.scratch import materialize_observed, materialize_sized
+from mastgrid.scratch import materialize_observed, materialize_sized
 
 # Cell sides in degrees. Powers of two make every cell border exact in floating point.
 _CELL_SIDES = (1 / 64, 1.0, 64.0)

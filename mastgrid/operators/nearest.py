@@ -15,6 +15,7 @@ Neither way compares a remote point with whole towns, as a search in growing cir
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,17 @@ from mastgrid.functions.sphere import EARTH_RADIUS_M, earth_centred
 from mastgrid.operators.box_tree import BoxTree
 from mastgrid.operators.skew import with_summary
 from mastgrid.schemas import POSITION
-from mastgrid.sources.scratch import materialize, materialize_counted
+from mastgrid.scratch import materialize, materialize_counted
 
 BROADCAST_LIMIT = 400_000
 
 _FOUND = "array<struct<lat: double, lon: double, meters: double>>"
+_MILLIMETRE = 0.001
 
 # Searches run on the unit sphere, where no chord is longer than 2. Groups lie farther apart than that
-# along a fourth axis. The slack keeps every site that could tie once distances are in millimetres.
+# along a fourth axis.
 _LONGEST_CHORD = 2.5
 _GROUP_SPACING = 4.0
-_TIE_SLACK = 0.002 / EARTH_RADIUS_M
 
 
 def with_nearest_sites(
@@ -44,24 +45,27 @@ def with_nearest_sites(
     name: str,
     count: int = 1,
     group: str | None = None,
+    ties_m: float = _MILLIMETRE,
     broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Add to each point the array ``name`` of its ``count`` nearest sites, as ``struct<lat, lon, meters>``.
 
-    Both sides need non-null ``lat`` and ``lon``. Distances are compared to the millimetre, and ties go to
-    the lower latitude, then longitude. The array is shorter if there are too few sites. ``group`` names a
-    column of whole numbers below 2**50 on both sides; a point then only sees the sites of its own group.
+    Both sides need non-null ``lat`` and ``lon``. Distances are compared rounded to ``ties_m`` metres, or exactly
+    if that is 0, and ties go to the lower latitude, then longitude. The array is shorter if there are too few
+    sites. ``group`` names a column of whole numbers below 2**50 on both sides; a point then only sees the sites
+    of its own group.
     """
     keys = [*POSITION, group] if group else POSITION
+    ranking = _Ranking(count, ties_m)
     sites, site_count = materialize_counted(sites.select(*keys).distinct())
     if site_count == 0:
         return points.withColumn(name, F.array().cast(_FOUND))
     if site_count > broadcast_limit:
-        search = partial(_search_in_blocks, sites=sites, site_count=site_count, count=count, limit=broadcast_limit)
+        search = partial(_search_in_blocks, sites=sites, site_count=site_count, ranking=ranking, limit=broadcast_limit)
         joined = with_summary(points, keys, search, "left")
         return joined.select(*points.columns, F.coalesce("_found", F.array().cast(_FOUND)).alias(name))
 
-    index = _SiteIndex(sites.toArrow().columns, count)
+    index = _SiteIndex(sites.toArrow().columns, ranking)
 
     @F.arrow_udf(_FOUND)
     def nearest_sites(*position: pa.Array) -> pa.Array:
@@ -72,25 +76,50 @@ def with_nearest_sites(
 
 def with_nearest_distance(points: DataFrame, sites: DataFrame, name: str, group: str | None = None) -> DataFrame:
     """Add to each point the metres to its nearest site, null if there is no site."""
-    found = with_nearest_sites(points, sites, name, group=group)
+    found = with_nearest_sites(points, sites, name, group=group, ties_m=0)
     return found.withColumn(name, F.get(name, 0)["meters"])
 
 
+class _Ranking(NamedTuple):
+    """How many sites are wanted per point, and to how many metres their distances are compared."""
+
+    sites: int
+    ties_m: float
+
+    @property
+    def slack(self) -> float:
+        """How much longer than another a chord can be and still tie with it, rounding errors included."""
+        return (self.ties_m + _MILLIMETRE) / EARTH_RADIUS_M
+
+    def keys(self, meters: np.ndarray) -> np.ndarray:
+        """What the distances are sorted by."""
+        return np.floor(meters / self.ties_m + 0.5) if self.ties_m else meters
+
+    def best_of(self, candidates: Column) -> Column:
+        """The wanted sites of an array, in order."""
+
+        def keyed(site: Column) -> Column:
+            key = F.floor(site["meters"] / self.ties_m + 0.5) if self.ties_m else site["meters"]
+            return F.struct(key, site.alias("site"))
+
+        return F.slice(F.sort_array(F.transform(candidates, keyed)), 1, self.sites)["site"]
+
+
 class _SiteIndex:
     """A bounded set of sites, given as columns of latitude, longitude and perhaps group."""
 
-    def __init__(self, columns: Sequence[pa.Array], count: int):
+    def __init__(self, columns: Sequence[pa.Array], ranking: _Ranking):
         self.lat, self.lon = np.asarray(columns[0]), np.asarray(columns[1])
-        self.count = count
+        self.ranking = ranking
         places = _coordinates(columns)
-        self.tree = BoxTree(places, places, count)
+        self.tree = BoxTree(places, places, ranking.sites)
 
     def ranked(self, places: np.ndarray) -> list[np.ndarray]:
         """Arrays of point, site and chord for the nearest sites, ordered by point and then by rank."""
         parts = []
-        for point, site, chord in self.tree.nearest(places, self.count, _LONGEST_CHORD, _TIE_SLACK):
-            order = np.lexsort((self.lon[site], self.lat[site], np.floor(_meters(chord) * 1000 + 0.5), point))
-            best = order[np.arange(len(point)) - np.searchsorted(point, point) < self.count]
+        for point, site, chord in self.tree.nearest(places, self.ranking.sites, _LONGEST_CHORD, self.ranking.slack):
+            order = np.lexsort((self.lon[site], self.lat[site], self.ranking.keys(_meters(chord)), point))
+            best = order[_place_in_run(point) < self.ranking.sites]
             parts.append((point[best], site[best], chord[best]))
         return [np.concatenate(part) for part in zip(*parts)]
 
@@ -101,12 +130,12 @@ class _SiteIndex:
         return _lists(point, len(columns[0]), found)
 
 
-def _search_in_blocks(points: DataFrame, sites: DataFrame, site_count: int, count: int, limit: int) -> DataFrame:
+def _search_in_blocks(points: DataFrame, sites: DataFrame, site_count: int, ranking: _Ranking, limit: int) -> DataFrame:
     """The nearest sites of each distinct point, as ``_found``. No task holds much over ``limit`` rows."""
     keys = sites.columns
     # The one fixed site keeps the sample from being empty.
     sample = sites.sample(fraction=limit / 4 / site_count, seed=0).union(sites.limit(1)).distinct()
-    guide = _SiteIndex(sample.toArrow().columns, count)
+    guide = _SiteIndex(sample.toArrow().columns, ranking)
     block_count = min(guide.tree.leaves, 2 ** math.ceil(math.log2(8 * site_count / limit)))
 
     @F.arrow_udf("bigint")
@@ -120,9 +149,9 @@ def _search_in_blocks(points: DataFrame, sites: DataFrame, site_count: int, coun
     def blocks_to_search(*position: pa.Array) -> pa.Array:
         places = _coordinates(position)
         point, _, chord = guide.ranked(places)
-        last = np.arange(len(point)) - np.searchsorted(point, point) == count - 1
+        last = _place_in_run(point) == ranking.sites - 1
         radius = np.full(places.shape[1], _LONGEST_CHORD)
-        radius[point[last]] = chord[last] + _TIE_SLACK
+        radius[point[last]] = chord[last] + ranking.slack
         point, box, _ = (np.concatenate(part) for part in zip(*block_boxes.within(places, radius)))
         return _lists(point, places.shape[1], pa.array(block_ids[box]))
 
@@ -138,15 +167,15 @@ def _search_in_blocks(points: DataFrame, sites: DataFrame, site_count: int, coun
     )
 
     def search_block(block_points: pa.Table, block_sites: pa.Table) -> pa.Table:
-        asked = block_points.select(keys)
-        return asked.append_column("_found", _SiteIndex(block_sites.select(keys).columns, count).search(asked.columns))
+        asked, index = block_points.select(keys), _SiteIndex(block_sites.select(keys).columns, ranking)
+        return asked.append_column("_found", index.search(asked.columns))
 
     candidates = (
         point_shares.groupBy("_block", "_share")
         .cogroup(site_shares.groupBy("_block", "_share"))
         .applyInArrow(search_block, f"{sites.schema.toDDL()}, _found {_FOUND}")
     )
-    return candidates.groupBy(*keys).agg(_best_of(F.flatten(F.collect_list("_found")), count).alias("_found"))
+    return candidates.groupBy(*keys).agg(ranking.best_of(F.flatten(F.collect_list("_found"))).alias("_found"))
 
 
 def _block_boxes(blocked: DataFrame, keys: list[str]) -> tuple[np.ndarray, BoxTree]:
@@ -157,11 +186,6 @@ def _block_boxes(blocked: DataFrame, keys: list[str]) -> tuple[np.ndarray, BoxTr
     return np.asarray(ids), BoxTree(corners[: len(axes)], corners[len(axes) :])
 
 
-def _best_of(candidates: Column, count: int) -> Column:
-    keyed = F.transform(candidates, lambda site: F.struct(F.floor(site["meters"] * 1000 + 0.5), site.alias("site")))
-    return F.slice(F.sort_array(keyed), 1, count)["site"]
-
-
 def _coordinates(columns: Sequence[pa.Array]) -> np.ndarray:
     lat, lon = np.radians(np.asarray(columns[0])), np.radians(np.asarray(columns[1]))
     groups = [np.asarray(group) * _GROUP_SPACING for group in columns[2:]]
@@ -172,6 +196,11 @@ def _meters(chord: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / 2, 1))
 
 
+def _place_in_run(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted numbers, how many equal ones come before it."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
 def _lists(owner: np.ndarray, owners: int, values: pa.Array) -> pa.Array:
     """One list per owner from values that are sorted by owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(owners + 1)).astype(np.int32), values)

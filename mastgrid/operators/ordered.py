@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.functions.sphere import earth_centred, meters_between
 from mastgrid.operators.skew import heavy_keys, salted_join
-from mastgrid.sources.scratch import materialize_observed
+from mastgrid.scratch import materialize_observed
 
 _AXES = ("x", "y", "z")
 

@@ -21,7 +21,7 @@ from mastgrid.functions.sphere import EARTH_RADIUS_M
 from mastgrid.operators.components import connected_components, lowest_connected
 from mastgrid.operators.skew import fan_out
 from mastgrid.schemas import POSITION
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 
 _ROWS_PER_DEGREE = 768
 _PIXELS_PER_DEGREE = 2048
@@ -94,7 +94,8 @@ def trace_outlines(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
             parts = parts.append_column(name, pa.repeat(words[name][0], len(parts)))
         return parts
 
-    traced = sheets.groupBy(*sheet).applyInArrow(trace, f"{_PART}, {sheets.select(*sheet).schema.toDDL()}")
+    schema = f"{_PART}, {sheets.select(*sheet).schema.toDDL()}"
+    traced = fan_out(sheets, *sheet).groupBy(*sheet).applyInArrow(trace, schema)
     parts = materialize(traced.withColumn("part_id", F.xxhash64(*sheet, "part_no")))
     links = (
         parts.withColumn("contact", F.explode("contacts"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from mastgrid.sources.scratch import materialize_observed
+from mastgrid.scratch import materialize_observed
 
 ROWS_PER_SALT = 20_000
 
@@ -25,9 +25,9 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle rows that are each about to become many.
+    """Shuffle rows that are about to cause far more work than their size suggests.
 
-    The number of partitions is fixed, because Spark would otherwise merge them by their small size now.
+    The number of partitions is fixed, because Spark would otherwise merge them by that size.
     """
     return rows.repartition(_shuffle_partitions(rows), *keys)
 

@@ -52,18 +52,19 @@ def _cut(flat_rings: list[list[float]], zoom: int) -> Iterator[dict]:
 
 
 def _simplified(closed_ring: np.ndarray) -> np.ndarray:
-    """The Douglas-Peucker simplification of a ring, without the closing point."""
-    keep, pending = [0], [(0, len(closed_ring) - 1)]
-    while pending:
-        first, last = pending.pop()
-        if last - first > 1:
-            chord, offsets = closed_ring[last] - closed_ring[first], closed_ring[first:last] - closed_ring[first]
-            along = np.clip(offsets @ chord / (chord @ chord or 1), 0, 1)
-            distances = np.hypot(*(offsets - np.outer(along, chord)).T)
-            if distances.max() > _TOLERANCE:
-                keep.append(first + distances.argmax())
-                pending += (first, keep[-1]), (keep[-1], last)
-    return closed_ring[sorted(keep)]
+    """The Douglas-Peucker simplification of a ring, without the closing point. All chords split at once."""
+    corners = closed_ring[:, 0] + 1j * closed_ring[:, 1]
+    keep = np.zeros(len(corners), dtype=bool)
+    keep[[0, -1]] = True
+    while True:
+        ends, chord_no = np.flatnonzero(keep), keep[:-1].cumsum() - 1
+        chords, offsets = np.diff(corners[ends])[chord_no], corners[:-1] - corners[ends][chord_no]
+        along = (offsets / np.where(chords == 0, 1, chords)).real.clip(0, 1)
+        distances = abs(offsets - along * chords)
+        farthest = (distances == np.maximum.reduceat(distances, ends[:-1])[chord_no]) & (distances > _TOLERANCE)
+        if not farthest.any():
+            return closed_ring[ends[:-1]]
+        keep[:-1] |= farthest
 
 
 def _slices(rings: list[np.ndarray], axis: int, zoom: int) -> Iterator[tuple[int, list[np.ndarray]]]:

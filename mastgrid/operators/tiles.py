@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import computed_once
-from mastgrid.functions.geometry import (
-    WKT_PREFIX,
-    intersects_box,
-    plain_rectangle_corners,
-    polygon_from_wkt,
-    rectangle,
-)
+from mastgrid.functions.geometry import WKT_PREFIX, intersects_box, plain_rectangle_corners, polygon_from_wkt, rectangle
 from mastgrid.functions.webmap import SQUARES_PER_SIDE, is_square, quadkey_tile
 from mastgrid.operators.containment import aggregate_in_shapes
 from mastgrid.regions import BBox, Country

@@ -9,7 +9,7 @@ from mastgrid.functions.sphere import is_located, meters_between
 from mastgrid.operators.feeds import CELL_STATE, FEED_ORDER, is_upsert, valid_updates
 from mastgrid.operators.ordered import with_adjacent
 from mastgrid.schemas import CELL, POSITION
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_table, read_tables
 from mastgrid.sources.warehouse import Warehouse
 

@@ -12,8 +12,8 @@ from mastgrid.operators.nearest import with_nearest_distance
 from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles, tile_centres, with_site_totals
 from mastgrid.operators.towers import count_at_sites, filter_radio, label_counts, located_towers
 from mastgrid.regions import BBox
+from mastgrid.scratch import materialize
 from mastgrid.sources.geojson import geometry_of
-from mastgrid.sources.scratch import materialize
 from mastgrid.sources.tables import read_table, read_tables
 from mastgrid.sources.warehouse import Warehouse
 

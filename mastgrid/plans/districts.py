@@ -10,7 +10,7 @@ from mastgrid.operators.containment import overlap_areas, points_in_shapes
 from mastgrid.operators.tiles import shaped, shaped_tiles
 from mastgrid.operators.towers import label_counts, located_towers
 from mastgrid.schemas import NETWORK, POSITION
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables
 
 

@@ -18,7 +18,7 @@ from mastgrid.operators.tiles import shaped, tile_centres
 from mastgrid.operators.towers import filter_radio, located_towers, network_discs
 from mastgrid.plans.connectivity import distance_column
 from mastgrid.schemas import CELL, NETWORK, POSITION
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_table, read_tables
 
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8%, and small counts are all but exact.

@@ -15,7 +15,7 @@ from mastgrid.operators.ordered import value_ranks
 from mastgrid.operators.skew import with_summary
 from mastgrid.operators.tiles import shaped, spread_to_squares, square_speeds
 from mastgrid.regions import HOME_MAP_TILE, MapTile
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_table
 from mastgrid.sources.warehouse import Warehouse
 

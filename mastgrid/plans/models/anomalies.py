@@ -13,7 +13,7 @@ from mastgrid.functions.webmap import is_square, quadkey_tile
 from mastgrid.operators.feeds import standing_rows
 from mastgrid.operators.skew import with_summary
 from mastgrid.operators.tiles import spread_to_squares
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables
 
 _MEASURES = {

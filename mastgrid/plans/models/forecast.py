@@ -17,7 +17,7 @@ from mastgrid.functions.webmap import clamp
 from mastgrid.operators.feeds import standing_rows
 from mastgrid.operators.least_squares import fit_linear
 from mastgrid.operators.skew import with_aggregates
-from mastgrid.sources.scratch import materialize_observed
+from mastgrid.scratch import materialize_observed
 from mastgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastgrid.sources.scratch import materialize_counted
+from mastgrid.scratch import materialize_counted
 from mastgrid.sources.tables import read_table, small_table
 from mastgrid.sources.warehouse import Warehouse
 

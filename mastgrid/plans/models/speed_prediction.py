@@ -18,7 +18,7 @@ from mastgrid.functions.webmap import SQUARE_ZOOM, clamp, map_tile
 from mastgrid.operators.least_squares import fit_linear_by
 from mastgrid.operators.skew import with_summary
 from mastgrid.plans.connectivity import tile_connectivity
-from mastgrid.sources.scratch import materialize, materialize_observed
+from mastgrid.scratch import materialize, materialize_observed
 from mastgrid.sources.tables import read_tables
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.functions.radio import TECHNOLOGIES, technology
 from mastgrid.schemas import CELL
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from mastgrid.operators.containment import aggregate_in_shapes
 from mastgrid.operators.tiles import shaped
 from mastgrid.operators.towers import normalize_radio
 from mastgrid.schemas import CELL, NETWORK, POSITION
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_table, read_tables
 
 _GROUP = [*NETWORK, "technology"]

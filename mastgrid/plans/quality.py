@@ -18,8 +18,8 @@ from mastgrid.operators.towers import normalize_radio
 from mastgrid.plans.networks import with_carrier_name
 from mastgrid.regions import HOME_COUNTRY, HOME_REGION, BBox, Country
 from mastgrid.schemas import CELL, NETWORK, POSITION
+from mastgrid.scratch import materialize, materialize_counted
 from mastgrid.sources.geojson import parse_collections
-from mastgrid.sources.scratch import materialize, materialize_counted
 from mastgrid.sources.tables import read_table, read_tables
 from mastgrid.sources.tower_lines import clean_dump_lines
 from mastgrid.sources.warehouse import Warehouse

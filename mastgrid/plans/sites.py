@@ -14,7 +14,7 @@ from mastgrid.operators.skew import heavy_keys, salted_join, with_aggregates
 from mastgrid.operators.tiles import shaped
 from mastgrid.operators.towers import count_at_sites, label_counts, located_towers
 from mastgrid.schemas import CELL, NETWORK, POSITION
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_table, read_tables
 
 

@@ -10,7 +10,7 @@ from mastgrid.operators.components import connected_components
 from mastgrid.operators.ordered import top_rows
 from mastgrid.operators.skew import with_aggregates
 from mastgrid.operators.tiles import spread_to_squares, square_speeds
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_table
 
 _PICKS = "iso_country string, pick_no int, quadkey string, tests_served bigint, tiles_served bigint"

@@ -10,7 +10,7 @@ from mastgrid.operators.ordered import middle_value, value_ranks
 from mastgrid.operators.tiles import shaped, tile_centres, with_site_totals
 from mastgrid.operators.towers import count_at_sites, filter_radio, located_towers
 from mastgrid.plans.connectivity import distance_column, tile_connectivity, with_distance_to
-from mastgrid.sources.scratch import materialize
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables, small_table
 
 DISTANCE_BANDS_M = (0, 250, 500, 1_000, 2_000, 5_000, 20_000)

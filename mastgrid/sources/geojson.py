@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from mastgrid.functions.binding import computed_once
 from mastgrid.functions.geometry import rings_of
 from mastgrid.functions.json_values import member, parse_document
+from mastgrid.operators.skew import fan_out
+from mastgrid.scratch import write_counted
 from mastgrid.sources import files
-from mastgrid.sources.scratch import write_counted
+from mastgrid.sources.tables import small_table
 
 POINT = "array<double>"
 POLYGON = "array<array<array<double>>>"
@@ -69,7 +71,7 @@ def write_layer(layer: DataFrame, folder: str, name: str | None = None) -> int:
             yield pa.record_batch({"value": lines.cast(pa.string())})
 
     def write(features: DataFrame) -> None:
-        files.replacing(features.mapInArrow(enclose, "value string"), folder).save(format="text")
+        files.replacing(features.mapInArrow(enclose, "value string"), folder).save(format="text", maxRecordsPerFile=0)
 
     count = write_counted(layer.select(feature_of(layer).alias("value")), write)
     if count == 0:
@@ -87,8 +89,9 @@ def write_sharded_layer(layer: DataFrame, folder: str, shard_by: Sequence[str],
     before = F.when(F.lag(order_by).over(shard).isNull(), _opening(None) + "\n").otherwise(",")
     after = F.when(F.lead(order_by).over(shard).isNull(), "\n" + _CLOSING).otherwise("")
     line = F.concat(before, feature_of(layer.drop(*shard_by)), after)
-    lines = layer.select(*shard_by, order_by, line.alias("value")).sortWithinPartitions(*shard_by, order_by)
-    files.replacing(lines.drop(order_by), folder).save(format="text", partitionBy=list(shard_by), maxRecordsPerFile=0)
+    lines = fan_out(layer, *shard_by).select(*shard_by, order_by, line.alias("value"))
+    ordered = lines.sortWithinPartitions(*shard_by, order_by).drop(order_by)
+    files.replacing(ordered, folder).save(format="text", partitionBy=list(shard_by), maxRecordsPerFile=0)
 
 
 def read_layer(
@@ -121,7 +124,7 @@ def read_layer_files(spark: SparkSession, folder: str, layer: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     bodies = found.select(F.col("_metadata.file_path").alias("file_id"), F.col("content").cast("string"))
     # Spark's scan passes over empty files, but a check of the folder has to report them.
-    listed = spark.createDataFrame([(path,) for path in found.inputFiles()], "uri string")
+    listed = small_table(spark, [(path,) for path in found.inputFiles()], "uri string")
     paths = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("file_id"))
     empty = paths.join(bodies.select("file_id"), "file_id", "left_anti").withColumn("content", F.lit(""))
     return bodies.union(empty).select("file_id", F.lit(layer).alias("layer"), F.col("content").alias("body"))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.schemas import AREA_RESPONSES
+from mastgrid.scratch import materialize_counted
 from mastgrid.sources import files
-from mastgrid.sources.scratch import materialize_counted
 
 REQUEST = ["area_id", "bbox", "kind", "page_offset"]
 COUNT = "count"

@@ -9,10 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mastgrid.scratch import materialize
 from mastgrid.sources import files
-from mastgrid.sources.scratch import materialize
+from mastgrid.sources.tables import small_table
 
+# This many folders of one level fold into one of the next. Replaced contents get a level that folding never
+# reaches, so the bulk of a table is not rewritten by small batches.
 _FAN_IN = 8
+_BASE_LEVEL = 99
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -77,8 +82,7 @@ class VersionedTable:
         version = self.version
         folders = self._folders(version, None)
         replaced = folders if partitions is None else self._folders_of(partitions, folders)
-        # A level that merges do not reach keeps the bulk of the table out of their folding.
-        self._commit(version, None, folders, replaced, self._write(rows, level=99))
+        self._commit(version, None, folders, replaced, self._write(rows, _BASE_LEVEL))
 
     def partitions_in(self, rows: DataFrame) -> list[object]:
         """The partitions, each a date or a whole number, that the rows belong to."""
@@ -99,6 +103,10 @@ class VersionedTable:
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows).select(*rows.columns) if self.combine else rows
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*fields.names).to(fields)
+
     def _last_commit(self, version: int) -> dict:
         if version == 0:
             return {"batch": None, "before": [], "folders": []}
@@ -117,16 +125,16 @@ class VersionedTable:
         return [folder for folder in folders if folder.split("/")[-1] in names]
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, write string").option("basePath", f"{self.path}/data")
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, write string").option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        return self._conformed(rows)
 
     def _write(self, rows: DataFrame, level: int) -> list[str]:
         name = f"write={level}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/{name}"
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = self._conformed(rows)
         if self.partition_by is None:
             rows.write.parquet(folder)
             return [name]

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastgrid.scratch import new_folder
 from mastgrid.sources import files
-from mastgrid.sources.scratch import new_folder
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mastgrid.schemas import TABLES
@@ -23,6 +24,18 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_bat
     return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_deliveries(stream: DataFrame, key: str, remember: str | None = None) -> DataFrame:
+    """The stream without repeats of a key. No row is ever dropped for being late.
+
+    Keys are kept for ever unless ``remember`` is an interval such as ``"7 days"``. That bounds the state, and a
+    repeat that is processed later than that counts again. The rows then have a watermarked ``<key>_seen_at``.
+    """
+    if remember is None:
+        return stream.dropDuplicates([key])
+    stamped = stream.withColumn(f"{key}_seen_at", F.current_timestamp())
+    return stamped.withWatermark(f"{key}_seen_at", remember).dropDuplicatesWithinWatermark([key])
+
+
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in one folder.
 

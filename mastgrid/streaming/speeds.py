@@ -1,8 +1,9 @@
 """Streams over single speed tests.
 
-A test counts once however late or often it is delivered, so Spark keeps the ids it has seen and no watermark
-drops anything. Each batch of new tests is reduced to counts and sums, which are added to a stored table
-under the batch's number; means are taken when the table is read.
+A test counts once however late or often it is delivered, so Spark keeps the ids it has seen: for ever, or as
+long as ``remember`` says (see :func:`~mastgrid.streaming.runner.first_deliveries`). Each batch of new tests is
+reduced to counts and sums, which are added to a stored table under the batch's number. Means are taken when
+the table is read.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,14 +18,17 @@ from mastgrid.functions.sphere import is_located
 from mastgrid.functions.times import hour_start, hours, seconds_between
 from mastgrid.functions.webmap import map_tile, quadkey
 from mastgrid.operators.containment import PreparedShapes
-from mastgrid.operators.feeds import is_upsert, valid_updates
+from mastgrid.operators.feeds import FEED_ORDER, is_upsert, valid_updates
 from mastgrid.plans.districts import district_shapes
 from mastgrid.schemas import CELL, NETWORK, POSITION, SPEED_TESTS
+from mastgrid.scratch import materialize, materialize_sized
 from mastgrid.session import run_together
 from mastgrid.sources import files
-from mastgrid.sources.scratch import materialize, materialize_sized
+from mastgrid.sources.tables import small_table
 from mastgrid.sources.versioned import VersionedTable
-from mastgrid.streaming.runner import StreamJob
+from mastgrid.streaming.runner import StreamJob, first_deliveries
+
+_CELL_HOUR = [*CELL, "hour"]
 
 
 class DailySpeedTiles(StreamJob):
@@ -36,9 +40,10 @@ class DailySpeedTiles(StreamJob):
     _KEY = ["test_date", "quadkey"]
     _MEANS = {"avg_d_kbps": "d_kbps", "avg_u_kbps": "u_kbps", "avg_lat_ms": "latency_ms"}
 
-    def __init__(self, tests: DataFrame, folder: str):
+    def __init__(self, tests: DataFrame, folder: str, remember: str | None = None):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
+        self._remember = remember
         sums = ", ".join(f"{name}_sum double, {name}_weight bigint" for name in self._MEANS.values())
         schema = f"test_date date, quadkey string, tests bigint, devices bigint, {sums}"
         self.tiles = VersionedTable(self.spark, f"{folder}/tiles", schema, _adding_up(self._KEY), "test_date")
@@ -56,8 +61,8 @@ class DailySpeedTiles(StreamJob):
             F.concat_ws(" ", F.lit("test"), "test_id"),
             F.when(all_present(["quadkey", "device_id"]), F.concat_ws(" ", F.lit("device"), *self._KEY, "device_id")),
         )
-        new_facts = placed.withColumn("fact", F.explode(F.array_compact(facts))).dropDuplicates(["fact"])
-        return new_facts.writeStream.foreachBatch(self._add_facts)
+        deliveries = placed.withColumn("fact", F.explode(F.array_compact(facts)))
+        return first_deliveries(deliveries, "fact", self._remember).writeStream.foreachBatch(self._add_facts)
 
     def result(self) -> DataFrame:
         means = (_mean(source).alias(name) for name, source in self._MEANS.items())
@@ -86,15 +91,16 @@ class HourlyDistrictSpeeds(StreamJob):
         "d_kbps_sum double, d_kbps_weight bigint"
     )
 
-    def __init__(self, tests: DataFrame, districts: DataFrame, folder: str):
+    def __init__(self, tests: DataFrame, districts: DataFrame, folder: str, remember: str | None = None):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
+        self._remember = remember
         self._shapes = PreparedShapes(district_shapes(districts))
         self.hourly = VersionedTable(self.spark, f"{folder}/hourly", self._SCHEMA, _adding_up(self._KEY))
 
     def writer(self) -> DataStreamWriter:
         located = self._tests.where(is_located()).select("test_id", "tested_at", *POSITION, "d_kbps")
-        return located.dropDuplicates(["test_id"]).writeStream.foreachBatch(self._add_tests)
+        return first_deliveries(located, "test_id", self._remember).writeStream.foreachBatch(self._add_tests)
 
     def result(self) -> DataFrame:
         return self.hourly.read().select(*self._KEY, "tests", "slow_tests", _mean("d_kbps").alias("mean_kbps"))
@@ -123,9 +129,12 @@ class NetworkSlumps(StreamJob):
         "previous_tests bigint, previous_kbps double"
     )
 
-    def __init__(self, tests: DataFrame, folder: str, period_hours: int = 6, min_tests: int = 3):
+    def __init__(
+        self, tests: DataFrame, folder: str, remember: str | None = None, period_hours: int = 6, min_tests: int = 3
+    ):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
+        self._remember = remember
         self._period_hours = period_hours
         self._min_tests = min_tests
         self.hourly = VersionedTable(self.spark, f"{folder}/hourly", self._HOURLY, _adding_up([*NETWORK, "hour_start"]))
@@ -133,7 +142,7 @@ class NetworkSlumps(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         measured = self._tests.select("test_id", "tested_at", *NETWORK, "d_kbps").dropna()
-        return measured.dropDuplicates(["test_id"]).writeStream.foreachBatch(self._add_tests)
+        return first_deliveries(measured, "test_id", self._remember).writeStream.foreachBatch(self._add_tests)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -168,27 +177,25 @@ class ChangedCellTests(StreamJob):
     a test is only compared with the upserts of two hours.
     """
 
-    def __init__(self, feed: DataFrame, tests: DataFrame, folder: str):
+    def __init__(self, feed: DataFrame, tests: DataFrame, folder: str, remember: str | None = None):
         super().__init__(feed.sparkSession, folder)
-        upsert_hour = hour_start("observed_at")
-        upserts = (
-            valid_updates(feed)
-            .where(is_upsert())
-            .select(*CELL, "update_id", "observed_at", technology().alias("technology"))
-            .dropDuplicates(["update_id"])
-            .withColumn("hour", F.explode(F.array(upsert_hour, upsert_hour + hours(1))))
-        )
-        served = (
-            tests.where(all_present(CELL))
-            .select(*CELL, "test_id", "tested_at", "d_kbps")
-            .dropDuplicates(["test_id"])
-            .withColumn("hour", hour_start("tested_at"))
+        upserts = valid_updates(feed).where(is_upsert()).select(*CELL, *FEED_ORDER, technology().alias("technology"))
+        served = tests.where(all_present(CELL)).select(*CELL, "test_id", "tested_at", "d_kbps")
+        upsert_hours = F.explode(F.array(hour_start("observed_at"), hour_start("observed_at") + hours(1)))
+        candidates = (
+            first_deliveries(upserts, "update_id", remember)
+            .withColumn("hour", upsert_hours)
+            .join(first_deliveries(served, "test_id", remember).withColumn("hour", hour_start("tested_at")), _CELL_HOUR)
         )
+        if remember is not None:
+            # This bound lets Spark drop the rows that wait for a partner.
+            span = f"INTERVAL '{remember}'"
+            candidates = candidates.where(
+                f"test_id_seen_at >= update_id_seen_at - {span} AND test_id_seen_at <= update_id_seen_at + {span}"
+            )
         seconds_after = seconds_between("observed_at", "tested_at")
-        self._pairs = (
-            upserts.join(served, [*CELL, "hour"])
-            .where((F.col("tested_at") >= F.col("observed_at")) & (seconds_after < 3600))
-            .select("update_id", "test_id", seconds_after.alias("seconds_after"), "technology", "d_kbps")
+        self._pairs = candidates.where((F.col("tested_at") >= F.col("observed_at")) & (seconds_after < 3600)).select(
+            "update_id", "test_id", seconds_after.alias("seconds_after"), "technology", "d_kbps"
         )
 
     def writer(self) -> DataStreamWriter:
@@ -196,7 +203,7 @@ class ChangedCellTests(StreamJob):
 
     def result(self) -> DataFrame:
         if not files.exists(self.spark, f"{self.folder}/pairs"):
-            return self.spark.createDataFrame([], self._pairs.schema)
+            return small_table(self.spark, [], self._pairs.schema.toDDL())
         return self.spark.read.schema(self._pairs.schema).parquet(f"{self.folder}/pairs")
 
 

@@ -53,6 +53,13 @@ def test_a_point_sees_only_the_sites_of_its_group(spark, limit):
     assert_same_rows(found, [(*point, ranked(point[:2], sites[point[2]], 2)) for point in points])
 
 
+def test_sites_tie_to_the_millimetre_but_the_distance_is_the_least(spark):
+    origin, sites = places(spark, [(0, 0)]), places(spark, [(0.001, 0), (-0.001_000_002, 0)])
+    assert with_nearest_sites(origin, sites, "found").first().found[0].lat < 0
+    least = with_nearest_distance(origin, sites, "meters").first().meters
+    assert least == pytest.approx(meters((0, 0), (0.001, 0)), abs=1e-7)
+
+
 def test_without_sites_the_distance_is_null(spark):
     assert with_nearest_distance(places(spark, [(1, 2)]), places(spark, []), "meters").collect() == [(1, 2, None)]
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from mastgrid.scratch import materialize, shared_folder
 from mastgrid.sources import files
-from mastgrid.sources.scratch import materialize, shared_folder
 from mastgrid.sources.tables import small_table
 from mastgrid.sources.versioned import VersionedTable
 from mastgrid.sources.warehouse import Warehouse

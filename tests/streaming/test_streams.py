@@ -29,14 +29,14 @@ def deliver(data_dir, folder, part):
         pq.write_table(rows[part::PARTS], folder / name / f"{part}.parquet")
 
 
-def new_job(spark, job_class, data_dir, folder):
+def new_job(spark, job_class, data_dir, folder, **options):
     def read(name):
         (folder / name).mkdir(exist_ok=True)
         return read_file_stream(spark, f"{folder}/{name}", name, files_per_batch=1)
 
     streams = {name: read(name) for name in LIVE_TABLES}
     inputs = (streams[name] if name in streams else read_table(spark, data_dir, name) for name in STREAMS[job_class][0])
-    return job_class(*inputs, f"{folder}/job")
+    return job_class(*inputs, f"{folder}/job", **options)
 
 
 @pytest.mark.parametrize("job_class", STREAMS, ids=lambda job_class: job_class.__name__)
@@ -65,3 +65,20 @@ def test_tests_without_a_position_are_set_aside_once(spark, small_data, tmp_path
     sql = f"WITH {DISTINCT_TESTS} SELECT * FROM distinct_tests WHERE NOT {located()}"
     assert_matches_sql(job.quarantine.read(), small_data, sql)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("job_class", list(STREAMS)[3:], ids=lambda job_class: job_class.__name__)
+def test_a_long_enough_memory_gives_the_same_result(spark, awkward_data, tmp_path, job_class):
+    job = new_job(spark, job_class, awkward_data, tmp_path, remember="1 hour")
+    for part in range(PARTS):
+        deliver(awkward_data, tmp_path, part)
+    assert_matches_sql(job.catch_up(), awkward_data, STREAMS[job_class][1])
+
+
+def test_a_short_memory_frees_the_state_of_every_operator(spark, awkward_data, tmp_path):
+    job = new_job(spark, speeds.ChangedCellTests, awkward_data, tmp_path, remember="1 millisecond")
+    for part in range(2):
+        deliver(awkward_data, tmp_path, part)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert [operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators] == [True] * 3
