@@ -17,6 +17,7 @@ from mastgrid.regions import HOME_COUNTRY, HOME_REGION, BBox
 from mastgrid.reports import all_reports
 from mastgrid.session import get_session
 from mastgrid.sources import files
+from mastgrid.sources.csv_files import CsvLayout
 from mastgrid.sources.geojson import read_layer_files
 from mastgrid.sources.tables import read_table, small_table
 from mastgrid.sources.tower_service import LiveService, LoggedService
@@ -72,7 +73,7 @@ def _connectivity_worldwide(spark: SparkSession, options: Namespace) -> None:
 
 def _load_towers(spark: SparkSession, options: Namespace) -> None:
     """Load the tower CSV into a typed table."""
-    loads.load_towers(Warehouse(spark, options.warehouse), options.input, options.table, options.multiline)
+    loads.load_towers(Warehouse(spark, options.warehouse), options.input, options.table, _layout(options))
 
 
 def _import_tiles(spark: SparkSession, options: Namespace) -> None:
@@ -166,8 +167,12 @@ def _names(options: Namespace) -> connectivity.Names:
     )
 
 
+def _layout(options: Namespace) -> CsvLayout:
+    return CsvLayout(header=not getattr(options, "no_header", False), multiline=options.multiline)
+
+
 def _region_settings(options: Namespace) -> tuple:
-    return options.layers, BBox(*options.region), _names(options), options.multiline
+    return options.layers, BBox(*options.region), _names(options), _layout(options)
 
 
 def _option(*flags: str, **settings: object) -> ArgumentParser:
@@ -199,6 +204,7 @@ def _parser() -> ArgumentParser:
     warehouse = _option("--warehouse", required=True, help="folder of the tables")
     towers_csv = _option("--towers-csv", required=True)
     multiline = _option("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    no_header = _option("--no-header", action="store_true", help="the CSV has no header, like that of a harvest")
     rows = _option("--rows", type=int, default=20, help="rows to show")
     sides = ("WEST", "SOUTH", "EAST", "NORTH")
     region = _option("--region", type=float, nargs=4, default=HOME_REGION, metavar=sides, help="degrees")
@@ -212,7 +218,7 @@ def _parser() -> ArgumentParser:
         _option("--layer-names", nargs=3, default=list(names.layers.values()), help="for all towers, LTE and 5G"),
     )
 
-    command(_connectivity, towers_csv, _option("--tiles-parquet"), region, multiline, *outputs)
+    command(_connectivity, towers_csv, _option("--tiles-parquet"), region, multiline, no_header, *outputs)
     command(_connectivity_raw_labels, towers_csv, region, multiline, *outputs)
     command(
         _connectivity_worldwide,
@@ -220,7 +226,7 @@ def _parser() -> ArgumentParser:
         _option("--tiles-parquet", required=True),
         *outputs,
     )
-    command(_load_towers, source, warehouse, table("--table", loads.TOWERS_TABLE), multiline)
+    command(_load_towers, source, warehouse, table("--table", loads.TOWERS_TABLE), multiline, no_header)
     command(_import_tiles, source, warehouse, table("--table", loads.TILES_TABLE))
     command(_ingest_dump, source, warehouse, table("--table", loads.DUMP_TABLE))
     country = _option("--country", nargs=2, default=HOME_COUNTRY[:2], metavar=("NAME", "ISO_CODE"))

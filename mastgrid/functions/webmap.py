@@ -48,3 +48,9 @@ def quadkey_tile(key: str = "quadkey") -> dict[str, Column]:
     """The ``x`` and ``y`` of the map tile that a quadkey names."""
     bits = {"x": "0101", "y": "0011"}
     return {axis: F.conv(F.translate(key, "0123", bit), 2, 10).cast("int") for axis, bit in bits.items()}
+
+
+def square_centre() -> dict[str, Column]:
+    """The ``lat`` and ``lon`` of the centroid of the zoom-16 map tile ``x``, ``y``."""
+    north, south = (f"degrees(atan(sinh(pi() * (1 - 2 * ({row}) / {SQUARES_PER_SIDE}))))" for row in ("y", "y + 1"))
+    return {"lat": F.expr(f"({north} + {south}) / 2"), "lon": F.expr(f"(x + 0.5D) / {SQUARES_PER_SIDE} * 360 - 180")}

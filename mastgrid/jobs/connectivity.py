@@ -26,7 +26,7 @@ from mastgrid.regions import HOME_REGION, BBox
 from mastgrid.scratch import materialize_counted
 from mastgrid.session import run_together
 from mastgrid.sources import files
-from mastgrid.sources.csv_files import read_points_csv
+from mastgrid.sources.csv_files import CsvLayout, read_points_csv
 from mastgrid.sources.geojson import read_layer, write_layer
 from mastgrid.sources.tables import table_path
 from mastgrid.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def run_region(
     layers_dir: str,
     region: BBox = HOME_REGION,
     names: Names = Names(),
-    multiline: bool = False,
+    layout: CsvLayout = CsvLayout(),
 ) -> int | None:
     """Load the towers, import the tiles if they are missing, and rebuild eight tables and three layers.
 
@@ -67,7 +67,7 @@ def run_region(
     were loaded.
     """
     loads = (
-        lambda: load_towers(warehouse, towers_csv, names.towers, multiline),
+        lambda: load_towers(warehouse, towers_csv, names.towers, layout),
         lambda: import_tiles(warehouse, tiles_parquet, names.tiles),
     )
     _, imported = run_together(warehouse.spark, loads)
@@ -87,13 +87,13 @@ def run_region_raw_labels(
     layers_dir: str,
     region: BBox = HOME_REGION,
     names: Names = Names(),
-    multiline: bool = False,
+    layout: CsvLayout = CsvLayout(),
 ) -> int:
     """Load any CSV with ``lon``, ``lat`` and ``radio`` columns, and rebuild five tables and two named layers.
 
     Only the exact label ``LTE`` counts as LTE, and 5G is not analysed. Returns the number of tiles.
     """
-    towers = ensure_geometry(read_points_csv(warehouse.spark, towers_csv, multiline=multiline))
+    towers = ensure_geometry(read_points_csv(warehouse.spark, towers_csv, layout))
     loads = (lambda: warehouse.replace(names.towers, towers), lambda: _with_stored_geometry(warehouse, tiles, names))
     towers, tiles = run_together(warehouse.spark, loads)
     points = towers.selectExpr("geom.y AS lat", "geom.x AS lon", "string(radio) AS radio")

@@ -17,7 +17,7 @@ from mastgrid.schemas import CELL, POSITION
 from mastgrid.scratch import materialize, write_counted
 from mastgrid.session import run_together
 from mastgrid.sources import files
-from mastgrid.sources.csv_files import read_towers_csv
+from mastgrid.sources.csv_files import CsvLayout, read_towers_csv
 from mastgrid.sources.tables import table_path
 from mastgrid.sources.tower_lines import parse_dump_lines, read_lines
 from mastgrid.sources.warehouse import Warehouse
@@ -44,12 +44,12 @@ class IngestedDump(NamedTuple):
     quarantine: DataFrame
 
 
-def load_towers(warehouse: Warehouse, csv_path: str, table: str = TOWERS_TABLE, multiline: bool = False) -> int:
+def load_towers(warehouse: Warehouse, csv_path: str, table: str = TOWERS_TABLE, layout: CsvLayout = CsvLayout()) -> int:
     """Replace a table with the tower CSV, typed and with ``geom`` and ``radio_norm``; return its row count.
 
     A missing file or a bad value stops the load.
     """
-    towers = normalize_radio(ensure_geometry(read_towers_csv(warehouse.spark, csv_path, multiline)))
+    towers = normalize_radio(ensure_geometry(read_towers_csv(warehouse.spark, csv_path, layout)))
     count = write_counted(towers, lambda rows: warehouse.replace(table, rows))
     log.info("Loaded %d towers into %s", count, table)
     return count

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastgrid.functions.binding import let
+from mastgrid.functions.binding import computed_once, let
 from mastgrid.functions.geometry import BOUNDS, RINGS, edges_of, passes_east_of, rings_of, side_of_edge
 from mastgrid.operators.skew import heavy_keys, salted_join
 from mastgrid.scratch import materialize_observed, materialize_sized
@@ -26,14 +26,14 @@ _NEGLIGIBLE_SHARE = 1e-12
 
 _SHAPE_ID = ["_rings_hash", "_bounds_hash"]
 
-_PIECE_HOLDS_POINT = f"""
-    lon BETWEEN _xmin AND _xmax AND lat BETWEEN _ymin AND _ymax AND (
-        _edges IS NULL
-        OR aggregate(_edges, _winding, (winding, e) -> winding + e.sense * (
-               int({passes_east_of("lon", "lat")})
-               + int(e.x1 >= _east AND e.y1 > lat) - int(e.x2 >= _east AND e.y2 > lat))) % 2 != 0
-        OR exists(_edges, e -> {side_of_edge("lon", "lat")} = 0 AND lat >= e.y1 AND lat <= e.y2
-                           AND lon >= least(e.x1, e.x2) AND lon <= greatest(e.x1, e.x2)))"""
+_BOUNDS_HOLD_POINT = "lon >= _xmin AND lon <= _xmax AND lat >= _ymin AND lat <= _ymax"
+_EDGES_HOLD_POINT = f"""
+    _edges IS NULL
+    OR aggregate(_edges, _winding, (winding, e) -> winding + e.sense * (
+           int({passes_east_of("lon", "lat")})
+           + int(e.x1 >= _east AND e.y1 > lat) - int(e.x2 >= _east AND e.y2 > lat))) % 2 != 0
+    OR exists(_edges, e -> {side_of_edge("lon", "lat")} = 0 AND lat >= e.y1 AND lat <= e.y2
+                       AND lon >= least(e.x1, e.x2) AND lon <= greatest(e.x1, e.x2))"""
 
 
 def points_in_shapes(shapes: DataFrame, points: DataFrame) -> DataFrame:
@@ -118,7 +118,9 @@ def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def _match(pieces: DataFrame, points: DataFrame, sides: list[float]) -> DataFrame:
     placed = _on_grids(points, sides).select(*points.columns, _cell("floor(lon / _side)", "floor(lat / _side)"))
-    return pieces.join(placed, "_cell").where(_PIECE_HOLDS_POINT)
+    candidates = pieces.join(placed, "_cell").where(_BOUNDS_HOLD_POINT)
+    # Kept out of the join's condition, the test of the edges does not cost the join its generated code.
+    return candidates.withColumn("_edges", computed_once("_edges")).where(_EDGES_HOLD_POINT)
 
 
 def _unbroadcast(pieces: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from mastgrid.scratch import materialize_observed
 
-ROWS_PER_SALT = 20_000
+# A key with more rows than this is split into parts, so many of which fill one shuffle partition.
+_HEAVY_ROWS = 20_000
+_PARTS_PER_PARTITION = 16
 
 # A key that is not among this many heaviest has under 0.5% of the rows, and is left to Spark's skew handling.
 _MAX_SALTED_KEYS = 200
@@ -33,20 +35,19 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def heavy_keys(keys: Sequence[str]) -> Column:
-    """Aggregate: the hashes of the most frequent keys and their estimated counts, from a sketch of fixed size."""
-    return F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_SALTED_KEYS}, {_TRACKED_KEYS})")
+    """Aggregate: the number of rows, and the most frequent keys' hashes and counts from a sketch of fixed size."""
+    frequent = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_SALTED_KEYS}, {_TRACKED_KEYS})"
+    return F.expr(f"named_struct('rows', count(*), 'frequent', {frequent})")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy: Sequence[Row], how: str = "inner"
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy: Row, how: str = "inner") -> DataFrame:
     """An inner or left join that spreads the :func:`heavy_keys` of ``rows`` over many tasks.
 
     Rows are salted by their place in the input, so identical rows spread too. They must come straight from
     files or a checkpoint, where a repeated task finds each row in the same place.
     """
-    most = 4 * _shuffle_partitions(rows)
-    salts = {key: min(math.ceil(count / ROWS_PER_SALT), most) for key, count in heavy if count > ROWS_PER_SALT}
+    parts = _PARTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = {key: math.ceil(parts * count / heavy.rows) for key, count in heavy.frequent if count > _HEAVY_ROWS}
     if not salts:
         return rows.join(lookup, list(keys), how)
     entries = ", ".join(f"{key}L, {count}" for key, count in salts.items())

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.geometry import BOUNDS, rectangle
-from mastgrid.functions.measures import mean_of_parts, mean_parts, positive, weighted_mean
+from mastgrid.functions.measures import mean_of_parts, mean_parts, mean_per_test, positive, weighted_mean
 from mastgrid.functions.radio import BROADBAND
+from mastgrid.functions.webmap import is_square, quadkey_tile, square_centre
 from mastgrid.operators.containment import overlap_areas, points_in_shapes
+from mastgrid.operators.feeds import standing_rows
 from mastgrid.operators.tiles import shaped, shaped_tiles
 from mastgrid.operators.towers import label_counts, located_towers
+from mastgrid.plans.trends import months_earlier
 from mastgrid.schemas import NETWORK, POSITION
 from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables
@@ -74,6 +77,23 @@ def count_district_towers(districts: DataFrame, towers: DataFrame) -> DataFrame:
     return districts.select("district_id").join(totals, "district_id", "left").fillna(0)
 
 
+def track_district_speeds(districts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per district and measured quarter, its squares, their test-weighted speeds and the change in download."""
+    squares = standing_rows(history.where(is_square()), "avg_d_kbps", "avg_u_kbps", "tests")
+    quarters = (
+        points_in_shapes(district_shapes(districts), squares.withColumns(quadkey_tile()).withColumns(square_centre()))
+        .groupBy("district_id", "quarter_start")
+        .agg(
+            F.count("*").alias("tiles"),
+            mean_per_test("avg_d_kbps").alias("download_kbps"),
+            mean_per_test("avg_u_kbps").alias("upload_kbps"),
+        )
+    )
+    spans = {"quarter_change_kbps": 3, "year_change_kbps": 12}
+    earlier = {name: months_earlier(months, "download_kbps", "district_id") for name, months in spans.items()}
+    return quarters.withColumns({name: F.col("download_kbps") - speed for name, speed in earlier.items()})
+
+
 def district_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average speeds of every district."""
     return summarize_speeds(*read_tables(spark, data_dir, "districts", "speed_tiles"))
@@ -87,3 +107,8 @@ def district_area_weighted_speed(spark: SparkSession, data_dir: str) -> DataFram
 def district_tower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towers, sites and networks inside every district."""
     return count_district_towers(*read_tables(spark, data_dir, "districts", "towers"))
+
+
+def district_speed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each district is getting faster, quarter by quarter."""
+    return track_district_speeds(*read_tables(spark, data_dir, "districts", "speed_history"))

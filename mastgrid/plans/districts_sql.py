@@ -1,6 +1,16 @@
 """Speeds and towers by district, in plain SQL."""
 
-from mastgrid.sql_terms import HAS_NETWORK, LOCATED_TOWERS, SHAPED_DISTRICTS, SHAPED_TILES, holds, weighted
+from mastgrid.sql_terms import (
+    HAS_NETWORK,
+    IS_SQUARE,
+    LOCATED_TOWERS,
+    QUADKEY_TILE,
+    SHAPED_DISTRICTS,
+    SHAPED_TILES,
+    STANDING,
+    holds,
+    weighted,
+)
 
 DISTRICT_SPEED_SUMMARY = f"""
 WITH {SHAPED_DISTRICTS}, {SHAPED_TILES}
@@ -15,3 +25,19 @@ SELECT district_id, count(lat) AS towers_all, count(*) FILTER (WHERE technology
        count(DISTINCT (lat, lon)) FILTER (WHERE lat IS NOT NULL) AS sites,
        count(DISTINCT (mcc, mnc)) FILTER (WHERE {HAS_NETWORK}) AS networks
 FROM districts LEFT JOIN {holds("district", "district_id", "located_towers")} USING (district_id) GROUP BY ALL"""
+
+DISTRICT_SPEED_TRENDS = f"""
+WITH {SHAPED_DISTRICTS}, {STANDING},
+    centres AS (
+        SELECT *, (x + 0.5) / 65536 * 360 - 180 AS lon,
+               list_avg([degrees(2 * atan(exp(pi() * (1 - edge / 32768)))) - 90 FOR edge IN [y, y + 1]]) AS lat
+        FROM (SELECT *, {QUADKEY_TILE} FROM standing WHERE {IS_SQUARE})),
+    quarters AS (
+        SELECT district_id, quarter_start, count(*) AS tiles, {weighted("avg_d_kbps")} AS download_kbps,
+               {weighted("avg_u_kbps")} AS upload_kbps
+        FROM {holds("district", "district_id", "centres")} GROUP BY ALL)
+SELECT s.*, s.download_kbps - q.download_kbps AS quarter_change_kbps,
+       s.download_kbps - y.download_kbps AS year_change_kbps
+FROM quarters s
+LEFT JOIN quarters q ON q.district_id = s.district_id AND q.quarter_start = s.quarter_start - INTERVAL 3 MONTH
+LEFT JOIN quarters y ON y.district_id = s.district_id AND y.quarter_start = s.quarter_start - INTERVAL 12 MONTH"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastgrid.functions.binding import computed_once
 from mastgrid.functions.measures import is_slow, mean_per_test, positive, total
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.operators.nearest import with_nearest_distance, with_nearest_sites
@@ -89,6 +90,27 @@ def load_per_lte_site(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     return sites.join(loads, POSITION, "left").fillna(0, ["tiles", "tests"])
 
 
+def find_irreplaceable_sites(tiles: DataFrame, towers: DataFrame, meters: float = 1_000) -> DataFrame:
+    """The LTE and 5G sites that are the only one within ``meters`` of some tile, with those tiles and tests.
+
+    ``fallback_meters`` is how far the worst placed of them is from its next site, null if there is none.
+    """
+    sites = filter_radio(located_towers(towers), *BROADBAND)
+    found = with_nearest_sites(tile_centres(tiles, "tests"), sites, "nearest", count=2)
+    served = found.select("tests", computed_once("nearest").alias("two")).selectExpr(
+        "tests", "get(two, 0) AS site", "get(two, 1).meters AS next_meters"
+    )
+    return (
+        served.where(f"site.meters <= {meters} AND coalesce(next_meters > {meters}, true)")
+        .groupBy("site.lat", "site.lon")
+        .agg(
+            F.count("*").alias("tiles"),
+            total(positive("tests")).alias("tests"),
+            F.max("next_meters").alias("fallback_meters"),
+        )
+    )
+
+
 def nearest_three_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """What serves each tile and what backs that up: its three nearest LTE and 5G sites."""
     return rank_nearest_sites(*read_tables(spark, data_dir, "speed_tiles", "towers"))
@@ -112,3 +134,8 @@ def underserved_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_catchment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand and speed that each LTE site carries."""
     return load_per_lte_site(*read_tables(spark, data_dir, "speed_tiles", "towers"))
+
+
+def site_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand that would be left without broadband nearby if one site failed."""
+    return find_irreplaceable_sites(*read_tables(spark, data_dir, "speed_tiles", "towers"))

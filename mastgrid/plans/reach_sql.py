@@ -49,3 +49,13 @@ SELECT site_lat AS lat, site_lon AS lon, count(tile_id) AS tiles,
 FROM sites LEFT JOIN (SELECT * FROM ranked JOIN speed_tiles USING (tile_id) WHERE place = 1)
      USING (technology, site_lat, site_lon)
 WHERE technology = 'LTE' GROUP BY site_lat, site_lon"""
+
+SITE_OUTAGE_IMPACT = f"""
+WITH {_DISTANCES},
+    sole_sites AS (
+        SELECT * FROM (SELECT DISTINCT tile_id, site_lat, site_lon FROM distances WHERE meters <= 1000)
+        QUALIFY count(*) OVER (PARTITION BY tile_id) = 1),
+    fallbacks AS (SELECT tile_id, min(meters) AS meters FROM distances WHERE meters > 1000 GROUP BY tile_id)
+SELECT site_lat AS lat, site_lon AS lon, count(*) AS tiles,
+       coalesce(sum(tests) FILTER (WHERE tests > 0), 0)::BIGINT AS tests, max(meters) AS fallback_meters
+FROM sole_sites JOIN speed_tiles USING (tile_id) LEFT JOIN fallbacks USING (tile_id) GROUP BY site_lat, site_lon"""

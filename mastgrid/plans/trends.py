@@ -18,17 +18,17 @@ _MONTH_NUMBER = "(year(quarter_start) * 12 + month(quarter_start))"
 _DAYS_IN_LONGEST_MONTH = 31
 
 
-def speed_months_earlier(months: int) -> Column:
-    """Over standing rows: the square's download speed exactly that many months before, null if missing."""
+def months_earlier(months: int, value: str = "avg_d_kbps", place: str = "quadkey") -> Column:
+    """Over rows with one per place and quarter: the value exactly that many months before, null if missing."""
     calendar_day = F.expr(f"{_MONTH_NUMBER} * {_DAYS_IN_LONGEST_MONTH} + day(quarter_start)")
     back = -months * _DAYS_IN_LONGEST_MONTH
-    return F.first("avg_d_kbps").over(Window.partitionBy("quadkey").orderBy(calendar_day).rangeBetween(back, back))
+    return F.first(value).over(Window.partitionBy(place).orderBy(calendar_day).rangeBetween(back, back))
 
 
 def track_tile_speeds(history: DataFrame) -> DataFrame:
     """Each square's download speed per quarter, with its change over one quarter and over one year."""
     compared = standing_rows(history, "avg_d_kbps").withColumns(
-        {"quarter_ago": speed_months_earlier(3), "year_ago": speed_months_earlier(12)}
+        {"quarter_ago": months_earlier(3), "year_ago": months_earlier(12)}
     )
     quarter_change = F.col("avg_d_kbps") - F.col("quarter_ago")
     return compared.select(
@@ -46,7 +46,7 @@ def track_country_speeds(history: DataFrame) -> DataFrame:
     standing = standing_rows(history, "avg_d_kbps", "avg_u_kbps", "tests", "iso_country")
     growth = F.ln(positive("avg_d_kbps") / positive("quarter_ago"))
     return (
-        standing.withColumn("quarter_ago", speed_months_earlier(3))
+        standing.withColumn("quarter_ago", months_earlier(3))
         .where(F.isnotnull("iso_country"))
         .groupBy("iso_country", "quarter_start")
         .agg(

@@ -1,5 +1,7 @@
 """CSV sources and sinks. All use UTF-8 and standard quoting, in which an inner quote is doubled."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from mastgrid.operators.towers import with_point_geometry
@@ -10,25 +12,34 @@ from mastgrid.sources import files
 _MAX_FIELDS = 250_000
 
 
-def read_towers_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+class CsvLayout(NamedTuple):
+    """Whether each file starts with a header, and whether quoted fields may hold line breaks.
+
+    A file that may hold them is read by a single task.
+    """
+
+    header: bool = True
+    multiline: bool = False
+
+
+def read_towers_csv(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """The 17 typed tower columns, bound by position whatever the header says.
 
-    A missing file stops the job, and so does a bad value in any column that is read. Set ``multiline`` if
-    quoted fields hold line breaks; each file is then read by a single task.
+    A missing file stops the job, and so does a bad value in any column that is read.
     """
-    return _reader(spark, multiline).schema(TOWERS).csv(path, mode="FAILFAST")
+    return _reader(spark, layout).schema(TOWERS).csv(path, mode="FAILFAST")
 
 
 def read_points_csv(
-    spark: SparkSession, path: str, x: str = "lon", y: str = "lat", multiline: bool = False
+    spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(), x: str = "lon", y: str = "lat"
 ) -> DataFrame:
     """Any CSV with coordinate columns, named by its header and typed by its values, with a point ``geom``."""
-    return with_point_geometry(_reader(spark, multiline).csv(path, inferSchema=True), x, y)
+    return with_point_geometry(_reader(spark, layout).csv(path, inferSchema=True), x, y)
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV, plain or gzip, as text columns named by its header. Short lines are padded, long ones cut."""
-    return _reader(spark, multiline=False).csv(path, maxColumns=_MAX_FIELDS)
+    return _reader(spark, CsvLayout()).csv(path, maxColumns=_MAX_FIELDS)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -38,5 +49,5 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', multiLine=multiline)
+def _reader(spark: SparkSession, layout: CsvLayout) -> DataFrameReader:
+    return spark.read.options(header=layout.header, multiLine=layout.multiline, escape='"')

@@ -18,6 +18,7 @@ from mastgrid.jobs.loads import (
 from mastgrid.jobs.loads_sql import IMPORTED_TILE_BOUNDS, TOWER_CSV_LOAD, TOWER_DUMP_INGEST
 from mastgrid.schemas import DUMP_HEADER, TOWER_TYPES
 from mastgrid.sources import files
+from mastgrid.sources.csv_files import CsvLayout
 from tests.jobs.inputs import dump_gzip, rows_of, towers_csv
 from tests.support import assert_matches_sql, assert_same_rows, box, sql_rows, table, wkt
 
@@ -43,9 +44,9 @@ def test_a_missing_file_stops_the_load(warehouse, tmp_path):
         load_towers(warehouse, f"{tmp_path}/absent.csv")
 
 
-def test_a_quoted_label_may_span_lines(warehouse, tmp_path):
-    (tmp_path / "towers.csv").write_text('header\n1,2,,,,,,,,,"two\nlines",,,,,,\n')
-    load_towers(warehouse, f"{tmp_path}/towers.csv", multiline=True)
+def test_a_file_may_lack_a_header_and_a_quoted_label_may_span_lines(warehouse, tmp_path):
+    (tmp_path / "towers.csv").write_text('1,2,,,,,,,,,"two\nlines",,,,,,\n')
+    load_towers(warehouse, f"{tmp_path}/towers.csv", layout=CsvLayout(header=False, multiline=True))
     assert warehouse.read(TOWERS_TABLE).first().radio == "two\nlines"
 
 
