@@ -64,25 +64,29 @@ def with_adjacent(
 ) -> DataFrame:
     """Add the closest non-null ``value`` among the earlier rows of the same key, or among the later ones.
 
-    ``order`` must tell the rows of a key apart. The table is cut into ranges of similar size, which split a
-    large key wherever its rows are dense, and each range hands its closing value on to those after it.
+    Keys must not be null, and ``order`` must tell the rows of a key apart. The table is cut into ranges of similar
+    size, which split a large key wherever its rows are dense, and each range hands its closing value on.
     """
-    direction, closing = (F.desc, F.min) if later else (F.asc, F.max)
+    direction, opening, closing = (F.desc, F.max, F.min) if later else (F.asc, F.min, F.max)
 
     def closest(column: str, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     ranges = rows.repartitionByRange(*map(direction, [*keys, *order]))
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id())).withColumn("_value", value)
-    last_row = F.when(F.isnotnull("_value"), F.struct(F.struct(*keys).alias("key"), *order, "_value"))
-    # One row per shuffle partition, so neither the window over all of them nor the broadcast grows with the data.
-    slices = sliced.groupBy("_slice").agg(closing(last_row).alias("_closing"))
-    handed_on = slices.select("_slice", closest("_closing", Window.orderBy("_slice")).alias("_handed_on"))
+
+    # Two rows per shuffle partition: the key that it opens with, and the key and value that it closes with.
+    key = F.struct(*keys).alias("key")
+    valued = F.when(F.isnotnull("_value"), F.struct(key, *order, "_value"))
+    opens = F.struct(opening(key).alias("key"), F.lit(None).alias("_value"))
+    closes = closing(valued).dropFields(*order)
+    ends = sliced.groupBy("_slice").agg(F.array(opens, closes).alias("ends")).select("_slice", F.posexplode("ends"))
+    handed_on = closest("col._value", Window.partitionBy("col.key").orderBy("_slice", "pos"))
+    openings = ends.withColumn("_handed_on", handed_on).where("pos = 0").select("_slice", "col.key.*", "_handed_on")
 
     in_slice = closest("_value", Window.partitionBy("_slice", *keys).orderBy(*map(direction, order)))
-    from_before = F.when(F.col("_handed_on.key") == F.struct(*keys), F.col("_handed_on._value"))
-    joined = sliced.withColumn("_in_slice", in_slice).join(F.broadcast(handed_on), "_slice")
-    return joined.select(*rows.columns, F.coalesce("_in_slice", from_before).alias(name))
+    joined = sliced.withColumn("_in_slice", in_slice).join(F.broadcast(openings), ["_slice", *keys], "left")
+    return joined.select(*rows.columns, F.coalesce("_in_slice", "_handed_on").alias(name))
 
 
 def cut_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:

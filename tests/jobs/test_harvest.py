@@ -4,7 +4,7 @@ from urllib.parse import parse_qsl, urlparse
 
 import pytest
 
-from mastgrid.jobs.harvest import harvest_areas, harvest_clean_load, tower_table
+from mastgrid.jobs.harvest import harvest_areas, harvest_clean_load, load_pages, tower_table
 from mastgrid.jobs.harvest_sql import HARVEST_CLEAN_LOAD
 from mastgrid.plans.harvest import area_boxes
 from mastgrid.sources.tower_service import LiveService
@@ -102,3 +102,16 @@ def test_a_fetched_cell_replaces_all_its_rows_and_a_rerun_changes_nothing(spark,
         harvest_clean_load(spark, data, str(tmp_path))
         stored = tower_table(spark, f"{tmp_path}/towers/harvested").read()
         assert_matches_sql(stored.select(*CELL.split(", "), "lat", "lon", "radio"), data, sql)
+
+
+def test_bad_lines_are_set_aside_with_their_request_and_reason(spark, warehouse, tmp_path):
+    # Damaged on purpose for the test, all but the last.
+    reasons = {"1,2,3": "wrong number of fields", "1,2,x,1,1,1" + "," * 11: "bad cell code"}
+    reasons |= {"91,2,1,1,1,1" + "," * 11: "bad position", "1,2,1,1,1,1" + "," * 11: None}
+    request = {"area_id": 1, "bbox": WEST, "kind": "page", "page_offset": 50}
+    call = {**request, "attempt": 1, "http_status": 200, "body": "\n".join(["header", *reasons])}
+    stored = tower_table(spark, f"{tmp_path}/towers")
+    load_pages(table(spark, "area_responses", [call]), stored, warehouse)
+    expected = [(*request.values(), number, *bad) for number, bad in enumerate(reasons.items(), start=1) if bad[1]]
+    assert_same_rows(warehouse.read("harvest.quarantine"), expected)
+    assert stored.read().count() == 1

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.operators.containment import PreparedShapes, aggregate_in_shapes, overlap_areas, points_in_shapes
 from mastgrid.operators.tiles import shaped
+from mastgrid.session import session_defaults
 from mastgrid.sources.tables import small_table
 from tests.support import area_in_box, assert_same_rows, box, holds, physical_plan, star, wkt
 
@@ -64,6 +65,18 @@ def test_copies_of_a_shape_are_not_multiplied_with_the_points(spark):
     assert counted.groupBy("points").count().collect() == [(100_000, 100_000)]
 
 
+def test_spark_can_split_a_crowded_grid_cell(spark):
+    points = spark.range(0, 200_000, 1, 8).selectExpr("id / 2e7 AS lon", "0.005D AS lat")
+    small_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_defaults(spark, small_thresholds):
+        counted = aggregate_in_shapes(shapes_of(spark, [[box(0, 0, 0.01, 0.01)]]), points, [F.count("*")]).drop("geom")
+        assert counted.collect() == [(0, 200_000)]
+    assert "skew=true" in physical_plan(counted)
+
+
 def test_prepared_shapes_serve_one_batch_after_another(spark):
     prepared = PreparedShapes(shapes_of(spark, [[box(0, 0, 1, 1)], [box(0, 0, 1, 1)], [[(0, 0), (9, 0), (0, 9)]]]))
     count = [F.count("*").alias("points")]
