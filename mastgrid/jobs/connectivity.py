@@ -6,7 +6,6 @@ layer is a projection of that result.
 """
 
 import logging
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -27,7 +26,7 @@ from mastgrid.scratch import materialize_counted
 from mastgrid.session import run_together
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import CsvLayout, read_points_csv
-from mastgrid.sources.geojson import read_layer, write_layer
+from mastgrid.sources.geojson import FEATURES_PER_FILE, read_layer, write_layer
 from mastgrid.sources.tables import table_path
 from mastgrid.sources.warehouse import Warehouse
 
@@ -35,9 +34,6 @@ log = logging.getLogger(__name__)
 
 ALL = "all"
 
-# About 8 MB of GeoJSON. A region with no more tiles than this gets each layer as a single file.
-FEATURES_PER_FILE = 25_000
-
 
 @dataclass(frozen=True)
 class Names:
@@ -196,7 +192,7 @@ def _outputs(
 ) -> dict[str, Callable[[], object]]:
     """The writes of all tables and layers by name. They do not depend on each other."""
     writes = {}
-    in_files = _in_partitions(measured, max(math.ceil(count / FEATURES_PER_FILE), 1))
+    in_files = measured.coalesce(1) if count <= FEATURES_PER_FILE else spread(measured)
     for label in (ALL, *labels):
         name, layer = names.layers[label], in_files.select("geom", *_layer_columns(label))
         writes[f"layer.{label}"] = partial(write_layer, layer, f"{layers_dir}/{name}", name if named_layers else None)
@@ -205,10 +201,6 @@ def _outputs(
     return writes
 
 
-def _in_partitions(scan: DataFrame, count: int) -> DataFrame:
-    return scan.coalesce(count) if scan.rdd.getNumPartitions() >= count else scan.repartition(count, "tile_id")
-
-
 def _layer_columns(label: str) -> list[str]:
     return ["tile_id", count_column(label), *SPEEDS, *([] if label == ALL else [distance_column(label)])]
 

@@ -1,12 +1,17 @@
 """Small file operations on any file system that Spark can read, with Spark's own credentials."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _OUTPUT_NAME = re.compile(r"part-\d+|\w+=")
 
+# On an object store a rename is a slow request, so several are kept in flight.
+_RENAMES_AT_ONCE = 32
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -103,8 +108,10 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 def name_parts(spark: SparkSession, folder: str, extension: str) -> None:
     """Name the text files just written to a folder ``part-00000.<extension>`` and so on."""
-    for number, name in enumerate(list_names(spark, folder)):
-        rename(spark, f"{folder}/{name}", f"{folder}/part-{number:05d}.{extension}")
+    written = [f"{folder}/{name}" for name in list_names(spark, folder)]
+    wanted = [f"{folder}/part-{number:05d}.{extension}" for number in range(len(written))]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(partial(rename, spark), written, wanted))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -25,6 +25,9 @@ POLYGON = "array<array<array<double>>>"
 
 COORDINATE_DECIMALS = 9
 
+# About 8 MB of polygons, which a browser loads comfortably.
+FEATURES_PER_FILE = 25_000
+
 # The crs member that says "longitude and latitude on WGS 84".
 _CRS = {"type": "name", "properties": {"name": "urn:ogc:def:crs:OGC:1.3:CRS84"}}
 _FEATURE_START = '{"type":"Feature",'
@@ -59,9 +62,10 @@ def feature_of(layer: DataFrame) -> Column:
 
 
 def write_layer(layer: DataFrame, folder: str, name: str | None = None) -> int:
-    """Replace a folder with one ``.geojson`` file per partition and return the number of features.
+    """Replace a folder with ``.geojson`` files and return the number of features.
 
-    With a ``name``, each collection also gets ``name`` and ``crs`` members. Nothing is shuffled.
+    Nothing is shuffled: each partition becomes one file per :data:`FEATURES_PER_FILE`. With a ``name``, the
+    collections also get ``name`` and ``crs`` members.
     """
     spark = layer.sparkSession
     opening = _opening(name)
@@ -71,7 +75,8 @@ def write_layer(layer: DataFrame, folder: str, name: str | None = None) -> int:
             yield pa.record_batch({"value": lines.cast(pa.string())})
 
     def write(features: DataFrame) -> None:
-        files.replacing(features.mapInArrow(enclose, "value string"), folder).save(format="text", maxRecordsPerFile=0)
+        lines = features.mapInArrow(enclose, "value string")
+        files.replacing(lines, folder).save(format="text", maxRecordsPerFile=FEATURES_PER_FILE + 2)
 
     count = write_counted(layer.select(feature_of(layer).alias("value")), write)
     if count == 0:
@@ -172,11 +177,15 @@ def _opening(name: str | None) -> str:
 
 
 def _collection_lines(opening: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The lines of full collections, then of the rest. A collection has two lines besides its features."""
     yield pa.array([opening])
-    started = False
+    written = 0
     for features in batches:
-        if len(features) and not started:
-            yield features[:1]
-            features, started = features[1:], True
-        yield pc.utf8_replace_slice(features, 0, 0, ",")
+        while len(features):
+            if written == FEATURES_PER_FILE:
+                yield pa.array([_CLOSING, opening])
+                written = 0
+            taken = features[: FEATURES_PER_FILE - written if written else 1]
+            yield pc.utf8_replace_slice(taken, 0, 0, "," if written else "")
+            features, written = features[len(taken) :], written + len(taken)
     yield pa.array([_CLOSING])

@@ -34,9 +34,10 @@ def test_features_keep_null_properties_and_at_most_nine_decimals(spark, tmp_path
 
 
 def test_every_file_of_a_large_layer_is_a_collection_and_reads_back(spark, tmp_path):
-    rows = spark.range(0, 40_000, 1, 3).where("id < 25000").selectExpr("id / 1000 AS lon", "1D AS lat", "id")
+    rows = spark.range(0, 180_000, 1, 3).where("id < 85000").selectExpr("id / 1000 AS lon", "1D AS lat", "id")
     write_layer(with_point_geometry(rows).select("geom", "id"), str(tmp_path))
-    assert sum(len(collection["features"]) for collection in collections_in(tmp_path)) == 25_000
+    sizes = [len(collection["features"]) for collection in collections_in(tmp_path)]
+    assert sizes == [25_000, 25_000, 10_000, 25_000, 0]
     features = read_layer(spark, str(tmp_path), "id bigint", POINT)
     assert_same_rows(features.selectExpr("coordinates[0]", "coordinates[1]", "id"), rows.collect())
 

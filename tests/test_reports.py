@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +10,7 @@ from mastgrid.reports import all_reports
 from tests.support import assert_matches_sql, physical_plan
 
 REPORTS = all_reports()
+ROWS_WITHOUT_INPUT = {"approx_distinct_cells": 1, "speed_regression": 5}
 
 
 def plain_sql(name):
@@ -16,16 +18,36 @@ def plain_sql(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("data_set", ["small_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", [name for name in REPORTS if plain_sql(name)])
-def test_report_matches_its_sql(spark, request, name, data_set):
-    data_dir = request.getfixturevalue(data_set)
+def check(spark, name, data_dir):
     result = REPORTS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, plain_sql(name))
+    if plain_sql(name):
+        assert_matches_sql(result, data_dir, plain_sql(name))
+    else:
+        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
     assert not any(step in physical_plan(result) for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, run four at a time: on data this small each mostly waits for Spark's planner."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data_set"]): pool.submit(
+            check, spark, case["name"], request.getfixturevalue(case["data_set"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data_set", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", [name for name in REPORTS if plain_sql(name)])
+def test_report_matches_its_sql(checks, name, data_set):
+    checks[name, data_set].result()
+
+
+@pytest.mark.parametrize("data_set", ["empty_data"])
 @pytest.mark.parametrize("name", [name for name in REPORTS if not plain_sql(name)])
-def test_report_without_sql_copes_with_empty_tables(spark, empty_data, name):
-    rows_that_always_exist = {"approx_distinct_cells": 1, "speed_regression": 5}
-    assert len(REPORTS[name](spark, empty_data).collect()) == rows_that_always_exist.get(name, 0)
+def test_report_without_sql_copes_with_empty_tables(checks, name, data_set):
+    checks[name, data_set].result()
