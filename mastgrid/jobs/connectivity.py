@@ -27,7 +27,7 @@ from mastgrid.session import run_together
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import CsvLayout, read_points_csv
 from mastgrid.sources.geojson import FEATURES_PER_FILE, read_layer, write_layer
-from mastgrid.sources.tables import table_path
+from mastgrid.sources.tables import read_tiles_parquet, table_path
 from mastgrid.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -106,10 +106,10 @@ def run_worldwide(
     spark = warehouse.spark
     inputs = [files.fingerprint(spark, path) for path in (towers_parquet, tiles_parquet)]
     progress = Progress(spark, f"{warehouse.root}/{names.analysis}/_runs", repr([inputs, layers_dir, names]))
-    towers, tiles = spark.read.parquet(towers_parquet), spark.read.parquet(tiles_parquet)
+    towers, tiles = spark.read.parquet(towers_parquet), read_tiles_parquet(spark, tiles_parquet)
 
     shared = f"{names.analysis}.tile_connectivity"
-    progress.step(shared, lambda: warehouse.replace(shared, _measure(spread(tiles), towers, BROADBAND, "radio_norm")))
+    progress.step(shared, lambda: warehouse.replace(shared, _measure(tiles, towers, BROADBAND, "radio_norm")))
     measured = warehouse.read(shared)
     count = measured.count()
     outputs = _outputs(warehouse, measured, count, layers_dir, names, BROADBAND, named_layers=False)

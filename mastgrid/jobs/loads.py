@@ -18,7 +18,7 @@ from mastgrid.scratch import materialize, write_counted
 from mastgrid.session import run_together
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import CsvLayout, read_towers_csv
-from mastgrid.sources.tables import table_path
+from mastgrid.sources.tables import read_tiles_parquet, table_path
 from mastgrid.sources.tower_lines import parse_dump_lines, read_lines
 from mastgrid.sources.warehouse import Warehouse
 
@@ -66,11 +66,8 @@ def import_tiles(warehouse: Warehouse, parquet_path: str | None, table: str = TI
     elif warehouse.exists(table):
         outcome = TileImport.TABLE_EXISTS
     else:
-        # Ids are given in the scan, where a repeated task sees the same rows in the same order.
-        tiles = warehouse.spark.read.parquet(parquet_path).withColumn("import_id", F.monotonically_increasing_id() + 1)
-        if "tile_id" not in tiles.columns:
-            tiles = tiles.withColumn("tile_id", F.col("import_id"))
-        warehouse.replace(table, with_polygon_geometry(spread(tiles), strict=True))
+        tiles = read_tiles_parquet(warehouse.spark, parquet_path)
+        warehouse.replace(table, with_polygon_geometry(tiles, strict=True))
         outcome = TileImport.IMPORTED
     log.info("Speed tiles from %s into %s: %s", parquet_path, table, outcome.value)
     return outcome

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import computed_once, let
 from mastgrid.functions.geometry import BOUNDS, RINGS, edges_of, passes_east_of, rings_of, side_of_edge
-from mastgrid.operators.skew import heavy_keys, salted_join
+from mastgrid.operators.skew import heavy_keys, salted_join, with_summary
 from mastgrid.scratch import materialize_observed, materialize_sized
 
 # Cell sides in degrees. Powers of two make every cell border exact in floating point.
@@ -57,7 +57,7 @@ def aggregate_in_shapes(
     """Add to each shape the aggregates over the points it holds, with one row per value of ``by``.
 
     Copies of one polygon are matched once, so many copies over many points cost their sum and not their
-    product. With ``how="left"`` a shape without points keeps one row, with null aggregates.
+    product. With ``how="left"`` a row without points, or with a null ``geom``, stays with null aggregates.
     """
     return PreparedShapes(shapes, keep_pieces=False).aggregate(points, aggregates, by, how)
 
@@ -84,6 +84,16 @@ class PreparedShapes:
         return salted_join(self._shapes, totals, _SHAPE_ID, self._much_copied, how).drop(*_SHAPE_ID)
 
 
+def aggregate_overlaps(shapes: DataFrame, boxes: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """Add to each shape the aggregates over its :func:`overlap_areas`, null without any. Copies are matched once."""
+
+    def totals(stored: DataFrame) -> DataFrame:
+        distinct = stored.groupBy(*_SHAPE_ID).agg(F.first("geom").alias("geom"))
+        return overlap_areas(distinct, boxes).groupBy(*_SHAPE_ID).agg(*aggregates)
+
+    return with_summary(_with_shape_id(shapes), _SHAPE_ID, totals, "left").drop(*_SHAPE_ID)
+
+
 def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     """The area that each polygon of ``shapes`` shares with the bounding rectangle of each of ``boxes``.
 
@@ -130,7 +140,7 @@ def _unbroadcast(pieces: DataFrame) -> DataFrame:
 
 def _one_per_shape_id(shapes: DataFrame) -> DataFrame:
     outline = F.struct(*(f"geom.{part}" for part in (*BOUNDS, "rings")))
-    return shapes.groupBy(*_SHAPE_ID).agg(F.first(outline).alias("geom"))
+    return shapes.where(F.isnotnull("geom")).groupBy(*_SHAPE_ID).agg(F.first(outline).alias("geom"))
 
 
 def _with_shape_id(shapes: DataFrame) -> DataFrame:
@@ -151,7 +161,7 @@ def _own_side() -> Column:
 
 def _sides_in_use() -> Column:
     """Aggregate: the grids that the shapes use. Points need only be put on those."""
-    return F.collect_set(_own_side())
+    return F.collect_set(F.when(F.isnotnull("geom"), _own_side()))
 
 
 def _on_grids(rows: DataFrame, sides: list[float]) -> DataFrame:

@@ -19,14 +19,13 @@ from pyspark.sql.types import StructType
 from mastgrid.functions.binding import computed_once
 from mastgrid.functions.sphere import EARTH_RADIUS_M
 from mastgrid.operators.components import connected_components, lowest_connected
-from mastgrid.operators.skew import fan_out
+from mastgrid.operators.skew import fan_out, fan_out_in_order
 from mastgrid.schemas import POSITION
 from mastgrid.scratch import materialize
 
 _ROWS_PER_DEGREE = 768
 _PIXELS_PER_DEGREE = 2048
 _WORDS_PER_DEGREE = _PIXELS_PER_DEGREE // 64
-_PATCHES_PER_DEGREE = 16
 
 _ROW_LATITUDE = f"((row_no + 0.5D) / {_ROWS_PER_DEGREE} - 90)"
 _EQUATOR_PIXEL_KM2 = (np.pi / 180 * EARTH_RADIUS_M / 1000) ** 2 / _ROWS_PER_DEGREE / _PIXELS_PER_DEGREE
@@ -52,7 +51,7 @@ def paint_discs(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
     half_width = F.expr(f"degrees(2 * asin(sqrt(least(greatest({haversine}, 0D), 1D))))")
     spans = (
         # Neighbouring discs are brought together first, so that most overlaps vanish before the shuffle.
-        fan_out(widest, *keys, *(F.floor(F.col(axis) * _PATCHES_PER_DEGREE) for axis in POSITION))
+        fan_out_in_order(widest, *keys, *POSITION)
         .withColumn("row_no", F.expr(f"explode(sequence({south}, {north}))"))
         .withColumn("half_width", computed_once(half_width))
         .selectExpr(
@@ -85,7 +84,6 @@ def trace_outlines(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
     sheets = bitmap.selectExpr(
         "*", f"word DIV {_WORDS_PER_DEGREE} AS sheet_x", f"row_no DIV {_ROWS_PER_DEGREE} AS sheet_y"
     )
-
     part_schema = to_arrow_schema(StructType.fromDDL(_PART))
 
     def trace(words: pa.Table) -> pa.Table:

@@ -34,6 +34,11 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def fan_out_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Like :func:`fan_out`, but into equal ranges: rows close in the order stay together and crowds are split."""
+    return rows.repartitionByRange(_shuffle_partitions(rows), *order)
+
+
 def heavy_keys(keys: Sequence[str]) -> Column:
     """Aggregate: the number of rows, and the most frequent keys' hashes and counts from a sketch of fixed size."""
     frequent = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_SALTED_KEYS}, {_TRACKED_KEYS})"

@@ -7,19 +7,18 @@ from mastgrid.functions.geometry import BOUNDS, rectangle
 from mastgrid.functions.measures import mean_of_parts, mean_parts, mean_per_test, positive, weighted_mean
 from mastgrid.functions.radio import BROADBAND
 from mastgrid.functions.webmap import is_square, quadkey_tile, square_centre
-from mastgrid.operators.containment import overlap_areas, points_in_shapes
+from mastgrid.operators.containment import aggregate_in_shapes, aggregate_overlaps
 from mastgrid.operators.feeds import standing_rows
-from mastgrid.operators.tiles import shaped, shaped_tiles
+from mastgrid.operators.tiles import shaped, shaped_tiles, with_polygon_geometry
 from mastgrid.operators.towers import label_counts, located_towers
 from mastgrid.plans.trends import months_earlier
 from mastgrid.schemas import NETWORK, POSITION
-from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables
 
 
 def district_shapes(districts: DataFrame, *more_columns: str) -> DataFrame:
     """``district_id`` and ``geom`` of the shaped districts."""
-    return shaped(districts, "boundary").select("district_id", "geom", *more_columns)
+    return shaped(_all_districts(districts, *more_columns))
 
 
 def summarize_speeds(districts: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -32,14 +31,13 @@ def summarize_speeds(districts: DataFrame, tiles: DataFrame) -> DataFrame:
     }
     parts = (part for name, mean in means.items() for part in mean_parts(name, *mean))
     centres = shaped_tiles(tiles).groupBy(*POSITION).agg(F.count("*").alias("tiles"), *parts)
-    held = points_in_shapes(district_shapes(districts), centres)
-    speeds = held.groupBy("district_id").agg(F.sum("tiles").alias("tiles"), *map(mean_of_parts, means))
-    return districts.select("district_id", "district_name").join(speeds, "district_id", "left").fillna(0, "tiles")
+    totals = [F.sum("tiles").alias("tiles"), *map(mean_of_parts, means)]
+    speeds = aggregate_in_shapes(_all_districts(districts, "district_name"), centres, totals)
+    return speeds.drop("geom").fillna(0, "tiles")
 
 
 def weigh_speeds_by_area(districts: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per shaped district, the share of its area that measured tiles cover and their speed by that area."""
-    shapes = materialize(district_shapes(districts))
     rectangles = (
         shaped(tiles.where(F.isnotnull("avg_d_kbps")))
         .groupBy(*(f"geom.{bound}" for bound in BOUNDS))
@@ -47,12 +45,8 @@ def weigh_speeds_by_area(districts: DataFrame, tiles: DataFrame) -> DataFrame:
         .select(rectangle(*BOUNDS).alias("geom"), "copies", "kbps")
     )
     area = F.col("overlap") * F.col("copies")
-    overlaps = (
-        overlap_areas(shapes, rectangles)
-        .groupBy("district_id")
-        .agg(F.sum(area).alias("measured_area"), weighted_mean("kbps", area).alias("download_kbps"))
-    )
-    return shapes.join(overlaps, "district_id", "left").selectExpr(
+    totals = [F.sum(area).alias("measured_area"), weighted_mean("kbps", area).alias("download_kbps")]
+    return aggregate_overlaps(district_shapes(districts), rectangles, totals).selectExpr(
         "district_id", "coalesce(measured_area, 0) / geom.area AS measured_share", "download_kbps"
     )
 
@@ -65,30 +59,24 @@ def count_district_towers(districts: DataFrame, towers: DataFrame) -> DataFrame:
         .groupBy(*POSITION, *NETWORK)
         .agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
     )
-    totals = (
-        points_in_shapes(district_shapes(districts), tenancies)
-        .groupBy("district_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.count_distinct(*POSITION).alias("sites"),
-            F.count_distinct(*NETWORK).alias("networks"),
-        )
-    )
-    return districts.select("district_id").join(totals, "district_id", "left").fillna(0)
+    totals = [
+        *(F.sum(name).alias(name) for name in counts),
+        F.count_distinct(*POSITION).alias("sites"),
+        F.count_distinct(*NETWORK).alias("networks"),
+    ]
+    return aggregate_in_shapes(_all_districts(districts), tenancies, totals).drop("geom").fillna(0)
 
 
 def track_district_speeds(districts: DataFrame, history: DataFrame) -> DataFrame:
     """Per district and measured quarter, its squares, their test-weighted speeds and the change in download."""
     squares = standing_rows(history.where(is_square()), "avg_d_kbps", "avg_u_kbps", "tests")
-    quarters = (
-        points_in_shapes(district_shapes(districts), squares.withColumns(quadkey_tile()).withColumns(square_centre()))
-        .groupBy("district_id", "quarter_start")
-        .agg(
-            F.count("*").alias("tiles"),
-            mean_per_test("avg_d_kbps").alias("download_kbps"),
-            mean_per_test("avg_u_kbps").alias("upload_kbps"),
-        )
-    )
+    centres = squares.withColumns(quadkey_tile()).withColumns(square_centre())
+    totals = [
+        F.count("*").alias("tiles"),
+        mean_per_test("avg_d_kbps").alias("download_kbps"),
+        mean_per_test("avg_u_kbps").alias("upload_kbps"),
+    ]
+    quarters = aggregate_in_shapes(district_shapes(districts), centres, totals, ["quarter_start"], "inner").drop("geom")
     spans = {"quarter_change_kbps": 3, "year_change_kbps": 12}
     earlier = {name: months_earlier(months, "download_kbps", "district_id") for name, months in spans.items()}
     return quarters.withColumns({name: F.col("download_kbps") - speed for name, speed in earlier.items()})
@@ -112,3 +100,7 @@ def district_tower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_speed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each district is getting faster, quarter by quarter."""
     return track_district_speeds(*read_tables(spark, data_dir, "districts", "speed_history"))
+
+
+def _all_districts(districts: DataFrame, *more_columns: str) -> DataFrame:
+    return with_polygon_geometry(districts, "boundary").select("district_id", "geom", *more_columns)

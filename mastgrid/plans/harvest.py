@@ -27,7 +27,8 @@ _BOX = ["area_id", "row_no", "col_no"]
 def area_boxes(areas: DataFrame, lat_step: float = BOX_DEGREES, lon_step: float = BOX_DEGREES) -> DataFrame:
     """Cover each area with boxes from its south-west corner; the last row and column end at its bounds.
 
-    ``bbox`` is the text that the service expects: ``south,west,north,east`` with five decimals.
+    ``bbox`` is the text that the service expects: ``south,west,north,east`` with five decimals. Areas that ask
+    for the same thing have the same ``extent``.
     """
     height, width = _units(lat_step), _units(lon_step)
     rows = _bounds_in_units(areas).selectExpr(
@@ -44,7 +45,7 @@ def area_boxes(areas: DataFrame, lat_step: float = BOX_DEGREES, lon_step: float
         f"least(west + (col_no + 1) * {width}, east)",
     )
     texts = (F.expr(f"string(decimal({side}) * {1 / _UNITS_PER_DEGREE:.5f})") for side in sides)
-    return boxes.select(*_BOX, F.concat_ws(",", *texts).alias("bbox"), "radio")
+    return boxes.select(*_BOX, F.concat_ws(",", *texts).alias("bbox"), "radio", _extent())
 
 
 def count_in_boxes(
@@ -55,20 +56,21 @@ def count_in_boxes(
     A box includes its south and west edges but not the other two, so a tower counts once per area.
     """
     corners = (f"{side} / {_UNITS_PER_DEGREE}D" for side in ("west", "south", "east", "north"))
-    outlines = _bounds_in_units(areas).withColumn("geom", rectangle(*corners))
+    outlines = _bounds_in_units(areas).drop("area_id").distinct().withColumn("geom", rectangle(*corners))
     listings = towers.where(is_located()).groupBy(*POSITION, F.col("radio").alias("label")).count()
     counts = (
         points_in_shapes(outlines, listings)
         .withColumns({axis: _units_at_or_below(axis) for axis in POSITION})
         .where("lat < north AND lon < east AND (radio IS NULL OR radio = label)")
         .groupBy(
-            "area_id",
+            _extent(),
             F.expr(f"int((lat - south) DIV {_units(lat_step)}) AS row_no"),
             F.expr(f"int((lon - west) DIV {_units(lon_step)}) AS col_no"),
         )
         .agg(F.sum("count").alias("towers"))
     )
-    return area_boxes(areas, lat_step, lon_step).drop("radio").join(counts, _BOX, "left").fillna(0, "towers")
+    boxes = area_boxes(areas, lat_step, lon_step).join(counts, ["extent", "row_no", "col_no"], "left")
+    return boxes.select(*_BOX, "bbox", "towers").fillna(0, "towers")
 
 
 def with_page_offsets(boxes: DataFrame, count: str) -> DataFrame:
@@ -162,6 +164,10 @@ def _bounds_in_units(areas: DataFrame) -> DataFrame:
     return areas.selectExpr("area_id", "radio", *bounds).where("south < north AND west < east")
 
 
+def _extent() -> Column:
+    return F.struct("south", "west", "north", "east", "radio").alias("extent")
+
+
 def _units_at_or_below(degrees: str) -> Column:
     """The last whole unit whose double is not above the coordinate. Flooring a product would miss by one."""
     nearest = f"rint({degrees} * {_UNITS_PER_DEGREE})"

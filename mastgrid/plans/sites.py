@@ -64,31 +64,19 @@ def cluster_sites(towers: DataFrame, meters: float = 300, min_sites: int = 5) ->
     that close to a core site joins the lowest such cluster.
 
     Space is cut into cubes whose diagonal is ``meters``. In a cube with ``min_sites`` sites all are core and
-    connected without any comparison, so the work stays linear however crowded a town is.
+    connected without any comparison, so the pairs of a crowded town are never listed.
     """
-    sites = _in_cubes(towers.where(is_located()).select(*POSITION).distinct(), meters, min_sites)
-    sparse = as_sites(sites.where("NOT crowded").select(*POSITION))
-    neighbours = within_distance(sparse, sites.select(*POSITION), meters).groupBy("site_lat", "site_lon").count()
-    sites = materialize(
-        sites.join(neighbours.toDF(*POSITION, "neighbours"), POSITION, "left").withColumn(
-            "core", F.col("crowded") | (F.col("neighbours") >= min_sites)
-        )
-    )
+    cubed = _in_cubes(towers.where(is_located()).select(*POSITION).distinct(), meters, min_sites)
+    sites = _with_core_flag(cubed, meters, min_sites)
     core = sites.where("core")
 
+    # The cubes in which each site outside the crowded ones has a core site within reach.
     sparse = as_sites(sites.where("NOT crowded").select(*POSITION, "core", F.col("cube").alias("site_cube")))
-    reached = within_distance(sparse, core.select(*POSITION, "cube"), meters)
-    reached = materialize(reached.select(*sparse.columns, "cube").distinct())
-    links = reached.where("core AND site_cube != cube").selectExpr("site_cube AS a", "cube AS b")
-    components = connected_components(links.union(_crowded_links(sites.where("crowded"), meters)).distinct())
+    pairs = within_distance(sparse, core.select(*POSITION, "cube"), meters)
+    reached = materialize(pairs.select(*sparse.columns, "cube").distinct())
 
-    cubes = (
-        core.groupBy("cube")
-        .agg(F.min(F.struct(*POSITION)).alias("lowest"))
-        .join(components.withColumnRenamed("node", "cube"), "cube", "left")
-        .withColumn("component", F.coalesce("component", "cube"))
-    )
-    named_cubes = with_aggregates(cubes, ["component"], F.min("lowest").alias("name")).select("cube", "name")
+    sparse_links = reached.where("core AND site_cube != cube").selectExpr("site_cube AS a", "cube AS b")
+    named_cubes = _name_cubes(core, sparse_links.union(_crowded_links(sites.where("crowded"), meters)))
     ways_in = core.select(*POSITION, "cube").union(reached.where("NOT core").select("site_lat", "site_lon", "cube"))
     members = ways_in.join(named_cubes, "cube").groupBy(*POSITION).agg(F.min("name").alias("name"))
     return sites.join(members, POSITION, "left").select(
@@ -131,6 +119,26 @@ def _in_cubes(sites: DataFrame, meters: float, min_sites: int) -> DataFrame:
     return materialize(with_aggregates(placed, ["cube"], (F.count("*") >= min_sites).alias("crowded")))
 
 
+def _with_core_flag(sites: DataFrame, meters: float, min_sites: int) -> DataFrame:
+    """Add ``core``. Only the sites outside crowded cubes have to count their neighbours."""
+    sparse = as_sites(sites.where("NOT crowded").select(*POSITION))
+    neighbours = within_distance(sparse, sites.select(*POSITION), meters).groupBy("site_lat", "site_lon").count()
+    counted = sites.join(neighbours.toDF(*POSITION, "neighbours"), POSITION, "left")
+    return materialize(counted.withColumn("core", F.col("crowded") | (F.col("neighbours") >= min_sites)))
+
+
+def _name_cubes(core: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``cube`` of core sites with the ``name`` of its cluster: the lowest site in any cube linked to it."""
+    components = connected_components(links.distinct()).withColumnRenamed("node", "cube")
+    cubes = (
+        core.groupBy("cube")
+        .agg(F.min(F.struct(*POSITION)).alias("lowest"))
+        .join(components, "cube", "left")
+        .withColumn("component", F.coalesce("component", "cube"))
+    )
+    return with_aggregates(cubes, ["component"], F.min("lowest").alias("name")).select("cube", "name")
+
+
 def _crowded_links(sites: DataFrame, meters: float) -> DataFrame:
     """Pairs ``a``, ``b`` of crowded cubes that have sites within ``meters`` of each other.
 
@@ -138,7 +146,7 @@ def _crowded_links(sites: DataFrame, meters: float) -> DataFrame:
     """
     boxes = sites.groupBy(F.col("cube").alias("b")).agg(
         F.min(F.struct(*POSITION)).alias("anchor"),
-        *(end(axis).alias(f"{axis}_{end.__name__}") for axis in "xyz" for end in (F.min, F.max)),
+        *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in "xyz" for end in ("min", "max")),
     )
     squared_gap = " + ".join(f"pow(greatest({axis}_min - {axis}, {axis} - {axis}_max, 0), 2)" for axis in "xyz")
     nearby = within_distance(as_sites(boxes.select("*", "anchor.*").drop("anchor")), sites, 2 * meters)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_tiles_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A speed release with any columns, plus a unique ``import_id`` that also stands in for a missing ``tile_id``.
+
+    The ids follow the splits of the scan, so they must be stored to last beyond one read.
+    """
+    tiles = spark.read.parquet(path).withColumn("import_id", F.monotonically_increasing_id() + 1)
+    return spread(tiles if "tile_id" in tiles.columns else tiles.withColumn("tile_id", F.col("import_id")))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """A few local rows, such as a model's coefficients, as a DataFrame that needs no Python task to read."""
     fields = StructType.fromDDL(schema)

@@ -90,6 +90,13 @@ def test_the_worldwide_job_goes_on_after_a_stop(spark, warehouse, awkward_data,
     assert_matches_sql(read_layers(spark, f"{root}/layers"), awkward_data, sql)
 
 
+def test_the_worldwide_job_numbers_a_release_without_ids(spark, warehouse, one_tile, tmp_path):
+    tiles = read_table(spark, one_tile, "speed_tiles").drop("tile_id")
+    tiles.union(tiles).write.parquet(f"{tmp_path}/release")
+    run_worldwide(warehouse, table_path(one_tile, "towers"), f"{tmp_path}/release", f"{tmp_path}/layers")
+    assert len({row.tile_id for row in read_layers(spark, f"{tmp_path}/layers").collect() if row.towers_all}) == 2
+
+
 def test_finished_steps_are_kept_only_for_the_same_unfinished_run(spark, tmp_path):
     done = []
     for attempt, (settings, finishes) in enumerate([("a", False), ("a", False), ("b", True), ("b", False)]):
