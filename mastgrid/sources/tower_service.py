@@ -88,7 +88,8 @@ class LiveService:
 
     Requests are made in waves, and each wave's attempts are appended to the Parquet log in ``log_dir``. What
     the log answers is not asked again, so a stopped harvest loses one wave at most and is resumed by running
-    it again. The key is part of each URL, so URLs and error messages are never kept.
+    it again; a fresh harvest, or one for another radio, needs a log of its own. The key is part of each URL, so
+    URLs and error messages are never kept.
     """
 
     base_url: str

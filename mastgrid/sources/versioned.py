@@ -30,7 +30,8 @@ class VersionedTable:
 
     A change may carry a ``batch`` number. If the last commit has that number too, the change takes its
     place, so a batch that is replayed after a stop counts once. One job writes a table at a time, and
-    folders that commits no longer name are left for the owner to clear: see :meth:`unused_folders`.
+    data folders that commits no longer name are left for the owner to clear: see :meth:`unused_folders`. The
+    commit files must all stay.
     """
 
     spark: SparkSession

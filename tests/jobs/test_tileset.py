@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from mastgrid.jobs.tileset import publish_tileset, vector_tileset_publish
+from mastgrid.sources.tables import read_tables
 from mastgrid.sql_terms import LOCATED_TOWERS, SHAPED_TILES
 from tests.support import area_in_box, box, signed_area, sql_rows, square_bounds, star, table, wkt
 
@@ -66,6 +67,15 @@ def read_tileset(folder):
     return features
 
 
+def assert_drawable(features):
+    for (zoom, _), layer in features.items():
+        for x, y, (outer, *holes), _ in layer:
+            assert 0 <= x < 2**zoom and 0 <= y < 2**zoom
+            assert all(-256 <= unit <= 4352 for ring in (outer, *holes) for corner in ring for unit in corner)
+            assert len(outer) == 1 or signed_area(outer) > 0
+            assert all(signed_area(hole) < 0 for hole in holes)
+
+
 def test_no_tower_or_tile_is_lost_at_any_zoom(spark, small_data, tmp_path):
     index = vector_tileset_publish(spark, small_data, str(tmp_path)).collect()
     features = read_tileset(tmp_path)
@@ -80,9 +90,14 @@ def test_no_tower_or_tile_is_lost_at_any_zoom(spark, small_data, tmp_path):
         assert sum(values["towers_all"] for values in own) == towers
     for zoom in range(10):
         assert sum(values["tiles"] for *_, values in features[zoom, "speed"]) == tiles
-    rings = [feature[2][0] for layer in features.values() for feature in layer]
-    assert all(-256 <= unit <= 4352 for ring in rings for corner in ring for unit in corner)
-    assert all(len(ring) == 1 or signed_area(ring) > 0 for ring in rings)
+    assert_drawable(features)
+
+
+def test_poles_the_antimeridian_and_huge_shapes_stay_on_the_map(spark, awkward_data, tmp_path):
+    tiles, towers, districts = read_tables(spark, awkward_data, "speed_tiles", "towers", "districts")
+    for zooms, shown in (([0, 4], districts), ([10], districts.where("district_id < 3"))):
+        publish_tileset(tiles, towers, shown, str(tmp_path), zooms)
+        assert_drawable(read_tileset(tmp_path))
 
 
 def test_shapes_are_clipped_simplified_and_keep_their_holes(spark, tmp_path):

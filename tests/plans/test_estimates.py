@@ -29,9 +29,9 @@ def union_km2_by_sampling(discs, samples=400):
     return area
 
 
-def test_distinct_cells_and_sites(spark, medium_data):
-    found = by_key(estimates.approx_distinct_cells(spark, medium_data).collect(), 2)
-    exact = by_key(sql_rows(medium_data, EXACT_DISTINCT_CELLS), 2)
+def test_distinct_cells_and_sites(spark, data):
+    found = by_key(estimates.approx_distinct_cells(spark, data).collect(), 2)
+    exact = by_key(sql_rows(data, EXACT_DISTINCT_CELLS), 2)
     assert found == {key: pytest.approx(counts, rel=0.05, abs=2) for key, counts in exact.items()}
 
 

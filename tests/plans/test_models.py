@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mastgrid.plans.models.anomalies import score_anomalies
+from mastgrid.plans.models.anomalies import score_anomalies, tile_anomaly_scores
 from mastgrid.plans.models.forecast import forecast_speeds, next_quarter_forecast
 from mastgrid.plans.models.segments import segment_tiles, tile_service_segments
 from mastgrid.plans.models.speed_prediction import predict_speeds, tile_speed_prediction
 from mastgrid.plans.models.technology import infer_technologies, missing_technology_inference
 from mastgrid.sources.tables import read_table, read_tables
-from mastgrid.sql_terms import CELL, SHAPED_TILES, STANDING, technology
+from mastgrid.sql_terms import CELL, IS_SQUARE, SHAPED_TILES, STANDING, technology
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, table
 
 MEASURES = ["avg_d_kbps", "avg_u_kbps", "avg_lat_ms", "tests"]
@@ -131,3 +131,18 @@ def test_a_change_that_a_whole_country_shares_is_no_anomaly(spark, medium_data):
     upgraded = tiles.withColumn("avg_d_kbps", F.expr("avg_d_kbps * IF(iso_country = 'BB', 30, 1)"))
     scores = score_anomalies(upgraded, history).join(tiles.where("iso_country = 'BB'"), "tile_id").collect()
     assert np.mean([row.doubtful for row in scores]) < 0.1
+
+
+def test_every_tile_with_a_square_is_scored_or_has_nothing_to_compare_with(spark, awkward_data):
+    scores = tile_anomaly_scores(spark, awkward_data)
+    assert_matches_sql(scores.select("tile_id"), awkward_data, f"SELECT tile_id FROM speed_tiles WHERE {IS_SQUARE}")
+    rows = scores.collect()
+    assert {row.quadkey for row in rows if row.score is None} == {"0" * 16, "3" * 16}
+    assert all(0 <= row.score < math.inf for row in rows if row.score is not None)
+
+
+def test_every_fully_measured_tile_gets_a_segment(spark, awkward_data):
+    segments = tile_service_segments(spark, awkward_data)
+    usable = " AND ".join(f"{name} > 0" for name in MEASURES)
+    assert_matches_sql(segments.select("tile_id"), awkward_data, f"SELECT tile_id FROM speed_tiles WHERE {usable}")
+    assert {row.segment for row in segments.collect()} == {1, 2, 3, 4, 5}
