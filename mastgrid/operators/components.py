@@ -1,8 +1,9 @@
-"""Connected components of a graph whose node numbers follow space, such as touching map squares.
+"""Connected components of a graph with numbered nodes, such as touching map squares.
 
 Each pass lets every task merge the nodes that its own batch of links connects. Only the links between
 batches are left for the next pass. With spatial node numbers those are the few along the batches' borders,
-so the number of passes does not depend on how long the chains are.
+so the number of passes does not depend on how long the chains are. With arbitrary numbers only the lowest
+node of each merged part goes on, and the passes grow with the logarithm of the chains' length.
 """
 
 import math
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """The ``component`` of each ``node`` in links ``a``, ``b`` (bigints): the lowest node connected to it."""
     links, count = materialize_counted(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     tasks = max(math.ceil(count / links_per_task), 1)
-    batches = links.repartitionByRange(tasks, "a", "b")
+    batches = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
     local = materialize(batches.mapInArrow(_merge_batch, "node bigint, root bigint"))
     if tasks == 1:
         return local.withColumnRenamed("root", "component")

@@ -62,6 +62,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy:
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`salted_join` of stored rows, whose heavy keys are found by a scan of the key columns."""
+    return salted_join(rows, lookup, keys, rows.agg(heavy_keys(keys)).first()[0], how)
+
+
 def with_summary(
     rows: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame], how: str = "inner"
 ) -> DataFrame:

@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mastgrid.session import session_defaults
+
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -45,10 +52,29 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def materialize_sized(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: slower, yet Spark plans the next join by its true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _as_parquet(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize_sized`, and give back the disk that the shuffles on the way took."""
+    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize_sized(rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`stored` for the steps of one job. Its tables are removed when the block ends."""
+    folder = new_folder(spark, "work")
+
+    def store(rows: DataFrame) -> DataFrame:
+        with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+            return _as_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+
+    try:
+        yield store
+    finally:
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
@@ -56,3 +82,8 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     observation = Observation()
     write(rows.observe(observation, F.count("*").alias("rows")))
     return observation.get["rows"]
+
+
+def _as_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
