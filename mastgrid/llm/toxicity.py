@@ -4,8 +4,9 @@ Moderators confirm some toxic documents and say nothing of the rest. With the cl
 can still be estimated: it is the risk of calling the whole corpus clean, less the share that its toxic part causes.
 That estimate goes negative when a model learns the confirmed examples by heart, so it is held at zero.
 
-The classifier is linear in the presence of terms, which are words and their first letters. Terms are chosen by
-their counts over all documents, and their weights are fitted on a bounded sample.
+The classifier is linear. Its terms are words and their first letters, and each term gives two features: whether a
+text has it at all, and how densely. The second tells abuse from the stray use of a word that is not always abusive.
+Features are chosen by their totals over all documents, and their weights are fitted on a bounded sample.
 """
 
 import string
@@ -18,16 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastgrid.llm.arrays import list_array, run_starts, slices, text_udf, unroll
+from mastgrid.llm.arrays import list_array, slices, struct_array, text_udf, unroll
 from mastgrid.llm.documents import bounded_sample
 from mastgrid.llm.words import span_hashes, split_words
 from mastgrid.scratch import workspace
 
 # The lengths in bytes of the word beginnings that count as terms, so that inflected forms share evidence.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
+
+# A term's density feature reaches 1 when it is one of so many words.
+_FULL_DENSITY_WORDS = 80
 
 _SIEVE_BITS = 22
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.2
 
 
 @dataclass(frozen=True)
@@ -35,18 +39,49 @@ class TrainingSettings:
     """The bounds and the regularisation of a fit."""
 
     max_candidates: int = 100_000  # The terms commonest in the confirmed examples are counted over the corpus,
-    max_terms: int = 4096  # and those with most evidence enter the model,
-    min_evidence: float = 6.0  # if their counts are this much likelier, in nats, for a toxic term than a neutral one.
+    max_features: int = 2048  # and the features with most evidence enter the model.
+    presence_evidence: float = 12.0  # The least log-likelihood ratio of toxic to neutral for a presence feature,
+    density_evidence: float = 2.0  # and for a density feature, which chance seldom favours.
     sample_rows: int = 100_000  # The most confirmed rows, and the most rows of the corpus, that fit the weights.
-    sparsity: float = 0.1  # What a unit of weight costs, in misjudged confirmed examples.
-    epochs: int = 400
+    sparsity: float = 0.01  # What a unit of weight costs, in misjudged confirmed examples.
+    epochs: int = 100
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Term hashes, the weight that each adds to the log odds of a text that has it, and the log odds of none."""
+class Features:
+    """Term hashes, and for each the numbers of its presence and its density feature; -1 for one that is not used."""
 
     terms: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def choose(cls, terms: np.ndarray, used: np.ndarray) -> "Features":
+        """The features that a mask with two columns marks."""
+        numbers = np.where(used, used.cumsum().reshape(used.shape) - 1, -1)
+        return cls(terms[used.any(axis=1)], numbers[used.any(axis=1)])
+
+    def __len__(self) -> int:
+        return int((self.numbers >= 0).sum())
+
+    def values(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the number and the value of each feature that is not zero, in the order of the texts."""
+        text, hashes, word_counts = _terms(texts)
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[self.terms & len(sieve) - 1] = True
+        likely = np.flatnonzero(sieve[hashes & len(sieve) - 1])
+        term = pc.index_in(hashes[likely], pa.array(self.terms)).fill_null(-1).to_numpy()
+        pairs, counts = np.unique((text[likely] * len(self.terms) + term)[term >= 0], return_counts=True)
+        text, term = np.divmod(pairs, max(len(self.terms), 1))
+        density = np.minimum(_FULL_DENSITY_WORDS * counts / word_counts[text], 1)
+        pair, is_density = np.nonzero(self.numbers[term] >= 0)
+        return text[pair], self.numbers[term[pair], is_density], np.where(is_density, density[pair], 1)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Features, what each adds to the log odds of a text, and the log odds of a text without any."""
+
+    features: Features
     weights: np.ndarray
     bias: float
 
@@ -65,20 +100,22 @@ def train_toxicity(
     with workspace(docs.sparkSession) as store:
         confirmed = store(corpus.join(toxic_ids.select("doc_id"), "doc_id", "semi"))
         confirmed_rows, corpus_rows = confirmed.count(), corpus.count()
-        candidates, in_confirmed = _commonest_terms(confirmed, settings.max_candidates)
-        elsewhere = _document_counts(corpus, candidates) - in_confirmed
+        terms = _commonest_terms(confirmed, settings.max_candidates)
+        in_confirmed = _totals(confirmed, terms)
+        elsewhere = _totals(corpus, terms) - in_confirmed
 
-        # A term of toxic texts only is confirmed as often as those are, and a neutral one as often as any text.
+        # A feature of toxic texts only is confirmed as often as those are, and a neutral one as often as any text.
         neutral_rate = min(confirmed_rows / max(corpus_rows, 1), 0.999)
         toxic_rate = min(neutral_rate / prior, 0.999)
         evidence = -in_confirmed * np.log(prior) + elsewhere * np.log((1 - toxic_rate) / (1 - neutral_rate))
-        best = np.lexsort((candidates, -evidence))[: settings.max_terms]
-        terms = candidates[best[evidence[best] >= settings.min_evidence]]
-        if not len(terms):
-            return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
-        positives = _examples(confirmed, confirmed_rows, settings.sample_rows, terms)
-        unlabelled = _examples(corpus, corpus_rows, settings.sample_rows, terms)
-    return ToxicityModel(terms, *fit_weights(positives, unlabelled, len(terms), prior, settings))
+        merit = evidence / [settings.presence_evidence, settings.density_evidence]
+        rank = (-merit).argsort(axis=None, kind="stable").argsort().reshape(merit.shape)
+        features = Features.choose(terms, (merit >= 1) & (rank < settings.max_features))
+        if not features:
+            return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
+        positives = _examples(confirmed, confirmed_rows, settings.sample_rows, features)
+        unlabelled = _examples(corpus, corpus_rows, settings.sample_rows, features)
+    return ToxicityModel(features, *fit_weights(positives, unlabelled, len(features), prior, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,8 +125,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        text, term = _present(texts, model.terms)
-        return pa.array(_sigmoid(model.bias + np.bincount(text, model.weights[term], len(texts))))
+        text, feature, value = model.features.values(texts)
+        return pa.array(_sigmoid(model.bias + np.bincount(text, model.weights[feature] * value, len(texts))))
 
     scored = docs.withColumn("score", text_udf(score, "double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -97,27 +134,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of distinct examples: ``row[i]`` has ``term[i]``, and row ``r`` stands for ``counts[r]`` texts."""
+    """A sparse matrix of ``size`` texts, in which ``text[i]`` has ``value[i]`` for ``feature[i]``."""
 
-    row: np.ndarray
-    term: np.ndarray
-    counts: np.ndarray
+    size: int
+    text: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
 
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score under weights followed by a bias, and its gradient."""
-        shares = self.counts / max(self.counts.sum(), 1)
-        scores = _sigmoid(parameters[-1] + np.bincount(self.row, parameters[self.term], len(shares)))
-        slopes = shares * scores * (1 - scores)
-        return shares @ scores, np.append(np.bincount(self.term, slopes[self.row], len(parameters) - 1), slopes.sum())
+        scores = _sigmoid(parameters[-1] + np.bincount(self.text, parameters[self.feature] * self.value, self.size))
+        slopes = scores * (1 - scores) / self.size
+        by_feature = np.bincount(self.feature, slopes[self.text] * self.value, len(parameters) - 1)
+        return scores.mean(), np.append(by_feature, slopes.sum())
 
 
 def fit_weights(
-    positives: Examples, unlabelled: Examples, terms: int, prior: float, settings: TrainingSettings
+    positives: Examples, unlabelled: Examples, features: int, prior: float, settings: TrainingSettings
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that minimise the non-negative risk under the sigmoid loss, found by Adam."""
-    parameters = np.append(np.zeros(terms), np.log(prior / (1 - prior)))
-    penalty = np.append(np.full(terms, settings.sparsity * prior / max(positives.counts.sum(), 1)), 0)
-    momentum = scale = np.zeros(terms + 1)
+    parameters = np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    penalty = np.append(np.full(features, settings.sparsity * prior / max(positives.size, 1)), 0)
+    momentum = scale = np.zeros(features + 1)
     for epoch in range(1, settings.epochs + 1):
         caught, caught_slope = positives.mean_score(parameters)
         flagged, flagged_slope = unlabelled.mean_score(parameters)
@@ -130,75 +168,59 @@ def fit_weights(
     return parameters[:-1], float(parameters[-1])
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a term. A word's beginning is the same term as that short word."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the hash of every occurrence of a term, and each text's number of words."""
     words = split_words(texts, string.whitespace + string.punctuation)
-    text, sizes = words.texts, words.ends - words.starts
+    text, starts, sizes = words.texts, words.starts, words.ends - words.starts
     owners, hashes = [text], [words.hashes()]
     for size in _STEM_BYTES:
         longer = np.flatnonzero(sizes > size)
-        owners.append(text[longer])
-        hashes.append(span_hashes(words.data, words.starts[longer], words.starts[longer] + size))
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
-
-
-def _present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of a term that it has, in order."""
-    text, hashes = _terms(texts)
-    sieve = np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[terms & len(sieve) - 1] = True
-    likely = np.flatnonzero(sieve[hashes & len(sieve) - 1])
-    number = pc.index_in(hashes[likely], pa.array(terms)).fill_null(-1).to_numpy()
-    pairs = np.sort((text[likely] * len(terms) + number)[number >= 0])
-    return np.divmod(pairs[run_starts(pairs)], max(len(terms), 1))
+        text, starts, sizes = text[longer], starts[longer], sizes[longer]
+        owners.append(text)
+        hashes.append(span_hashes(words.data, starts, starts + size))
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64), words.counts
 
 
-def _commonest_terms(docs: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that most documents have, and in how many each is."""
+def _commonest_terms(docs: DataFrame, count: int) -> np.ndarray:
+    """The terms that most documents have. A term of one document alone teaches nothing about others."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            pairs = pa.table(list(_terms(batch["text"])), ["text", "term"])
+            pairs = pa.table(list(_terms(batch["text"])[:2]), ["text", "term"])
             counted = pairs.group_by("term", use_threads=False).aggregate([("text", "count_distinct")])
             yield from counted.rename_columns({"text_count_distinct": "documents"}).to_batches()
 
-    top = (
-        docs.select("text")
-        .mapInArrow(occurrences, "term long, documents long")
-        .groupBy("term")
-        .agg(F.sum("documents").alias("documents"))
-        .where("documents > 1")
-        .orderBy(F.desc("documents"), "term")
-        .limit(count)
-        .toArrow()
-    )
-    return top["term"].to_numpy(), top["documents"].to_numpy()
+    counted = docs.select("text").mapInArrow(occurrences, "term long, documents long")
+    totals = counted.groupBy("term").agg(F.sum("documents").alias("documents")).where("documents > 1")
+    return totals.orderBy(F.desc("documents"), "term").limit(count).toArrow()["term"].to_numpy()
 
 
-def _document_counts(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """In how many documents each of the terms is."""
+def _totals(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """For each term, the sums of its two features over all the documents."""
+    features = Features.choose(terms, np.ones((len(terms), 2), bool))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms), np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(features))
         for batch in slices(batches):
-            counts += np.bincount(_present(batch["text"], terms)[1], minlength=len(terms))
-        yield pa.record_batch({"number": np.flatnonzero(counts), "documents": counts[counts > 0]})
+            _, feature, value = features.values(batch["text"])
+            sums += np.bincount(feature, value, len(sums))
+        yield pa.record_batch({"feature": np.flatnonzero(sums), "total": sums[sums > 0]})
 
-    partial = docs.select("text").mapInArrow(count, "number long, documents long")
-    number, documents = partial.groupBy("number").sum("documents").toArrow()
-    return np.bincount(number.to_numpy(), documents.to_numpy(), len(terms))
+    by_task = docs.select("text").mapInArrow(add_up, "feature long, total double")
+    feature, total = by_task.groupBy("feature").sum("total").toArrow()
+    return np.bincount(feature.to_numpy(), total.to_numpy(), len(features)).reshape(-1, 2)
 
 
-def _examples(docs: DataFrame, count: int, max_rows: int, terms: np.ndarray) -> Examples:
+def _examples(docs: DataFrame, count: int, max_rows: int, features: Features) -> Examples:
     def listed(texts: pa.Array) -> pa.Array:
-        text, term = _present(texts, terms)
-        return list_array(term.astype(np.int32), np.searchsorted(text, np.arange(len(texts) + 1)))
-
-    present = text_udf(listed, "array<int>")("text").alias("terms")
-    sample = bounded_sample(docs, count, max_rows, ["doc_id", "text"], present)
-    lists, counts = sample.groupBy("terms").count().toArrow()
-    row = unroll(pc.list_value_length(lists).to_numpy())[0]
-    return Examples(row, pc.list_flatten(lists).to_numpy(), counts.to_numpy())
+        text, feature, value = features.values(texts)
+        entries = struct_array(feature=feature.astype(np.int32), value=value.astype(np.float32))
+        return list_array(entries, np.searchsorted(text, np.arange(len(texts) + 1)))
+
+    entries = text_udf(listed, "array<struct<feature int, value float>>")("text").alias("entries")
+    lists = bounded_sample(docs, count, max_rows, ["doc_id", "text"], entries).toArrow()["entries"].combine_chunks()
+    text = unroll(lists.value_lengths().to_numpy())[0]
+    return Examples(len(lists), text, *(column.to_numpy() for column in lists.flatten().flatten()))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
