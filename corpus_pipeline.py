@@ -14,6 +14,7 @@ from mastgrid.llm.language_id import identify_language, learn_profiles
 from mastgrid.llm.mixing import resample
 from mastgrid.llm.queries import VOCABULARY_FILE, read, training_mixture
 from mastgrid.llm.substring_dedup import remove_repeats
+from mastgrid.llm.vocabulary import Vocabulary
 from mastgrid.scratch import stored, workspace
 
 
@@ -52,7 +53,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row its ``doc_id``, token ``ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.load(VOCABULARY_FILE))
+    encoded = bpe.encode(docs, Vocabulary.load(VOCABULARY_FILE))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

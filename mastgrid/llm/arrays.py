@@ -76,11 +76,13 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
-    """All rows, in batches of at most ``max_rows`` whose column holds ``SLICE_BYTES`` plus at most one value."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_rows: int = 4096, max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """All rows, in batches of at most ``max_rows`` whose column holds ``max_bytes`` plus at most one value."""
     for batch in batches:
-        sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES // max_rows)
-        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES))
+        sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), max_bytes // max_rows)
+        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // max_bytes))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -5,58 +5,32 @@ in the middle of a pre-token, but its boundaries soon fall in step with the true
 the chunk before. The pieces between the boundaries are then merged by rank. Decoding joins the tokens' raw bytes.
 """
 
-import base64
-import heapq
-import os
-from array import array
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastgrid.llm.arrays import flat_bytes, list_array, slices
-from mastgrid.llm.documents import document_key
+from mastgrid.llm.arrays import flat_bytes, list_array, slices, unroll
+from mastgrid.llm.documents import KEY_TYPE, document_key
+from mastgrid.llm.vocabulary import Vocabulary
 
-# The split pattern that goes with the public 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-CHUNK_CHARS = 32_768
-OVERLAP_CHARS = 256
+CHUNK_BYTES = 32_768
+OVERLAP_BYTES = 256
 
 # The end of a chunk can cut a pre-token in two, so its last two pieces are left to the next chunk.
 _UNSETTLED_PIECES = 2
 
-_CACHED_PIECES = 400_000
-_CACHED_PIECE_CHARS = 32
-_ENCODED = "doc_id long, ids array<int>"
-
+# Equal pieces of a slice are merged once, which pays more on larger slices.
+_SLICE_BYTES = 4 << 20
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The rank of each token's bytes, which is also its id, and the pattern that splits a text into pieces.
-
-    The pattern must match at every place, and must have neither groups nor look-behind.
-    """
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a file with a base64 token and its rank on each line. The folder defaults to ``TOKENIZER_DIR``."""
-        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
-            entries = [line.rstrip().rpartition(b" ") for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern)
+_ENCODED = "doc_id long, ids array<int>"
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, overlap_bytes: int = OVERLAP_BYTES
 ) -> DataFrame:
     """For every row its ``doc_id`` and the token ``ids`` of its whole ``text``, without special tokens.
 
@@ -64,55 +38,53 @@ def encode(
     columns are ignored. The ids do not depend on the chunk sizes. A text of one chunk has nothing to stitch, so it
     is encoded where it is read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pattern = vocabulary.pattern
+
+    def ids_of(data: np.ndarray, borders: np.ndarray, boundaries: np.ndarray) -> pa.ListArray:
+        pieces = vocabulary.encode_pieces(data, boundaries)
+        return list_array(pieces.values, pieces.offsets.to_numpy()[np.searchsorted(boundaries, borders)])
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, splitter = _PieceEncoder(shared.value), regex.compile(pattern)
-        for batch in slices(batches):
-            pieces = map(splitter.findall, batch["text"].fill_null("").to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(pieces)})
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
+            data, borders = flat_bytes(batch["text"])
+            ids = ids_of(data, borders, vocabulary.boundaries(data, borders))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, splitter = _PieceEncoder(shared.value), regex.compile(pattern)
-        rows = (row for batch in slices(batches) for row in batch.to_pylist())
-        for _, group in groupby(rows, lambda row: row["key"]):
-            chunks = list(group)
-            text = "".join(chunk["text"][:chunk_chars] for chunk in chunks)
-            proposed = [chunk["start"] + np.frombuffer(chunk["sizes"], np.int32).cumsum() for chunk in chunks]
-            pieces = (text[start:end] for start, end in pairwise(stitch(text, proposed, splitter)))
-            doc_id = pa.array([chunks[0]["doc_id"]], pa.int64())
-            yield pa.record_batch({"doc_id": doc_id, "ids": encoder.encode([pieces]), "copies": [chunks[0]["copies"]]})
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
+            (data, borders), boundaries = flat_bytes(batch["text"]), [np.zeros(1, np.int64)]
+            for start, end, chunks in zip(borders, borders[1:], batch["steps"]):
+                proposed = (np.frombuffer(steps, np.int32).cumsum() for steps in chunks.as_py())
+                boundaries.append(start + stitch(data[start:end], proposed, vocabulary)[1:])
+            ids = ids_of(data, borders, np.concatenate(boundaries))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "copies": batch["copies"]})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_chars
+    is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes
     stitched = (
-        _pretokenised_chunks(texts.where(is_long), pattern, chunk_chars, overlap_chars)
-        .repartition("key")
-        .sortWithinPartitions("key", "start")
+        _pretokenised_chunks(texts.where(is_long), vocabulary, chunk_bytes, overlap_bytes)
+        .groupBy("doc_id", "key", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "own_text", "steps"))).alias("chunks"))
+        .selectExpr("doc_id", "copies", "array_join(chunks.own_text, '') AS text", "chunks.steps")
         .mapInArrow(encode_stitched, f"{_ENCODED}, copies long")
         .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return texts.where(~is_long).mapInArrow(encode_whole, _ENCODED).unionByName(stitched.select("doc_id", "ids"))
 
 
-def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
+def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that a column of token ids stands for, which need not be whole characters.
 
     The result is null for a null list, and for one with a null or unknown id.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    shared = spark.sparkContext.broadcast(pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary()))
+    tokens, unknown = vocabulary.tokens, len(vocabulary.tokens) - 1
+
+    def join(row: pa.ListScalar) -> bytes | None:
+        numbers = row.values.fill_null(unknown).to_numpy()
+        parts = tokens.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
+        return None if parts.null_count else flat_bytes(parts)[0].tobytes()
 
     @F.arrow_udf("binary")
     def concatenate(rows: pa.Array) -> pa.Array:
-        unknown = len(shared.value) - 1
-
-        def join(row: pa.ListScalar) -> bytes | None:
-            numbers = row.values.fill_null(unknown).to_numpy()
-            parts = shared.value.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-            return None if parts.null_count else flat_bytes(parts)[0].tobytes()
-
         return pa.array((join(row) if row.is_valid else None for row in rows), pa.binary(), size=len(rows))
 
     return concatenate(ids)
@@ -130,87 +102,53 @@ def packed_ids(ids: Column | str) -> Column:
     return pack(ids)
 
 
-def stitch(text: str, proposed: Sequence[np.ndarray], splitter: "regex.Pattern") -> Iterator[int]:
-    """The true pre-token boundaries of a text, from the boundaries that each of its chunks proposes.
+def settled_boundaries(chunk: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """A chunk's start, and those of its pre-token boundaries that no text after it can change."""
+    boundaries = vocabulary.boundaries(chunk)
+    return boundaries[: max(len(boundaries) - _UNSETTLED_PIECES, 1)]
+
 
-    A chunk is believed from the first true boundary that it shares. If the overlap holds none, as inside a very
-    long word, the text is matched on from the last true boundary until a chunk is back in step.
+def stitch(text: np.ndarray, proposed: Iterable[np.ndarray], vocabulary: Vocabulary) -> np.ndarray:
+    """The true pre-token boundaries of a text's bytes, from the settled boundaries of each of its chunks.
+
+    A chunk is believed from a true boundary that it shares. If the overlap holds none, as inside a very long word,
+    the stretch from the last true boundary is split again.
     """
-    yield (place := 0)
-    for boundaries in [*proposed, np.array([len(text)])]:
-        while place < boundaries[-1]:
-            following = np.searchsorted(boundaries, place)
-            if boundaries[following] == place:
-                yield from boundaries[following + 1 :].tolist()
-                place = int(boundaries[-1])
-            else:
-                yield (place := splitter.match(text, place).end())
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: neighbours are joined, the lowest rank and then the leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    ends, starts = list(range(1, size + 2)), list(range(-1, size))
-    queue = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(queue)
-    while queue:
-        _, start, end = heapq.heappop(queue)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts[end] = end, 0, start
-        if start and (rank := rank_of(piece[starts[start] : end])) is not None:
-            heapq.heappush(queue, (rank, starts[start], end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(queue, (rank, start, ends[end]))
-    return [ranks[piece[start : ends[start]]] for start in range(size) if ends[start]]
-
-
-class _PieceEncoder(dict):
-    """One task's bounded memory of the packed ids of the pieces that it has merged."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
-        if len(self) < _CACHED_PIECES and len(piece) <= _CACHED_PIECE_CHARS:
-            self[piece] = ids
-        return ids
-
-    def encode(self, texts: Iterable[Iterable[str]]) -> pa.ListArray:
-        """The ids of each text, given as its pieces."""
-        data, offsets = flat_bytes(pa.array([b"".join(map(self.__getitem__, pieces)) for pieces in texts], pa.binary()))
-        return list_array(data.view(np.int32), offsets // 4)
-
-
-def _pretokenised_chunks(texts: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """Each distinct document's chunks, with a zero and the ``sizes`` of their settled pieces as packed integers."""
+    parts, place = [np.zeros(1, np.int64)], 0
+    for boundaries in proposed:
+        if len(boundaries) > 1 and boundaries[-1] > place:
+            if place not in boundaries:
+                boundaries = place + settled_boundaries(text[place : boundaries[-1]], vocabulary)
+            parts.append(boundaries[boundaries > place])
+            place = boundaries[-1]
+    return np.concatenate([*parts, place + vocabulary.boundaries(text[place:])[1:]])
+
+
+def _pretokenised_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
+    """The chunks of each distinct document, with the ``steps`` between their settled boundaries as packed integers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, starts, chunks = zip(
-                *(
-                    (row, start, text[start : start + chunk_chars + overlap_chars])
-                    for row, text in enumerate(batch["text"].to_pylist())
-                    for start in range(0, len(text), chunk_chars)
-                )
+            data, borders = flat_bytes(batch["text"])
+            characters = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+            row, number = unroll(-(-np.diff(borders) // chunk_bytes))
+            wanted = borders[row] + number * chunk_bytes + np.array([[0], [chunk_bytes], [chunk_bytes + overlap_bytes]])
+            edges = characters[np.searchsorted(characters, np.minimum(wanted, borders[row + 1]))]
+            own, overlap = (
+                pa.array([data[start:end].tobytes() for start, end in zip(*pair)], pa.string())
+                for pair in (edges[:2], edges[1:])
             )
-            owners = batch.select(["doc_id", "key"]).take(pa.array(rows))
-            yield pa.record_batch([*owners, pa.array(starts), pa.array(chunks)], ["doc_id", "key", "start", "text"])
+            columns = [*batch.select(["doc_id", "key"]).take(row), pa.array(edges[0] - borders[row]), own, overlap]
+            yield pa.record_batch(columns, ["doc_id", "key", "start", "own_text", "overlap"])
 
     @F.arrow_udf("binary")
-    def piece_sizes(chunks: pa.Array) -> pa.Array:
-        splitter = regex.compile(pattern)
-        settled = (splitter.findall(chunk.as_py())[:-_UNSETTLED_PIECES] for chunk in chunks)
-        return pa.array([array("i", [0, *map(len, pieces)]).tobytes() for pieces in settled], pa.binary())
-
-    return (
-        texts.withColumn("key", document_key())
-        .mapInArrow(cut, "doc_id long, key struct<place long, text_hash long>, start long, text string")
-        .groupBy("doc_id", "key", "start", "text")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("sizes", piece_sizes("text"))
+    def pretokenise(starts: pa.Array, chunks: pa.Array) -> pa.Array:
+        found = (settled_boundaries(np.frombuffer(chunk.as_buffer(), np.uint8), vocabulary) for chunk in chunks)
+        steps = (np.diff(start + boundaries, prepend=0) for start, boundaries in zip(starts.to_numpy(), found))
+        return pa.array([step.astype(np.int32).tobytes() for step in steps], pa.binary())
+
+    chunks = texts.withColumn("key", document_key()).mapInArrow(
+        cut, f"doc_id long, key {KEY_TYPE}, start long, own_text string, overlap string"
     )
+    distinct = chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
+    return distinct.withColumn("steps", pretokenise("start", F.concat("own_text", "overlap")))

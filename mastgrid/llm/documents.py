@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LAST_ID = 2**63 - 1
+KEY_TYPE = "struct<place long, text_hash long>"
+
+_LAST_ID = 2**63 - 1
 
 # So many more rows are drawn than a sample needs, so that a small one does not come out empty.
 _SPARE_DRAWS = 50
@@ -17,7 +19,7 @@ def document_key() -> Column:
 
     The key is never null, and only rows with the same id and the same text share it.
     """
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     return F.struct(place.alias("place"), F.xxhash64("text").alias("text_hash"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastgrid.llm.arrays import run_starts, scramble, slices
-from mastgrid.llm.documents import document_key, spare_name
+from mastgrid.llm.documents import KEY_TYPE, document_key, spare_name
 from mastgrid.llm.links import LINK_SUMMARY, summarize_links, with_groups
 from mastgrid.llm.shingle_sets import Partitioning, TokenSets
 from mastgrid.operators.skew import fan_out, skew_join, spread
@@ -147,7 +147,7 @@ def _shingled(texts: DataFrame, width: int, partitioning: Partitioning) -> DataF
             )
 
     return texts.select(F.col("doc_id").cast("long"), "key", "text", "shared").mapInArrow(
-        shingle, "doc_id long, key struct<place long, text_hash long>, n_shingles long, digest binary, tokens binary"
+        shingle, f"doc_id long, key {KEY_TYPE}, n_shingles long, digest binary, tokens binary"
     )
 
 

@@ -135,7 +135,7 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct trigrams, packed into integers, and for each occurrence its number among them and its text.
 
-    Letters are in lower case. Each run of other characters, and either end of a text, counts as one gap.
+    Letters are in lower case. Each run of other characters, and either end of a text, counts as one space.
     """
     lowered = pc.utf8_lower(texts.fill_null(""))
     joined = " ".join(["", *lowered.to_pylist(), ""])
@@ -146,7 +146,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(-1, len(texts)), np.append(0, pc.utf8_length(lowered).to_numpy()) + 1)
 
     kept = np.flatnonzero(letter | np.append(True, letter[:-1]))
-    points, text = (points * letter)[kept], text[kept]
+    points, text = np.where(letter, points, ord(" "))[kept], text[kept]
     packed = (points[:-2] << _CODE_POINT_BITS | points[1:-1]) << _CODE_POINT_BITS | points[2:]
     within = text[1:-1] == text[2:]
     numbered = pa.array(packed[within]).dictionary_encode()

@@ -14,6 +14,7 @@ from mastgrid.llm.neighbours import nearest_neighbours
 from mastgrid.llm.substring_dedup import remove_repeats
 from mastgrid.llm.toxicity import score_toxicity, train_toxicity
 from mastgrid.llm.url_filter import ALLOW, BLOCK, filter_urls
+from mastgrid.llm.vocabulary import Vocabulary
 from mastgrid.scratch import new_folder
 from mastgrid.sources.tables import small_table, table_path
 
@@ -93,12 +94,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
+    vocabulary = Vocabulary.load(VOCABULARY_FILE)
     return bpe.encode(read(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastgrid.llm.arrays import flat_bytes, list_array, scramble, slices, struct_array
-from mastgrid.llm.documents import document_key, spare_name, with_fields
+from mastgrid.llm.documents import KEY_TYPE, document_key, spare_name, with_fields
 from mastgrid.llm.words import span_hashes
 from mastgrid.operators.skew import skew_join
 from mastgrid.scratch import Store, stored, workspace
@@ -94,7 +94,7 @@ def content_chunks(docs: DataFrame, cut_radius: int = CUT_RADIUS) -> DataFrame:
             )
 
     return docs.select(document_key().alias("key"), "text").mapInArrow(
-        chunk, "key struct<place long, text_hash long>, start int, size int, digest long"
+        chunk, f"key {KEY_TYPE}, start int, size int, digest long"
     )
 
 

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 import regex
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mastgrid.llm import bpe, queries
+from mastgrid.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm.corpus import prose, table, tuples
 
 FRAGMENTS = ["'", "'ll", "'re", "l", "s", " ", "  ", "\n", "\n\n", "\t", "a", "é", "語", "🙂", "1", "!", "\x1c", "\x85", "\x00"]
@@ -16,34 +17,38 @@ FRAGMENTS = ["'", "'ll", "'re", "l", "s", " ", "  ", "\n", "\n\n", "\t", "a", "
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return bpe.Vocabulary.load(queries.VOCABULARY_FILE)
+    return Vocabulary.load(queries.VOCABULARY_FILE)
 
 
 @pytest.fixture(scope="module")
 def library(vocabulary):
-    encoding = tiktoken.Encoding("plain", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), st.integers(1, 9), st.integers(0, 6))
-def test_stitched_boundaries_are_those_of_the_whole_text(text, size, overlap):
-    splitter = regex.compile(bpe.SPLIT_PATTERN)
+@settings(max_examples=500, deadline=None)
+@given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), size=st.integers(1, 9), overlap=st.integers(0, 6))
+def test_stitched_boundaries_are_those_of_the_pattern(vocabulary, text, size, overlap):
+    def data(start, end):
+        return np.frombuffer(text[start:end].encode(), np.uint8)
+
     proposed = [
-        start + np.cumsum([0, *map(len, splitter.findall(text[start : start + size + overlap])[:-2])])
+        len(data(0, start)) + bpe.settled_boundaries(data(start, start + size + overlap), vocabulary)
         for start in range(0, len(text), size)
     ]
-    assert list(bpe.stitch(text, proposed, splitter)) == [0, *(match.end() for match in splitter.finditer(text))]
+    matched = [len(data(0, match.end())) for match in regex.finditer(SPLIT_PATTERN, text)]
+    assert bpe.stitch(data(0, None), proposed, vocabulary).tolist() == [0, *matched]
 
 
-@pytest.mark.parametrize("chunk_chars, overlap_chars", [(bpe.CHUNK_CHARS, bpe.OVERLAP_CHARS), (97, 8)])
-def test_ids_equal_the_library_s_and_decode_to_the_text(spark, vocabulary, library, chunk_chars, overlap_chars):
+@pytest.mark.parametrize("chunk_bytes, overlap_bytes", [(bpe.CHUNK_BYTES, bpe.OVERLAP_BYTES), (97, 8)])
+def test_ids_equal_the_library_s_and_decode_to_the_text(spark, vocabulary, library, chunk_bytes, overlap_bytes):
     draw = random.Random(0)
-    texts = [None, "", "<|endoftext|>", "a" * 40_000, " " * 5000 + "x", prose(1, 150_000, "de")]
+    texts = [None, "", "<|endoftext|>", "it'", "s ", "a", "a" * 40_000, " " * 5000 + "x", prose(1, 150_000, "de")]
     texts += ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 600))) for _ in range(60)]
     rows = [*enumerate(texts), (3, texts[3]), (3, "another text"), (None, texts[3]), (None, "b" * 40_000)]
     docs = table(spark, [(*row, "k", 0) for row in rows], "doc_id long, text string, key string, ids int")
-    encoded = bpe.encode(docs, vocabulary, chunk_chars, overlap_chars)
-    found = encoded.withColumn("decoded", bpe.decode(spark, "ids", vocabulary)).collect()
+    encoded = bpe.encode(docs, vocabulary, chunk_bytes, overlap_bytes)
+    found = encoded.withColumn("decoded", bpe.decode("ids", vocabulary)).collect()
     expected = [(doc_id, library(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
@@ -57,7 +62,7 @@ def test_every_assigned_or_unassigned_character_is_split_as_the_library_does(spa
 
 def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark, vocabulary):
     rows = table(spark, [([vocabulary.ranks[b"\xc3"]],), ([],), (None,), ([1, None],), ([-1],), ([10**6],)], "ids array<int>")
-    assert [row[0] for row in rows.select(bpe.decode(spark, "ids", vocabulary)).collect()] == [b"\xc3", b"", *[None] * 4]
+    assert [row[0] for row in rows.select(bpe.decode("ids", vocabulary)).collect()] == [b"\xc3", b"", *[None] * 4]
 
 
 def test_the_query_digests_the_library_s_ids(spark, small_data, library):

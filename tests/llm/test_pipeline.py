@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from mastgrid.llm import bpe, queries
+from mastgrid.llm.vocabulary import Vocabulary
 from mastgrid.scratch import stored
 from tests.llm.corpus import DOCUMENTS, edited, prose, table
 
@@ -56,7 +57,7 @@ def test_each_stage_s_decisions_take_effect(spark, empty_corpus):
     texts = {**clean, 41: planted[41], 42: planted[42].removesuffix(passage), None: planted[None]}
     assert {row.doc_id: row.text for row in cut} == texts and all(row.n_chars == len(row.text) for row in cut)
     assert set(mixed) <= set(cut) and sum(row.source == "small" for row in mixed) > 2 * len(clean)
-    decoded = docs.select("doc_id", bpe.decode(spark, "ids", bpe.Vocabulary.load(queries.VOCABULARY_FILE))).collect()
+    decoded = docs.select("doc_id", bpe.decode("ids", Vocabulary.load(queries.VOCABULARY_FILE))).collect()
     assert len(decoded) == len(mixed) and all(data.decode() == texts[doc_id] for doc_id, data in decoded)
 
 
