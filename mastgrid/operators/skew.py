@@ -16,6 +16,9 @@ _PARTS_PER_PARTITION = 16
 _MAX_SALTED_KEYS = 200
 _TRACKED_KEYS = 3_000
 
+# So many narrow rows make a hash table of some 50 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that would leave most of them idle, ahead of costly work per row.
@@ -39,6 +42,14 @@ def fan_out_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(_shuffle_partitions(rows), *order)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count stored rows of a few fixed-width columns, and mark them for a broadcast join only if they are few.
+
+    This spares a wide table its shuffle. Beyond the limit the join is an ordinary one, with the same result.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def heavy_keys(keys: Sequence[str]) -> Column:
     """Aggregate: the number of rows, and the most frequent keys' hashes and counts from a sketch of fixed size."""
     frequent = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_SALTED_KEYS}, {_TRACKED_KEYS})"
