@@ -15,6 +15,7 @@ from mastgrid.llm.substring_dedup import remove_repeats
 from mastgrid.llm.toxicity import score_toxicity, train_toxicity
 from mastgrid.llm.url_filter import ALLOW, BLOCK, filter_urls
 from mastgrid.llm.vocabulary import Vocabulary
+from mastgrid.operators.skew import broadcast_if_few
 from mastgrid.scratch import new_folder
 from mastgrid.sources.tables import small_table, table_path
 
@@ -113,6 +114,6 @@ def training_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
 
     The domains are learned from the documents that have a ``quality`` label: good ones by language, and poor ones.
     """
-    judged = docs.select("doc_id", "text", "lang").join(labels.select("doc_id", "quality"), "doc_id")
+    judged = docs.select("doc_id", "text", "lang").join(broadcast_if_few(labels.select("doc_id", "quality")), "doc_id")
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
     return fit_mixture(docs, learn_domains(judged.withColumn("domain", domain)), DOMAIN_TARGETS, SOURCE_TARGETS)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from mastgrid.llm.arrays import list_array, slices, struct_array, text_udf, unroll
 from mastgrid.llm.documents import bounded_sample
 from mastgrid.llm.words import span_hashes, split_words
+from mastgrid.operators.skew import broadcast_if_few
 from mastgrid.scratch import workspace
 
 # The lengths in bytes of the word beginnings that count as terms, so that inflected forms share evidence.
@@ -98,7 +99,7 @@ def train_toxicity(
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     corpus = docs.select("doc_id", "text")
     with workspace(docs.sparkSession) as store:
-        confirmed = store(corpus.join(toxic_ids.select("doc_id"), "doc_id", "semi"))
+        confirmed = store(corpus.join(broadcast_if_few(toxic_ids.select("doc_id")), "doc_id", "semi"))
         confirmed_rows, corpus_rows = confirmed.count(), corpus.count()
         terms = _commonest_terms(confirmed, settings.max_candidates)
         in_confirmed = _totals(confirmed, terms)
