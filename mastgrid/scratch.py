@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +13,8 @@ from mastgrid.session import session_defaults
 
 Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The property by which a thread, and those that it starts, know that they are in a short-lived block.
+_SHORT_LIVED = "mastgrid.shortLivedFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SHORT_LIVED) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a checkpoint in the shared folder, and return them without their lineage."""
+    if rows.sparkSession.sparkContext.getLocalProperty(_SHORT_LIVED):
+        return materialize_sized(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -55,26 +59,40 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     return _as_parquet(rows, new_folder(rows.sparkSession, "rows"))
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each write gives back the disk of its shuffles when it ends, not at some later clean-up."""
+    return session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize_sized`, and give back the disk that the shuffles on the way took."""
-    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         return materialize_sized(rows)
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`stored` for the steps of one job. Its tables are removed when the block ends."""
-    folder = new_folder(spark, "work")
+    with _own_folder(spark) as folder:
 
-    def store(rows: DataFrame) -> DataFrame:
-        with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
-            return _as_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+        def store(rows: DataFrame) -> DataFrame:
+            with releasing_shuffles(rows.sparkSession):
+                return _as_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
 
-    try:
         yield store
-    finally:
-        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, whatever this thread materializes inside it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SHORT_LIVED)
+    with _own_folder(spark) as folder:
+        context.setLocalProperty(_SHORT_LIVED, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SHORT_LIVED, outer)
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
@@ -84,6 +102,16 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     return observation.get["rows"]
 
 
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
+    folder = new_folder(spark, "work")
+    try:
+        yield folder
+    finally:
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def _as_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
