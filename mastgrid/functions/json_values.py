@@ -1,11 +1,19 @@
 """Reading loosely typed JSON, held in variant columns. A value of the wrong kind gives null."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import let
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a member name, which is valid JSON. The last value counts.
+
+    The setting stays, because Spark reads it only when the result is computed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The one JSON value that the text holds, or null.
 

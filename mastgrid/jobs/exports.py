@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from mastgrid.functions.webmap import map_tile
 from mastgrid.operators.raster import paint_discs, trace_outlines
 from mastgrid.operators.skew import spread
-from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles
+from mastgrid.operators.tiles import filter_bbox, shaped_tiles, with_polygon_geometry
 from mastgrid.operators.towers import ensure_geometry, filter_radio, network_discs, normalize_radio
 from mastgrid.regions import HOME_REGION, BBox
 from mastgrid.schemas import NETWORK
 from mastgrid.scratch import new_folder
 from mastgrid.sources import files
-from mastgrid.sources.geojson import POINT, POLYGON, read_layer, write_layer, write_sharded_layer
+from mastgrid.sources.geojson import POINT, POLYGON, read_layer, write_layer, write_layer_file, write_sharded_layer
 from mastgrid.sources.tables import read_table
 from mastgrid.sources.warehouse import Warehouse
 
@@ -32,10 +32,17 @@ def export_region(
     region: BBox = HOME_REGION,
     table: str = REGION_TABLE,
     properties: Sequence[str] = ("tile_id", "avg_d_kbps", "avg_u_kbps", "tests"),
+    single_file: bool = False,
 ) -> int:
-    """Replace a table with the tiles that touch a region, export them as a layer and return their number."""
-    stored = warehouse.replace(table, filter_bbox(shaped(tiles), region).hint("rebalance"))
-    return _logged(write_layer(stored.select("geom", *properties), folder), folder)
+    """Replace a table with the tiles that touch a region, export them as a layer and return their number.
+
+    With ``single_file`` the layer is also written as ``<folder>.geojson``.
+    """
+    stored = warehouse.replace(table, filter_bbox(with_polygon_geometry(tiles), region).hint("rebalance"))
+    layer = stored.select("geom", *properties)
+    if single_file:
+        write_layer_file(layer, f"{folder.rstrip('/')}.geojson")
+    return _logged(write_layer(layer, folder), folder)
 
 
 def export_tower_points(towers: DataFrame, folder: str, technology: str | None = None) -> int:
@@ -62,7 +69,7 @@ def export_shards(tiles: DataFrame, folder: str, zoom: int = SHARD_ZOOM) -> Data
         *(F.expr(f"{end}(at[{place}]) AS {axis}{end}") for end in ("min", "max") for place, axis in enumerate("xy")),
     )
     index = index.select(*shard, "features", "xmin", "ymin", "xmax", "ymax", "location")
-    files.replacing(index, f"{folder}/index").save(format="parquet")
+    files.replace(index, f"{folder}/index")
     return spark.read.schema(index.schema).parquet(f"{folder}/index")
 
 

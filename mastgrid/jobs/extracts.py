@@ -22,7 +22,7 @@ def extract_tiles(
     output_dir = output_dir or new_folder(spark, f"tiles-{country.iso_code}")
     files.require_apart(spark, parquet_path, output_dir)
     tiles = filter_country(spark.read.parquet(parquet_path), country)
-    count = write_counted(tiles, lambda rows: files.replacing(rows, output_dir).save(format="parquet"))
+    count = write_counted(tiles, lambda rows: files.replace(rows, output_dir))
     log.info("Kept %d tiles of %s in %s", count, country.name, output_dir)
     return spark.read.schema(tiles.schema).parquet(output_dir)
 

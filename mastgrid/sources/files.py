@@ -1,17 +1,16 @@
 """Small file operations on any file system that Spark can read, with Spark's own credentials."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OUTPUT_NAME = re.compile(r"part-\d+|\w+=")
 
-# On an object store a rename is a slow request, so several are kept in flight.
-_RENAMES_AT_ONCE = 32
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -20,25 +19,58 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write made with :func:`replacing` ran to its end in this folder."""
+    """Whether a write made with :func:`save` ran to its end in this folder."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer whose output takes the place of all earlier output in a folder.
+@contextmanager
+def replacing(spark: SparkSession, folder: str, always_draft: bool = False) -> Iterator[str]:
+    """An empty folder whose contents take the place of ``folder`` if, and only if, the block ends well.
 
-    A folder that holds anything but the part files and partitions of an earlier write is refused, so that a
-    mistyped path cannot cost anyone their files.
+    Earlier output stays readable until then, and is afterwards kept in ``_replaced`` beside it. A folder that holds
+    anything but earlier output is refused, so that a mistyped path cannot displace anyone's files. If there is
+    nothing to replace, the folder itself is used, unless ``always_draft`` keeps half-done work out of sight.
     """
-    foreign = [name for name in list_names(rows.sparkSession, folder) if not _OUTPUT_NAME.match(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} is not an earlier output, since it holds {foreign[0]}")
-    return (
-        rows.write.mode("overwrite")
-        .option("path", qualified(rows.sparkSession, folder))
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    system, location = _locate(spark, folder)
+    if not (always_draft or system.exists(location) and system.listStatusIterator(location).hasNext()):
+        yield folder
+        return
+    if not is_complete(spark, folder):
+        for name in iterate_names(spark, folder):
+            if not _OUTPUT_NAME.match(name):
+                raise FileExistsError(f"{folder} is not an earlier output, since it holds {name}")
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    version = f"{name}-{uuid.uuid4().hex[:12]}"
+    yield f"{parent}/_drafts/{version}"
+    if system.exists(location):
+        rename(spark, folder, f"{parent}/_replaced/{version}")
+    rename(spark, f"{parent}/_drafts/{version}", folder)
+
+
+def save(rows: DataFrame, empty_folder: str, file_format: str, **options: object) -> None:
+    """Write the rows into a folder from :func:`replacing`, and mark it as complete."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(empty_folder, file_format, "append", **options)
+
+
+def replace(rows: DataFrame, folder: str, file_format: str = "parquet", **options: object) -> None:
+    """Put the rows in the place of a folder's earlier output. If the write fails, that output stays."""
+    with replacing(rows.sparkSession, folder) as draft:
+        save(rows, draft, file_format, **options)
+
+
+def write_one_file(lines: DataFrame, path: str) -> None:
+    """Stream a column of text through one task into a file of this name. An earlier one goes to ``_replaced``."""
+    spark = lines.sparkSession
+    parent, _, name = qualified(spark, path).rpartition("/")
+    version = f"{name}-{uuid.uuid4().hex[:12]}"
+    draft = f"{parent}/_{version}"
+    save(lines.coalesce(1), draft, "text", maxRecordsPerFile=0)
+    if exists(spark, path):
+        rename(spark, path, f"{parent}/_replaced/{version}")
+    rename(spark, f"{draft}/{list_names(spark, draft)[0]}", path)
+    system, location = _locate(spark, draft)
+    system.delete(location, True)
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
@@ -47,13 +79,19 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"The output {output} would replace the input {source}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder is missing."""
+def iterate_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder one by one, without hidden ones; none if the folder is missing."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The same names, sorted, for a folder that is known to hold few."""
+    return sorted(iterate_names(spark, folder))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -69,6 +107,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The path as PyArrow opens it, for tasks that must give their files exact names."""
+    return quote(qualified(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -97,23 +140,15 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not in use."""
+    """Give a file or folder a name that is not in use."""
     system, location = _locate(spark, path)
     target = _locate(spark, new_path)[1]
     if system.exists(target):
         raise FileExistsError(new_path)
-    if not system.rename(location, target):
+    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def name_parts(spark: SparkSession, folder: str, extension: str) -> None:
-    """Name the text files just written to a folder ``part-00000.<extension>`` and so on."""
-    written = [f"{folder}/{name}" for name in list_names(spark, folder)]
-    wanted = [f"{folder}/part-{number:05d}.{extension}" for number in range(len(written))]
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(partial(rename, spark), written, wanted))
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

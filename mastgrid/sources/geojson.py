@@ -2,9 +2,11 @@
 
 A layer is written as a folder of files. Each file is a complete FeatureCollection with one feature per
 line, so no task holds a collection in memory and a layer can be read back in parallel however large it is.
+The files keep the names that Spark gives them, and an index lists them for viewers that cannot list a folder.
 """
 
 import json
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -12,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mastgrid.functions.binding import computed_once
+from mastgrid.functions.binding import computed_once, let
 from mastgrid.functions.geometry import rings_of
-from mastgrid.functions.json_values import member, parse_document
+from mastgrid.functions.json_values import accept_repeated_members
 from mastgrid.operators.skew import fan_out
 from mastgrid.scratch import write_counted
 from mastgrid.sources import files
@@ -28,10 +30,13 @@ COORDINATE_DECIMALS = 9
 # About 8 MB of polygons, which a browser loads comfortably.
 FEATURES_PER_FILE = 25_000
 
+# One JSON object per line, with the name and the bytes of one file of the layer.
+INDEX_FILE = "_index.jsonl"
+
 # The crs member that says "longitude and latitude on WGS 84".
 _CRS = {"type": "name", "properties": {"name": "urn:ogc:def:crs:OGC:1.3:CRS84"}}
 _FEATURE_START = '{"type":"Feature",'
-_CLOSING = "]}"
+CLOSING = "]}"
 
 
 def geometry_of(layer: DataFrame) -> Column:
@@ -61,42 +66,54 @@ def feature_of(layer: DataFrame) -> Column:
     return F.to_json(feature, {"ignoreNullFields": "false"})
 
 
+def collection_opening(name: str | None = None) -> str:
+    """A FeatureCollection up to its first feature. With a ``name`` it has ``name`` and ``crs`` members."""
+    members = {"type": "FeatureCollection", **({"name": name, "crs": _CRS} if name else {}), "features": []}
+    return json.dumps(members, separators=(",", ":")).removesuffix(CLOSING)
+
+
 def write_layer(layer: DataFrame, folder: str, name: str | None = None) -> int:
-    """Replace a folder with ``.geojson`` files and return the number of features.
+    """Replace a folder with the layer's files and their index, and return the number of features.
 
-    Nothing is shuffled: each partition becomes one file per :data:`FEATURES_PER_FILE`. With a ``name``, the
-    collections also get ``name`` and ``crs`` members.
+    Nothing is shuffled: each partition becomes one file per :data:`FEATURES_PER_FILE`.
     """
-    spark = layer.sparkSession
-    opening = _opening(name)
-
-    def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in _collection_lines(opening, (batch["value"] for batch in batches)):
-            yield pa.record_batch({"value": lines.cast(pa.string())})
+    spark, opening = layer.sparkSession, collection_opening(name)
+    with files.replacing(spark, folder) as draft:
+
+        def write(features: DataFrame) -> None:
+            lines = _enclosed(features, opening, FEATURES_PER_FILE)
+            files.save(lines, draft, "text", maxRecordsPerFile=FEATURES_PER_FILE + 2)
+
+        count = write_counted(layer.select(feature_of(layer).alias("value")), write)
+        if count == 0:
+            # Without any partition no task framed a collection, and Spark left one file with nothing in it.
+            files.write_text(spark, f"{draft}/{files.list_names(spark, draft)[0]}", opening + CLOSING)
+        entry = F.struct(F.col("_metadata.file_name").alias("file"), F.col("length").alias("bytes"))
+        files.write_one_file(
+            spark.read.format("binaryFile").load(draft).select(F.to_json(entry)), f"{draft}/{INDEX_FILE}"
+        )
+    return count
 
-    def write(features: DataFrame) -> None:
-        lines = features.mapInArrow(enclose, "value string")
-        files.replacing(lines, folder).save(format="text", maxRecordsPerFile=FEATURES_PER_FILE + 2)
 
-    count = write_counted(layer.select(feature_of(layer).alias("value")), write)
-    if count == 0:
-        files.replacing(spark.range(1, numPartitions=1).select(F.lit(opening + _CLOSING)), folder).save(format="text")
-    files.name_parts(spark, folder, "geojson")
-    return count
+def write_layer_file(layer: DataFrame, path: str, name: str | None = None) -> None:
+    """Replace one file with the whole layer. A single task streams it, so this suits a region and not the world."""
+    features = layer.select(feature_of(layer).alias("value")).repartition(1)
+    files.write_one_file(_enclosed(features, collection_opening(name), sys.maxsize), path)
 
 
 def write_sharded_layer(layer: DataFrame, folder: str, shard_by: Sequence[str], order_by: str) -> None:
     """Replace a folder with exactly one collection per value of ``shard_by``, each in its own subfolder.
 
-    ``order_by`` must be unique within a shard. A large shard is sorted on disk and streamed to its file.
+    ``order_by`` must be unique within a shard. The features' text is built before the shuffle, so the task of a
+    large shard only sorts it on disk and streams it to the file.
     """
+    features = layer.select(*shard_by, order_by, feature_of(layer.drop(*shard_by)).alias("feature"))
     shard = Window.partitionBy(*shard_by).orderBy(order_by)
-    before = F.when(F.lag(order_by).over(shard).isNull(), _opening(None) + "\n").otherwise(",")
-    after = F.when(F.lead(order_by).over(shard).isNull(), "\n" + _CLOSING).otherwise("")
-    line = F.concat(before, feature_of(layer.drop(*shard_by)), after)
-    lines = fan_out(layer, *shard_by).select(*shard_by, order_by, line.alias("value"))
+    before = F.when(F.lag(order_by).over(shard).isNull(), collection_opening() + "\n").otherwise(",")
+    after = F.when(F.lead(order_by).over(shard).isNull(), "\n" + CLOSING).otherwise("")
+    lines = fan_out(features, *shard_by).select(*shard_by, order_by, F.concat(before, "feature", after).alias("value"))
     ordered = lines.sortWithinPartitions(*shard_by, order_by).drop(order_by)
-    files.replacing(ordered, folder).save(format="text", partitionBy=list(shard_by), maxRecordsPerFile=0)
+    files.replace(ordered, folder, "text", partitionBy=list(shard_by), maxRecordsPerFile=0)
 
 
 def read_layer(
@@ -139,21 +156,28 @@ def parse_collections(layer_files: DataFrame) -> DataFrame:
     """Replace ``body`` by ``features``: an array of ``struct<geometry, properties>``, both variants.
 
     It is null unless the body is one valid JSON FeatureCollection whose ``features`` is a list of objects.
-    A list that is null or absent counts as empty.
+    A list that is null or absent counts as empty, and of repeated members the last counts. Each feature is parsed
+    into a variant of its own, so the size limit of a variant does not limit a file.
     """
+    accept_repeated_members(layer_files.sparkSession)
     kind = "array<struct<geometry: variant, properties: variant>>"
     others = [name for name in layer_files.columns if name != "body"]
-    documents = layer_files.select(*others, parse_document(F.col("body")).alias("document"))
-    lists = documents.select(
-        *others,
-        (member("document", "type", "string") == "FeatureCollection").alias("is_collection"),
-        member("document", "features", kind).alias("listed"),
-        F.coalesce(member("document", "features"), F.parse_json(F.lit("null"))).alias("raw"),
-    )
-    features = F.when(F.is_variant_null("raw"), F.array().cast(kind)).when(
-        F.forall("listed", lambda feature: feature.isNotNull()), F.col("listed")
+
+    # The parser ignores what follows a value, so the body is followed by an end mark that only a whole one reaches.
+    marked = F.expr("""concat('{"values":[', body, ',{"end_of_body":"', octet_length(body), '"}]}')""")
+    schema = "values array<struct<type: string, features: array<variant>, end_of_body: string>>, fault string"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+    is_collection = """
+        parsed.fault IS NULL AND size(parsed.values) = 2 AND get(parsed.values, 0).type = 'FeatureCollection'
+        AND get(parsed.values, 1).end_of_body = string(bytes)"""
+    listed = f"try_cast(coalesce(get(parsed.values, 0).features, array()) AS {kind})"
+    objects = let("listed", listed, "IF(forall(listed, feature -> feature IS NOT NULL), listed, NULL)")
+    parsed = layer_files.select(
+        *others, F.octet_length("body").alias("bytes"), computed_once(F.from_json(marked, schema, strict)).alias(
+            "parsed"
+        )
     )
-    return lists.select(*others, computed_once(F.when(F.col("is_collection"), features)).alias("features"))
+    return parsed.select(*others, computed_once(F.expr(f"IF({is_collection}, {objects}, NULL)")).alias("features"))
 
 
 def layer_features(layer_files: DataFrame) -> DataFrame:
@@ -171,21 +195,26 @@ def _rounded(degrees: str) -> str:
     return f"IF(abs({degrees}) < 1e6, {whole} / {scale}, {degrees})"
 
 
-def _opening(name: str | None) -> str:
-    members = {"type": "FeatureCollection", **({"name": name, "crs": _CRS} if name else {}), "features": []}
-    return json.dumps(members, separators=(",", ":")).removesuffix(_CLOSING)
+def _enclosed(features: DataFrame, opening: str, per_collection: int) -> DataFrame:
+    """The lines of each partition's collections."""
+
+    def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in _collection_lines(opening, (batch["value"] for batch in batches), per_collection):
+            yield pa.record_batch({"value": lines.cast(pa.string())})
+
+    return features.mapInArrow(enclose, "value string")
 
 
-def _collection_lines(opening: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _collection_lines(opening: str, batches: Iterator[pa.Array], per_collection: int) -> Iterator[pa.Array]:
     """The lines of full collections, then of the rest. A collection has two lines besides its features."""
     yield pa.array([opening])
     written = 0
     for features in batches:
         while len(features):
-            if written == FEATURES_PER_FILE:
-                yield pa.array([_CLOSING, opening])
+            if written == per_collection:
+                yield pa.array([CLOSING, opening])
                 written = 0
-            taken = features[: FEATURES_PER_FILE - written if written else 1]
+            taken = features[: per_collection - written if written else 1]
             yield pc.utf8_replace_slice(taken, 0, 0, "," if written else "")
             features, written = features[len(taken) :], written + len(taken)
-    yield pa.array([_CLOSING])
+    yield pa.array([CLOSING])

@@ -1,15 +1,20 @@
 """Catalog tables that jobs rebuild from scratch."""
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mastgrid.scratch import new_folder
 from mastgrid.sources import files
 
+# Saves a reader the look into the files, of which an empty partitioned table has none.
+_SCHEMA_FILE = "_schema.json"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -40,21 +45,35 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table, also if another session wrote it."""
-        return self.spark.read.parquet(self.path(name))
+        reader, schema_file = self.spark.read, f"{self.path(name)}/{_SCHEMA_FILE}"
+        if files.exists(self.spark, schema_file):
+            reader = reader.schema(StructType.fromJson(json.loads(files.read_text(self.spark, schema_file))))
+        return reader.parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Rebuild a table from the rows, creating its namespace if needed, and return the stored table."""
+        """Rebuild a table from the rows and return it as stored. If that fails, the old table stays readable."""
+        if partition_by:
+            # Gives each partition few files, while Spark splits the ones that are too large for a task.
+            rows = rows.hint("rebalance", *partition_by)
+        with files.replacing(self.spark, self.path(name)) as draft:
+            files.write_text(self.spark, f"{draft}/{_SCHEMA_FILE}", rows.schema.json())
+            files.save(rows, draft, "parquet", partitionBy=list(partition_by))
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self._enter_in_catalog(name, stored.schema, partition_by)
+        return stored.select(*(f"`{column}`" for column in rows.columns))
+
+    def _enter_in_catalog(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
         namespace, table = _split(name)
+        folder = files.qualified(self.spark, f"{self.root}/{namespace}").replace("\\", "\\\\").replace("'", "\\'")
+        entry = f"`{self.prefix}{namespace}`.`{table}`"
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{namespace}` LOCATION '{folder}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
         self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{namespace}` LOCATION {{folder}}",
-            folder=files.qualified(self.spark, f"{self.root}/{namespace}"),
+            f"CREATE TABLE {entry} ({schema.toDDL()}) USING parquet {partitions} LOCATION '{folder}/{table}'"
         )
         if partition_by:
-            # Gives each partition few files, while Spark splits the ones that are too large for a task.
-            rows = rows.hint("rebalance", *partition_by)
-        catalog_name = f"`{self.prefix}{namespace}`.`{table}`"
-        files.replacing(rows, self.path(name)).saveAsTable(catalog_name, "parquet", partitionBy=list(partition_by))
-        return self.spark.table(catalog_name).select(*(f"`{column}`" for column in rows.columns))
+            self.spark.catalog.recoverPartitions(entry)
 
 
 def _split(name: str) -> list[str]:

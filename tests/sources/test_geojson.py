@@ -3,9 +3,9 @@ import math
 
 from mastgrid.operators.towers import with_point_geometry
 from mastgrid.plans.layers import check_files, heat_points
-from mastgrid.sources.geojson import POINT, read_layer, read_layer_files, write_layer
+from mastgrid.sources.geojson import INDEX_FILE, POINT, read_layer, read_layer_files, write_layer
 from mastgrid.sources.tables import small_table
-from tests.support import assert_same_rows, collections_in
+from tests.support import assert_same_rows, collections_in, visible_files
 
 
 def points(spark, rows):
@@ -15,7 +15,6 @@ def points(spark, rows):
 def test_features_keep_null_properties_and_at_most_nine_decimals(spark, tmp_path):
     layer = points(spark, [(-1.0000000016, 1 / 3, None), (math.nan, 0, 'é "x"\n')]).coalesce(1)
     assert write_layer(layer, str(tmp_path), "masts") == 2
-    assert [path.name for path in tmp_path.glob("[!._]*")] == ["part-00000.geojson"]
     assert collections_in(tmp_path) == [
         {
             "type": "FeatureCollection",
@@ -38,6 +37,8 @@ def test_every_file_of_a_large_layer_is_a_collection_and_reads_back(spark, tmp_p
     write_layer(with_point_geometry(rows).select("geom", "id"), str(tmp_path))
     sizes = [len(collection["features"]) for collection in collections_in(tmp_path)]
     assert sizes == [25_000, 25_000, 10_000, 25_000, 0]
+    index = sorted(tuple(json.loads(line).values()) for line in (tmp_path / INDEX_FILE).read_text().splitlines())
+    assert index == [(path.name, path.stat().st_size) for path in visible_files(tmp_path)]
     features = read_layer(spark, str(tmp_path), "id bigint", POINT)
     assert_same_rows(features.selectExpr("coordinates[0]", "coordinates[1]", "id"), rows.collect())
 
@@ -59,3 +60,27 @@ def test_a_folder_check_reports_broken_and_empty_files(spark, tmp_path):
     assert [row[2:] for row in sorted(check_files(found).collect())] == [(True, 2, 1, 1, 0), unreadable, unreadable]
     assert [row[1:] for row in heat_points(found).collect()] == [(1, 2, 1, 2.5)]
     assert heat_points(found, weight_by=None).first().weight == 1
+
+
+def test_only_one_whole_collection_is_readable_and_the_last_of_repeated_members_counts(spark):
+    start, point = '{"type":"FeatureCollection","features":', '{"type":"Point","coordinates":[1,2]}'
+    repeated = f'{start}[],"features":[{{"geometry":{point},"properties":{{"samples":1,"samples":7}}}}]}}'
+    # These are damaged on purpose.
+    broken = [
+        f"{start}{rest}" for rest in ("{}}", '""}', "5}", '["{}"]}', "[null]}", "[]} x", "[]},{}", '[{"a":NaN}]}')
+    ]
+    broken += ["[]", "null", f"[{start}[]}}]", f"{start}[]}}".replace('"', "'"), None]
+    found = small_table(
+        spark, [(n, "points", b) for n, b in enumerate([repeated, *broken])], "file_id int, layer string, body string"
+    )
+    assert [row.features for row in sorted(check_files(found).collect())] == [1, *[None] * len(broken)]
+    assert heat_points(found).first().weight == 7
+
+
+def test_a_collection_of_150_megabytes_is_readable(spark, tmp_path):
+    feature = json.dumps({"geometry": {"type": "Point", "coordinates": [1, 2]}, "properties": {"note": "x" * 5_000}})
+    (tmp_path / "large.geojson").write_text(
+        f'{{"type":"FeatureCollection","features":[{",".join([feature] * 30_000)}]}}'
+    )
+    [checked] = check_files(read_layer_files(spark, str(tmp_path), "points")).collect()
+    assert checked[2:] == (True, 30_000, 0, 30_000, 0)

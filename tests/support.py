@@ -2,6 +2,10 @@
 
 import json
 import math
+import struct
+import threading
+from collections import defaultdict
+from contextlib import contextmanager
 from fractions import Fraction
 from itertools import pairwise
 from pathlib import Path
@@ -9,6 +13,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,10 +69,54 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_stages():
+    """By thread, the DataFrames that are checkpointed or written in the block. A result's own plan hides those."""
+    stages, checkpoint, write = defaultdict(list), DataFrame.checkpoint, DataFrame.write.fget
+
+    def noted(frame):
+        stages[threading.get_ident()].append(frame)
+        return frame
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(noted(frame)))
+        patch.setattr(DataFrame, "write", property(lambda frame: write(noted(frame))))
+        yield stages
+
+
+def scanned(frame, metric):
+    """Compute the rows, and add up a metric of the plan's file scans, such as ``numFiles`` or ``numOutputRows``."""
+
+    def total(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply(metric).value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        return sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
+def visible_files(folder):
+    """The files under a folder, without hidden ones and those in hidden folders."""
+    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+    return sorted(path for path in paths if not any(part[0] in "._" for part in path.relative_to(folder).parts))
+
+
 def collections_in(folder):
     """Every visible file under a folder, parsed as strict JSON."""
-    paths = sorted(path for path in Path(folder).rglob("[!._]*") if path.is_file())
-    return [json.loads(path.read_text(), parse_constant=int) for path in paths]
+    return [json.loads(path.read_text(), parse_constant=int) for path in visible_files(folder)]
+
+
+def features_in(folder):
+    return [feature for collection in collections_in(folder) for feature in collection["features"]]
+
+
+def point_wkb(x, y, order="<", srid=None):
+    header = struct.pack(f"{order}II", 0x20000001, srid) if srid else struct.pack(f"{order}I", 1)
+    return bytes([order == "<"]) + header + struct.pack(f"{order}2d", x, y)
 
 
 def wkt(*rings):
@@ -166,7 +216,7 @@ def _sort_key(row):
         return str(len(value)) if isinstance(value, list) else repr(value)
 
     exact = [coarse(value) for value in row if not isinstance(value, float)]
-    return exact, list(map(coarse, row)), [value for value in row if isinstance(value, float)]
+    return exact, list(map(coarse, row)), [value for value in row if isinstance(value, float)], repr(row)
 
 
 def _close(a, b):
