@@ -97,12 +97,48 @@ def polygon_from_wkt(text: str) -> Column:
     rings = rf"""
         transform(regexp_extract_all(translate({text}, '\t\r\n', '   '), r'\(([^()]++)\)'), ring_text ->
             transform(split(ring_text, ','), pair -> {_vertex(*_coordinates("trim(pair)"))}))"""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_ANY_POLYGON}' THEN {let('parsed', rings, _polygon('parsed'))} END")
+    polygon = let("parsed", rings, polygon_of_rings("parsed"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_ANY_POLYGON}' THEN {polygon} END")
 
 
-def intersects_box(polygon: str, box: BBox) -> Column:
-    """Whether the polygon and the box share at least one point. Overlapping bounds are not enough."""
-    xmin, ymin, xmax, ymax = (f"{float(side)!r}D" for side in box)
+def polygon_of_rings(rings: str) -> str:
+    """SQL for the polygon with these rings; null unless they are closed and enclose some area."""
+    shell = f"{rings}[0]"
+    xs, ys = f"flatten({rings}).x", f"flatten({rings}).y"
+    # Triangles fan out from the first corner; sums about the origin would lose a small tile's digits.
+    x0, y0 = f"{shell}[0].x", f"{shell}[0].y"
+    triangles = f"""
+        transform({edges_of(rings)}, e -> named_struct(
+            'area', e.sense * {side_of_edge(x0, y0)} / 2,
+            'x', ((e.x1 - {x0}) + (e.x2 - {x0})) / 3, 'y', ((e.y1 - {y0}) + (e.y2 - {y0})) / 3))"""
+    moments = f"""
+        aggregate({triangles}, named_struct('area', 0D, 'x', 0D, 'y', 0D), (m, t) ->
+            named_struct('area', m.area + t.area, 'x', m.x + t.area * t.x, 'y', m.y + t.area * t.y))"""
+    extent = f"array_max({xs}) - array_min({xs}) + array_max({ys}) - array_min({ys})"
+    a, b, c, d = (f"{shell}[{corner}]" for corner in range(4))
+    polygon = f"""
+        CASE WHEN exists({rings}, ring -> ring[0] != element_at(ring, -1))
+               OR NOT (moments.area > {_MIN_THICKNESS} * ({extent}) AND moments.area < double('Infinity'))
+             THEN NULL
+             WHEN size({rings}) = 1 AND size({shell}) = 5
+              AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x
+                OR {a}.x = {b}.x AND {b}.y = {c}.y AND {c}.x = {d}.x AND {d}.y = {a}.y)
+             THEN {_rectangle(f"{a}.x", f"{a}.y", f"{c}.x", f"{c}.y", f"{a}.y = {b}.y")}
+             ELSE named_struct(
+                'xmin', array_min({xs}), 'ymin', array_min({ys}),
+                'xmax', array_max({xs}), 'ymax', array_max({ys}),
+                'area', moments.area,
+                'centroid_x', {x0} + moments.x / moments.area,
+                'centroid_y', {y0} + moments.y / moments.area,
+                'is_rectangle', false, 'corner_order', 0, 'rings', {rings}, 'srid', {WGS84})
+        END"""
+    return let("moments", moments, polygon)
+
+
+def intersects_box(polygon: str, box: BBox | str) -> Column:
+    """Whether the polygon shares a point with a box, or a column of bounds. Overlapping bounds are not enough."""
+    sides = (f"{box}.{bound}" for bound in BOUNDS) if isinstance(box, str) else (f"{float(side)!r}D" for side in box)
+    xmin, ymin, xmax, ymax = sides
     corner_sides = ", ".join(side_of_edge(x, y) for x in (xmin, xmax) for y in (ymin, ymax))
     an_edge_meets_the_box = f"""
         exists(outline, e -> e.y1 <= {ymax} AND e.y2 >= {ymin}
@@ -159,36 +195,3 @@ def _rectangle(x1: str, y1: str, x2: str, y2: str, x_first: str) -> str:
                         + IF({x_first}, {_X_FIRST}, 0),
         'rings', CAST(NULL AS {RINGS}),
         'srid', {WGS84})"""
-
-
-def _polygon(rings: str) -> str:
-    shell = f"{rings}[0]"
-    xs, ys = f"flatten({rings}).x", f"flatten({rings}).y"
-    # Triangles fan out from the first corner; sums about the origin would lose a small tile's digits.
-    x0, y0 = f"{shell}[0].x", f"{shell}[0].y"
-    triangles = f"""
-        transform({edges_of(rings)}, e -> named_struct(
-            'area', e.sense * {side_of_edge(x0, y0)} / 2,
-            'x', ((e.x1 - {x0}) + (e.x2 - {x0})) / 3, 'y', ((e.y1 - {y0}) + (e.y2 - {y0})) / 3))"""
-    moments = f"""
-        aggregate({triangles}, named_struct('area', 0D, 'x', 0D, 'y', 0D), (m, t) ->
-            named_struct('area', m.area + t.area, 'x', m.x + t.area * t.x, 'y', m.y + t.area * t.y))"""
-    extent = f"array_max({xs}) - array_min({xs}) + array_max({ys}) - array_min({ys})"
-    a, b, c, d = (f"{shell}[{corner}]" for corner in range(4))
-    polygon = f"""
-        CASE WHEN exists({rings}, ring -> ring[0] != element_at(ring, -1))
-               OR NOT (moments.area > {_MIN_THICKNESS} * ({extent}) AND moments.area < double('Infinity'))
-             THEN NULL
-             WHEN size({rings}) = 1 AND size({shell}) = 5
-              AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x
-                OR {a}.x = {b}.x AND {b}.y = {c}.y AND {c}.x = {d}.x AND {d}.y = {a}.y)
-             THEN {_rectangle(f"{a}.x", f"{a}.y", f"{c}.x", f"{c}.y", f"{a}.y = {b}.y")}
-             ELSE named_struct(
-                'xmin', array_min({xs}), 'ymin', array_min({ys}),
-                'xmax', array_max({xs}), 'ymax', array_max({ys}),
-                'area', moments.area,
-                'centroid_x', {x0} + moments.x / moments.area,
-                'centroid_y', {y0} + moments.y / moments.area,
-                'is_rectangle', false, 'corner_order', 0, 'rings', {rings}, 'srid', {WGS84})
-        END"""
-    return let("moments", moments, polygon)

@@ -11,33 +11,44 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastgrid.functions.geometry import WKT_PREFIX
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.jobs.exports import REGION_TABLE
-from mastgrid.jobs.loads import TILES_TABLE, TOWERS_TABLE, TileImport, import_tiles, load_towers
+from mastgrid.jobs.loads import TILES_TABLE, TOWERS_TABLE, TileImport, import_tiles, load_towers, store_tiles
 from mastgrid.jobs.progress import Progress
 from mastgrid.operators.skew import spread
-from mastgrid.operators.tiles import filter_bbox, with_polygon_geometry
-from mastgrid.operators.towers import ensure_geometry
-from mastgrid.plans.connectivity import SPEEDS, centroids, count_column, distance_column, tile_connectivity
+from mastgrid.operators.tiles import NO_ZONE, ZONE, filter_bbox, with_polygon_geometry
+from mastgrid.plans.connectivity import (
+    ALL,
+    SPEEDS,
+    centroids,
+    count_column,
+    distance_column,
+    layer_columns,
+    speed_is_too_large,
+    tile_connectivity,
+    tile_extent,
+)
 from mastgrid.regions import HOME_REGION, BBox
-from mastgrid.scratch import materialize_counted
+from mastgrid.scratch import materialize, materialize_observed
 from mastgrid.session import run_together
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import CsvLayout, read_points_csv
-from mastgrid.sources.geojson import FEATURES_PER_FILE, read_layer, write_layer
+from mastgrid.sources.geojson import read_layer, write_layer, write_layer_file
 from mastgrid.sources.tables import read_tiles_parquet, table_path
 from mastgrid.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ALL = "all"
-
 
 @dataclass(frozen=True)
 class Names:
-    """What the job calls its tables, the namespace of its analysis tables and its layers."""
+    """What the job calls its tables, the namespace of its analysis tables and its layers.
+
+    A layer is a folder of that name. With ``single_files`` it is also one file ``<name>.geojson``.
+    """
 
     towers: str = TOWERS_TABLE
     tiles: str = TILES_TABLE
@@ -46,6 +57,7 @@ class Names:
     layers: Mapping[str, str] = field(
         default_factory=lambda: {ALL: "towers_per_tile", LTE: "towers_per_tile_lte", FIVE_G: "towers_per_tile_5g"}
     )
+    single_files: bool = False
 
 
 def run_region(
@@ -85,11 +97,11 @@ def run_region_raw_labels(
     names: Names = Names(),
     layout: CsvLayout = CsvLayout(),
 ) -> int:
-    """Load any CSV with ``lon``, ``lat`` and ``radio`` columns, and rebuild five tables and two named layers.
+    """Load any CSV with ``radio`` and a geometry or ``lon``, ``lat``, and rebuild five tables and two named layers.
 
     Only the exact label ``LTE`` counts as LTE, and 5G is not analysed. Returns the number of tiles.
     """
-    towers = ensure_geometry(read_points_csv(warehouse.spark, towers_csv, layout))
+    towers = read_points_csv(warehouse.spark, towers_csv, layout)
     loads = (lambda: warehouse.replace(names.towers, towers), lambda: _with_stored_geometry(warehouse, tiles, names))
     towers, tiles = run_together(warehouse.spark, loads)
     points = towers.selectExpr("geom.y AS lat", "geom.x AS lon", "string(radio) AS radio")
@@ -109,24 +121,25 @@ def run_worldwide(
     towers, tiles = spark.read.parquet(towers_parquet), read_tiles_parquet(spark, tiles_parquet)
 
     shared = f"{names.analysis}.tile_connectivity"
-    progress.step(shared, lambda: warehouse.replace(shared, _measure(tiles, towers, BROADBAND, "radio_norm")))
+    shapes = with_polygon_geometry(tiles)
+    progress.step(shared, lambda: warehouse.replace(shared, _measure(shapes, towers, BROADBAND, "radio_norm")))
     measured = warehouse.read(shared)
-    count = measured.count()
-    outputs = _outputs(warehouse, measured, count, layers_dir, names, BROADBAND, named_layers=False)
+    outputs = _outputs(warehouse, measured, layers_dir, names, BROADBAND, named_layers=False)
     run_together(spark, [partial(progress.step, name, write) for name, write in outputs.items()])
     progress.finish()
 
-    shapeless = tiles.count() - count
-    log.info("Analysed %d tiles; %d more have no shape", count, shapeless)
-    return shapeless
+    count, (given, too_fast) = measured.count(), tiles.agg(F.count("*"), F.count_if(speed_is_too_large())).first()
+    _report(count, too_fast, layers_dir)
+    log.info("%d more tiles have no shape", given - count)
+    return given - count
 
 
 def analysis_tables(measured: DataFrame, labels: Sequence[str]) -> dict[str, DataFrame]:
     """The analysis tables by name: counts, centroids and, for each label, counts, distances and a summary."""
-    tables = {"towers_per_tile": measured.select(*_layer_columns(ALL)), "tile_centroids": centroids(measured)}
+    tables = {"towers_per_tile": measured.select(*layer_columns(ALL)), "tile_centroids": centroids(measured)}
     for label in labels:
         name, distance = label.lower(), distance_column(label)
-        summary = measured.select(*_layer_columns(label))
+        summary = measured.select(*layer_columns(label))
         tables[f"towers_per_tile_{name}"] = summary.drop(distance)
         tables[f"nearest_{name}_distance"] = summary.select("tile_id", distance).dropna()
         tables[f"tile_{name}_summary"] = summary
@@ -159,32 +172,46 @@ def connectivity_etl_worldwide(spark: SparkSession, data_dir: str, output_dir: s
 
 def _with_stored_geometry(warehouse: Warehouse, tiles: DataFrame, names: Names) -> DataFrame:
     """The tiles with all their polygons. Missing ones are filled in a copy, so the source is never at risk."""
-    if "geom" in tiles.columns and tiles.where(f"geom IS NULL AND startswith(tile, '{WKT_PREFIX}')").isEmpty():
-        return tiles
-    return warehouse.replace(f"{names.tiles}_geometry", with_polygon_geometry(spread(tiles), strict=True))
+    if "geom" in tiles.columns:
+        suspects = tiles.where(F.col(ZONE) == NO_ZONE) if ZONE in tiles.columns else tiles
+        if suspects.where(f"geom IS NULL AND startswith(tile, '{WKT_PREFIX}')").isEmpty():
+            return tiles
+    return store_tiles(warehouse, with_polygon_geometry(spread(tiles), strict=True), f"{names.tiles}_geometry")
 
 
 def _analyse_region(
     warehouse: Warehouse, towers: DataFrame, tiles: DataFrame, layers_dir: str, region: BBox, names: Names, raw: bool
 ) -> int:
     labels, column = ([LTE], "radio") if raw else (BROADBAND, "radio_norm")
-    regional = warehouse.replace(names.region_tiles, filter_bbox(tiles, region).hint("rebalance"))
-    measured, count = materialize_counted(_measure(regional, towers, labels, column))
-    outputs = _outputs(warehouse, measured, count, layers_dir, names, labels, named_layers=raw)
+    facts = F.count("*"), F.count_if(speed_is_too_large()), *tile_extent()
+    regional, count, too_fast, *extent = materialize_observed(filter_bbox(tiles, region).drop(ZONE), *facts)
+    steps = (
+        lambda: warehouse.replace(names.region_tiles, regional.hint("rebalance")),
+        lambda: materialize(_measure(regional, towers, labels, column, BBox(*extent))),
+    )
+    _, measured = run_together(warehouse.spark, steps)
+    outputs = _outputs(warehouse, measured, layers_dir, names, labels, named_layers=raw)
     run_together(warehouse.spark, list(outputs.values()))
-    log.info("Analysed %d tiles; the layers are in %s", count, layers_dir)
+    _report(count, too_fast, layers_dir)
     return count
 
 
-def _measure(tiles: DataFrame, towers: DataFrame, labels: Sequence[str], column: str) -> DataFrame:
-    measured = tile_connectivity(tiles, towers, counts=labels, distances=labels, column=column)
+def _measure(
+    tiles: DataFrame, towers: DataFrame, labels: Sequence[str], column: str, extent: BBox | None = None
+) -> DataFrame:
+    measured = tile_connectivity(tiles, towers, counts=labels, distances=labels, column=column, extent=extent)
     return measured.select("geom", "tile_id", *_measure_columns(labels))
 
 
+def _report(count: int, too_fast: int, layers_dir: str) -> None:
+    log.info("Analysed %d tiles; the layers are in %s", count, layers_dir)
+    if too_fast:
+        log.warning("Tiles with a speed too large to store, which shows as null: %d", too_fast)
+
+
 def _outputs(
     warehouse: Warehouse,
     measured: DataFrame,
-    count: int,
     layers_dir: str,
     names: Names,
     labels: Sequence[str],
@@ -192,19 +219,17 @@ def _outputs(
 ) -> dict[str, Callable[[], object]]:
     """The writes of all tables and layers by name. They do not depend on each other."""
     writes = {}
-    in_files = measured.coalesce(1) if count <= FEATURES_PER_FILE else spread(measured)
     for label in (ALL, *labels):
-        name, layer = names.layers[label], in_files.select("geom", *_layer_columns(label))
-        writes[f"layer.{label}"] = partial(write_layer, layer, f"{layers_dir}/{name}", name if named_layers else None)
+        layer, path = measured.select("geom", *layer_columns(label)), f"{layers_dir}/{names.layers[label]}"
+        title = names.layers[label] if named_layers else None
+        writes[f"layer.{label}"] = partial(write_layer, layer, path, title)
+        if names.single_files:
+            writes[f"file.{label}"] = partial(write_layer_file, layer, f"{path}.geojson", title)
     for name, rows in analysis_tables(measured, labels).items():
         writes[f"{names.analysis}.{name}"] = partial(warehouse.replace, f"{names.analysis}.{name}", rows)
     return writes
 
 
-def _layer_columns(label: str) -> list[str]:
-    return ["tile_id", count_column(label), *SPEEDS, *([] if label == ALL else [distance_column(label)])]
-
-
 def _measure_columns(labels: Sequence[str]) -> list[str]:
     return [*map(count_column, (ALL, *labels)), *SPEEDS, *map(distance_column, labels)]
 

@@ -4,14 +4,16 @@ import logging
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mastgrid.functions.binding import computed_once
 from mastgrid.functions.geometry import BOUNDS, rings_of
 from mastgrid.functions.radio import technology
+from mastgrid.functions.wkb import POINT_CODE, POLYGON_CODE, polygon_from_wkb, wkb_type
 from mastgrid.operators.ordered import latest
 from mastgrid.operators.skew import spread
-from mastgrid.operators.tiles import with_polygon_geometry
+from mastgrid.operators.tiles import ZONE, with_polygon_geometry, with_zone
 from mastgrid.operators.towers import ensure_geometry, normalize_radio
 from mastgrid.schemas import CELL, POSITION
 from mastgrid.scratch import materialize, write_counted
@@ -47,7 +49,7 @@ class IngestedDump(NamedTuple):
 def load_towers(warehouse: Warehouse, csv_path: str, table: str = TOWERS_TABLE, layout: CsvLayout = CsvLayout()) -> int:
     """Replace a table with the tower CSV, typed and with ``geom`` and ``radio_norm``; return its row count.
 
-    A missing file or a bad value stops the load.
+    A missing file or a bad value stops the load, and leaves the table as it was.
     """
     towers = normalize_radio(ensure_geometry(read_towers_csv(warehouse.spark, csv_path, layout)))
     count = write_counted(towers, lambda rows: warehouse.replace(table, rows))
@@ -67,12 +69,40 @@ def import_tiles(warehouse: Warehouse, parquet_path: str | None, table: str = TI
         outcome = TileImport.TABLE_EXISTS
     else:
         tiles = read_tiles_parquet(warehouse.spark, parquet_path)
-        warehouse.replace(table, with_polygon_geometry(tiles, strict=True))
+        store_tiles(warehouse, with_polygon_geometry(tiles, strict=True), table)
         outcome = TileImport.IMPORTED
     log.info("Speed tiles from %s into %s: %s", parquet_path, table, outcome.value)
     return outcome
 
 
+def store_tiles(warehouse: Warehouse, tiles: DataFrame, table: str) -> DataFrame:
+    """Replace a table with rows that have a polygon ``geom``, laid out by zone."""
+    return warehouse.replace(table, with_zone(tiles), partition_by=[ZONE])
+
+
+def import_wkb_table(warehouse: Warehouse, parquet_path: str, table: str) -> DataFrame:
+    """Replace a table with a Parquet export whose binary ``wkb_geometry`` becomes the ``geom`` that analyses use.
+
+    The values are all points or all polygons; a mixture stops the import. Every row and all other columns stay.
+    A value that cannot be read gives a null ``geom``, and their number is logged.
+    """
+    rows = spread(warehouse.spark.read.parquet(parquet_path))
+    in_hex = rows.withColumnRenamed("wkb_geometry", "geom").withColumn("geom", computed_once(F.hex("geom")))
+    kinds = (F.count_if(wkb_type("geom") == code) for code in (POINT_CODE, POLYGON_CODE))
+    given, points, polygons = in_hex.agg(F.count("geom"), *kinds).first()
+    if points and polygons:
+        raise ValueError(f"{parquet_path} holds both points and polygons")
+
+    seen, readable = Observation(), F.count("geom").alias("readable")
+    if polygons:
+        shapes = in_hex.withColumn("geom", computed_once(polygon_from_wkb("geom")))
+        stored = store_tiles(warehouse, shapes.observe(seen, readable), table)
+    else:
+        stored = warehouse.replace(table, ensure_geometry(in_hex).observe(seen, readable))
+    log.info("Imported %s; %d of its %d geometries are unreadable", table, given - seen.get["readable"], given)
+    return stored
+
+
 def ingest_dump(warehouse: Warehouse, path: str, table: str = DUMP_TABLE) -> IngestedDump:
     """Replace a table with one row per cell of the bulk download, partitioned by ``mcc``.
 

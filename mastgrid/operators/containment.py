@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import computed_once, let
-from mastgrid.functions.geometry import BOUNDS, RINGS, edges_of, passes_east_of, rings_of, side_of_edge
+from mastgrid.functions.geometry import BOUNDS, RINGS, edges_of, intersects_box, passes_east_of, rings_of, side_of_edge
 from mastgrid.operators.skew import heavy_keys, salted_join, with_summary
 from mastgrid.scratch import materialize_observed, materialize_sized
 
@@ -126,6 +126,32 @@ def overlap_areas(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
     return pairs.select(*_attributes(shapes), *_attributes(boxes), F.explode(F.expr(overlap)).alias("overlap"))
 
 
+def shapes_in_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Pair each polygon, whole, with the rectangles ``geom`` of ``boxes`` that it touches or overlaps.
+
+    The result has the shapes' columns and the boxes' attributes. A pair meets on the grid of its larger member, in
+    the one cell that holds the south-west corner of what their bounds share.
+    """
+    shapes, shape_sides = materialize_observed(shapes, _sides_in_use())
+    boxes, box_sides = materialize_observed(boxes, _sides_in_use())
+
+    def in_cells(rows: DataFrame, own_grid: str) -> DataFrame:
+        bounded = rows.withColumns({"_own": _own_side(), **{f"_{bound}": F.col(f"geom.{bound}") for bound in BOUNDS}})
+        placed = _on_grids(bounded, sorted({*shape_sides, *box_sides})).where("_side >= _own")
+        cells = placed.withColumn("_column", _cells_along("x")).withColumn("_row", _cells_along("y"))
+        return cells.withColumns({"_cell": _cell("_column", "_row"), own_grid: F.expr("_side = _own")})
+
+    box = F.struct(*(F.col(f"_{bound}").alias(bound) for bound in BOUNDS)).alias("_box")
+    rectangles = in_cells(boxes, "_box_grid").select(*_attributes(boxes), box, "_cell", "_box_grid")
+    corner = (f"floor(greatest(_{axis}min, _box.{axis}min, -{_GRID_LIMIT_DEGREES}) / _side)" for axis in "xy")
+    return (
+        _unbroadcast(in_cells(shapes, "_shape_grid"))
+        .join(rectangles, "_cell")
+        .where(F.expr("_shape_grid OR _box_grid") & (F.col("_cell") == _cell(*corner)) & intersects_box("geom", "_box"))
+        .select(*shapes.columns, *_attributes(boxes))
+    )
+
+
 def _match(pieces: DataFrame, points: DataFrame, sides: list[float]) -> DataFrame:
     placed = _on_grids(points, sides).select(*points.columns, _cell("floor(lon / _side)", "floor(lat / _side)"))
     candidates = pieces.join(placed, "_cell").where(_BOUNDS_HOLD_POINT)
@@ -139,8 +165,9 @@ def _unbroadcast(pieces: DataFrame) -> DataFrame:
 
 
 def _one_per_shape_id(shapes: DataFrame) -> DataFrame:
-    outline = F.struct(*(f"geom.{part}" for part in (*BOUNDS, "rings")))
-    return shapes.where(F.isnotnull("geom")).groupBy(*_SHAPE_ID).agg(F.first(outline).alias("geom"))
+    outline = [*BOUNDS, "rings"]
+    distinct = shapes.where(F.isnotnull("geom")).select(*_SHAPE_ID, *(f"geom.{part}" for part in outline)).distinct()
+    return distinct.select(*_SHAPE_ID, F.struct(*outline).alias("geom"))
 
 
 def _with_shape_id(shapes: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ from mastgrid.operators.containment import aggregate_in_shapes
 from mastgrid.regions import BBox, Country
 from mastgrid.schemas import POSITION
 
+ZONE, NO_ZONE = "map_zone", -1
+
+_ZONE_DEGREES = 30
+
 
 def with_polygon_geometry(rows: DataFrame, wkt: str = "tile", strict: bool = False) -> DataFrame:
     """Fill the polygon ``geom`` from a WKT column wherever it is missing or null.
@@ -43,8 +47,24 @@ def tile_centres(tiles: DataFrame, *measures: str) -> DataFrame:
     return shaped_tiles(tiles).select("tile_id", *POSITION, *measures)
 
 
+def with_zone(shapes: DataFrame) -> DataFrame:
+    """Add :data:`ZONE`, by which a table is partitioned so that a region's read skips the rest of the world.
+
+    It numbers the square of 30 degrees that holds the whole polygon, and is :data:`NO_ZONE` if none does.
+    """
+    low, high = (
+        f"floor((geom.y{end} + 90) / {_ZONE_DEGREES}) * 100 + floor((geom.x{end} + 180) / {_ZONE_DEGREES})"
+        for end in ("min", "max")
+    )
+    on_earth = "geom.xmin >= -180 AND geom.xmax <= 180 AND geom.ymin >= -90 AND geom.ymax <= 90"
+    return shapes.withColumn(ZONE, F.expr(f"int(IF({on_earth}, IF({low} = {high}, {low}, {NO_ZONE}), {NO_ZONE}))"))
+
+
 def filter_bbox(shapes: DataFrame, box: BBox) -> DataFrame:
-    """The polygons that touch or overlap a rectangle, whole."""
+    """The polygons that touch or overlap a rectangle, whole. Of a table with zones, only those in reach are read."""
+    if ZONE in shapes.columns:
+        rows, columns = _zones_along(box.ymin, box.ymax, 90), _zones_along(box.xmin, box.xmax, 180)
+        shapes = shapes.where(F.col(ZONE).isin(NO_ZONE, *(row * 100 + column for row in rows for column in columns)))
     return shapes.where(intersects_box("geom", box))
 
 
@@ -79,3 +99,8 @@ def spread_to_squares(rows: DataFrame, x_reach: Column | int, y_reach: Column |
         rows = rows.withColumn(step, F.explode(F.sequence(-reach, reach)))
     moved = rows.withColumns({"x": F.expr(f"pmod(x + dx, {SQUARES_PER_SIDE})"), "y": F.expr("y + dy")})
     return moved.where(F.col("y").between(0, SQUARES_PER_SIDE - 1))
+
+
+def _zones_along(low: float, high: float, limit: int) -> range:
+    first, last = (int((min(max(end, -limit), limit) + limit) / _ZONE_DEGREES) for end in (low, high))
+    return range(first, last + 1)

@@ -5,15 +5,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastgrid.functions.binding import computed_once
 from mastgrid.functions.geometry import WGS84, point
 from mastgrid.functions.measures import all_present
 from mastgrid.functions.radio import BROADBAND, loose_technology, technology
 from mastgrid.functions.sphere import is_located
+from mastgrid.functions.text import NUMBER, as_number
+from mastgrid.functions.wkb import point_from_wkb
 from mastgrid.schemas import NETWORK, POSITION
 
 # Stated ranges beyond this are implausible and are taken to cover nothing.
 MAX_RANGE_M = 35_000
 
+# What loaders call the geometry, in the order of preference.
+GEOMETRY_COLUMNS = ("geom", "wkb_geometry")
+
+_POINT_TEXT = rf"(?i)^(?:SRID={WGS84};)?POINT ?\( *({NUMBER}) +({NUMBER}) *\)\z"
+
 
 def with_point_geometry(rows: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
     """Add the point ``geom``. It is null, and the row stays, if either coordinate is null."""
@@ -25,17 +33,24 @@ def set_srid(rows: DataFrame, srid: int = WGS84) -> DataFrame:
     return rows.withColumn("geom", F.col("geom").withField("srid", F.lit(srid)))
 
 
-def ensure_geometry(rows: DataFrame) -> DataFrame:
+def ensure_geometry(rows: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
     """Bring a table from any loader to one point column ``geom`` in WGS 84.
 
-    An existing ``geom`` is kept, else ``wkb_geometry`` is renamed, else it is built from ``lon`` and ``lat``.
+    An existing ``geom`` is kept, else ``wkb_geometry`` is renamed, else it is built from the coordinates. Either
+    column may hold points, binary WKB, or text with WKB in hex or ``POINT(x y)``. An unreadable value gives null.
     """
-    columns = {name.lower() for name in rows.columns}
-    if "geom" in columns:
+    kinds = {name.lower(): kind for name, kind in rows.dtypes}
+    source = next((name for name in GEOMETRY_COLUMNS if name in kinds), None)
+    if source is None:
+        return with_point_geometry(rows, x, y)
+    rows = rows.withColumnRenamed(source, "geom")
+    if kinds[source].startswith("struct"):
         return set_srid(rows)
-    if "wkb_geometry" in columns:
-        return set_srid(rows.withColumnRenamed("wkb_geometry", "geom"))
-    return with_point_geometry(rows)
+    as_text = rows.withColumn("geom", F.hex("geom") if kinds[source] == "binary" else F.col("geom").cast("string"))
+    spelled = (as_number(F.regexp_extract("geom", _POINT_TEXT, axis)) for axis in (1, 2))
+    return as_text.withColumn("geom", computed_once("geom")).withColumn(
+        "geom", F.coalesce(point_from_wkb("geom"), point(*spelled))
+    )
 
 
 def normalize_radio(towers: DataFrame, loose: bool = False) -> DataFrame:
@@ -61,7 +76,9 @@ def filter_mcc(rows: DataFrame, mcc: int) -> DataFrame:
 
 
 def located_towers(towers: DataFrame) -> DataFrame:
-    """The towers that have a place on Earth, with ``radio_norm``."""
+    """The towers that have a place on Earth, with ``radio_norm``. A table without coordinates has it in ``geom``."""
+    if "lat" not in towers.columns and "geom" in towers.columns:
+        towers = towers.withColumns({"lat": F.col("geom.y"), "lon": F.col("geom.x")})
     return normalize_radio(towers.where(is_located()))
 
 

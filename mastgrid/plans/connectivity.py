@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import computed_once
-from mastgrid.functions.geometry import point
+from mastgrid.functions.geometry import BOUNDS, point
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.operators.nearest import with_nearest_distance
 from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles, tile_centres, with_site_totals
@@ -17,9 +17,11 @@ from mastgrid.sources.geojson import geometry_of
 from mastgrid.sources.tables import read_table, read_tables
 from mastgrid.sources.warehouse import Warehouse
 
+ALL = "all"
 SPEEDS = ["avg_download_kbps", "avg_upload_kbps"]
 
-_TILE = ["tile_id", "geom", "avg_d_kbps", "avg_u_kbps"]
+_SPEED_SOURCES = ["avg_d_kbps", "avg_u_kbps"]
+_TILE = ["tile_id", "geom", *_SPEED_SOURCES]
 
 
 def count_column(label: str) -> str:
@@ -65,14 +67,19 @@ def nearest_distance(tiles: DataFrame, towers: DataFrame, label: str, column: st
     return measured.select("tile_id", computed_once(distance_column(label)).alias(distance_column(label))).dropna()
 
 
-def technology_summary(counts: DataFrame, distances: DataFrame) -> DataFrame:
-    """A table of counts with the distances beside it, null where there is none."""
-    return counts.join(distances, "tile_id", "left")
+def layer_columns(label: str) -> list[str]:
+    """The properties of one technology's summary and map layer, or of ``all``."""
+    return ["tile_id", count_column(label), *SPEEDS, *([] if label == ALL else [distance_column(label)])]
 
 
-def map_layer(tiles: DataFrame, measures: DataFrame) -> DataFrame:
-    """A table of per-tile measures with each tile's polygon put back in front as ``geom``."""
-    return shaped(tiles).select("geom", "tile_id").join(measures, "tile_id").select("geom", *measures.columns)
+def tile_extent() -> list[Column]:
+    """Aggregates: the sides of the tiles' joint bounds, in the order of a ``BBox``; null without tiles."""
+    return [end(f"geom.{bound}").alias(bound) for end, bound in zip((F.min, F.min, F.max, F.max), BOUNDS)]
+
+
+def speed_is_too_large() -> Column:
+    """Whether a tile has a speed that the result's decimals cannot hold, and that therefore shows as null."""
+    return F.greatest(*(F.abs(F.col(source).try_cast("double")) for source in _SPEED_SOURCES)) >= 1e10
 
 
 def tile_connectivity(
@@ -82,26 +89,36 @@ def tile_connectivity(
     distances: Sequence[str] = BROADBAND,
     column: str = "radio_norm",
     keep: Sequence[str] = (),
+    extent: BBox | None = None,
 ) -> DataFrame:
     """The shaped tiles with centroid, speeds, counts of the given labels and distances to some of them.
 
     The towers are scanned and joined once, and distances see all of them, also those far from any tile.
-    ``keep`` names further tile columns to pass on.
+    ``keep`` names further tile columns to pass on. Given the tiles' ``extent``, sites beyond it stay out of the counts.
     """
     sites = materialize(count_at_sites(located_towers(towers), label_counts(*counts, column=column)))
-    measured = shaped_tiles(with_site_totals(shaped(tiles).select(*_TILE, *keep), sites))
+    counted = sites if extent is None else _within(sites, extent)
+    measured = shaped_tiles(with_site_totals(shaped(tiles).select(*_TILE, *keep), counted))
     for label in distances:
         equipped = sites.where(F.col(count_column(label)) > 0)
         measured = with_nearest_distance(measured, equipped, distance_column(label))
     return measured.select("*", *_speeds())
 
 
+def map_layer(tiles: DataFrame, towers: DataFrame, label: str) -> DataFrame:
+    """Each shaped tile's polygon ``geom`` with its count, speeds and distance for one technology, or for ``all``."""
+    labels = [] if label == ALL else [label]
+    if labels:
+        towers = filter_radio(located_towers(towers), label)
+    return tile_connectivity(tiles, towers, counts=labels, distances=labels).select("geom", *layer_columns(label))
+
+
 def towers_per_tile(spark: SparkSession, data_dir: str, region: BBox | None = None) -> DataFrame:
     """Towers and speeds of every tile, or of the tiles that touch a region."""
     tiles, towers = read_tables(spark, data_dir, "speed_tiles", "towers")
     if region is not None:
         tiles = materialize(filter_bbox(shaped(tiles), region).select(*_TILE))
-        towers = _within_extent(towers, tiles)
+        towers = _within(towers, BBox(*tiles.agg(*tile_extent()).first()))
     return count_towers(tiles, towers)
 
 
@@ -150,39 +167,31 @@ def speed_vs_distance(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def tile_lte_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """LTE towers, speeds and distance to LTE of every tile."""
-    return _summary(*_parsed_tiles_and_towers(spark, data_dir), LTE)
+    return _layer(spark, data_dir, LTE).drop("geom")
 
 
 def tile_5g_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """5G towers, speeds and distance to 5G of every tile."""
-    return _summary(*_parsed_tiles_and_towers(spark, data_dir), FIVE_G)
+    return _layer(spark, data_dir, FIVE_G).drop("geom")
 
 
 def layer_all_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-towers map layer as a table, with each polygon's GeoJSON ``coordinates``."""
-    tiles, towers = _parsed_tiles_and_towers(spark, data_dir)
-    return _with_coordinates(map_layer(tiles, count_towers(tiles, towers)))
+    return _with_coordinates(_layer(spark, data_dir, ALL))
 
 
 def layer_lte(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LTE map layer as a table, with each polygon's GeoJSON ``coordinates``."""
-    tiles, towers = _parsed_tiles_and_towers(spark, data_dir)
-    return _with_coordinates(map_layer(tiles, _summary(tiles, towers, LTE)))
+    return _with_coordinates(_layer(spark, data_dir, LTE))
 
 
 def layer_5g(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5G map layer as a table, with each polygon's GeoJSON ``coordinates``."""
-    tiles, towers = _parsed_tiles_and_towers(spark, data_dir)
-    return _with_coordinates(map_layer(tiles, _summary(tiles, towers, FIVE_G)))
+    return _with_coordinates(_layer(spark, data_dir, FIVE_G))
 
 
-def _parsed_tiles_and_towers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tiles, towers = read_tables(spark, data_dir, "speed_tiles", "towers")
-    return materialize(shaped(tiles).select(*_TILE)), towers
-
-
-def _summary(tiles: DataFrame, towers: DataFrame, label: str) -> DataFrame:
-    return technology_summary(count_technology(tiles, towers, label), nearest_distance(tiles, towers, label))
+def _layer(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return map_layer(*read_tables(spark, data_dir, "speed_tiles", "towers"), label)
 
 
 def _with_coordinates(layer: DataFrame) -> DataFrame:
@@ -190,14 +199,8 @@ def _with_coordinates(layer: DataFrame) -> DataFrame:
 
 
 def _speeds() -> list[Column]:
-    sources = ("avg_d_kbps", "avg_u_kbps")
-    return [F.col(source).cast("decimal(12,2)").alias(name) for source, name in zip(sources, SPEEDS)]
+    return [F.col(source).try_cast("decimal(12,2)").alias(name) for source, name in zip(_SPEED_SOURCES, SPEEDS)]
 
 
-def _within_extent(towers: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The towers inside the tiles' joint bounds, as a filter that reaches the scan."""
-    ends = F.min("geom.xmin"), F.min("geom.ymin"), F.max("geom.xmax"), F.max("geom.ymax")
-    extent = BBox(*tiles.agg(*ends).first())
-    return towers.where(
-        F.col("lon").between(extent.xmin, extent.xmax) & F.col("lat").between(extent.ymin, extent.ymax)
-    )
+def _within(places: DataFrame, extent: BBox) -> DataFrame:
+    return places.where(F.col("lon").between(extent.xmin, extent.xmax) & F.col("lat").between(extent.ymin, extent.ymax))

@@ -3,8 +3,9 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from mastgrid.operators.towers import with_point_geometry
+from mastgrid.operators.towers import GEOMETRY_COLUMNS, ensure_geometry
 from mastgrid.schemas import TOWERS
 from mastgrid.sources import files
 
@@ -33,8 +34,11 @@ def read_towers_csv(spark: SparkSession, path: str, layout: CsvLayout = CsvLayou
 def read_points_csv(
     spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(), x: str = "lon", y: str = "lat"
 ) -> DataFrame:
-    """Any CSV with coordinate columns, named by its header and typed by its values, with a point ``geom``."""
-    return with_point_geometry(_reader(spark, layout).csv(path, inferSchema=True), x, y)
+    """Any CSV, named by its header and typed by its values, with its own geometry or coordinates as ``geom``."""
+    inferred = _reader(spark, layout).csv(path, inferSchema=True).schema
+    # WKB in hex can happen to look like a number.
+    fields = (StructField(f.name, StringType()) if f.name.lower() in GEOMETRY_COLUMNS else f for f in inferred)
+    return ensure_geometry(_reader(spark, layout).schema(StructType(list(fields))).csv(path), x, y)
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -44,10 +48,18 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder with CSV files that each have a header. Values are not trimmed."""
-    files.replacing(rows, folder).save(
-        format="csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    files.replace(
+        rows, folder, "csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
+def write_csv_lines(lines: DataFrame, folder: str, header: str) -> None:
+    """Replace a folder with CSV files that each have the header and then finished lines, exactly as they are."""
+    # A line is written as one field. It holds no line end, so it is left alone if only those are special.
+    verbatim = {"sep": "\r", "quote": "\n", "comment": "\n", "escapeQuotes": False}
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    files.replace(lines.toDF(header), folder, "csv", header=True, **verbatim, **untrimmed)
+
+
 def _reader(spark: SparkSession, layout: CsvLayout) -> DataFrameReader:
     return spark.read.options(header=layout.header, multiLine=layout.multiline, escape='"')

@@ -1,14 +1,37 @@
+import json
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from mastgrid.jobs import connectivity
 from mastgrid.jobs.connectivity import Names, read_layers, run_region, run_region_raw_labels, run_worldwide
 from mastgrid.jobs.connectivity_sql import CONNECTIVITY_ETL, CONNECTIVITY_ETL_RAW_LABELS, CONNECTIVITY_ETL_WORLDWIDE
+from mastgrid.jobs.loads import import_tiles
 from mastgrid.jobs.progress import Progress
-from mastgrid.regions import BBox
+from mastgrid.operators import nearest
+from mastgrid.operators.tiles import filter_bbox, with_polygon_geometry
+from mastgrid.plans import connectivity as analyses
+from mastgrid.plans.connectivity_sql import NEAREST_LTE_DISTANCE
+from mastgrid.regions import HOME_REGION, BBox
 from mastgrid.sources import files
 from mastgrid.sources.tables import read_table, table_path
 from tests.jobs.inputs import towers_csv
-from tests.support import assert_matches_sql, box, collections_in, meters, wkt, write_data_set
+from tests.support import (
+    assert_matches_sql,
+    box,
+    collections_in,
+    features_in,
+    meters,
+    physical_plan,
+    point_wkb,
+    recorded_stages,
+    scanned,
+    table,
+    visible_files,
+    wkt,
+    write_data_set,
+)
 
 LTE_TABLES = {"towers_per_tile", "tile_centroids", "towers_per_tile_lte", "nearest_lte_distance", "tile_lte_summary"}
 ALL_TABLES = LTE_TABLES | {"towers_per_tile_5g", "nearest_5g_distance", "tile_5g_summary"}
@@ -31,7 +54,7 @@ def test_the_regional_job_gives_the_same_layers_on_a_rerun(spark, warehouse, dat
         count = run_region(warehouse, *inputs, f"{tmp_path}/layers")
         assert_matches_sql(read_layers(spark, f"{tmp_path}/layers"), data, CONNECTIVITY_ETL)
     assert stored_tables(warehouse) == ALL_TABLES
-    assert [len(layer["features"]) for layer in collections_in(tmp_path / "layers")] == [count] * 3
+    assert [len(features_in(tmp_path / "layers" / name)) for name in Names().layers.values()] == [count] * 3
 
 
 def test_region_and_names_are_configurable_and_a_missing_technology_gives_nulls(spark, warehouse, one_tile, tmp_path):
@@ -41,7 +64,7 @@ def test_region_and_names_are_configurable_and_a_missing_technology_gives_nulls(
     assert run_region(warehouse, source, None, f"{tmp_path}/layers", BBox(1, 1, 2, 2), names) == 1
 
     speeds = {"tile_id": 7, "avg_download_kbps": 1_234, "avg_upload_kbps": None}
-    assert [layer["features"][0]["properties"] for layer in collections_in(tmp_path / "layers")] == [
+    assert [feature["properties"] for feature in features_in(tmp_path / "layers")] == [
         {**speeds, "towers_all": 1},
         {**speeds, "towers_lte": 0, "meters_to_nearest_lte": pytest.approx(meters((0.5, 0.5), (40, 40)))},
         {**speeds, "towers_5g": 0, "meters_to_nearest_5g": None},
@@ -64,7 +87,7 @@ def test_the_raw_label_job_finds_columns_by_name(spark, warehouse, data, tmp_pat
     assert_matches_sql(read_layers(spark, f"{tmp_path}/layers", ["LTE"]), data, CONNECTIVITY_ETL_RAW_LABELS)
     assert stored_tables(warehouse) == LTE_TABLES
     layers = collections_in(tmp_path / "layers")
-    assert [layer["name"] for layer in layers if "crs" in layer] == ["towers_per_tile", "towers_per_tile_lte"]
+    assert {"crs" in layer and layer["name"] for layer in layers} == {"towers_per_tile", "towers_per_tile_lte"}
 
 
 def test_the_worldwide_job_goes_on_after_a_stop(spark, warehouse, awkward_data, tmp_path, monkeypatch):
@@ -78,7 +101,7 @@ def test_the_worldwide_job_goes_on_after_a_stop(spark, warehouse, awkward_data,
             raise InterruptedError
 
     def written():
-        return {(path, path.stat().st_mtime_ns) for path in root.rglob("part-*")}
+        return {(path, path.stat().st_mtime_ns) for path in visible_files(root)}
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(connectivity, "write_layer", stop_halfway_through_lte)
@@ -105,3 +128,61 @@ def test_finished_steps_are_kept_only_for_the_same_unfinished_run(spark, tmp_pat
         if finishes:
             progress.finish()
     assert done == [0, 2, 3]
+
+
+def test_a_region_s_read_skips_most_files_of_the_world(spark, warehouse, medium_data):
+    import_tiles(warehouse, table_path(medium_data, "speed_tiles"))
+    tiles = warehouse.read(Names.tiles)
+    assert 0 < scanned(filter_bbox(tiles, HOME_REGION), "numFiles") < len(tiles.inputFiles()) / 4
+
+
+def test_far_sites_stay_out_of_the_counts_and_layers_can_be_single_files(warehouse, one_tile, tmp_path, monkeypatch):
+    counted, count = [], analyses.with_site_totals
+    monkeypatch.setattr(analyses, "with_site_totals", lambda tiles, sites: counted.append(sites) or count(tiles, sites))
+    inputs = towers_csv(one_tile, tmp_path / "towers.csv"), table_path(one_tile, "speed_tiles")
+    for _ in range(2):
+        run_region(warehouse, *inputs, f"{tmp_path}/layers", BBox(0, 0, 1, 1), Names(single_files=True))
+    assert [site.lat for site in counted[0].collect()] == [1.0]
+    for name in Names().layers.values():
+        whole = json.loads((tmp_path / "layers" / f"{name}.geojson").read_text())
+        assert whole["features"] == features_in(tmp_path / "layers" / name) != []
+
+
+@pytest.mark.parametrize("name", ["tile_lte_summary", "tile_5g_summary", "layer_all_towers", "layer_lte", "layer_5g"])
+def test_summaries_and_layers_scan_the_towers_once_and_join_no_ids(spark, one_tile, name):
+    with recorded_stages() as stages:
+        result = getattr(analyses, name)(spark, one_tile)
+    frames = [*sum(stages.values(), []), result]
+    assert sum("towers.parquet" in path for frame in frames for path in frame.inputFiles()) == 1
+    assert not any("Join [tile_id" in physical_plan(frame) for frame in frames)
+
+
+def test_nearest_distances_are_the_same_without_a_broadcast(spark, small_data, monkeypatch):
+    searches, search = [], nearest._search_in_blocks
+    monkeypatch.setattr(nearest, "with_nearest_sites", partial(nearest.with_nearest_sites, broadcast_limit=40))
+    monkeypatch.setattr(nearest, "_search_in_blocks", lambda *args, **more: searches.append(1) or search(*args, **more))
+    assert_matches_sql(analyses.nearest_lte_distance(spark, small_data), small_data, NEAREST_LTE_DISTANCE)
+    assert searches
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "radio,lon,lat,geom\nLTE,9,9,POINT(0.5 0.5)",
+        f"wkb_geometry,radio\n{point_wkb(0, 0).hex()},LTE",
+        "lat,radio,lon\n0.5,LTE,0.5",
+    ],
+    ids=["own geom", "wkb", "coordinates"],
+)
+def test_the_raw_label_job_takes_any_geometry_and_survives_an_absurd_speed(spark, warehouse, tmp_path, caplog, text):
+    (tmp_path / "towers.csv").write_text(text)
+    tiles = table(spark, "speed_tiles", [{"tile_id": 1, "tile": wkt(box(0, 0, 1, 1)), "avg_d_kbps": 10**10}])
+    run_region_raw_labels(warehouse, f"{tmp_path}/towers.csv", tiles, f"{tmp_path}/layers", BBox(0, 0, 1, 1))
+    assert warehouse.read("analysis.towers_per_tile_lte").collect() == [(1, 1, None, None)]
+    assert "too large to store, which shows as null: 1" in caplog.text
+
+
+def test_the_worldwide_job_fills_a_stored_geometry_that_is_null(spark, warehouse, one_tile, tmp_path):
+    tiles = with_polygon_geometry(read_table(spark, one_tile, "speed_tiles"))
+    tiles.withColumn("geom", F.expr("IF(tile_id < 0, geom, NULL)")).write.parquet(f"{tmp_path}/release")
+    assert run_worldwide(warehouse, table_path(one_tile, "towers"), f"{tmp_path}/release", f"{tmp_path}/layers") == 0
