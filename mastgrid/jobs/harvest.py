@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from mastgrid.operators.ordered import latest
 from mastgrid.operators.skew import spread
 from mastgrid.plans.harvest import (
+    count_outcomes,
     count_requests,
+    first_header,
     open_requests,
     page_lines,
     page_requests,
     summarize_calls,
-    unanswered,
+    unfinished,
     with_outcomes,
 )
-from mastgrid.schemas import CELL, POSITION, TOWER_TYPES, TOWERS
-from mastgrid.scratch import materialize, materialize_counted
+from mastgrid.schemas import CELL, POSITION, TOWER_HEADER, TOWER_TYPES, TOWERS
+from mastgrid.scratch import materialize, materialize_counted, materialize_observed
 from mastgrid.session import run_together
-from mastgrid.sources import files
+from mastgrid.sources.csv_files import write_csv_lines
 from mastgrid.sources.tables import read_tables
 from mastgrid.sources.tower_lines import parse_page_lines
 from mastgrid.sources.tower_service import COUNT, PAGE, REQUEST, LoggedService, TowerService, calls_of_kind
@@ -42,25 +44,22 @@ def harvest_areas(
 ) -> Harvest:
     """Ask for every box's count and then for its pages, and replace ``csv_dir`` with the lines as they came.
 
-    ``radio`` asks for one raw label in place of the areas' own. A request that fails is recorded in the
-    table ``harvest.failures``, and the harvest goes on.
+    Each file starts with the header of the first page, so the folder loads as it is. ``radio`` asks for one raw
+    label in place of the areas' own. A request that fails is recorded in the table ``harvest.failures``, and the
+    harvest goes on.
     """
-    spark = warehouse.spark
+    if radio is not None and not service.knows_radio:
+        raise ValueError(f"The call log does not record radio filters, so it cannot answer for {radio}")
     requests = count_requests(areas if radio is None else areas.withColumn("radio", F.lit(radio)))
-    counts = materialize(with_outcomes(requests, service.call(requests, COUNT), COUNT))
+    counts = materialize(count_outcomes(requests, service.call(requests, COUNT)))
     requests = page_requests(spread(counts))
-    pages = materialize(with_outcomes(requests, service.call(requests, PAGE), PAGE))
+    pages, header = materialize_observed(with_outcomes(requests, service.call(requests, PAGE), PAGE), first_header())
     lines = page_lines(pages).select("area_id", "bbox", "page_offset", "line_no", "csv_line")
-
-    def write_lines() -> None:
-        files.replacing(lines.select("csv_line"), csv_dir).save(format="text")
-        files.name_parts(spark, csv_dir, "csv")
-
-    def write_failures() -> DataFrame:
-        return warehouse.replace("harvest.failures", unanswered(counts).union(unanswered(pages)))
-
-    _, failures = run_together(spark, [write_lines, write_failures])
-    return Harvest(lines, failures)
+    writes = (
+        lambda: write_csv_lines(lines.select("csv_line"), csv_dir, header or TOWER_HEADER),
+        lambda: warehouse.replace("harvest.failures", unfinished(counts, pages)),
+    )
+    return Harvest(lines, run_together(warehouse.spark, writes)[1])
 
 
 def tower_table(spark: SparkSession, path: str) -> VersionedTable:

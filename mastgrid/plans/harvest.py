@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import computed_once
 from mastgrid.functions.geometry import rectangle
-from mastgrid.functions.json_values import json_whole_number, member, parse_document
+from mastgrid.functions.json_values import accept_repeated_members, json_number, member, parse_document
 from mastgrid.functions.sphere import is_located
-from mastgrid.functions.text import as_whole_number, text_lines
+from mastgrid.functions.text import as_number, text_lines
 from mastgrid.operators.containment import points_in_shapes
 from mastgrid.operators.skew import fan_out
 from mastgrid.schemas import POSITION
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables
-from mastgrid.sources.tower_service import COUNT, PAGE, PAGE_SIZE, REQUEST, calls_of_kind, is_answer, request_key
+from mastgrid.sources.tower_service import COUNT, PAGE, PAGE_SIZE, REQUEST, calls_for, is_answer, request_key
 
 BOX_DEGREES = 0.01
 
 _UNITS_PER_DEGREE = 100_000
+_PAGES_PER_STRIDE = 10_000
+
+# Page offsets are 32-bit integers.
+_MAX_COUNT = 2**31
+
 _BOX = ["area_id", "row_no", "col_no"]
 
 
@@ -75,8 +81,11 @@ def count_in_boxes(
 
 def with_page_offsets(boxes: DataFrame, count: str) -> DataFrame:
     """One row per page that a box's count calls for, with its ``page_offset``."""
-    offsets = F.expr(f"CASE WHEN {count} > 0 THEN sequence(0, {count} - 1, {PAGE_SIZE}) END")
-    return boxes.withColumn("page_offset", F.explode(offsets))
+    # Two steps keep the offsets of a huge count from ever being one value.
+    stride = PAGE_SIZE * _PAGES_PER_STRIDE
+    strides = F.expr(f"explode(CASE WHEN {count} > 0 THEN sequence(0L, {count} - 1L, {stride}L) END)")
+    offsets = F.expr(f"explode(sequence(int(_stride), int(least(_stride + {stride}, {count}) - 1), {PAGE_SIZE}))")
+    return boxes.withColumn("_stride", strides).withColumn("page_offset", offsets).drop("_stride")
 
 
 def count_requests(areas: DataFrame) -> DataFrame:
@@ -84,15 +93,20 @@ def count_requests(areas: DataFrame) -> DataFrame:
     return area_boxes(areas).selectExpr("area_id", "bbox", f"'{COUNT}' AS kind", "int(NULL) AS page_offset", "radio")
 
 
-def page_requests(count_outcomes: DataFrame) -> DataFrame:
-    """The page requests that answered counts call for. A body without a whole ``count`` means no cells."""
-    stated = F.col("stated")
-    cells = F.coalesce(json_whole_number(stated).try_cast("int"), as_whole_number(stated.try_cast("string")))
-    counted = (
-        count_outcomes.where(F.isnotnull("answer"))
-        .withColumn("stated", computed_once(member(parse_document(F.col("answer.body")), "count")))
-        .withColumns({"cells": cells, "kind": F.lit(PAGE)})
-    )
+def count_outcomes(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Count requests with their outcome and the ``cells`` that the answer states: 0 without a whole ``count``."""
+    accept_repeated_members(log.sparkSession)
+    stated = computed_once(member(parse_document(F.col("answer.body")), "count"))
+    number, text = json_number(F.col("stated")), F.col("stated").try_cast("string")
+    cells = F.when((number % 1 == 0) | (number > _MAX_COUNT), number).when(text.rlike(r"^[-+]?\d+\z"), as_number(text))
+    outcomes = with_outcomes(requests, log, COUNT).withColumn("stated", stated)
+    return outcomes.withColumn("cells", F.coalesce(cells, F.lit(0.0))).drop("stated")
+
+
+def page_requests(counts: DataFrame) -> DataFrame:
+    """The page requests that :func:`count_outcomes` call for."""
+    pageable = counts.where(F.col("cells").between(1, _MAX_COUNT))
+    counted = pageable.withColumns({"cells": F.col("cells").cast("bigint"), "kind": F.lit(PAGE)})
     return with_page_offsets(counted, "cells").select(*REQUEST, "radio")
 
 
@@ -112,24 +126,35 @@ def summarize_calls(log: DataFrame) -> DataFrame:
 def with_outcomes(requests: DataFrame, log: DataFrame, kind: str) -> DataFrame:
     """Add to requests of one kind what :func:`summarize_calls` knows about them."""
     key = request_key(kind)
-    calls = summarize_calls(calls_of_kind(log, kind)).select(*key, "answer", "attempts", "last_status")
+    calls = summarize_calls(calls_for(requests, log, kind)).select(*key, "answer", "attempts", "last_status")
     return requests.join(calls, key, "left")
 
 
-def unanswered(outcomes: DataFrame) -> DataFrame:
-    """The requests without an answer, each in the ``state`` ``failed`` or ``unasked``."""
-    return outcomes.where(F.isnull("answer")).selectExpr(
+def unfinished(counts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The requests without an answer, in the ``state`` ``failed`` or ``unasked``, and the ``unpageable`` counts.
+
+    Those state more cells than a page offset can reach, so their boxes need a look and not a silent skip.
+    """
+    outcomes = counts.unionByName(pages.withColumn("cells", F.lit(0.0)))
+    return outcomes.where(F.isnull("answer") | (F.col("cells") > _MAX_COUNT)).selectExpr(
         *REQUEST,
-        "IF(attempts > 0, 'failed', 'unasked') AS state",
+        "CASE WHEN answer IS NOT NULL THEN 'unpageable' WHEN attempts > 0 THEN 'failed' ELSE 'unasked' END AS state",
         "coalesce(attempts, 0) AS attempts",
         "last_status",
     )
 
 
 def open_requests(areas: DataFrame, log: DataFrame) -> DataFrame:
-    """The requests that a harvest of the areas needs and the log does not answer."""
-    counts = with_outcomes(count_requests(areas), log, COUNT)
-    return unanswered(counts).union(unanswered(with_outcomes(page_requests(counts), log, PAGE)))
+    """The requests that a harvest of the areas needs and the log does not settle."""
+    counts = materialize(count_outcomes(count_requests(areas), log))
+    return unfinished(counts, with_outcomes(page_requests(counts), log, PAGE))
+
+
+def first_header() -> Column:
+    """Aggregate over page outcomes: the header of the first page that has one, by area, south, west and offset."""
+    south, west = (F.split("bbox", ",")[side].cast("double").alias(f"side_{side}") for side in (0, 1))
+    header = F.regexp_extract("answer.body", r"(?U)(?:\A|[\r\n])([^\S\r\n]*+\S[^\r\n]*+)", 1).alias("header")
+    return F.min(F.when(header != "", F.struct("area_id", south, west, "page_offset", header)))["header"]
 
 
 def page_lines(outcomes: DataFrame) -> DataFrame:

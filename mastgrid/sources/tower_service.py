@@ -1,6 +1,5 @@
 """The tower service: it tells how many cells lie in a small box and hands them out in CSV pages."""
 
-import math
 import time
 import urllib.error
 import urllib.parse
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.schemas import AREA_RESPONSES
-from mastgrid.scratch import materialize_counted
+from mastgrid.scratch import new_folder
 from mastgrid.sources import files
 
 REQUEST = ["area_id", "bbox", "kind", "page_offset"]
@@ -40,7 +39,9 @@ _ATTEMPTS = "array<struct<attempt: int, requested_at: timestamp_ntz, http_status
 
 
 class TowerService(Protocol):
-    """Anything that can answer requests."""
+    """Anything that can answer requests. ``knows_radio`` says whether its answers follow a request's radio filter."""
+
+    knows_radio: bool
 
     def call(self, requests: DataFrame, kind: str) -> DataFrame:
         """Make requests of one kind (:data:`REQUEST` and ``radio``) and return a call log that covers them."""
@@ -62,6 +63,15 @@ def calls_of_kind(log: DataFrame, kind: str) -> DataFrame:
     return calls.where(F.isnull("page_offset")) if kind == COUNT else calls
 
 
+def calls_for(requests: DataFrame, log: DataFrame, kind: str) -> DataFrame:
+    """The logged calls of a kind, without those that the log shows to have had another ``radio`` than the request."""
+    calls = calls_of_kind(log, kind)
+    if "radio" not in log.columns:
+        return calls
+    asked, made = (rows.withColumn("_filter", F.array("radio")) for rows in (requests, calls))
+    return made.join(asked, [*request_key(kind), "_filter"], "left_semi").drop("_filter")
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The status and body of a GET request."""
     try:
@@ -77,6 +87,11 @@ class LoggedService:
 
     log: DataFrame
 
+    @property
+    def knows_radio(self) -> bool:
+        """Whether the log tells which filter each call had. If not, it is taken to have had its area's own."""
+        return "radio" in self.log.columns
+
     def call(self, requests: DataFrame, kind: str) -> DataFrame:
         """The logged calls; a request that is not among them stays unanswered."""
         return calls_of_kind(self.log, kind)
@@ -88,10 +103,12 @@ class LiveService:
 
     Requests are made in waves, and each wave's attempts are appended to the Parquet log in ``log_dir``. What
     the log answers is not asked again, so a stopped harvest loses one wave at most and is resumed by running
-    it again; a fresh harvest, or one for another radio, needs a log of its own. The key is part of each URL, so
+    it again. An answer counts only for the radio filter that it was asked with. The key is part of each URL, so
     URLs and error messages are never kept.
     """
 
+    knows_radio = True
+
     base_url: str
     key: str = field(repr=False)
     log_dir: str
@@ -107,21 +124,26 @@ class LiveService:
     def call(self, requests: DataFrame, kind: str) -> DataFrame:
         """Make the requests that have no logged answer yet and return the whole log of their kind."""
         spark = requests.sparkSession
-        reader = spark.read.schema(AREA_RESPONSES)
+        reader = spark.read.schema(f"{AREA_RESPONSES}, radio string")
         if files.exists(spark, self.log_dir):
-            answered = calls_of_kind(reader.parquet(self.log_dir), kind).where(is_answer())
+            answered = calls_for(requests, reader.parquet(self.log_dir), kind).where(is_answer())
             requests = requests.join(answered, request_key(kind), "left_anti")
-        requests, count = materialize_counted(requests.select(*REQUEST, "radio"))
-        waves = max(math.ceil(count / self.requests_per_wave), 1)
-        for wave in range(waves):
-            self._call_and_log(requests.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave))
+        for wave in self.waves(requests.select(*REQUEST, "radio")):
+            self._call_and_log(wave)
         return calls_of_kind(reader.parquet(self.log_dir), kind)
 
+    def waves(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The requests in waves, at least one. They are stored once, and each wave reads only its own file."""
+        spark, folder = requests.sparkSession, new_folder(requests.sparkSession, "requests")
+        requests.write.option("maxRecordsPerFile", self.requests_per_wave).parquet(folder)
+        for name in files.iterate_names(spark, folder):
+            yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
+
     def _call_and_log(self, requests: DataFrame) -> None:
         made = requests.repartition(self.connections).mapInArrow(
             self._call_all, f"{requests.schema.toDDL()}, attempts {_ATTEMPTS}"
         )
-        attempts = made.select(*REQUEST, F.inline("attempts"))
+        attempts = made.select(*REQUEST, "radio", F.inline("attempts"))
         logged = attempts.withColumn("response_id", F.xxhash64(*REQUEST, "attempt", "requested_at"))
         logged.write.mode("append").parquet(self.log_dir)
 

@@ -6,10 +6,14 @@ import pytest
 
 from mastgrid.jobs.harvest import harvest_areas, harvest_clean_load, load_pages, tower_table
 from mastgrid.jobs.harvest_sql import HARVEST_CLEAN_LOAD
+from mastgrid.jobs.loads import load_towers
 from mastgrid.plans.harvest import area_boxes
-from mastgrid.sources.tower_service import LiveService
+from mastgrid.schemas import TOWER_HEADER
+from mastgrid.sources.csv_files import write_csv_lines
+from mastgrid.sources.tables import small_table
+from mastgrid.sources.tower_service import LiveService, LoggedService
 from mastgrid.sql_terms import CELL
-from tests.support import assert_matches_sql, assert_same_rows, table
+from tests.support import assert_matches_sql, assert_same_rows, scanned, table
 
 # Made up for the test; it opens nothing.
 KEY = "made-up-key"
@@ -66,8 +70,9 @@ def test_a_live_harvest_retries_pauses_and_resumes_without_repeating_answered_ca
     second = harvest_areas(areas, fake_service(tmp_path, False), warehouse, f"{tmp_path}/csv", radio="LTE")
     assert events.read_text().splitlines()[len(noted) :] == [f"{EAST} None", "0.12"]
     assert second.failures.collect() == []
-    written = [line for file in (tmp_path / "csv").glob("*.csv") for line in file.read_text().splitlines()]
-    assert sorted(written) == [line[-1] for line in lines]
+    written = [file.read_text().splitlines() for file in (tmp_path / "csv").glob("*.csv")]
+    assert {file[0] for file in written} == {"header"}
+    assert sorted(line for file in written for line in file[1:]) == [line[-1] for line in lines]
 
 
 def test_a_harvest_that_is_stopped_keeps_the_answers_of_its_finished_waves(spark, warehouse, tmp_path):
@@ -115,3 +120,45 @@ def test_bad_lines_are_set_aside_with_their_request_and_reason(spark, warehouse,
     expected = [(*request.values(), number, *bad) for number, bad in enumerate(reasons.items(), start=1) if bad[1]]
     assert_same_rows(warehouse.read("harvest.quarantine"), expected)
     assert stored.read().count() == 1
+
+
+def test_each_radio_gets_its_own_answers_from_one_log_and_the_output_loads_whole(spark, warehouse, tmp_path):
+    def get(url, timeout):
+        query = dict(parse_qsl(urlparse(url).query))
+        return 200, f"{TOWER_HEADER}\n1,2,3,4,5,6,,,,,{query['radio']},,,,,," if "offset" in query else '{"count":1}'
+
+    areas, live = areas_of(spark, "0", "0", "0.01", "0.02"), replace(fake_service(tmp_path, False), get=get)
+
+    def loaded(service, radio):
+        harvest_areas(areas, service, warehouse, f"{tmp_path}/csv", radio)
+        load_towers(warehouse, f"{tmp_path}/csv", "towers.fetched")
+        return [row.radio for row in warehouse.read("towers.fetched").collect()]
+
+    assert [loaded(live, "LTE"), loaded(live, "GSM")] == [["LTE"] * 2, ["GSM"] * 2]
+    call_log = spark.read.parquet(live.log_dir)
+    assert loaded(LoggedService(call_log), "LTE") == ["LTE"] * 2
+    with pytest.raises(ValueError, match="does not record radio"):
+        loaded(LoggedService(call_log.drop("radio")), "LTE")
+
+
+def test_each_wave_reads_only_its_own_requests(spark, tmp_path):
+    waves = list(replace(fake_service(tmp_path, False), requests_per_wave=10).waves(spark.range(0, 25, 1, 1)))
+    assert sorted(scanned(wave, "numOutputRows") for wave in waves) == [5, 10, 10]
+
+
+def test_repeated_members_are_read_and_a_count_beyond_paging_is_reported(spark, warehouse, tmp_path):
+    bodies = {WEST: '{"count":1,"x":1,"x":2,"count":60}', MIDDLE: '{"count":3000000000}', EAST: '{"count":1.5}'}
+    call = {"area_id": 1, "kind": "count", "attempt": 1, "http_status": 200}
+    service = LoggedService(table(spark, "area_responses", ({**call, "bbox": b, "body": t} for b, t in bodies.items())))
+    failures = harvest_areas(areas_of(spark, "0", "0", "0.01", "0.03"), service, warehouse, f"{tmp_path}/csv").failures
+    unasked = [(1, WEST, "page", offset, "unasked", 0, None) for offset in (0, 50)]
+    assert_same_rows(failures, [*unasked, (1, MIDDLE, "count", None, "unpageable", 1, 200)])
+
+
+def test_lines_are_written_exactly_as_they_came(spark, tmp_path):
+    # Malformed on purpose.
+    lines = ['"a""b",c', "#1,2", " x, ", '"open', "back\\slash", "\0é", '""']
+    write_csv_lines(
+        small_table(spark, [(line,) for line in lines], "line string").coalesce(1), str(tmp_path), '"a.b",`c`'
+    )
+    assert [file.read_text().split("\n") for file in tmp_path.glob("*.csv")] == [['"a.b",`c`', *lines, ""]]
