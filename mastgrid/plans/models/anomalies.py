@@ -9,10 +9,10 @@ two, because a change that the neighbours share, or a difference that was always
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastgrid.functions.webmap import is_square, quadkey_tile
+from mastgrid.functions.webmap import is_square, map_tile, quadkey_tile
 from mastgrid.operators.feeds import standing_rows
 from mastgrid.operators.skew import with_summary
-from mastgrid.operators.tiles import spread_to_squares
+from mastgrid.operators.tiles import spread_to_squares, with_polygon_geometry
 from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables
 
@@ -31,27 +31,35 @@ _MIN_DEVIATION = 0.05
 
 
 def score_anomalies(tiles: DataFrame, history: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """A ``score`` in standard deviations for each tile with a square, and the ``measure`` that caused it.
+    """A ``score`` in standard deviations for every tile, and the ``measure`` that caused it.
 
-    ``history_z`` and ``neighbour_z`` are that measure's signed deviations. The score is null if there is
-    nothing to compare with, and a tile is ``doubtful`` if its score exceeds the threshold.
+    ``history_z`` and ``neighbour_z`` are that measure's signed deviations. A tile without a valid quadkey is
+    placed by its centroid. The score is null if there is nothing to compare with, and ``unscored`` then says why.
+    A tile is ``doubtful`` if its score exceeds the threshold, or if it has no place at all.
     """
-    past = _logs(standing_rows(history, "avg_d_kbps", "avg_u_kbps", "avg_lat_ms", "tests", "devices"))
+    standing = standing_rows(history, "avg_d_kbps", "avg_u_kbps", "avg_lat_ms", "tests", "devices")
+    past = _logs(standing.where(is_square()).withColumns(quadkey_tile()))
 
     def expectations(current: DataFrame) -> DataFrame:
-        squares = current.groupBy("x", "y").agg(*(F.avg(name).alias(name) for name in _MEASURES))
+        squares = current.where("x IS NOT NULL").groupBy("x", "y").agg(*(F.avg(name).alias(name) for name in _MEASURES))
         around = spread_to_squares(squares, 1, 1).where("dx != 0 OR dy != 0")
         # Both medians are over small groups: one row per quarter, or at most eight neighbours.
         return _medians(past, "history").join(_medians(around, "neighbours"), ["x", "y"], "full")
 
-    compared = with_summary(_logs(tiles, "tile_id", "quadkey"), ["x", "y"], expectations, "left")
+    compared = with_summary(_logs(_in_squares(tiles), "tile_id", "quadkey"), ["x", "y"], expectations, "left")
     differences = {f"{name}_vs_{basis}": F.expr(f"{name} - {basis}.{name}") for name in _MEASURES for basis in _BASES}
-    gaps = materialize(compared.withColumns(differences).select("tile_id", "quadkey", *differences))
+    gaps = materialize(compared.withColumns(differences).select("tile_id", "quadkey", "x", *differences))
 
     quartiles = gaps.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000) for name in differences)).first()
     deviations = gaps.withColumns({name: _robust_z(name, found) for name, found in zip(differences, quartiles)})
     worst = deviations.withColumn("worst", F.greatest(*map(_surprise, _MEASURES)))
-    return worst.selectExpr("tile_id", "quadkey", "worst.*", f"coalesce(worst.score > {threshold}, false) AS doubtful")
+    return worst.selectExpr(
+        "tile_id",
+        "quadkey",
+        "worst.*",
+        f"coalesce(worst.score > {threshold}, x IS NULL) AS doubtful",
+        "CASE WHEN x IS NULL THEN 'no place' WHEN worst IS NULL THEN 'nothing to compare with' END AS unscored",
+    )
 
 
 def tile_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +67,18 @@ def tile_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_anomalies(*read_tables(spark, data_dir, "speed_tiles", "speed_history"))
 
 
+def _in_squares(tiles: DataFrame) -> DataFrame:
+    """Add each tile's square ``x``, ``y``: by its quadkey, else by its centroid, else null."""
+    unnamed = with_polygon_geometry(tiles.withColumn("tile", F.when(is_square(), None).otherwise(F.col("tile"))))
+    named, centred = quadkey_tile(), map_tile(lat="geom.centroid_y", lon="geom.centroid_x")
+    return unnamed.withColumns(
+        {axis: F.when(is_square(), named[axis]).when(F.isnotnull("geom"), centred[axis]) for axis in "xy"}
+    )
+
+
 def _logs(releases: DataFrame, *kept: str) -> DataFrame:
     logs = (f"log1p({source}) AS {name}" for name, source in _MEASURES.items())
-    return releases.where(is_square()).withColumns(quadkey_tile()).selectExpr(*kept, "x", "y", *logs)
+    return releases.selectExpr(*kept, "x", "y", *logs)
 
 
 def _medians(logs: DataFrame, basis: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A forecast starts from the square's mean ln(speed) so far. A linear model corrects that for growth since
 those measurements, for the most recent of them, and for how the square differs from its town. The model
-learns from the quarters before the target, each forecast from its own past.
+learns from all quarters before the target, each forecast from its own past.
 """
 
 import datetime
@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastgrid.functions.webmap import clamp
@@ -23,7 +23,6 @@ from mastgrid.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 _INPUTS = ["years_since", "last_deviation", "town_gap", "town_gap_per_quarter", "town_deviation"]
-_TRAINING_QUARTERS = 3
 _TOWN_ZOOM = 10
 _RIDGE = 5.0
 _MAX_CORRECTION = 3.0
@@ -41,8 +40,7 @@ def forecast_speeds(history: DataFrame) -> Forecast:
     """``forecast_kbps`` for the latest quarter, for each square measured before it."""
     usable = standing_rows(history, "avg_d_kbps").where(F.col("avg_d_kbps") > 0)
     measured, quarters = materialize_observed(usable, F.collect_set("quarter_start"))
-    quarters = sorted(quarters, reverse=True)[: _TRAINING_QUARTERS + 1]
-    is_target = F.col("cutoff") == F.lit(quarters[0] if quarters else None)
+    is_target = F.col("cutoff") == F.lit(max(quarters, default=None))
 
     cases = _cases(measured, quarters)
     model = fit_linear(cases.where(~is_target), "correction", _INPUTS, _RIDGE)
@@ -63,16 +61,21 @@ def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cases(measured: DataFrame, cutoffs: Sequence[datetime.date]) -> DataFrame:
     """One row per square and ``cutoff``: inputs from earlier quarters only, and that quarter's outcome."""
-    past = "FILTER (WHERE quarter_start < cutoff)"
+    by_quarter = measured.groupBy("quadkey").agg(
+        F.map_from_entries(F.collect_list(F.struct("quarter_start", "avg_d_kbps"))).alias("speeds")
+    )
+    cutoff = F.explode(F.lit(list(cutoffs)).cast("array<date>"))
+    past = Window.partitionBy("quadkey").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    measured_on = F.when(F.isnotnull("actual_kbps"), F.unix_date("cutoff"))
     squares = (
-        measured.withColumn("cutoff", F.explode(F.lit(list(cutoffs)).cast("array<date>")))
-        .groupBy("quadkey", "cutoff")
-        .agg(
-            F.expr(f"count(*) {past} AS quarters"),
-            F.expr(f"avg(ln(avg_d_kbps)) {past} AS level"),
-            F.expr(f"avg(date_diff(cutoff, quarter_start) / 365) {past} AS years_since"),
-            F.expr(f"max_by(avg_d_kbps, quarter_start) {past} AS last_kbps"),
-            F.expr("max(avg_d_kbps) FILTER (WHERE quarter_start = cutoff) AS actual_kbps"),
+        by_quarter.withColumn("cutoff", cutoff)
+        .select("quadkey", "cutoff", F.try_element_at("speeds", "cutoff").alias("actual_kbps"))
+        .select(
+            "*",
+            F.count("actual_kbps").over(past).alias("quarters"),
+            F.avg(F.ln("actual_kbps")).over(past).alias("level"),
+            ((F.unix_date("cutoff") - F.avg(measured_on).over(past)) / 365).alias("years_since"),
+            F.last("actual_kbps", ignorenulls=True).over(past).alias("last_kbps"),
         )
         .where("quarters > 0")
         .selectExpr("*", "ln(last_kbps) - level AS last_deviation", f"left(quadkey, {_TOWN_ZOOM}) AS town")

@@ -15,10 +15,6 @@ from mastgrid.sources.warehouse import Warehouse
 # The four parts of a profile, and the measures whose standardised logarithms they are.
 _PROFILE = {"download": "avg_d_kbps", "upload": "avg_u_kbps", "latency": "avg_lat_ms", "usage": "tests"}
 
-# k-means iterates over grid cells of this side, in standard deviations, instead of over all tiles.
-_CELL_SIDE = 0.25
-_MIN_CELLS_PER_SEGMENT = 20
-
 
 class Segmentation(NamedTuple):
     """Each tile's ``segment`` and ``distance`` from its mean, and each segment's size and mean profile."""
@@ -67,19 +63,12 @@ def _profiles(tiles: DataFrame) -> DataFrame:
 
 
 def _fit_centres(profiles: DataFrame, count: int) -> list[list[float]]:
-    def summarize(*keys: Column | str) -> tuple[DataFrame, int]:
-        centre = F.array(*(F.avg(part) for part in _PROFILE)).alias("centre")
-        cells = profiles.groupBy(*keys).agg(centre, F.count("*").alias("weight"))
-        return materialize_counted(cells.select("centre", "weight"))
-
-    points, size = summarize(*(F.floor(F.col(part) / _CELL_SIDE) for part in _PROFILE))
-    seeding_steps = 2
-    if size < count * _MIN_CELLS_PER_SEGMENT:
-        # Few and uneven points need more seeding steps to yield enough distinct centres.
-        (points, size), seeding_steps = summarize(*_PROFILE), 2 * count
+    distinct = profiles.groupBy(*_PROFILE).agg(F.count("*").alias("weight"))
+    points, size = materialize_counted(distinct.select(F.array(*_PROFILE).alias("centre"), "weight"))
     if size <= count:
         return [row.centre for row in points.take(count)]
-    learner = KMeans(k=count, seed=0, initSteps=seeding_steps, maxIter=40, tol=0.005, weightCol="weight")
+    # An outlier can take up a whole seeding step, so there are enough steps to yield distinct centres anyway.
+    learner = KMeans(k=count, seed=0, initSteps=2 * count, maxIter=40, tol=0.005, weightCol="weight")
     model = learner.fit(points.select(array_to_vector("centre").alias("features"), "weight"))
     return [centre.tolist() for centre in model.clusterCenters()]
 

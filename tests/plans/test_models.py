@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mastgrid.functions.webmap import is_square
+from mastgrid.plans.models import forecast
 from mastgrid.plans.models.anomalies import score_anomalies, tile_anomaly_scores
 from mastgrid.plans.models.forecast import forecast_speeds, next_quarter_forecast
 from mastgrid.plans.models.segments import segment_tiles, tile_service_segments
@@ -67,6 +69,16 @@ def test_every_square_with_a_past_gets_a_forecast(spark, awkward_data):
     assert all(0 < row.forecast_kbps < math.inf for row in found.collect())
 
 
+def test_the_forecast_learns_from_every_quarter_that_has_a_past(spark, monkeypatch):
+    quarters = [date(year, month, 1) for year in (2021, 2022, 2023) for month in (1, 4, 7, 10)]
+    trained_on = []
+    monkeypatch.setattr(forecast, "fit_linear", lambda cases, *_: trained_on.extend(cases.collect()))
+    forecast_speeds(
+        table(spark, "speed_history", ({"quadkey": "0", "quarter_start": q, "avg_d_kbps": 9} for q in quarters))
+    )
+    assert sorted((row.quarters, row.cutoff) for row in trained_on) == list(enumerate(quarters))[1:-1]
+
+
 def test_with_nothing_to_learn_from_the_forecast_is_the_past_speed(spark):
     rows = [{"quadkey": "0", "quarter_start": date(2023, month, 1), "avg_d_kbps": 100 * month} for month in (1, 4)]
     assert_same_rows(forecast_speeds(table(spark, "speed_history", rows)).squares, [("0", 100, 400, 100.0)])
@@ -133,11 +145,16 @@ def test_a_change_that_a_whole_country_shares_is_no_anomaly(spark, medium_data):
     assert np.mean([row.doubtful for row in scores]) < 0.1
 
 
-def test_every_tile_with_a_square_is_scored_or_has_nothing_to_compare_with(spark, awkward_data):
+def test_every_tile_is_scored_or_says_why_not(spark, awkward_data):
     scores = tile_anomaly_scores(spark, awkward_data)
-    assert_matches_sql(scores.select("tile_id"), awkward_data, f"SELECT tile_id FROM speed_tiles WHERE {IS_SQUARE}")
+    sql = f"""WITH {SHAPED_TILES}
+              SELECT tile_id,
+                     NOT coalesce({IS_SQUARE}, false) AND tile_id NOT IN (SELECT tile_id FROM shaped_tiles) AS lost
+              FROM speed_tiles"""
+    assert_matches_sql(scores.selectExpr("tile_id", "unscored <=> 'no place' AS lost"), awkward_data, sql)
     rows = scores.collect()
-    assert {row.quadkey for row in rows if row.score is None} == {"0" * 16, "3" * 16}
+    assert {row.quadkey for row in scores.where(is_square()).collect() if row.score is None} == {"0" * 16, "3" * 16}
+    assert all((row.score is None) == (row.unscored is not None) for row in rows)
     assert all(0 <= row.score < math.inf for row in rows if row.score is not None)
 
 
