@@ -1,7 +1,8 @@
 """Publishing speeds, towers and districts as a vector tileset for static hosting.
 
-No row is left out to keep tiles small. Instead, speed tiles are averaged into coarser squares at low zooms
-and towers are counted per screen pixel, so the size of a tile is bounded by its resolution.
+No row is left out to keep tiles small. Instead, speed tiles are averaged into coarser squares at low zooms, and
+towers are counted per screen pixel. A shape that covers less than a pixel is drawn as the pixel of its centroid,
+together with the other such shapes there.
 """
 
 import json
@@ -9,14 +10,14 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.measures import positive, total
 from mastgrid.functions.radio import BROADBAND
-from mastgrid.functions.tile_units import EXTENT, PIXEL, tile_units, tiles_between
-from mastgrid.functions.webmap import SQUARE_ZOOM, map_tile
-from mastgrid.operators.tile_cutting import cut_polygons
+from mastgrid.functions.tile_units import EXTENT, PIXEL, map_bounds, tile_units, tiles_between
+from mastgrid.functions.webmap import SQUARE_ZOOM, clamp, map_tile
+from mastgrid.operators.tile_cutting import cut_outlines, outlines_by_zoom
 from mastgrid.operators.tiles import shaped_tiles
 from mastgrid.operators.towers import label_counts, located_towers
 from mastgrid.plans.districts import district_shapes
@@ -24,23 +25,27 @@ from mastgrid.plans.maps import cut_pyramid
 from mastgrid.scratch import materialize, new_folder
 from mastgrid.sources import files
 from mastgrid.sources.tables import read_tables
-from mastgrid.sources.vector_tiles import FEATURE, write_tiles
+from mastgrid.sources.vector_tiles import as_features, point_commands, polygon_commands, rectangle_commands, write_tiles
 
 ZOOMS = range(0, 13)
 
-# Each layer's properties, with their TileJSON types.
+# Each layer's properties, with their TileJSON types. A feature that stands for several rows counts them, and has
+# the id of the first.
 _FIELDS = {
-    "speed": {"tiles": "Number", "tests": "Number", "download_kbps": "Number", "upload_kbps": "Number"},
-    "towers": {"towers_all": "Number", "towers_lte": "Number", "towers_5g": "Number"},
-    "districts": {"district_id": "Number", "district_name": "String"},
+    "speed": dict.fromkeys(["tile_id", "tiles", "tests", "download_kbps", "upload_kbps"], "Number"),
+    "towers": dict.fromkeys(["towers_all", "towers_lte", "towers_5g"], "Number"),
+    "districts": {"district_id": "Number", "district_name": "String", "districts": "Number"},
 }
 
 # Overview squares are this many zooms finer than their map tile, and screen pixels this many.
 _SQUARE_DEPTH = 6
 _PIXEL_DEPTH = 8
+_DEEPEST_ZOOM = 30
+
+# Rows of map tiles, and the commands that draw each.
+_Drawn = tuple[DataFrame, Column]
 
 _SPEEDS = {"download": "avg_d_kbps", "upload": "avg_u_kbps"}
-_RECTANGLE_PATHS = "array(array(x_min, y_min, x_max, y_min, x_max, y_max, x_min, y_max)) AS paths"
 
 
 def publish_tileset(
@@ -69,40 +74,49 @@ def speed_features(tiles: DataFrame, zooms: Sequence[int]) -> DataFrame:
     parts = {"tiles": F.count("*"), "tests": total(positive("tests"))}
     for name, source in _SPEEDS.items():
         parts |= {f"{name}_sum": F.sum(source), f"{name}_count": F.count(source)}
-    merged = tiles.groupBy("tile").agg(*(part.alias(name) for name, part in parts.items()))
+    first_id, sums = F.min("tile_id").alias("tile_id"), [F.sum(name).alias(name) for name in parts]
+    merged = tiles.groupBy("tile").agg(first_id, *(part.alias(name) for name, part in parts.items()))
     shapes = materialize(shaped_tiles(merged).drop("tile"))
 
+    # Rectangles that are on the map and a pixel across at every close zoom, as nearly all are, take a short cut.
     close = [zoom for zoom in zooms if zoom + _SQUARE_DEPTH >= SQUARE_ZOOM]
-    side = EXTENT >> _SQUARE_DEPTH
-    squares = _sums_per_cell(shapes, list(parts), sorted(set(zooms) - set(close)), _SQUARE_DEPTH).selectExpr(
-        "*",
-        *(f"shiftright(cell_{axis}, {_SQUARE_DEPTH}) AS {axis}" for axis in "xy"),
-        *(f"pmod(cell_{axis}, {1 << _SQUARE_DEPTH}) * {side} AS {axis}_min" for axis in "xy"),
-        *(f"{axis}_min + {side} AS {axis}_max" for axis in "xy"),
-    )
-    drawn = (
-        squares.selectExpr("*", _RECTANGLE_PATHS),
-        cut_pyramid(shapes.where("geom.is_rectangle"), close).selectExpr("*", _RECTANGLE_PATHS),
-        cut_polygons(shapes.where("NOT geom.is_rectangle"), close),
-    )
+    sides = {side: clamp(share, 0, 1) for side, share in map_bounds().items()}
+    narrowest = F.least(sides["east"] - sides["west"], sides["south"] - sides["north"])
+    is_plain = F.col("geom.is_rectangle") & (narrowest * (EXTENT << min(close, default=0)) >= PIXEL)
+    outlines = materialize(outlines_by_zoom(shapes.where(~is_plain), close))
+    squares = _per_cell(shapes, [first_id, *sums], sorted(set(zooms) - set(close)), _SQUARE_DEPTH)
+    drawn = [
+        _as_cells(squares, _SQUARE_DEPTH),
+        (
+            cut_pyramid(shapes.where(is_plain), close),
+            rectangle_commands("x_min", "y_min", "x_max - x_min", "y_max - y_min"),
+        ),
+        *_as_shapes_or_pixels(outlines, [first_id, *sums]),
+    ]
     means = {f"{name}_kbps": F.expr(f"bigint(rint(try_divide({name}_sum, {name}_count)))") for name in _SPEEDS}
-    return reduce(DataFrame.union, (_as_features(rows.withColumns(means), "speed") for rows in drawn))
+    return _features("speed", [(rows.withColumns(means), commands) for rows, commands in drawn])
 
 
 def tower_features(towers: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """The tower layer: one point per screen pixel with the towers there."""
     counts = {name: test.cast("bigint") for name, test in label_counts(*BROADBAND).items()}
-    points = _sums_per_cell(located_towers(towers).withColumns(counts), list(counts), zooms, _PIXEL_DEPTH)
+    sums = [F.sum(name).alias(name) for name in counts]
+    points = _per_cell(located_towers(towers).withColumns(counts), sums, zooms, _PIXEL_DEPTH)
     for axis in "xy":
         points = points.withColumn(f"at_{axis}", F.expr(f"cell_{axis} * {PIXEL}L + {PIXEL // 2}"))
         points = points.withColumn(axis, tiles_between(f"at_{axis}", f"at_{axis}"))
-    paths = F.array(F.array(tile_units("at_x", "x"), tile_units("at_y", "y")))
-    return _as_features(points.withColumn("paths", paths), "towers")
+        points = points.withColumn(f"at_{axis}", tile_units(f"at_{axis}", axis))
+    return _features("towers", [(points, point_commands("at_x", "at_y"))])
 
 
 def district_features(districts: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """The district layer: named boundaries with their holes."""
-    return _as_features(cut_polygons(district_shapes(districts, "district_name"), zooms), "districts")
+    shapes = shaped_tiles(district_shapes(districts, "district_name")).withColumn("districts", F.lit(1))
+    first = F.min(F.struct("district_id", "district_name"))
+    together = [
+        *(first[name].alias(name) for name in ("district_id", "district_name")), F.count("*").alias("districts")
+    ]
+    return _features("districts", _as_shapes_or_pixels(materialize(outlines_by_zoom(shapes, zooms)), together))
 
 
 def vector_tileset_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,20 +125,33 @@ def vector_tileset_publish(spark: SparkSession, data_dir: str, output_dir: str |
     return publish_tileset(*tables, output_dir or new_folder(spark, "tileset"))
 
 
-def _sums_per_cell(points: DataFrame, parts: list[str], zooms: Sequence[int], depth: int) -> DataFrame:
-    """For each ``zoom``, the sums of the parts per map tile ``cell_x``, ``cell_y`` that is ``depth`` finer."""
-    finest = max(zooms, default=0)
-    sums = [F.sum(name).alias(name) for name in parts]
-    return (
-        points.withColumns(map_tile(finest + depth))
-        .groupBy("x", "y")
-        .agg(*sums)
-        .withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<int>")))
-        .groupBy("zoom", *(F.expr(f"shiftright({axis}, {finest} - zoom) AS cell_{axis}") for axis in "xy"))
-        .agg(*sums)
-    )
+def _per_cell(points: DataFrame, totals: list[Column], zooms: Sequence[int], depth: int) -> DataFrame:
+    """For each ``zoom``, the totals per map tile ``cell_x``, ``cell_y`` that is ``depth`` finer.
+
+    The totals are taken twice, first for the finest zoom, so they must be sums or minimums.
+    """
+    finest = max(zooms, default=0) + depth
+    cells = points.withColumns(map_tile(finest)).groupBy("x", "y").agg(*totals)
+    return _coarsened(cells.withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<int>"))), totals, finest, depth)
+
+
+def _coarsened(cells: DataFrame, totals: list[Column], cell_zoom: int, depth: int) -> DataFrame:
+    coarser = (F.expr(f"shiftright({axis}, {cell_zoom - depth} - zoom) AS cell_{axis}") for axis in "xy")
+    return cells.groupBy("zoom", *coarser).agg(*totals)
+
+
+def _as_cells(cells: DataFrame, depth: int) -> _Drawn:
+    side = EXTENT >> depth
+    placed = cells.withColumns({axis: F.shiftright(f"cell_{axis}", depth) for axis in "xy"})
+    left, top = (f"pmod(cell_{axis}, {1 << depth}) * {side}" for axis in "xy")
+    return placed, rectangle_commands(left, top, str(side), str(side))
+
+
+def _as_shapes_or_pixels(outlines: DataFrame, totals: list[Column]) -> list[_Drawn]:
+    tiny = outlines.where("rings IS NULL").withColumns(map_tile(_DEEPEST_ZOOM))
+    pixels = _coarsened(tiny, totals, _DEEPEST_ZOOM, _PIXEL_DEPTH)
+    return [(cut_outlines(outlines), polygon_commands("rings")), _as_cells(pixels, _PIXEL_DEPTH)]
 
 
-def _as_features(rows: DataFrame, layer: str) -> DataFrame:
-    described = rows.withColumns({"layer": F.lit(layer), "properties": F.to_json(F.struct(*_FIELDS[layer]))})
-    return described.select(*FEATURE)
+def _features(layer: str, drawn: list[_Drawn]) -> DataFrame:
+    return reduce(DataFrame.union, (as_features(rows, layer, commands, _FIELDS[layer]) for rows, commands in drawn))

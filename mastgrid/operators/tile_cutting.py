@@ -1,99 +1,114 @@
-"""Cutting polygons of any shape into vector-tile paths, simplified for each zoom."""
+"""Cutting polygons of any shape into the rings of vector tiles, simplified for each zoom.
 
-from collections.abc import Iterator, Sequence
+Rings are arrays of ``struct<x, y>`` without the closing corner. All steps are array expressions, and a polygon is
+spread over the cluster column by column before it is cut into single map tiles.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastgrid.functions.binding import computed_once, let
 from mastgrid.functions.geometry import rings_of
-from mastgrid.functions.tile_units import BUFFER, EXTENT, PIXEL, map_bounds
+from mastgrid.functions.tile_units import BUFFER, EXTENT, PIXEL, tiles_between
 from mastgrid.functions.webmap import clamp, mercator_x, mercator_y
+from mastgrid.operators.skew import fan_out
 
+# A corner is dropped if it is this near to the line between its neighbours. Each round may halve a ring.
 _TOLERANCE = PIXEL / 4
-_CUTS = pa.list_(pa.struct({"x": pa.int32(), "y": pa.int32(), "paths": pa.list_(pa.list_(pa.int32()))}))
+_THINNING_ROUNDS = 12
+_FEW_CORNERS = 6
 
 
-def cut_polygons(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """Replace each polygon ``geom`` by its ``paths`` in every map tile ``zoom``, ``x``, ``y`` that shows it.
+def outlines_by_zoom(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Replace each polygon ``geom`` by a row per ``zoom`` with its simplified ``rings`` in that zoom's world units.
 
-    Corners that move the outline by under a quarter of a pixel are dropped, and a polygon smaller than a
-    pixel is not drawn at that zoom.
+    The rings are null where the polygon covers less than a pixel of the map, so the caller must draw it as one.
     """
 
     def on_map(vertex: Column) -> Column:
-        return F.array(mercator_x(clamp(vertex["x"], -360, 360)), mercator_y(clamp(vertex["y"], -90, 90)))
-
-    @F.arrow_udf("array<struct<x: int, y: int, paths: array<array<int>>>>")
-    def cut(polygons: pa.Array, levels: pa.Array) -> pa.Array:
-        return pa.array([list(_cut(*row)) for row in zip(polygons.to_pylist(), levels.to_pylist())], _CUTS)
-
-    kept = [name for name in shapes.columns if name != "geom"]
-    bounds = map_bounds()
-    projected = shapes.select(
-        *kept,
-        F.transform(rings_of("geom"), lambda ring: F.flatten(F.transform(ring, on_map))).alias("rings"),
-        F.greatest(bounds["east"] - bounds["west"], bounds["south"] - bounds["north"]).alias("extent"),
+        shares = mercator_x(clamp(vertex["x"], -180, 180)), mercator_y(clamp(vertex["y"], -90, 90))
+        return F.struct(*(clamp(share, 0, 1).alias(axis) for axis, share in zip("xy", shares)))
+
+    scaled = f"transform(ring, p -> {_corner(*(f'p.{axis} * shiftleft({EXTENT}L, zoom)' for axis in 'xy'))})"
+    thinned = f"transform(rings, ring -> {_thinned(scaled)})"
+    visible = let("thinned", thinned, f"IF({_twice_the_net_area('thinned')} >= {2 * PIXEL**2}, thinned, NULL)")
+    return (
+        shapes.withColumn("rings", F.transform(rings_of("geom"), lambda ring: F.transform(ring, on_map)))
+        .drop("geom")
+        .withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<int>")))
+        .withColumn("rings", computed_once(F.expr(visible)))
+    )
+
+
+def cut_outlines(outlines: DataFrame) -> DataFrame:
+    """Cut :func:`outlines_by_zoom` into map tiles ``x``, ``y``, with ``rings`` in whole units of the tile.
+
+    The outer ring comes first and has a positive area, and holes have a negative one, as the format demands.
+    """
+    strips = _sliced(outlines.where("rings IS NOT NULL"), "x")
+    pieces = _sliced(fan_out(strips, "zoom", "x", F.xxhash64("rings")), "y")
+
+    rounded = f"transform(ring, p -> {_corner(*(f'floor(p.{axis} + 0.5D) - {axis} * {EXTENT}L' for axis in 'xy'))})"
+    distinct = let("whole", rounded, f"filter(whole, (p, i) -> p != {_neighbour('whole', -1)})")
+    turned = f"IF(({_twice_the_area('ring')} > 0) = (ring_no = 0), ring, reverse(ring))"
+    with_area = f"filter(rings, ring -> {_twice_the_area('ring')} != 0)"
+    return (
+        pieces.withColumn("rings", computed_once(F.expr(f"transform(rings, ring -> {distinct})")))
+        .where(f"{_twice_the_net_area('rings')} > 0")
+        .withColumn("rings", F.expr(f"transform({with_area}, (ring, ring_no) -> {turned})"))
     )
-    per_zoom = projected.withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<int>")))
-    visible = per_zoom.where(f"extent * shiftleft({EXTENT}L, zoom) >= {PIXEL}")
-    return visible.select(*kept, "zoom", F.inline(cut("rings", "zoom")))
-
-
-def _cut(flat_rings: list[list[float]], zoom: int) -> Iterator[dict]:
-    rings = [_simplified(np.reshape(ring, (-1, 2)) * (EXTENT << zoom)) for ring in flat_rings]
-    for x, strip in _slices(rings, 0, zoom):
-        for y, pieces in _slices(strip, 1, zoom):
-            outer, *holes = (np.floor(piece + 0.5).astype(np.int64) - (x * EXTENT, y * EXTENT) for piece in pieces)
-            holes = [hole for hole in holes if _twice_the_area(hole)]
-            if abs(_twice_the_area(outer)) > sum(abs(_twice_the_area(hole)) for hole in holes):
-                yield {"x": x, "y": y, "paths": [_path(outer, 1), *(_path(hole, -1) for hole in holes)]}
-
-
-def _simplified(closed_ring: np.ndarray) -> np.ndarray:
-    """The Douglas-Peucker simplification of a ring, without the closing point. All chords split at once."""
-    corners = closed_ring[:, 0] + 1j * closed_ring[:, 1]
-    keep = np.zeros(len(corners), dtype=bool)
-    keep[[0, -1]] = True
-    while True:
-        ends, chord_no = np.flatnonzero(keep), keep[:-1].cumsum() - 1
-        chords, offsets = np.diff(corners[ends])[chord_no], corners[:-1] - corners[ends][chord_no]
-        along = (offsets / np.where(chords == 0, 1, chords)).real.clip(0, 1)
-        distances = abs(offsets - along * chords)
-        farthest = (distances == np.maximum.reduceat(distances, ends[:-1])[chord_no]) & (distances > _TOLERANCE)
-        if not farthest.any():
-            return closed_ring[ends[:-1]]
-        keep[:-1] |= farthest
-
-
-def _slices(rings: list[np.ndarray], axis: int, zoom: int) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The rings clipped to each column (axis 0) or row (axis 1) of map tiles that the outer ring reaches."""
-    if len(rings[0]) > 2:
-        first = max(int((rings[0][:, axis].min() - BUFFER) // EXTENT), 0)
-        last = min(int((rings[0][:, axis].max() + BUFFER) // EXTENT), (1 << zoom) - 1)
-        for tile in range(first, last + 1):
-            low, high = tile * EXTENT - BUFFER, (tile + 1) * EXTENT + BUFFER
-            yield tile, [_clipped(_clipped(ring, axis, low, 1), axis, high, -1) for ring in rings]
-
-
-def _clipped(ring: np.ndarray, axis: int, limit: int, side: int) -> np.ndarray:
-    """The part of a ring on one side of a line (Sutherland-Hodgman)."""
-    depth = (ring[:, axis] - limit) * side
-    if (depth >= 0).all():
-        return ring
-    following, following_depth = np.roll(ring, -1, axis=0), np.roll(depth, -1)
-    crosses = (depth >= 0) != (following_depth >= 0)
-    crossings = ring + (following - ring) * (depth / np.where(crosses, depth - following_depth, 1))[:, None]
-    return np.stack([ring, crossings], axis=1)[np.column_stack([depth >= 0, crosses])]
-
-
-def _twice_the_area(ring: np.ndarray) -> int:
-    (x, y), (next_x, next_y) = ring.T, np.roll(ring, -1, axis=0).T
-    return int(x @ next_y - next_x @ y)
-
-
-def _path(ring: np.ndarray, sign: int) -> list[int]:
-    """The ring without repeated points. The format tells outer rings from holes by the sign of their area."""
-    ring = ring[(ring != np.roll(ring, 1, axis=0)).any(axis=1)]
-    return (ring if _twice_the_area(ring) * sign > 0 else ring[::-1]).ravel().tolist()
+
+
+def _corner(x: str, y: str) -> str:
+    return f"named_struct('x', {x}, 'y', {y})"
+
+
+def _neighbour(ring: str, step: int) -> str:
+    """SQL for the corner after or before corner ``i`` of a ring."""
+    return f"{ring}[pmod(i + {step}, size({ring}))]"
+
+
+def _thinned(closed_ring: str) -> str:
+    """SQL for a ring without the corners that hardly bend it. A round only drops corners that are not neighbours."""
+    along = "try_divide((p.x - a.x) * (b.x - a.x) + (p.y - a.y) * (b.y - a.y), pow(b.x - a.x, 2) + pow(b.y - a.y, 2))"
+    gap = "hypot(p.x - a.x - share * (b.x - a.x), p.y - a.y - share * (b.y - a.y))"
+    offset = let("share", f"least(greatest({along}, 0D), 1D)", gap)
+    bends = let("a", _neighbour("kept", -1), let("b", _neighbour("kept", 1), f"{offset} > {_TOLERANCE}D"))
+    one_round = f"filter(kept, (p, i) -> i = 0 OR (i + round_no) % 2 = 0 OR {bends})"
+    start = let("closed", closed_ring, "slice(closed, 1, size(closed) - 1)")
+    unless_few = f"IF(size(kept) > {_FEW_CORNERS}, {one_round}, kept)"
+    return f"aggregate(sequence(1, {_THINNING_ROUNDS}), {start}, (kept, round_no) -> {unless_few})"
+
+
+def _sliced(outlines: DataFrame, axis: str) -> DataFrame:
+    """One row for each column (``x``) or row (``y``) of map tiles that the rings reach, clipped to its buffer."""
+    spans = outlines.withColumns({f"_{end}": F.expr(f"array_{end}(rings[0].{axis})") for end in ("min", "max")})
+    low, high = f"{axis} * {EXTENT}D - {BUFFER}", f"({axis} + 1) * {EXTENT}D + {BUFFER}"
+    clipped = let("half", _clipped("ring", axis, low, ">="), _clipped("half", axis, high, "<="))
+    return (
+        spans.where("_min < _max")
+        .withColumn(axis, tiles_between("_min", "_max"))
+        .withColumn("rings", computed_once(F.expr(f"transform(rings, ring -> {clipped})")))
+        .drop("_min", "_max")
+    )
+
+
+def _clipped(ring: str, axis: str, limit: str, side: str) -> str:
+    """SQL for the part of a ring on one side of a line (Sutherland-Hodgman)."""
+    p_inside, q_inside = (f"({end}.{axis} {side} {limit})" for end in "pq")
+    share = f"({limit} - p.{axis}) / (q.{axis} - p.{axis})"
+    crossing = _corner(*(f"p.{part} + (q.{part} - p.{part}) * {share}" for part in "xy"))
+    step = f"array(IF({p_inside}, p, NULL), IF({p_inside} != {q_inside}, {crossing}, NULL))"
+    return f"array_compact(flatten(transform({ring}, (p, i) -> {let('q', _neighbour(ring, 1), step)})))"
+
+
+def _twice_the_area(ring: str) -> str:
+    wedge = f"(p.x - {ring}[0].x) * ({_neighbour(ring, 1)}.y - {_neighbour(ring, -1)}.y)"
+    return f"aggregate(transform({ring}, (p, i) -> {wedge}), 0D, (total, wedge) -> total + wedge)"
+
+
+def _twice_the_net_area(rings: str) -> str:
+    areas = f"transform({rings}, (part, part_no) -> IF(part_no = 0, 1, -1) * abs({_twice_the_area('part')}))"
+    return f"aggregate({areas}, 0D, (net, area) -> net + area)"

@@ -1,36 +1,68 @@
 """A sink for binary vector tiles (version 2 of the open MVT format) in ``zoom/x/y.pbf`` folders.
 
-Features are rows of ``zoom``, ``x``, ``y``, ``layer``, ``paths`` and ``properties``. ``paths`` holds one
-flat list of x, y tile units per ring, or a single pair for a point; ``properties`` is a JSON object.
+Spark works out each feature's drawing commands and typed properties as columns. The tasks then pack whole batches
+of those numbers into the format's bytes, and write one file per map tile.
 """
 
-import json
-import struct
-from collections.abc import Iterable, Iterator
-from functools import cache
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mastgrid.functions.binding import let
 from mastgrid.functions.tile_units import EXTENT
 from mastgrid.sources import files
 
-FEATURE = ["zoom", "x", "y", "layer", "paths", "properties"]
 INDEX = "zoom int, x int, y int, layers array<string>, features bigint, bytes bigint"
 
-# Field numbers, geometry types and drawing commands of the format.
+_TILE = ["zoom", "x", "y"]
+
+# Field numbers, geometry types and drawing commands of the format. A command holds its repeats above three bits.
 _TILE_LAYER = 3
 _LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
 _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 2, 3, 4
-_VALUE_STRING, _VALUE_DOUBLE, _VALUE_SIGNED = 1, 3, 6
+_VALUE_STRING, _VALUE_SIGNED = 1, 6
 _POINT, _POLYGON = 1, 3
-_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
+_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1 | 1 << 3, 2, 7 | 1 << 3
+
+
+def point_commands(x: str, y: str) -> Column:
+    """The commands that draw a point given in tile units."""
+    return F.expr(f"array({_MOVE_TO}L, {_zigzag(x)}, {_zigzag(y)})")
+
+
+def rectangle_commands(left: str, top: str, width: str, height: str) -> Column:
+    """The commands that draw a rectangle given in tile units."""
+    start = ", ".join(map(_zigzag, (left, top)))
+    sides = ", ".join(map(_zigzag, (width, "0", "0", height, f"-({width})", "0")))
+    return F.expr(f"array({_MOVE_TO}L, {start}, {_LINE_TO | 3 << 3}L, {sides}, {_CLOSE_PATH}L)")
+
+
+def polygon_commands(rings: str) -> Column:
+    """The commands that draw open rings of whole ``x``, ``y`` tile units. Each step starts where the last ended."""
+    pen = f"""CASE WHEN i > 0 THEN ring[i - 1] WHEN ring_no > 0 THEN element_at({rings}[ring_no - 1], -1)
+                   ELSE named_struct('x', 0L, 'y', 0L) END"""
+    step = f"{_zigzag('p.x - pen.x')}, {_zigzag('p.y - pen.y')}"
+    drawn = let("pen", pen, f"IF(i = 0, array({_MOVE_TO}L, {step}, {_LINE_TO} + 8L * (size(ring) - 1)), array({step}))")
+    ring = f"array_append(flatten(transform(ring, (p, i) -> {drawn})), {_CLOSE_PATH}L)"
+    return F.expr(f"flatten(transform({rings}, (ring, ring_no) -> {ring}))")
+
+
+def as_features(rows: DataFrame, layer: str, commands: Column, properties: Sequence[str]) -> DataFrame:
+    """Rows of a map tile as the features that :func:`write_tiles` takes. Properties are text or whole numbers."""
+    kinds = dict(rows.dtypes)
+    typed = (
+        f"struct('{name}' AS key, bigint(NULL) AS number, {name} AS text)"
+        if kinds[name] == "string"
+        else f"struct('{name}' AS key, {_zigzag(name)} AS number, string(NULL) AS text)"
+        for name in properties
+    )
+    present = F.expr(f"filter(array({', '.join(typed)}), p -> p.number IS NOT NULL OR p.text IS NOT NULL)")
+    return rows.select(*_TILE, F.lit(layer).alias("layer"), commands.alias("commands"), present.alias("properties"))
 
 
 def write_tiles(features: DataFrame, folder: str) -> DataFrame:
@@ -39,90 +71,118 @@ def write_tiles(features: DataFrame, folder: str) -> DataFrame:
     The tasks write the files themselves. A repeated task writes the same bytes to the same names.
     """
     spark = features.sparkSession
-    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
-    index_row = pa.struct(to_arrow_schema(StructType.fromDDL(INDEX)))
+    uri = files.task_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        rows = chain.from_iterable(map(_rows, batches))
-        index = []
-        for (zoom, x, y), members in groupby(rows, itemgetter(0, 1, 2)):
-            layers = {name: [row[4:] for row in layer] for name, layer in groupby(members, itemgetter(3))}
-            content = b"".join(_block(_TILE_LAYER, _layer(*layer)) for layer in layers.items())
-            system.create_dir(f"{root}/{zoom}/{x}")
-            with system.open_output_stream(f"{root}/{zoom}/{x}/{y}.pbf") as file:
-                file.write(content)
-            index.append((zoom, x, y, list(layers), sum(map(len, layers.values())), len(content)))
-        yield pa.RecordBatch.from_struct_array(pa.array(index, index_row))
-
-    ordered = features.select(*FEATURE).repartition("zoom", "x", "y").sortWithinPartitions(*FEATURE)
+        for batch in _whole_tiles(batches):
+            index, contents = _packed_tiles(batch)
+            for tile, content in zip(index.select(_TILE).to_pylist(), contents):
+                column = f"{root}/{tile['zoom']}/{tile['x']}"
+                system.create_dir(column)
+                with system.open_output_stream(f"{column}/{tile['y']}.pbf") as file:
+                    file.write(content.as_buffer())
+            yield index
+
+    ordered = features.repartition(*_TILE).sortWithinPartitions(*features.columns)
     ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The batch as tuples, without making an Arrow scalar of every number on the way."""
+def _zigzag(number: str) -> str:
+    return f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted features, in batches that end where a map tile ends."""
+    held = []
+    for batch in batches:
+        if last := _runs(batch, _TILE)[-2]:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _packed_tiles(features: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Array]:
+    """The index rows and the bytes of the map tiles in a batch."""
+    tiles, layers = _runs(features, _TILE), _runs(features, [*_TILE, "layer"])
+    names, layers_of_tile = features["layer"].take(layers[:-1]), np.searchsorted(layers, tiles)
+
+    keys, numbers, texts = features["properties"].flatten().flatten()
+    by_feature = _offsets(features["properties"])
+    values = pc.coalesce(_block(_VALUE_STRING, texts), _field(_VALUE_SIGNED, numbers.fill_null(0).to_numpy()))
+    key_numbers, key_tables = _numbered(keys, by_feature[layers], _LAYER_KEY)
+    value_numbers, value_tables = _numbered(values, by_feature[layers], _LAYER_VALUE)
+
+    commands = _offsets(features["commands"])
+    bodies = _joined(
+        _block(_FEATURE_TAGS, _gathered(_joined(key_numbers, value_numbers), by_feature)),
+        _field(_FEATURE_TYPE, np.where(np.diff(commands) == 3, _POINT, _POLYGON)),
+        _block(_FEATURE_GEOMETRY, _gathered(_varints(features["commands"].flatten().to_numpy()), commands)),
+    )
+    packed = _joined(
+        _field(_LAYER_VERSION, [2])[0],
+        _block(_LAYER_NAME, names),
+        _gathered(_block(_LAYER_FEATURE, bodies), layers),
+        key_tables,
+        value_tables,
+        _field(_LAYER_EXTENT, [EXTENT])[0],
+    )
+    contents = _gathered(_block(_TILE_LAYER, packed), layers_of_tile)
+    facts = _lists(names, layers_of_tile), pa.array(np.diff(tiles)), pc.binary_length(contents).cast(pa.int64())
+    index = [*features.select(_TILE).take(tiles[:-1]), *facts]
+    return pa.record_batch(index, [*_TILE, "layers", "features", "bytes"]), contents
+
+
+def _numbered(items: pa.Array, by_layer: np.ndarray, field: int) -> tuple[pa.Array, pa.Array]:
+    """Each item's number among the distinct items of its layer, and each layer's table of them."""
+    layer, coded = np.repeat(np.arange(len(by_layer) - 1), np.diff(by_layer)), items.dictionary_encode()
+    _, firsts, entry = np.unique(layer << 32 | coded.indices.to_numpy(), return_index=True, return_inverse=True)
+    in_order = np.sort(firsts)
+    tables = np.searchsorted(in_order, by_layer)
+    numbers = np.searchsorted(in_order, firsts)[entry] - tables[layer]
+    return _varints(numbers), _gathered(_block(field, items.take(in_order)), tables)
 
-    def values(column: pa.Array) -> list:
-        if not pa.types.is_list(column.type):
-            return column.to_numpy(zero_copy_only=False).tolist()
-        items = values(column.values)
-        return [items[start:end] for start, end in pairwise(values(column.offsets))]
 
-    return zip(*map(values, batch.columns))
+def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The offsets of the runs of rows with equal keys."""
+    changes = np.logical_or.reduce([np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys])
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(batch)]])
 
 
-def _layer(name: str, features: list[tuple[list[list[int]], str]]) -> bytes:
-    keys, values = {}, {}
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    return lists.offsets.to_numpy() - lists.offsets[0].as_py()
 
-    @cache
-    def tags_and_type(properties: str, kind: int) -> bytes:
-        tags = []
-        for key, value in json.loads(properties).items():
-            tags += keys.setdefault(key, len(keys)), values.setdefault((type(value), value), len(values))
-        return _block(_FEATURE_TAGS, _varints(tags)) + _varints([_FEATURE_TYPE << 3, kind])
 
-    parts = [_varints([_LAYER_VERSION << 3, 2]), _block(_LAYER_NAME, name.encode())]
-    for paths, properties in features:
-        start = tags_and_type(properties, _POINT if len(paths[0]) == 2 else _POLYGON)
-        parts.append(_block(_LAYER_FEATURE, start + _block(_FEATURE_GEOMETRY, _varints(_commands(paths)))))
-    parts += (_block(_LAYER_KEY, key.encode()) for key in keys)
-    parts += (_block(_LAYER_VALUE, _value(value)) for _, value in values)
-    return b"".join([*parts, _varints([_LAYER_EXTENT << 3, EXTENT])])
+def _lists(items: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
-def _commands(paths: list[list[int]]) -> list[int]:
-    commands, pen = [], [0, 0]
-    for path in paths:
-        steps = [_zigzag(to - origin) for to, origin in zip(path, pen + path)]
-        commands += _MOVE_TO | 1 << 3, *steps[:2]
-        if len(path) > 2:
-            commands += _LINE_TO | (len(path) // 2 - 1) << 3, *steps[2:], _CLOSE_PATH | 1 << 3
-        pen = path[-2:]
-    return commands
+def _gathered(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(_lists(parts, offsets), b"")
 
 
-def _value(value: str | int | float) -> bytes:
-    if isinstance(value, str):
-        return _block(_VALUE_STRING, value.encode())
-    if isinstance(value, int):
-        return _varints([_VALUE_SIGNED << 3, _zigzag(value)])
-    return _varints([_VALUE_DOUBLE << 3 | 1]) + struct.pack("<d", value)
+def _joined(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
 
 
-def _block(field: int, content: bytes) -> bytes:
-    return _varints([field << 3 | 2, len(content)]) + content
+def _field(field: int, numbers: Sequence[int]) -> pa.Array:
+    return _joined(bytes([field << 3]), _varints(numbers))
 
 
-def _zigzag(number: int) -> int:
-    return (number << 1) ^ (number >> 63)
+def _block(field: int, contents: pa.Array) -> pa.Array:
+    sizes = pc.binary_length(contents).fill_null(0).to_numpy()
+    return _joined(bytes([field << 3 | 2]), _varints(sizes), contents.cast(pa.binary()))
 
 
-def _varints(numbers: Iterable[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            encoded.append(number & 0x7F | 0x80)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
+def _varints(numbers: Sequence[int]) -> pa.Array:
+    """Each number in groups of seven bits, the lowest first, with the eighth bit set where more follow."""
+    numbers = np.asarray(numbers).astype(np.uint64)
+    rests = numbers[:, None] >> np.arange(0, int(numbers.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    used = rests > 0
+    used[:, 0] = True
+    groups = rests.astype(np.uint8) & 0x7F | (rests > 0x7F).astype(np.uint8) << 7
+    offsets = np.append(0, used.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(groups[used])])

@@ -9,7 +9,7 @@ import pytest
 
 from mastgrid.jobs.tileset import publish_tileset, vector_tileset_publish
 from mastgrid.sources.tables import read_tables
-from mastgrid.sql_terms import LOCATED_TOWERS, SHAPED_TILES
+from mastgrid.sql_terms import LOCATED_TOWERS, SHAPED_DISTRICTS, SHAPED_TILES
 from tests.support import area_in_box, box, signed_area, sql_rows, square_bounds, star, table, wkt
 
 
@@ -76,23 +76,42 @@ def assert_drawable(features):
             assert all(signed_area(hole) < 0 for hole in holes)
 
 
-def test_no_tower_or_tile_is_lost_at_any_zoom(spark, small_data, tmp_path):
+def rows_drawn(layer, key, count):
+    """The rows that a layer's features stand for. A feature that spans several map tiles counts once."""
+    return sum({values[key]: values[count] for *_, values in layer}.values())
+
+
+def test_no_tower_tile_or_district_is_lost_at_any_zoom(spark, small_data, tmp_path):
     index = vector_tileset_publish(spark, small_data, str(tmp_path)).collect()
     features = read_tileset(tmp_path)
-    [(towers, tiles)] = sql_rows(
-        small_data,
-        f"""WITH {LOCATED_TOWERS}, {SHAPED_TILES}
-            SELECT (SELECT count(*) FROM located_towers), (SELECT count(*) FROM shaped_tiles)""",
+    counts = ", ".join(
+        f"(SELECT count(*) FROM {name})" for name in ("located_towers", "shaped_tiles", "shaped_districts")
+    )
+    [(towers, tiles, districts)] = sql_rows(
+        small_data, f"WITH {LOCATED_TOWERS}, {SHAPED_TILES}, {SHAPED_DISTRICTS} SELECT {counts}"
     )
     assert sum(row.features for row in index) == sum(map(len, features.values()))
     for zoom in range(13):
         own = [values for *_, [[at]], values in features[zoom, "towers"] if 0 <= min(at) and max(at) < 4096]
         assert sum(values["towers_all"] for values in own) == towers
-    for zoom in range(10):
-        assert sum(values["tiles"] for *_, values in features[zoom, "speed"]) == tiles
+        assert rows_drawn(features[zoom, "speed"], "tile_id", "tiles") == tiles
+        assert rows_drawn(features[zoom, "districts"], "district_id", "districts") == districts
     assert_drawable(features)
 
 
+def test_specks_slivers_and_shapes_off_the_map_are_drawn_as_pixels(spark, tmp_path):
+    shapes = [
+        [(5, 5), (5.00001, 5), (5, 5.00001)], box(5, 5, 5.00001, 5.00001), box(6, 6, 7, 6.0000001), box(0, 88, 1, 89)
+    ]
+    tiles = table(
+        spark, "speed_tiles", ({"tile_id": number, "tile": wkt(shape)} for number, shape in enumerate(shapes))
+    )
+    publish_tileset(tiles, table(spark, "towers", []), table(spark, "districts", []), str(tmp_path), [12])
+    pixels = read_tileset(tmp_path)[12, "speed"]
+    assert {values["tile_id"]: values["tiles"] for *_, values in pixels} == {0: 2, 2: 1, 3: 1}
+    assert {signed_area(ring) for _, _, [ring], _ in pixels} == {16 * 16}
+
+
 def test_poles_the_antimeridian_and_huge_shapes_stay_on_the_map(spark, awkward_data, tmp_path):
     tiles, towers, districts = read_tables(spark, awkward_data, "speed_tiles", "towers", "districts")
     for zooms, shown in (([0, 4], districts), ([10], districts.where("district_id < 3"))):
@@ -114,8 +133,8 @@ def test_shapes_are_clipped_simplified_and_keep_their_holes(spark, tmp_path):
 
     square = [[(2048, 1024), (2304, 1024), (2304, 1280), (2048, 1280)]]
     assert features[12, "speed"] == [(2500, 1875, square, {"tiles": 3, "tests": 0, "download_kbps": 20})]
-    assert features[0, "districts"] == []
+    assert [values["district_id"] for *_, values in features[0, "districts"]] == [-4]
     assert all(len(feature[2]) == 2 and len(feature[2][0]) < 40 for feature in features[5, "districts"])
-    assert features[5, "districts"][0][3] == {"district_id": -4, "district_name": "Éloi"}
+    assert features[5, "districts"][0][3] == {"district_id": -4, "district_name": "Éloi", "districts": 1}
     drawn = sum(area_in_box(feature[2], 0, 0, 4096, 4096) for feature in features[12, "districts"])
     assert drawn * (360 / 2**24) ** 2 == pytest.approx(signed_area(circle) - signed_area(hole), rel=1e-3)
