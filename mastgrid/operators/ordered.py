@@ -32,13 +32,16 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, slice_width: float) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, slice_width: float, weight: str | None = None
+) -> DataFrame:
     """Exact ranks of the distinct values within each key. Keys and values must not be null.
 
     ``ties`` counts the rows with the value, ``below`` those with a lower one and ``group_size`` all rows
     of the key. No task sees more of a key than the distinct values in a range of ``slice_width``.
+    With ``weight``, each row counts as often as that column says.
     """
-    values = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
+    values = rows.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count("*")).alias("ties"))
     values = materialize(values.withColumn("_slice", F.floor(F.col(value) / slice_width)))
     group = Window.partitionBy(*keys)
     slices = values.groupBy(*keys, "_slice").agg(F.sum("ties").alias("_rows"))

@@ -12,13 +12,13 @@ from mastgrid.functions.sphere import is_located, meters_between
 from mastgrid.operators.nearest import with_nearest_distance
 from mastgrid.operators.ordered import middle_value, value_ranks
 from mastgrid.operators.proximity import as_sites
-from mastgrid.operators.skew import with_summary
+from mastgrid.operators.skew import heavy_keys, salted_join, skew_join, with_summary
 from mastgrid.operators.tiles import with_polygon_geometry
 from mastgrid.operators.towers import normalize_radio
 from mastgrid.plans.networks import with_carrier_name
 from mastgrid.regions import HOME_COUNTRY, HOME_REGION, BBox, Country
 from mastgrid.schemas import CELL, NETWORK, POSITION
-from mastgrid.scratch import materialize, materialize_counted
+from mastgrid.scratch import materialize, materialize_counted, materialize_observed
 from mastgrid.sources.geojson import parse_collections
 from mastgrid.sources.tables import read_table, read_tables
 from mastgrid.sources.tower_lines import clean_dump_lines
@@ -126,6 +126,7 @@ def compare_sources(towers: DataFrame, dump_lines: DataFrame, moved_beyond: floa
             F.sum("dump_lines").alias("dump_lines"),
             F.expr("bool_or(table_rows > 0 AND dump_lines > 0) AS coincide"),
             F.expr("least(count_if(table_rows > 0), count_if(dump_lines > 0)) AS fewer_positions"),
+            F.expr("count_if(table_rows > 0) <= count_if(dump_lines > 0) AS fewer_in_table"),
         )
     )
     gaps = _least_distances(positions, cells.where("fewer_positions > 0 AND NOT coincide"))
@@ -181,15 +182,20 @@ def radio_normalization(
 
 def _least_distances(positions: DataFrame, cells: DataFrame) -> DataFrame:
     """For the given cells, the least ``meters`` between a position in the table and one in the download."""
-    few = positions.join(cells.where(F.col("fewer_positions") <= _FEW_POSITIONS), CELL, "left_semi")
-    pairs = few.where("table_rows > 0").join(as_sites(few.where("dump_lines > 0")), CELL)
+    few = cells.where(F.col("fewer_positions") <= _FEW_POSITIONS).select(*CELL, "fewer_in_table")
+    sided = skew_join(positions, few, CELL).selectExpr(
+        *CELL, *POSITION, "(table_rows > 0) = fewer_in_table AS is_fewer"
+    )
+    sided, crowded = materialize_observed(sided, heavy_keys(CELL))
+    # Whichever source has a cell's many positions is salted, and the other's few are copied to each salt.
+    pairs = salted_join(sided.where("NOT is_fewer"), as_sites(sided.where("is_fewer").drop("is_fewer")), CELL, crowded)
     distances = pairs.select(*CELL, meters_between("lat", "lon", "site_lat", "site_lon").alias("meters"))
 
     # Many positions on both sides would make too many pairs, so these cells get a nearest-neighbour search.
     scattered = cells.where(F.col("fewer_positions") > _FEW_POSITIONS)
     numbered, count = materialize_counted(scattered.select(*CELL, F.monotonically_increasing_id().alias("cell_no")))
     if count:
-        many = positions.join(numbered, CELL)
+        many = materialize(skew_join(positions, numbered, CELL))
         searched = with_nearest_distance(
             many.where("table_rows > 0"), many.where("dump_lines > 0"), "meters", group="cell_no"
         )

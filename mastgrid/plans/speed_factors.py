@@ -1,6 +1,6 @@
 """How measured speed goes with the towers in and around a tile."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastgrid.functions.measures import total, weighted_mean
@@ -23,26 +23,34 @@ def correlate_5g_with_speed(tiles: DataFrame, towers: DataFrame) -> DataFrame:
     """Per country, the speeds of tiles with and without 5G, and Spearman's correlation with the 5G count."""
     sites = count_at_sites(filter_radio(located_towers(towers), FIVE_G), {"towers_5g": F.lit(True)})
     measured = shaped(tiles).select("geom", "iso_country", "avg_d_kbps").dropna()
-    pairs = materialize(with_site_totals(measured, sites).select("iso_country", "towers_5g", "avg_d_kbps"))
-
-    def mean_ranks(value: str, name: str) -> DataFrame:
-        ranks = value_ranks(pairs, ["iso_country"], value, _VALUES_PER_SLICE)
-        return ranks.selectExpr("iso_country", value, f"below + (ties + 1) / 2 AS {name}")
-
-    correlation = """
-        CASE WHEN min(towers_5g) < max(towers_5g) AND min(avg_d_kbps) < max(avg_d_kbps)
-             THEN try_divide(covar_pop(tower_rank, speed_rank), sqrt(var_pop(tower_rank) * var_pop(speed_rank)))
-        END AS correlation"""
+    speed = ["iso_country", "avg_d_kbps"]
+    # Tiles with the same country, count and speed become one weighted row, so no key of the join is crowded.
+    pairs = materialize(with_site_totals(measured, sites).groupBy(*speed, "towers_5g").agg(F.count("*").alias("n")))
+
+    # Ranks are counted from their mean, which makes the correlation a ratio of plain sums.
+    ranks = value_ranks(pairs, ["iso_country"], "avg_d_kbps", _VALUES_PER_SLICE, weight="n")
+    by_count = (
+        pairs.join(ranks.selectExpr(*speed, "below + (ties - group_size) / 2 AS rank"), speed)
+        .groupBy("iso_country", "towers_5g")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(double(n) * avg_d_kbps) AS kbps"),
+            F.expr("sum(n * rank) AS ranks"),
+            F.expr("sum(n * rank * rank) AS squares"),
+        )
+    )
+    country = Window.partitionBy("iso_country")
+    tower_rank = F.sum("n").over(country.orderBy("towers_5g")) - (F.col("n") + F.sum("n").over(country)) / 2
+    with_5g, without_5g = "FILTER (WHERE towers_5g > 0)", "FILTER (WHERE towers_5g = 0)"
     return (
-        pairs.join(mean_ranks("towers_5g", "tower_rank"), ["iso_country", "towers_5g"])
-        .join(mean_ranks("avg_d_kbps", "speed_rank"), ["iso_country", "avg_d_kbps"])
+        by_count.withColumn("rank", tower_rank)
         .groupBy("iso_country")
         .agg(
-            F.count("*").alias("tiles"),
-            F.expr("count_if(towers_5g > 0) AS tiles_with_5g"),
-            F.expr("avg(avg_d_kbps) FILTER (WHERE towers_5g > 0) AS kbps_with_5g"),
-            F.expr("avg(avg_d_kbps) FILTER (WHERE towers_5g = 0) AS kbps_without_5g"),
-            F.expr(correlation),
+            F.expr("sum(n) AS tiles"),
+            F.expr(f"coalesce(sum(n) {with_5g}, 0) AS tiles_with_5g"),
+            F.expr(f"sum(kbps) {with_5g} / sum(n) {with_5g} AS kbps_with_5g"),
+            F.expr(f"sum(kbps) {without_5g} / sum(n) {without_5g} AS kbps_without_5g"),
+            F.expr("try_divide(sum(rank * ranks), sqrt(sum(n * rank * rank) * sum(squares))) AS correlation"),
         )
     )
 
