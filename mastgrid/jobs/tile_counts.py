@@ -28,7 +28,7 @@ class TileCounts:
         spark = tiles.sparkSession
         schema = ", ".join(f"{name} bigint" for name in ("tile_id", *COUNTS))
         self.counts = VersionedTable(spark, f"{folder}/counts", schema, _sum_per_tile)
-        self.cells = VersionedTable(spark, f"{folder}/changed_cells", UPDATES, last_updates)
+        self.cells = VersionedTable(spark, f"{folder}/changed_cells", UPDATES, last_updates, cluster_by=CELL)
         self._shapes = PreparedShapes(shaped(tiles).select("tile_id", "geom"))
         self._towers = towers
 
@@ -55,7 +55,7 @@ class TileCounts:
         def signed(rows: DataFrame, sign: int) -> DataFrame:
             return rows.select(*POSITION, "radio", F.lit(sign).alias("sign"))
 
-        before = self.cells.read_matching(updates, CELL)
+        before = self.cells.read_matching(updates)
         after = last_updates(before.unionByName(updates))
         moves = signed(after.where(is_upsert()), 1).union(signed(before.where(is_upsert()), -1))
         if self._towers is not None:

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastgrid.scratch import materialize
@@ -18,6 +19,11 @@ from mastgrid.sources.tables import small_table
 _FAN_IN = 8
 _BASE_LEVEL = 99
 
+_BUCKETS = 16_384
+
+# Commits name every partition, so a column with more values than this is refused.
+_MAX_PARTITIONS = 50_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -26,7 +32,8 @@ class VersionedTable:
     """A table whose every change is written to a new folder and then published by one small commit file.
 
     ``combine`` reduces rows with the same key to one, for example the latest or their sum. It must give
-    the same result however the rows are split up and ordered.
+    the same result however the rows are split up and ordered. With ``cluster_by``, files are laid out by
+    a hash bucket of those columns, so that looking a few keys up skips nearly all of the table.
 
     A change may carry a ``batch`` number. If the last commit has that number too, the change takes its
     place, so a batch that is replayed after a stop counts once. One job writes a table at a time, and
@@ -39,6 +46,7 @@ class VersionedTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     partition_by: str | None = None
+    cluster_by: Sequence[str] = ()
 
     @property
     def version(self) -> int:
@@ -52,13 +60,17 @@ class VersionedTable:
             bound *= 2
         return bisect.bisect_left(range(bound), True, lo=bound // 2, hi=bound - 1, key=is_unused)
 
-    def read(self) -> DataFrame:
-        """The rows of the last commit."""
-        return self._current(lambda rows: rows)
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
+        """The rows of the last commit, or of some of its partitions."""
+        folders = self._folders(self.version, None)
+        chosen = folders if partitions is None else self._folders_of(partitions, folders)
+        return self._settled(self._load(chosen), folders)
 
-    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose ``keys``, all or part of the table's key, occur in ``wanted``. Only these are combined."""
-        return self._current(lambda rows: rows.join(wanted.select(*keys), list(keys), "left_semi"))
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``cluster_by`` columns occur in ``wanted``. Only their buckets are read, and combined."""
+        folders, keys = self._folders(self.version, None), wanted.select(*self.cluster_by).distinct()
+        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()] if folders else []
+        return self._settled(self._load(folders, buckets).join(keys, keys.columns, "left_semi"), folders)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Combine the changes with the stored rows.
@@ -87,7 +99,10 @@ class VersionedTable:
 
     def partitions_in(self, rows: DataFrame) -> list[object]:
         """The partitions, each a date or a whole number, that the rows belong to."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        found = rows.select(self.partition_by).distinct().take(_MAX_PARTITIONS + 1)
+        if len(found) > _MAX_PARTITIONS:
+            raise ValueError(f"{self.path} cannot take more than {_MAX_PARTITIONS} values of {self.partition_by}")
+        return [row[0] for row in found]
 
     def unused_folders(self) -> list[str]:
         """The data folders that neither the current version nor the one before it needs."""
@@ -96,9 +111,10 @@ class VersionedTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        folders = self._folders(self.version, None)
-        rows = narrow(self._load(folders))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.cluster_by), F.lit(_BUCKETS))
+
+    def _settled(self, rows: DataFrame, folders: list[str]) -> DataFrame:
         return self._combined(rows) if self.partition_by is None and len(folders) > 1 else rows
 
     def _combined(self, rows: DataFrame) -> DataFrame:
@@ -125,17 +141,21 @@ class VersionedTable:
         names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in folders if folder.split("/")[-1] in names]
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _load(self, folders: list[str], buckets: Sequence[int] | None = None) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, write string").option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        reader = self.spark.read.schema(f"{self.schema}, bucket bigint, write string")
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*(f"{self.path}/data/{name}" for name in folders))
+        if buckets is not None:
+            rows = rows.where(f"bucket IN ({', '.join(f'{bucket}L' for bucket in buckets or [-1])})")
         return self._conformed(rows)
 
     def _write(self, rows: DataFrame, level: int) -> list[str]:
         name = f"write={level}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/{name}"
         rows = self._conformed(rows)
+        if self.cluster_by:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket")
         if self.partition_by is None:
             rows.write.parquet(folder)
             return [name]

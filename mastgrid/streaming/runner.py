@@ -1,12 +1,13 @@
 """What all streaming jobs share: their file sources, their state settings and how they are run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mastgrid.schemas import TABLES
+from mastgrid.scratch import short_lived
 from mastgrid.session import session_defaults
 
 # Rows count however late they come, so state is kept on disk and checkpointed as a log of changes.
@@ -24,16 +25,19 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_bat
     return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def first_deliveries(stream: DataFrame, key: str, remember: str | None = None) -> DataFrame:
-    """The stream without repeats of a key. No row is ever dropped for being late.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The stream without repeats of a key. Keys are never forgotten, so no lateness can change a result."""
+    return stream.dropDuplicates([key])
 
-    Keys are kept for ever unless ``remember`` is an interval such as ``"7 days"``. That bounds the state, and a
-    repeat that is processed later than that counts again. The rows then have a watermarked ``<key>_seen_at``.
-    """
-    if remember is None:
-        return stream.dropDuplicates([key])
-    stamped = stream.withColumn(f"{key}_seen_at", F.current_timestamp())
-    return stamped.withWatermark(f"{key}_seen_at", remember).dropDuplicatesWithinWatermark([key])
+
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that hands over each batch and its number, and then removes the scratch data that this made."""
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived(batch.sparkSession):
+            handle(batch, number)
+
+    return stream.writeStream.foreachBatch(handle_and_tidy)
 
 
 class StreamJob(ABC):

@@ -1,12 +1,13 @@
 """Streams over single speed tests.
 
-A test counts once however late or often it is delivered, so Spark keeps the ids it has seen: for ever, or as
-long as ``remember`` says (see :func:`~mastgrid.streaming.runner.first_deliveries`). Each batch of new tests is
-reduced to counts and sums, which are added to a stored table under the batch's number. Means are taken when
-the table is read.
+A test counts once however late or often it is delivered, so Spark keeps the ids it has seen. Each batch of new
+tests is reduced to counts and sums, which are added to a stored table under the batch's number. Means are taken
+when the table is read.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from mastgrid.session import run_together
 from mastgrid.sources import files
 from mastgrid.sources.tables import small_table
 from mastgrid.sources.versioned import VersionedTable
-from mastgrid.streaming.runner import StreamJob, first_deliveries
+from mastgrid.streaming.runner import StreamJob, each_batch, first_deliveries
 
 _CELL_HOUR = [*CELL, "hour"]
 
@@ -40,10 +41,9 @@ class DailySpeedTiles(StreamJob):
     _KEY = ["test_date", "quadkey"]
     _MEANS = {"avg_d_kbps": "d_kbps", "avg_u_kbps": "u_kbps", "avg_lat_ms": "latency_ms"}
 
-    def __init__(self, tests: DataFrame, folder: str, remember: str | None = None):
+    def __init__(self, tests: DataFrame, folder: str):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
-        self._remember = remember
         sums = ", ".join(f"{name}_sum double, {name}_weight bigint" for name in self._MEANS.values())
         schema = f"test_date date, quadkey string, tests bigint, devices bigint, {sums}"
         self.tiles = VersionedTable(self.spark, f"{folder}/tiles", schema, _adding_up(self._KEY), "test_date")
@@ -62,7 +62,7 @@ class DailySpeedTiles(StreamJob):
             F.when(all_present(["quadkey", "device_id"]), F.concat_ws(" ", F.lit("device"), *self._KEY, "device_id")),
         )
         deliveries = placed.withColumn("fact", F.explode(F.array_compact(facts)))
-        return first_deliveries(deliveries, "fact", self._remember).writeStream.foreachBatch(self._add_facts)
+        return each_batch(first_deliveries(deliveries, "fact"), self._add_facts)
 
     def result(self) -> DataFrame:
         means = (_mean(source).alias(name) for name, source in self._MEANS.items())
@@ -91,16 +91,15 @@ class HourlyDistrictSpeeds(StreamJob):
         "d_kbps_sum double, d_kbps_weight bigint"
     )
 
-    def __init__(self, tests: DataFrame, districts: DataFrame, folder: str, remember: str | None = None):
+    def __init__(self, tests: DataFrame, districts: DataFrame, folder: str):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
-        self._remember = remember
         self._shapes = PreparedShapes(district_shapes(districts))
         self.hourly = VersionedTable(self.spark, f"{folder}/hourly", self._SCHEMA, _adding_up(self._KEY))
 
     def writer(self) -> DataStreamWriter:
         located = self._tests.where(is_located()).select("test_id", "tested_at", *POSITION, "d_kbps")
-        return first_deliveries(located, "test_id", self._remember).writeStream.foreachBatch(self._add_tests)
+        return each_batch(first_deliveries(located, "test_id"), self._add_tests)
 
     def result(self) -> DataFrame:
         return self.hourly.read().select(*self._KEY, "tests", "slow_tests", _mean("d_kbps").alias("mean_kbps"))
@@ -119,38 +118,44 @@ class HourlyDistrictSpeeds(StreamJob):
 class NetworkSlumps(StreamJob):
     """Alerts for periods in which a network's mean download speed is under half that of the period before.
 
-    A period starts at every whole hour, and both periods need ``min_tests``. The alerts are worked out anew
-    from one stored row per network and hour, so late tests can raise an alert or withdraw one.
+    A period starts at every whole hour, and both periods need ``min_tests``. One row per network and hour is
+    stored by day. A batch works out the alerts of the days around its own anew, so late tests can raise an alert
+    or withdraw one, and other days are neither read nor written.
     """
 
-    _HOURLY = "mcc int, mnc int, hour_start timestamp_ntz, d_kbps_sum double, d_kbps_weight bigint"
+    _HOURLY = "mcc int, mnc int, hour_start timestamp_ntz, d_kbps_sum double, d_kbps_weight bigint, day date"
     _ALERTS = (
         "mcc int, mnc int, period_start timestamp_ntz, tests bigint, mean_kbps double, "
-        "previous_tests bigint, previous_kbps double"
+        "previous_tests bigint, previous_kbps double, day date"
     )
 
-    def __init__(
-        self, tests: DataFrame, folder: str, remember: str | None = None, period_hours: int = 6, min_tests: int = 3
-    ):
+    def __init__(self, tests: DataFrame, folder: str, period_hours: int = 6, min_tests: int = 3):
         super().__init__(tests.sparkSession, folder)
         self._tests = tests
-        self._remember = remember
         self._period_hours = period_hours
         self._min_tests = min_tests
-        self.hourly = VersionedTable(self.spark, f"{folder}/hourly", self._HOURLY, _adding_up([*NETWORK, "hour_start"]))
-        self.alerts = VersionedTable(self.spark, f"{folder}/alerts", self._ALERTS)
+        add_up = _adding_up([*NETWORK, "hour_start", "day"])
+        self.hourly = VersionedTable(self.spark, f"{folder}/hourly", self._HOURLY, add_up, partition_by="day")
+        self.alerts = VersionedTable(self.spark, f"{folder}/alerts", self._ALERTS, partition_by="day")
 
     def writer(self) -> DataStreamWriter:
         measured = self._tests.select("test_id", "tested_at", *NETWORK, "d_kbps").dropna()
-        return first_deliveries(measured, "test_id", self._remember).writeStream.foreachBatch(self._add_tests)
+        return each_batch(first_deliveries(measured, "test_id"), self._add_tests)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("day")
 
     def _add_tests(self, tests: DataFrame, number: int) -> None:
         by_hour = tests.groupBy(*NETWORK, hour_start("tested_at").alias("hour_start"))
-        self.hourly.merge(by_hour.agg(*mean_parts("d_kbps", "d_kbps")), number)
-        self.alerts.replace(self._slumps(self.hourly.read()))
+        changes = materialize(by_hour.agg(*mean_parts("d_kbps", "d_kbps")).withColumn("day", F.to_date("hour_start")))
+        self.hourly.merge(changes, number)
+        days = self._days_around(self.hourly.partitions_in(changes))
+        alerts = self._slumps(self.hourly.read(self._days_around(days))).withColumn("day", F.to_date("period_start"))
+        self.alerts.replace(alerts.where(F.col("day").isin(days)), days)
+
+    def _days_around(self, days: Sequence[date]) -> list[date]:
+        reach = math.ceil(self._period_hours / 24)
+        return sorted({day + timedelta(step) for day in days for step in range(-reach, reach + 1)})
 
     def _slumps(self, hourly: DataFrame) -> DataFrame:
         # An hour lies in the periods that start up to then, and in the previous period of those just after.
@@ -177,22 +182,16 @@ class ChangedCellTests(StreamJob):
     a test is only compared with the upserts of two hours.
     """
 
-    def __init__(self, feed: DataFrame, tests: DataFrame, folder: str, remember: str | None = None):
+    def __init__(self, feed: DataFrame, tests: DataFrame, folder: str):
         super().__init__(feed.sparkSession, folder)
         upserts = valid_updates(feed).where(is_upsert()).select(*CELL, *FEED_ORDER, technology().alias("technology"))
         served = tests.where(all_present(CELL)).select(*CELL, "test_id", "tested_at", "d_kbps")
         upsert_hours = F.explode(F.array(hour_start("observed_at"), hour_start("observed_at") + hours(1)))
         candidates = (
-            first_deliveries(upserts, "update_id", remember)
+            first_deliveries(upserts, "update_id")
             .withColumn("hour", upsert_hours)
-            .join(first_deliveries(served, "test_id", remember).withColumn("hour", hour_start("tested_at")), _CELL_HOUR)
+            .join(first_deliveries(served, "test_id").withColumn("hour", hour_start("tested_at")), _CELL_HOUR)
         )
-        if remember is not None:
-            # This bound lets Spark drop the rows that wait for a partner.
-            span = f"INTERVAL '{remember}'"
-            candidates = candidates.where(
-                f"test_id_seen_at >= update_id_seen_at - {span} AND test_id_seen_at <= update_id_seen_at + {span}"
-            )
         seconds_after = seconds_between("observed_at", "tested_at")
         self._pairs = candidates.where((F.col("tested_at") >= F.col("observed_at")) & (seconds_after < 3600)).select(
             "update_id", "test_id", seconds_after.alias("seconds_after"), "technology", "d_kbps"

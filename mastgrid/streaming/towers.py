@@ -16,7 +16,7 @@ from mastgrid.operators.feeds import FEED_ORDER, is_upsert, places_cell, valid_u
 from mastgrid.operators.ordered import latest, with_adjacent
 from mastgrid.schemas import CELL, POSITION
 from mastgrid.sources.versioned import VersionedTable
-from mastgrid.streaming.runner import StreamJob
+from mastgrid.streaming.runner import StreamJob, each_batch
 
 
 class TowerState(StreamJob):
@@ -28,7 +28,7 @@ class TowerState(StreamJob):
         self.sync = TowerSync(self.spark, folder)
 
     def writer(self) -> DataStreamWriter:
-        return self._feed.writeStream.foreachBatch(lambda batch, _: self.sync.apply(batch))
+        return each_batch(self._feed, lambda batch, _: self.sync.apply(batch))
 
     def result(self) -> DataFrame:
         cells = self.sync.cells.read().withColumn("technology", technology())
@@ -45,7 +45,7 @@ class LiveTileCounts(StreamJob):
         self._stored = TileCounts(folder, tiles)
 
     def writer(self) -> DataStreamWriter:
-        return self._feed.writeStream.foreachBatch(lambda batch, _: self._stored.apply(batch))
+        return each_batch(self._feed, lambda batch, _: self._stored.apply(batch))
 
     def result(self) -> DataFrame:
         occupied = self._stored.counts.read().where("towers_all > 0")
@@ -74,18 +74,19 @@ class TowerMoves(StreamJob):
             f"{folder}/steps",
             self._STEPS,
             lambda steps: latest(steps, [*CELL, "update_id"], ["previous_at", "previous_update_id"]),
+            cluster_by=CELL,
         )
 
     def writer(self) -> DataStreamWriter:
         positions = valid_updates(self._feed).where(places_cell()).select(*CELL, *FEED_ORDER, *POSITION)
-        return positions.writeStream.foreachBatch(self._add_positions)
+        return each_batch(positions, self._add_positions)
 
     def result(self) -> DataFrame:
         moves = self.steps.read().where(F.col("meters") > self._meters)
         return moves.select("update_id", "previous_update_id", *CELL, "observed_at", "meters")
 
     def _add_positions(self, arrivals: DataFrame, _: int) -> None:
-        known = self.steps.read_matching(arrivals.select(*CELL).distinct(), CELL).select(*arrivals.columns)
+        known = self.steps.read_matching(arrivals).select(*arrivals.columns)
         track = (
             known.withColumn("is_new", F.lit(False))
             .union(arrivals.withColumn("is_new", F.lit(True)))

@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mastgrid.scratch import materialize, shared_folder
+from mastgrid.scratch import materialize, shared_folder, workspace
 from mastgrid.sources import files
 from mastgrid.sources.tables import small_table
 from mastgrid.sources.versioned import VersionedTable
 from mastgrid.sources.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scanned
 
 SCHEMA = "key int, amount bigint"
 
@@ -77,7 +77,7 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError, match="notes.txt"):
-            files.replacing(spark.range(1), str(path))
+            files.replace(spark.range(1), str(path))
     with pytest.raises(ValueError, match="would replace the input"):
         files.require_apart(spark, f"{tmp_path}/tiles/part-0.parquet", f"file:{tmp_path}/tiles/")
     files.require_apart(spark, f"{tmp_path}/tiles_all", f"{tmp_path}/tiles")
@@ -98,3 +98,25 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_failed_reload_leaves_the_old_table_readable(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), prefix="reloading_")
+    warehouse.replace("stock.amounts", small_table(spark, [(1, 1)], SCHEMA))
+    with pytest.raises(Exception, match="stop"):
+        warehouse.replace("stock.amounts", failing_rows(spark))
+    assert warehouse.read("stock.amounts").collect() == spark.table("reloading_stock.amounts").collect() == [(1, 1)]
+
+
+def test_looking_one_key_up_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    large = VersionedTable(spark, str(tmp_path), SCHEMA, cluster_by=["key"])
+    large.merge(spark.range(1_000_000).selectExpr("int(id) AS key", "id AS amount"))
+    found = large.read_matching(small_table(spark, [(77,)], "key int"))
+    assert scanned(found, "numOutputRows") <= 40_000 and found.collect() == [(77, 77)]
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    kept, before = materialize(spark.range(3)), files.list_names(spark, shared_folder(spark))
+    with workspace(spark) as store:
+        assert store(kept).count() == 3
+    assert files.list_names(spark, shared_folder(spark)) == before

@@ -1,13 +1,17 @@
 """Every stream against its plain SQL, with rows in random order, a replayed batch and restarts."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
+from mastgrid.scratch import shared_folder
+from mastgrid.sources import files
 from mastgrid.sources.tables import read_table
 from mastgrid.sql_terms import DISTINCT_TESTS, located
 from mastgrid.streaming import speeds, speeds_sql, towers, towers_sql
 from mastgrid.streaming.runner import read_file_stream
-from tests.support import assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql
 
 LIVE_TABLES = ("tower_feed", "speed_tests")
 PARTS = 3
@@ -29,14 +33,14 @@ def deliver(data_dir, folder, part):
         pq.write_table(rows[part::PARTS], folder / name / f"{part}.parquet")
 
 
-def new_job(spark, job_class, data_dir, folder, **options):
+def new_job(spark, job_class, data_dir, folder):
     def read(name):
         (folder / name).mkdir(exist_ok=True)
         return read_file_stream(spark, f"{folder}/{name}", name, files_per_batch=1)
 
     streams = {name: read(name) for name in LIVE_TABLES}
     inputs = (streams[name] if name in streams else read_table(spark, data_dir, name) for name in STREAMS[job_class][0])
-    return job_class(*inputs, f"{folder}/job", **options)
+    return job_class(*inputs, f"{folder}/job")
 
 
 @pytest.mark.parametrize("job_class", STREAMS, ids=lambda job_class: job_class.__name__)
@@ -52,7 +56,10 @@ def test_nothing_is_lost_or_counted_twice(spark, awkward_data, tmp_path, job_cla
     for record in ("1", ".1.crc"):
         (tmp_path / "job/checkpoint/commits" / record).unlink()
     deliver(awkward_data, tmp_path, 2)
-    result = restarted().catch_up()
+    job = restarted()
+    scratch = files.list_names(spark, shared_folder(spark))
+    result = job.catch_up()
+    assert files.list_names(spark, shared_folder(spark)) == scratch
     assert not result.isEmpty()
     assert_matches_sql(result, awkward_data, STREAMS[job_class][1])
 
@@ -67,18 +74,16 @@ def test_tests_without_a_position_are_set_aside_once(spark, small_data, tmp_path
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("job_class", list(STREAMS)[3:], ids=lambda job_class: job_class.__name__)
-def test_a_long_enough_memory_gives_the_same_result(spark, awkward_data, tmp_path, job_class):
-    job = new_job(spark, job_class, awkward_data, tmp_path, remember="1 hour")
-    for part in range(PARTS):
-        deliver(awkward_data, tmp_path, part)
-    assert_matches_sql(job.catch_up(), awkward_data, STREAMS[job_class][1])
+def test_a_batch_rewrites_only_the_alerts_of_the_days_around_it(spark, awkward_data, tmp_path):
+    job = new_job(spark, speeds.NetworkSlumps, awkward_data, tmp_path)
 
+    def slump_at_midnight(day):
+        moments = [(datetime(2024, 4, day - 1, 23), 900), (datetime(2024, 4, day), 100)] * 3
+        rows = ({"test_id": 10 * day + n, "tested_at": t, "d_kbps": kbps} for n, (t, kbps) in enumerate(moments))
+        tests = arrow_table("speed_tests", ({**row, "mcc": 1, "mnc": 1} for row in rows))
+        pq.write_table(tests, tmp_path / "speed_tests" / f"{day}.parquet")
+        return job.catch_up()
 
-def test_a_short_memory_frees_the_state_of_every_operator(spark, awkward_data, tmp_path):
-    job = new_job(spark, speeds.ChangedCellTests, awkward_data, tmp_path, remember="1 millisecond")
-    for part in range(2):
-        deliver(awkward_data, tmp_path, part)
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    assert [operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators] == [True] * 3
+    early, both = set(slump_at_midnight(2).inputFiles()), slump_at_midnight(12)
+    assert early and early < set(both.inputFiles())
+    assert sorted(row.period_start.day for row in both.collect()) == [2, 12]
