@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastgrid.functions.radio import TECHNOLOGIES
 from mastgrid.functions.styles import LAYER_STYLES
-from mastgrid.jobs import connectivity, exports, extracts, harvest, loads
+from mastgrid.jobs import connectivity, exports, extracts, harvest, loads, region_maps
 from mastgrid.plans import layers
 from mastgrid.regions import HOME_COUNTRY, HOME_REGION, BBox
 from mastgrid.reports import all_reports
@@ -19,7 +19,7 @@ from mastgrid.session import get_session
 from mastgrid.sources import files
 from mastgrid.sources.csv_files import CsvLayout
 from mastgrid.sources.geojson import read_layer_files
-from mastgrid.sources.tables import read_table, small_table
+from mastgrid.sources.tables import read_table, read_tiles_parquet, small_table
 from mastgrid.sources.tower_service import LiveService, LoggedService
 from mastgrid.sources.warehouse import Warehouse
 from mastgrid.streaming import speeds, towers
@@ -81,6 +81,11 @@ def _import_tiles(spark: SparkSession, options: Namespace) -> None:
     loads.import_tiles(Warehouse(spark, options.warehouse), options.input, options.table)
 
 
+def _import_wkb(spark: SparkSession, options: Namespace) -> None:
+    """Import a Parquet table of towers or tiles whose geometry is binary WKB."""
+    loads.import_wkb_table(Warehouse(spark, options.warehouse), options.input, options.table)
+
+
 def _ingest_dump(spark: SparkSession, options: Namespace) -> None:
     """Turn the worldwide bulk CSV into a table with one row per cell."""
     loads.ingest_dump(Warehouse(spark, options.warehouse), options.input, options.table)
@@ -97,12 +102,28 @@ def _extract_towers(spark: SparkSession, options: Namespace) -> None:
     extracts.extract_towers(spark, options.input, options.output or f"towers_{options.mcc}.csv", options.mcc)
 
 
+def _export_region(spark: SparkSession, options: Namespace) -> None:
+    """Keep the tiles of a speed release that touch a region as a table, and export them as a GeoJSON layer."""
+    files.require_apart(spark, options.input, options.output)
+    tiles, warehouse = read_tiles_parquet(spark, options.input), Warehouse(spark, options.warehouse)
+    region = BBox(*options.region)
+    exports.export_region(tiles, warehouse, options.output, region, options.table, single_file=options.single_files)
+
+
 def _export_points(spark: SparkSession, options: Namespace) -> None:
     """Export the towers of a Parquet table as a GeoJSON point layer."""
     files.require_apart(spark, options.input, options.output)
     exports.export_tower_points(spark.read.parquet(options.input), options.output, options.technology)
 
 
+def _publish_maps(spark: SparkSession, options: Namespace) -> None:
+    """Publish the static map layers of some regions, each as one file, with an index."""
+    tiles, masts = read_tiles_parquet(spark, options.tiles_parquet), spark.read.parquet(options.towers_parquet)
+    for path in (options.tiles_parquet, options.towers_parquet):
+        files.require_apart(spark, path, options.output)
+    region_maps.publish_region_maps(_areas(spark, options), tiles, masts, options.output, options.layers)
+
+
 def _check_layers(spark: SparkSession, options: Namespace) -> None:
     """Check a folder of GeoJSON files and show their first features."""
     found = read_layer_files(spark, options.input, options.layer)
@@ -112,11 +133,7 @@ def _check_layers(spark: SparkSession, options: Namespace) -> None:
 
 def _harvest(spark: SparkSession, options: Namespace) -> None:
     """Fetch all towers of some areas from the tower service. After a stop, run it again to go on."""
-    if options.areas:
-        areas = spark.read.parquet(options.areas)
-    else:
-        schema = "area_id bigint, lon_min double, lat_min double, lon_max double, lat_max double, radio string"
-        areas = small_table(spark, [(1, *options.region, None)], schema)
+    areas = _areas(spark, options)
     if options.url:
         service = LiveService(options.url, os.environ.get(KEY_VARIABLE, ""), options.call_log, options.connections)
     else:
@@ -137,7 +154,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             return read_file_stream(spark, folder, table, options.files_per_batch)
         return read_table(spark, folder, table)
 
-    job = job_class(*map(read, tables), options.output, **_if_accepted(job_class, remember=options.remember))
+    job = job_class(*map(read, tables), options.output)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -151,20 +168,26 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit(f"There is no report {options.name}; the command 'reports' lists them")
     rows = report(spark, options.data, **_if_accepted(report, output_dir=options.output))
     if options.output:
-        files.replacing(rows, f"{options.output}/reports/{options.name}").save(format="parquet")
+        files.replace(rows, f"{options.output}/reports/{options.name}")
     else:
         rows.show(options.rows)
 
 
+def _areas(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.areas:
+        return spark.read.parquet(options.areas)
+    schema = "area_id bigint, lon_min double, lat_min double, lon_max double, lat_max double, radio string"
+    return small_table(spark, [(1, *options.region, None)], schema)
+
+
 def _if_accepted(function: Callable, **arguments: object) -> dict[str, object]:
     return {name: value for name, value in arguments.items() if name in inspect.signature(function).parameters}
 
 
 def _names(options: Namespace) -> connectivity.Names:
     layer_names = dict(zip(connectivity.Names().layers, options.layer_names))
-    return connectivity.Names(
-        options.towers_table, options.tiles_table, options.region_table, options.analysis_namespace, layer_names
-    )
+    tables = options.towers_table, options.tiles_table, options.region_table, options.analysis_namespace
+    return connectivity.Names(*tables, layer_names, options.single_files)
 
 
 def _layout(options: Namespace) -> CsvLayout:
@@ -204,10 +227,13 @@ def _parser() -> ArgumentParser:
     warehouse = _option("--warehouse", required=True, help="folder of the tables")
     towers_csv = _option("--towers-csv", required=True)
     multiline = _option("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
-    no_header = _option("--no-header", action="store_true", help="the CSV has no header, like that of a harvest")
+    no_header = _option("--no-header", action="store_true", help="the CSV has no header")
     rows = _option("--rows", type=int, default=20, help="rows to show")
     sides = ("WEST", "SOUTH", "EAST", "NORTH")
     region = _option("--region", type=float, nargs=4, default=HOME_REGION, metavar=sides, help="degrees")
+    areas = _option("--areas", help="Parquet table of areas, in place of --region")
+    parquet_inputs = _option("--towers-parquet", required=True), _option("--tiles-parquet", required=True)
+    single_files = _option("--single-files", action="store_true", help="also write each layer as <name>.geojson")
     outputs = (
         warehouse,
         _option("--layers", required=True, help="folder of the GeoJSON layers"),
@@ -216,23 +242,23 @@ def _parser() -> ArgumentParser:
         table("--region-table", names.region_tiles),
         _option("--analysis-namespace", default=names.analysis, help="namespace of the analysis tables"),
         _option("--layer-names", nargs=3, default=list(names.layers.values()), help="for all towers, LTE and 5G"),
+        single_files,
     )
 
     command(_connectivity, towers_csv, _option("--tiles-parquet"), region, multiline, no_header, *outputs)
     command(_connectivity_raw_labels, towers_csv, region, multiline, *outputs)
-    command(
-        _connectivity_worldwide,
-        _option("--towers-parquet", required=True),
-        _option("--tiles-parquet", required=True),
-        *outputs,
-    )
+    command(_connectivity_worldwide, *parquet_inputs, *outputs)
     command(_load_towers, source, warehouse, table("--table", loads.TOWERS_TABLE), multiline, no_header)
     command(_import_tiles, source, warehouse, table("--table", loads.TILES_TABLE))
+    command(_import_wkb, source, _option("table", help="namespace.table"), warehouse)
     command(_ingest_dump, source, warehouse, table("--table", loads.DUMP_TABLE))
     country = _option("--country", nargs=2, default=HOME_COUNTRY[:2], metavar=("NAME", "ISO_CODE"))
     command(_extract_tiles, source, optional_output, country)
     command(_extract_towers, source, optional_output, _option("--mcc", type=int, default=HOME_COUNTRY.mcc))
+    command(_export_region, source, output, warehouse, region, table("--table", exports.REGION_TABLE), single_files)
     command(_export_points, source, output, _option("--technology", choices=TECHNOLOGIES))
+    map_layers = _option("--layers", nargs="+", choices=region_maps.LAYERS, default=region_maps.LAYERS)
+    command(_publish_maps, output, *parquet_inputs, areas, region, map_layers)
     command(_check_layers, source, _option("--layer", choices=[*LAYER_STYLES, "points"], default="all"), rows)
     command(
         _harvest,
@@ -240,7 +266,7 @@ def _parser() -> ArgumentParser:
         warehouse,
         _option("--call-log", required=True, help="Parquet log of the calls; without --url it is only replayed"),
         _option("--url", help=f"base address of the live service; its key is read from ${KEY_VARIABLE}"),
-        _option("--areas", help="Parquet table of areas, in place of --region"),
+        areas,
         region,
         _option("--radio", help="the one raw label to ask for"),
         _option("--connections", type=int, default=4, help="tasks that call the service"),
@@ -253,7 +279,6 @@ def _parser() -> ArgumentParser:
         _option("--tests", help="folder in which speed tests arrive"),
         _option("--data", help="data set with the tiles or districts"),
         _option("--every", help="keep running with this interval, such as '1 minute'; otherwise catch up and stop"),
-        _option("--remember", help="how long ids are kept to spot repeats, such as '7 days'; otherwise for ever"),
         _option("--files-per-batch", type=int, default=1_000),
         rows,
     )

@@ -1,3 +1,4 @@
+import json
 import shutil
 
 import pytest
@@ -7,7 +8,7 @@ from mastgrid.jobs.harvest_sql import AREA_HARVEST
 from mastgrid.plans.trends_sql import COUNTRY_SPEED_TRENDS
 from mastgrid.schemas import DUMP_HEADER
 from tests.jobs.inputs import dump_gzip, towers_csv
-from tests.support import assert_matches_sql, collections_in, sql_rows
+from tests.support import assert_matches_sql, sql_rows, visible_files
 
 
 @pytest.fixture
@@ -34,8 +35,19 @@ def test_a_region_goes_from_files_to_checked_layers(run, small_data, tmp_path):
     shared = "--towers-csv {out}/towers.csv --warehouse {out}/tables --layers {out}/layers --region -60 13 -59 14"
     run(f"connectivity {shared} --layer-names a b c")
     run(f"connectivity-raw-labels {shared} --analysis-namespace raw")
-    assert len(collections_in(tmp_path / "layers")) == 5
-    assert run("check-layers {out}/layers").count("true") == 5
+    written = visible_files(tmp_path / "layers")
+    assert len({path.parent for path in written}) == 5
+    assert run("check-layers {out}/layers --rows 100").count("true") == len(written)
+
+
+def test_any_region_is_exported_and_published(run, small_data, tmp_path):
+    tiles, region = "{data}/speed_tiles.parquet", "--region -61 12 -59.55 14"
+    run(f"export-region {tiles} {{out}}/west --warehouse {{out}}/tables --single-files {region}")
+    run(f"publish-maps {{out}}/maps --tiles-parquet {tiles} --towers-parquet {{data}}/towers.parquet {region}")
+    exported, published = (
+        json.loads((tmp_path / name).read_text()) for name in ("west.geojson", "maps/1/speed_tiles.geojson")
+    )
+    assert 0 < len(exported["features"]) == len(published["features"])
 
 
 def test_files_are_loaded_extracted_and_exported(run, small_data, tmp_path):
@@ -52,7 +64,7 @@ def test_files_are_loaded_extracted_and_exported(run, small_data, tmp_path):
 def test_a_harvest_is_replayed_from_its_log(run, small_data, tmp_path):
     inputs = "--areas {data}/harvest_areas.parquet --call-log {data}/area_responses.parquet"
     run(f"harvest {{out}}/csv --warehouse {{out}} {inputs}")
-    written = [line for file in (tmp_path / "csv").glob("*.csv") for line in file.read_text().splitlines()]
+    written = [line for file in (tmp_path / "csv").glob("*.csv") for line in file.read_text().splitlines()[1:]]
     assert sorted(written) == sorted(row[-1] for row in sql_rows(small_data, AREA_HARVEST))
 
 
