@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mastgrid.reports import all_reports
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, recorded_stages
 
 REPORTS = all_reports()
 ROWS_WITHOUT_INPUT = {"approx_distinct_cells": 1, "speed_regression": 5}
@@ -18,13 +19,14 @@ def plain_sql(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-def check(spark, name, data_dir):
+def check(spark, name, data_dir, stages):
     result = REPORTS[name](spark, data_dir)
     if plain_sql(name):
         assert_matches_sql(result, data_dir, plain_sql(name))
     else:
         assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert not any(step in physical_plan(result) for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    for plan in map(physical_plan, [*stages.pop(threading.get_ident(), []), result]):
+        assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +34,14 @@ def checks(spark, request):
     """The selected cases, run four at a time: on data this small each mostly waits for Spark's planner."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data_set"]): pool.submit(
-            check, spark, case["name"], request.getfixturevalue(case["data_set"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with recorded_stages() as stages:
+        yield {
+            (case["name"], case["data_set"]): pool.submit(
+                check, spark, case["name"], request.getfixturevalue(case["data_set"]), stages
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data_set", ["small_data", "awkward_data", "empty_data"])
