@@ -44,7 +44,9 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(whole, struct).withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
 
 
-def bounded_sample(rows: DataFrame, count: int, max_rows: int, keys: Sequence[str], *columns: Column | str) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, count: int, max_rows: int, keys: Sequence[str], *columns: Column | str
+) -> DataFrame:
     """Some columns of at most ``max_rows`` of the ``count`` rows, chosen by a hash of the keys.
 
     The rows are thinned out before the columns are computed or anything is shuffled.

@@ -113,7 +113,8 @@ def _scan(residents: pa.Table, visitors: pa.Table, quantiser: ProductQuantiser,
     """The summary of the links between a block of one list and a block of the vectors that probe it."""
     cell, codes = residents["cell"][0].as_py(), to_matrix(residents["codes"]).view(np.uint8)
     allowed = (math.sqrt(2 - 2 * threshold) + residents["error"].to_numpy()[:, None]) ** 2 + _ROUNDING
-    (vectors, norms), (queries, query_norms) = exact_vectors(residents["embedding"]), exact_vectors(visitors["embedding"])
+    vectors, norms = exact_vectors(residents["embedding"])
+    queries, query_norms = exact_vectors(visitors["embedding"])
     ids, query_ids = residents["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
     query_homes = to_matrix(visitors["lists"])[:, 0]
     probed = np.zeros((len(ids), len(quantiser.centroids)), bool)

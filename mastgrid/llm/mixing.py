@@ -67,7 +67,7 @@ class DomainClassifier:
     log_likelihoods: np.ndarray
 
     def posteriors(self, words: Words) -> np.ndarray:
-        """Each text's posterior. Words are not independent, so their evidence grows only as the root of their number."""
+        """Each text's posterior. Words are not independent, so evidence grows as the root of their number."""
         evidence = row_sums(self.log_likelihoods[_buckets(words)], words.offsets)
         logits = self.log_priors + evidence / np.sqrt(np.maximum(words.counts, 1))[:, None]
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))

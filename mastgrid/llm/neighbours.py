@@ -187,7 +187,8 @@ def _search_tile(rows: pa.Table, queries: pa.Table, k: int, directions: np.ndarr
         own, other = query_points[active], points[members]
         projected = (own**2).sum(axis=1)[:, None] + (other**2).sum(axis=1) - 2 * own @ other.T
         admitted = (projected <= _reach(floor[active], stretch)[:, None]) & (query_ids[active, None] != ids[members])
-        rough = np.where(admitted, asked[active] @ vectors[members].T / np.outer(asked_norms[active], norms[members]), -2)
+        rough = asked[active] @ vectors[members].T / np.outer(asked_norms[active], norms[members])
+        rough[~admitted] = -np.inf
         bar = np.maximum(floor[active], np.sort(rough, axis=1)[:, -min(k, len(members))]) - _ROUNDING
         for place in np.flatnonzero((contenders := admitted & (rough >= bar[:, None])).any(axis=1)):
             query, found = active[place], members[contenders[place]]

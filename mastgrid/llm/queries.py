@@ -21,7 +21,9 @@ from mastgrid.sources.tables import small_table, table_path
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)
+]
 
 LOW_QUALITY = "low_quality"
 
@@ -90,7 +92,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from three quarters of the documents."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(4, 2)
     profiles = learn_profiles(docs.where(F.col("doc_id").isNotNull() & ~held_out))
-    return identify_language(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+    return identify_language(docs, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted"
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

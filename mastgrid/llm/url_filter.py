@@ -65,7 +65,9 @@ def alias_classes(links: DataFrame, store: Store) -> DataFrame:
     both_ways = F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))"))
     rounds = []
     while not (edges := store(links.where("a != b").select(both_ways).distinct())).isEmpty():
-        own, other = (F.struct(F.xxhash64(F.lit(len(rounds)), end).alias("draw"), F.col(end).alias("into")) for end in "ab")
+        own, other = (
+            F.struct(F.xxhash64(F.lit(len(rounds)), end).alias("draw"), F.col(end).alias("into")) for end in "ab"
+        )
         merges = store(edges.groupBy("a").agg(F.min(F.least(own, other))["into"].alias("into")))
         rounds.append(merges)
         half_moved = store(skew_join(edges.where("a < b"), merges, ["a"]).selectExpr("b AS a", "into AS b"))

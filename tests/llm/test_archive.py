@@ -29,7 +29,9 @@ PAGES = [
 
 @pytest.fixture(scope="module")
 def records(spark):
-    pages = table(spark, [(*page, "d", 0) for page in PAGES], "page_id long, url string, html string, digest string, size int")
+    pages = table(
+        spark, [(*page, "d", 0) for page in PAGES], "page_id long, url string, html string, digest string, size int"
+    )
     return warc.page_records(pages, datetime(2024, 4, 1, tzinfo=timezone.utc))
 
 

@@ -12,7 +12,9 @@ from mastgrid.llm import bpe, queries
 from mastgrid.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm.corpus import prose, table, tuples
 
-FRAGMENTS = ["'", "'ll", "'re", "l", "s", " ", "  ", "\n", "\n\n", "\t", "a", "é", "語", "🙂", "1", "!", "\x1c", "\x85", "\x00"]
+FRAGMENTS = [
+    "'", "'ll", "'re", "l", "s", " ", "  ", "\n", "\n\n", "\t", "a", "é", "語", "🙂", "1", "!", "\x1c", "\x85", "\x00"
+]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,11 @@ def library(vocabulary):
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), size=st.integers(1, 9), overlap=st.integers(0, 6))
+@given(
+    text=st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join),
+    size=st.integers(1, 9),
+    overlap=st.integers(0, 6),
+)
 def test_stitched_boundaries_are_those_of_the_pattern(vocabulary, text, size, overlap):
     def data(start, end):
         return np.frombuffer(text[start:end].encode(), np.uint8)
@@ -61,7 +67,9 @@ def test_every_assigned_or_unassigned_character_is_split_as_the_library_does(spa
 
 
 def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark, vocabulary):
-    rows = table(spark, [([vocabulary.ranks[b"\xc3"]],), ([],), (None,), ([1, None],), ([-1],), ([10**6],)], "ids array<int>")
+    rows = table(
+        spark, [([vocabulary.ranks[b"\xc3"]],), ([],), (None,), ([1, None],), ([-1],), ([10**6],)], "ids array<int>"
+    )
     assert [row[0] for row in rows.select(bpe.decode("ids", vocabulary)).collect()] == [b"\xc3", b"", *[None] * 4]
 
 

@@ -93,7 +93,9 @@ def test_duplicate_links_are_true_and_nearly_all_found(spark, list_rows, recall)
     draw = np.random.default_rng(4)
     base = draw.standard_normal((700, 64))
     crowd = base[0] + 0.05 * draw.standard_normal((500, 64))
-    vectors = draw.permutation(np.vstack([base, base + 0.46 * draw.standard_normal(base.shape), crowd, base[[1] * 200]]))
+    vectors = draw.permutation(
+        np.vstack([base, base + 0.46 * draw.standard_normal(base.shape), crowd, base[[1] * 200]])
+    )
     links = np.argwhere(cosines(vectors) >= 0.9).tolist()
     component, degree = lowest_linked(range(len(vectors)), links), Counter(link[0] for link in links)
 

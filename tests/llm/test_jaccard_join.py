@@ -48,7 +48,9 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, width, threshold, bloc
 
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     words, long = [f"w{number}" for number in range(103)], prose(1, 200_000)
-    texts = [" ".join(words), " ".join(words[:88]), " ".join(words[16:]), long, f"{long} x", f"{long} {prose(2, 60_000)}"]
+    texts = [
+        " ".join(words), " ".join(words[:88]), " ".join(words[16:]), long, f"{long} x", f"{long} {prose(2, 60_000)}"
+    ]
     found = similar_groups(table(spark, enumerate(texts)), 4, 0.85)
     assert [row[2] for row in tuples(found)] == [0, 0, 2, 3, 3, 5]
 
@@ -64,4 +66,6 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
 
 
 def test_the_query_matches_its_sql(spark, small_data):
-    assert tuples(queries.jaccard_groups(spark, small_data)) == by_sql(small_data, "documents", queries_sql.JACCARD_GROUPS)
+    assert tuples(queries.jaccard_groups(spark, small_data)) == by_sql(
+        small_data, "documents", queries_sql.JACCARD_GROUPS
+    )

@@ -33,7 +33,9 @@ def test_profiles_equal_a_plain_bundle_whatever_texts_lie_beside():
     for text, found, size in zip(texts, vectors, sizes):
         letters = " " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", (text or "").lower()))
         counts = Counter(letters[start : start + 3] for start in range(len(letters) - 2))
-        bundle = sum((round(8 * math.sqrt(count)) * vector(trigram) for trigram, count in counts.items()), np.zeros(2048))
+        bundle = sum(
+            (round(8 * math.sqrt(count)) * vector(trigram) for trigram, count in counts.items()), np.zeros(2048)
+        )
         assert size == counts.total() and np.array_equal(found, bundle)
 
 

@@ -27,7 +27,9 @@ def docs(spark):
 def token_shares(rows, weight):
     totals = Counter()
     for row in rows:
-        totals.update({name: share * row.n_tokens * row[weight] for name, share in [*row.posteriors.items(), (row.source, 1)]})
+        totals.update(
+            {name: share * row.n_tokens * row[weight] for name, share in [*row.posteriors.items(), (row.source, 1)]}
+        )
     return {name: total / sum(row.n_tokens for row in rows) for name, total in totals.items()}
 
 
@@ -43,7 +45,9 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources(docs, classifie
 
 
 def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
-    mixture = fit_mixture(docs, classifier, Targets({"fr": 1, "absent": 5}, 0, others=0), Targets(exponent=1), max_rate=2)
+    mixture = fit_mixture(
+        docs, classifier, Targets({"fr": 1, "absent": 5}, 0, others=0), Targets(exponent=1), max_rate=2
+    )
     rows = with_rates(docs, mixture).collect()
     assert {row.rate for row in rows if row.posteriors["fr"] > 0.99} == {2}
     assert mixture.expected_tokens[2] < 0.5 * mixture.target_tokens[2]

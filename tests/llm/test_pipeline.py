@@ -40,7 +40,13 @@ def test_each_stage_s_decisions_take_effect(spark, empty_corpus):
     planted = {50: None, 51: "", 52: "1 2 3", 53: clean[0], 54: edited(clean[2], 0, 1), 55: passage}
     planted |= {41: f"{prose(41, 90)} one {passage}", 42: f"{prose(42, 200_000)} two {passage}", None: prose(43, 70)}
     rows = [
-        (doc_id, text, "de" if doc_id in range(1, 40, 2) else "en", "small" if doc_id in clean else None, len(text or ""))
+        (
+            doc_id,
+            text,
+            "de" if doc_id in range(1, 40, 2) else "en",
+            "small" if doc_id in clean else None,
+            len(text or ""),
+        )
         for doc_id, text in [*clean.items(), *planted.items(), (1, clean[1])]
     ]
     docs = table(spark, [(*row, 1, "a", "b") for row in rows], f"{DOCUMENTS}, row int, score string, copies string")

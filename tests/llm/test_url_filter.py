@@ -32,7 +32,9 @@ def test_the_longest_rule_of_a_host_or_its_parents_wins(spark):
     ids = [*range(len(cases)), None, None]
     cases += [cases[1]] * 2
     pages = table(spark, [(n, case[0], None, "h", 0) for n, case in zip(ids, cases)], f"{PAGES}, host string, rule int")
-    rules = table(spark, [*URL_RULES, *URL_RULES, ("AB.org", "/", "block"), (None, "/", "block"), ("org", None, "block")], RULES)
+    rules = table(
+        spark, [*URL_RULES, *URL_RULES, ("AB.org", "/", "block"), (None, "/", "block"), ("org", None, "block")], RULES
+    )
     assert tuples(filter_urls(pages, rules).drop("alias_class")) == [(n, *case[1:]) for n, case in zip(ids, cases)]
 
 
@@ -44,7 +46,11 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
         ("http://a.com/deep/er/3?a=1&b=2", canonical("3"), "block"),
         ("http://b.com", canonical("//a.com/deep/er/3?a=1&amp;b=2"), "block"),
         ("http://b.com?page=2", None, "allow"),
-        ("http://c.com/", f"<!-- {canonical('http://bad.net/x')} --><script>{canonical('//bad.net/x')}</script>", "allow"),
+        (
+            "http://c.com/",
+            f"<!-- {canonical('http://bad.net/x')} --><script>{canonical('//bad.net/x')}</script>",
+            "allow",
+        ),
         ("http://c.com/mail", canonical("mailto:bad.net/x"), "allow"),
         ("http://moved.com/", None, "block"),
         ("http://d.com/", canonical("http://other.net/"), "allow"),
@@ -52,9 +58,16 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
         ("http://good.org/fr/", canonical(""), "allow"),
         (None, canonical("http://bad.net/x"), "allow"),
     ]
-    moves = [("http://old.net/", "http://hop.com/"), ("http://hop.com/", "//moved.com/"), (None, "/"), ("http://c.com/", None)]
+    moves = [
+        ("http://old.net/", "http://hop.com/"),
+        ("http://hop.com/", "//moved.com/"),
+        (None, "/"),
+        ("http://c.com/", None),
+    ]
     pages = table(spark, [(number, *case[:2]) for number, case in enumerate(cases)], PAGES)
-    found = tuples(filter_urls(pages, table(spark, URL_RULES, RULES), table(spark, moves, "url string, location string")))
+    found = tuples(
+        filter_urls(pages, table(spark, URL_RULES, RULES), table(spark, moves, "url string, location string"))
+    )
     assert [row[4] for row in found] == [case[2] for case in cases]
     assert [row[5] for row in found[:6]] == ["a.com/1"] * 5 + [None]
 
