@@ -24,7 +24,7 @@ from mastgrid.llm.arrays import run_starts, scramble, slices
 from mastgrid.llm.documents import KEY_TYPE, document_key, spare_name
 from mastgrid.llm.links import LINK_SUMMARY, summarize_links, with_groups
 from mastgrid.llm.shingle_sets import Partitioning, TokenSets
-from mastgrid.operators.skew import fan_out, skew_join, spread
+from mastgrid.operators.skew import broadcast_if_few, fan_out, skew_join, spread
 from mastgrid.scratch import Store, stored, workspace
 
 BLOCK_SETS = 1024
@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 def _groups(docs: DataFrame, width: int, partitioning: Partitioning, block_sets: int) -> DataFrame:
     texts = docs.select("doc_id", "text", document_key().alias("key"), F.xxhash64("text").alias("text_hash"))
     with workspace(docs.sparkSession) as store:
-        shared = store(_shared_subsets(texts, width, partitioning))
+        shared = broadcast_if_few(store(_shared_subsets(texts, width, partitioning)))
         rows = store(_shingled(texts.join(shared, "text_hash", "left"), width, partitioning))
         sets = store(
             rows.where("n_shingles > 0")
