@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mastgrid.llm.warc import field
 from mastgrid.operators.skew import skew_join
-from mastgrid.scratch import workspace
+from mastgrid.scratch import releasing_shuffles
 
 _HEADS = "head binary, digest string, revisit boolean"
 _PAYLOADS = "digest string, content binary"
@@ -34,9 +34,9 @@ def write_archive(records: DataFrame, folder: str) -> None:
                 WHEN declared IS NULL OR declared = sha256 OR declared = sha1(payload) THEN sha256
                 ELSE raise_error('A payload does not match its declared digest ' || declared) END"""
     )
-    with workspace(records.sparkSession) as store:
-        filed = store(declared.withColumn("revisit", revisit).select("head", digest.alias("digest"), "revisit", "payload"))
-        contents = filed.where("NOT revisit").selectExpr("digest", "payload AS content").dropDuplicates(["digest"])
+    filed = declared.withColumn("revisit", revisit).select("head", digest.alias("digest"), "revisit", "payload")
+    contents = filed.where("NOT revisit").selectExpr("digest", "payload AS content").dropDuplicates(["digest"])
+    with releasing_shuffles(records.sparkSession):
         contents.write.parquet(f"{folder}/payloads", compression="zstd")
         filed.drop("payload").write.parquet(f"{folder}/heads", compression="zstd")
 
@@ -52,7 +52,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     payloads = spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads").selectExpr("digest", verified)
     return (
         skew_join(heads, payloads, ["digest"], "left")
-        .withColumn("content", F.expr("IF(content IS NULL AND NOT revisit, raise_error('No payload ' || digest), content)"))
+        .withColumn(
+            "content", F.expr("IF(content IS NULL AND NOT revisit, raise_error('No payload ' || digest), content)")
+        )
         .selectExpr("head", "IF(revisit, X'', content) AS payload", "content", "digest")
     )
 

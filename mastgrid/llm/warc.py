@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.llm.arrays import SLICE_BYTES
-from mastgrid.operators.skew import with_summary
+from mastgrid.operators.skew import broadcast_if_few, heavy_keys, salted_join
+from mastgrid.scratch import materialize_observed, stored
 
 MIN_REVISIT_BYTES = 100
 
+_BROADCAST_DIGESTS = 250_000
 _BLANK_LINE = "\r\n\r\n"
 _MAGIC = "WARC/1."
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -48,16 +50,18 @@ def page_records(
     the others are revisits of it, which carry no payload. All smaller payloads are responses. The fields ``Page-ID``
     and ``Refers-To-Page-ID`` hold the ids. Null HTML is an empty payload, a null URL or id leaves its field out, and
     control characters in a URL are percent-encoded. A null id counts as the largest, and rows that tie for the
-    smallest are all responses. Further columns are ignored. The date defaults to now.
+    smallest are all responses. Further columns are ignored. The date defaults to now. The pages are read twice
+    and must be a stored table.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
         F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
 
-    def originals(rows: DataFrame) -> DataFrame:
-        large = rows.where(F.col("size") >= min_revisit_bytes)
-        return large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    large = captures.where(F.col("size") >= min_revisit_bytes).select("digest", "page_id")
+    large, much_copied = materialize_observed(large, heavy_keys(["digest"]))
+    copied = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    originals = broadcast_if_few(stored(copied), _BROADCAST_DIGESTS)
 
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     http = F.format_string(_HTTP_HEAD, "size")
@@ -76,7 +80,7 @@ def page_records(
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
     head = F.concat(F.concat_ws("\r\n", F.lit(f"{_MAGIC}1"), *lines), F.lit(_BLANK_LINE), http)
-    return with_summary(captures, ["digest"], originals, "left").select(
+    return salted_join(captures, originals, ["digest"], much_copied, "left").select(
         head.cast("binary").alias("head"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload")
     )
 
