@@ -4,7 +4,7 @@ A gear hash rolls over each text, and the text is cut at those word starts where
 words around. The cuts depend on nearby content only, so a passage falls into the same chunks wherever it stands
 and an insertion moves no cut but its neighbours. Chunks are deduplicated by digest: the first occurrence is the
 original and the others are copies. A run of copied chunks is then widened for as long as it still agrees with its
-original, which gives the passage's true ends, and is removed if it is long enough.
+original, which gives the passage's true ends. Runs that touch are one passage, which is removed if it is long enough.
 """
 
 import string
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastgrid.llm.arrays import flat_bytes, list_array, scramble, slices, struct_array
+from mastgrid.llm.arrays import flat_bytes, list_array, run_starts, scramble, slices, struct_array
 from mastgrid.llm.documents import KEY_TYPE, document_key, spare_name, with_fields
 from mastgrid.llm.words import span_hashes
 from mastgrid.operators.skew import skew_join
@@ -26,6 +26,9 @@ MIN_WORDS = 50
 # A cut needs the lowest hash within this many words on either side, so chunks have nine words on average.
 CUT_RADIUS = 4
 
+# A few words said over and over have no lowest hash, so a chunk also ends after so many. Short periods divide this.
+_MAX_CHUNK_WORDS = 24
+
 # The bytes that are compared on either side of a run, for each word of the radius.
 _MARGIN_BYTES_PER_WORD = 80
 
@@ -125,7 +128,9 @@ def _cut_points(data: np.ndarray, borders: np.ndarray, radius: int) -> np.ndarra
         apart = row[step:] != row[:-step]
         lowest[step:] &= apart | (hashes[step:] < hashes[:-step])
         lowest[:-step] &= apart | (hashes[:-step] <= hashes[step:])
-    return places[lowest]
+    number = np.arange(len(places))
+    since_cut = number - np.maximum.accumulate(np.where(lowest | run_starts(row), number, 0))
+    return places[lowest | (since_cut > 0) & (since_cut % _MAX_CHUNK_WORDS == 0)]
 
 
 def _copied_runs(chunks: DataFrame) -> DataFrame:

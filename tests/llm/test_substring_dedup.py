@@ -51,6 +51,9 @@ def test_odd_rows_have_defined_results(spark):
         (4, passage, ""),
         (None, f"first {passage}", "first "),
         (5, f"{long} {passage} last", f"{long}  last"),
+        # Of words said over and over, one full chunk stays.
+        (8, "spam " * 500 + "end", "spam " * 24 + " end"),
+        (9, "buy it now " * 100 + "end", "buy it now " * 8 + " end"),
         (6, unspaced, unspaced),
         (7, f"あ{unspaced}い", "あい"),
     ]
