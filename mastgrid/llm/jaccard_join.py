@@ -6,7 +6,9 @@ look for an equal subset and a second to look for subsets one deletion away, it
 
 1. Sets that can spend all their steps on subsets that no other text has are similar to nothing else. One count
    of the subsets finds them, and they are most of a corpus.
-2. The other sets are reduced to distinct ones, whose subsets and one-deletion neighbourhoods are indexed.
+2. The other sets are reduced to distinct ones, whose subsets are indexed. Those with too few rare subsets for their
+   steps are *hemmed in*: they index their one-deletion neighbourhoods too and may take second steps. They need not
+   find the other sets, because those find them.
 3. Each set spends its steps where the index lists are shortest, which steers it around boilerplate.
 4. Sets are packed into bounded blocks. Those that met in a list are verified in the tile of their two blocks, so
    each pair is judged once, a crowd of near copies is spread over many tasks, and no pair becomes a row.
@@ -32,6 +34,9 @@ BLOCK_SETS = 1024
 # A larger set takes several places in its block, which so holds about 8 MB of tokens at most.
 _TOKENS_PER_PLACE = 1024
 
+# A subset of at most so many texts is rare. This steers the cost of the search, never its result.
+_RARE_HOLDERS = 32
+
 
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
@@ -71,10 +76,11 @@ def _groups(docs: DataFrame, width: int, partitioning: Partitioning, block_sets:
                 F.count("*").alias("copies"),
                 F.min(F.struct("key", "doc_id")).alias("first"),
                 F.first("tokens", ignorenulls=True).alias("tokens"),
+                F.bool_or("hemmed_in").alias("hemmed_in"),
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        open_sets = sets.where("tokens IS NOT NULL").select("node", "copies", "n_shingles", "tokens")
+        open_sets = sets.where("tokens IS NOT NULL").select("node", "copies", "n_shingles", "tokens", "hemmed_in")
         entries = store(_listed_entries(spread(open_sets), partitioning, store))
         visits = _visits(entries, _blocks(entries, open_sets, block_sets, store), store)
         summaries = store(_verify(open_sets.join(visits, "node"), partitioning))
@@ -95,7 +101,7 @@ def _groups(docs: DataFrame, width: int, partitioning: Partitioning, block_sets:
 
 
 def _shared_subsets(texts: DataFrame, width: int, partitioning: Partitioning) -> DataFrame:
-    """For each ``text_hash`` an upper bound on how many of its non-empty subsets another text has too."""
+    """Per ``text_hash``, at most how many non-empty subsets are ``shared``, and about how many ``common``."""
 
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -118,10 +124,10 @@ def _shared_subsets(texts: DataFrame, width: int, partitioning: Partitioning) ->
     return (
         texts.select("text_hash", "text")
         .mapInArrow(subsets, "signature long, text_hash long, known boolean")
-        .select("text_hash", (F.col("known") | several_texts).alias("is_shared"))
-        .where("is_shared")
+        .withColumns({"several_texts": several_texts, "holders": F.count("*").over(holders)})
+        .where("known OR several_texts")
         .groupBy("text_hash")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), F.expr(f"count_if(known OR holders > {_RARE_HOLDERS}) AS common"))
     )
 
 
@@ -130,11 +136,13 @@ def _shingled(texts: DataFrame, width: int, partitioning: Partitioning) -> DataF
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets, shared = TokenSets.of_texts(batch["text"], width), batch["shared"].fill_null(0).to_numpy()
-            alone = np.ones(len(batch), bool)
+            sets = TokenSets.of_texts(batch["text"], width)
+            shared, common = (batch[name].fill_null(0).to_numpy() for name in ("shared", "common"))
+            alone, hemmed_in = np.ones(len(batch), bool), np.zeros(len(batch), bool)
             for cut in partitioning.cut(sets):
-                private = np.bincount(cut.owner, cut.filled, len(cut.members)) - shared[cut.members]
-                alone[cut.members] &= private > cut.max_distance
+                surplus = np.bincount(cut.owner, cut.filled, len(cut.members)) - cut.max_distance - 1
+                alone[cut.members] &= shared[cut.members] <= surplus
+                hemmed_in[cut.members] |= common[cut.members] > surplus
             packed = sets.pack()
             yield pa.record_batch(
                 {
@@ -143,11 +151,12 @@ def _shingled(texts: DataFrame, width: int, partitioning: Partitioning) -> DataF
                     "n_shingles": sets.sizes,
                     "digest": [hashlib.sha256(tokens).digest()[:16] for tokens in packed],
                     "tokens": pa.array(packed, pa.binary(), mask=alone),
+                    "hemmed_in": hemmed_in,
                 }
             )
 
-    return texts.select(F.col("doc_id").cast("long"), "key", "text", "shared").mapInArrow(
-        shingle, f"doc_id long, key {KEY_TYPE}, n_shingles long, digest binary, tokens binary"
+    return texts.select(F.col("doc_id").cast("long"), "key", "text", "shared", "common").mapInArrow(
+        shingle, f"doc_id long, key {KEY_TYPE}, n_shingles long, digest binary, tokens binary, hemmed_in boolean"
     )
 
 
@@ -155,29 +164,36 @@ def _listed_entries(sets: DataFrame, partitioning: Partitioning, store: Store) -
     """The index entries that can match another, with the lengths of their signature's two lists.
 
     ``wholes`` counts the sets that have the subset, and ``deletions`` those that have it after one deletion.
-    ``spare`` is how many of its two steps per segment a set may leave out in a band.
+    ``spare`` is how many of its possible steps a set may leave out in a band.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "tokens"):
+            nodes, flags = batch["node"].to_numpy(), np.asarray(batch["hemmed_in"])
             for band, cut in enumerate(partitioning.cut(TokenSets.unpack(batch["tokens"]))):
-                segment = np.concatenate([np.arange(len(cut.owner)), cut.token_segment])
-                signatures = np.concatenate([cut.signatures, cut.signatures[cut.token_segment] - cut.tokens])
+                hemmed_in = flags[cut.members]
+                deleted = hemmed_in[cut.owner[cut.token_segment]]
+                segment = np.concatenate([np.arange(len(cut.owner)), cut.token_segment[deleted]])
+                signatures = cut.signatures[segment]
+                signatures[len(cut.owner) :] -= cut.tokens[deleted]
                 owner = cut.owner[segment]
                 yield pa.record_batch(
                     {
                         "signature": signatures.view(np.int64),
                         "segment": segment,
-                        "node": batch["node"].to_numpy()[cut.members][owner],
+                        "node": nodes[cut.members][owner],
                         "band": np.full(len(segment), band),
-                        "spare": (2 * cut.segment_counts - cut.max_distance - 1)[owner],
+                        "spare": ((1 + hemmed_in) * cut.segment_counts - cut.max_distance - 1)[owner],
+                        "hemmed_in": hemmed_in[owner],
                         "whole": np.arange(len(segment)) < len(cut.owner),
                         "filled": cut.filled[segment],
                     }
                 )
 
-    entries = sets.select("node", "tokens").mapInArrow(
-        index, "signature long, segment long, node long, band long, spare long, whole boolean, filled boolean"
+    entries = sets.select("node", "tokens", "hemmed_in").mapInArrow(
+        index,
+        "signature long, segment long, node long, band long, spare long, "
+        "hemmed_in boolean, whole boolean, filled boolean",
     )
     lists = (
         entries.groupBy("signature")
@@ -197,10 +213,10 @@ def _probes(entries: DataFrame) -> DataFrame:
               array(struct(2 AS step, true AS whole, wholes AS cost)))"""
     )
     segments = (
-        entries.select("node", "band", "spare", "segment", "signature", F.inline(lookups))
-        .where("cost > 0")
+        entries.select("node", "band", "spare", "hemmed_in", "segment", "signature", F.inline(lookups))
+        .where("cost > 0 AND (step = 1 OR hemmed_in)")
         .repartition("node", "band")
-        .groupBy("node", "band", "spare", "segment")
+        .groupBy("node", "band", "spare", "hemmed_in", "segment")
         .agg(
             F.expr("sum(IF(step = 1, cost, 0))").alias("equal_cost"),
             F.expr("sum(IF(step = 2, cost, 0))").alias("near_cost"),
@@ -212,6 +228,7 @@ def _probes(entries: DataFrame) -> DataFrame:
     dearest = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("steps_before"), "segment")
     return (
         segments.select("*", F.posexplode(costs).alias("steps_before", "cost"))
+        .where("steps_before = 0 OR hemmed_in")
         .withColumn("rank", F.row_number().over(dearest))
         .where("rank > spare")
         .select("node", F.inline(F.expr("filter(lookups, lookup -> lookup.step = steps_before + 1)")))

@@ -46,6 +46,15 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, width, threshold, bloc
     assert tuples(found) == brute_force(texts, width, threshold)
 
 
+def test_pairs_that_no_task_sees_together_are_found_with_and_without_boilerplate(spark):
+    draw = random.Random(2)
+    bases = [f"{prose(0, draw.choice([0, 0, 40, 80]))} {prose(seed, draw.randint(3, 60))}" for seed in range(1, 250)]
+    texts = bases + [edited(base, seed, draw.randint(1, 3)) for seed, base in enumerate(bases)]
+    rows = list(enumerate(texts))
+    halves = table(spark, rows[: len(bases)]).union(table(spark, rows[len(bases) :]).repartition(40))
+    assert tuples(similar_groups(halves, 3, 0.8)) == brute_force(texts, 3, 0.8)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     words, long = [f"w{number}" for number in range(103)], prose(1, 200_000)
     texts = [
