@@ -112,6 +112,7 @@ def _write_files(wanted: DataFrame, features: DataFrame, folder: str) -> None:
     # A row without a feature for every path makes the files of empty layers too.
     rows = features.unionByName(wanted, allowMissingColumns=True).select("path", F.col("feature").cast("binary"))
     ordered = fan_out(rows, "path").sortWithinPartitions("path", "feature")
+    # The mark makes the folder, which must be there to be read back even if there is no region.
     files.write_text(wanted.sparkSession, f"{folder}/_STARTED", "")
     ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 

@@ -33,12 +33,15 @@ def outlines_by_zoom(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
 
     scaled = f"transform(ring, p -> {_corner(*(f'p.{axis} * shiftleft({EXTENT}L, zoom)' for axis in 'xy'))})"
     thinned = f"transform(rings, ring -> {_thinned(scaled)})"
+    large_enough = f"_area * pow(shiftleft({EXTENT}L, zoom), 2) >= {2 * PIXEL**2}"
     visible = let("thinned", thinned, f"IF({_twice_the_net_area('thinned')} >= {2 * PIXEL**2}, thinned, NULL)")
     return (
         shapes.withColumn("rings", F.transform(rings_of("geom"), lambda ring: F.transform(ring, on_map)))
+        .withColumn("_area", computed_once(F.expr(_twice_the_net_area("rings"))))
         .drop("geom")
         .withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<int>")))
-        .withColumn("rings", computed_once(F.expr(visible)))
+        .withColumn("rings", computed_once(F.when(F.expr(large_enough), F.expr(visible))))
+        .drop("_area")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastgrid.functions.binding import computed_once
 from mastgrid.functions.geometry import WKT_PREFIX, intersects_box, plain_rectangle_corners, polygon_from_wkt, rectangle
 from mastgrid.functions.webmap import SQUARES_PER_SIDE, is_square, quadkey_tile
-from mastgrid.operators.containment import aggregate_in_shapes
+from mastgrid.operators.containment import PreparedShapes
 from mastgrid.regions import BBox, Country
 from mastgrid.schemas import POSITION
 
@@ -78,10 +78,11 @@ def filter_country(rows: DataFrame, country: Country) -> DataFrame:
     raise KeyError(f"No country column: expected one of {', '.join(wanted)}, found {', '.join(rows.columns)}")
 
 
-def with_site_totals(shapes: DataFrame, sites: DataFrame) -> DataFrame:
+def with_site_totals(shapes: DataFrame | PreparedShapes, sites: DataFrame) -> DataFrame:
     """Add to each shape the sums of the count columns of the sites in it; 0 if it holds none."""
     counts = [name for name in sites.columns if name not in POSITION]
-    return aggregate_in_shapes(shapes, sites, [F.sum(name).alias(name) for name in counts]).fillna(0, counts)
+    prepared = shapes if isinstance(shapes, PreparedShapes) else PreparedShapes(shapes, keep_pieces=False)
+    return prepared.aggregate(sites, [F.sum(name).alias(name) for name in counts]).fillna(0, counts)
 
 
 def square_speeds(tiles: DataFrame) -> DataFrame:

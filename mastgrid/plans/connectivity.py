@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from mastgrid.functions.binding import computed_once
 from mastgrid.functions.geometry import BOUNDS, point
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
+from mastgrid.operators.containment import PreparedShapes
 from mastgrid.operators.nearest import with_nearest_distance
 from mastgrid.operators.tiles import filter_bbox, shaped, shaped_tiles, tile_centres, with_site_totals
 from mastgrid.operators.towers import count_at_sites, filter_radio, label_counts, located_towers
 from mastgrid.regions import BBox
 from mastgrid.scratch import materialize
+from mastgrid.session import run_together
 from mastgrid.sources.geojson import geometry_of
 from mastgrid.sources.tables import read_table, read_tables
 from mastgrid.sources.warehouse import Warehouse
@@ -96,9 +98,13 @@ def tile_connectivity(
     The towers are scanned and joined once, and distances see all of them, also those far from any tile.
     ``keep`` names further tile columns to pass on. Given the tiles' ``extent``, sites beyond it stay out of the counts.
     """
-    sites = materialize(count_at_sites(located_towers(towers), label_counts(*counts, column=column)))
+    scans = (
+        lambda: materialize(count_at_sites(located_towers(towers), label_counts(*counts, column=column))),
+        lambda: PreparedShapes(shaped(tiles).select(*_TILE, *keep), keep_pieces=False),
+    )
+    sites, shapes = run_together(tiles.sparkSession, scans)
     counted = sites if extent is None else _within(sites, extent)
-    measured = shaped_tiles(with_site_totals(shaped(tiles).select(*_TILE, *keep), counted))
+    measured = shaped_tiles(with_site_totals(shapes, counted))
     for label in distances:
         equipped = sites.where(F.col(count_column(label)) > 0)
         measured = with_nearest_distance(measured, equipped, distance_column(label))
