@@ -80,11 +80,11 @@ def store_tiles(warehouse: Warehouse, tiles: DataFrame, table: str) -> DataFrame
     return warehouse.replace(table, with_zone(tiles), partition_by=[ZONE])
 
 
-def import_wkb_table(warehouse: Warehouse, parquet_path: str, table: str) -> DataFrame:
+def import_wkb_table(warehouse: Warehouse, parquet_path: str, table: str, default_type: int = POINT_CODE) -> DataFrame:
     """Replace a table with a Parquet export whose binary ``wkb_geometry`` becomes the ``geom`` that analyses use.
 
-    The values are all points or all polygons; a mixture stops the import. Every row and all other columns stay.
-    A value that cannot be read gives a null ``geom``, and their number is logged.
+    The values are all points or all polygons, or of ``default_type`` if there is none; a mixture stops the import.
+    Every row and all other columns stay. An unreadable value gives a null ``geom``, and their number is logged.
     """
     rows = spread(warehouse.spark.read.parquet(parquet_path))
     in_hex = rows.withColumnRenamed("wkb_geometry", "geom").withColumn("geom", computed_once(F.hex("geom")))
@@ -94,7 +94,7 @@ def import_wkb_table(warehouse: Warehouse, parquet_path: str, table: str) -> Dat
         raise ValueError(f"{parquet_path} holds both points and polygons")
 
     seen, readable = Observation(), F.count("geom").alias("readable")
-    if polygons:
+    if polygons or not points and default_type == POLYGON_CODE:
         shapes = in_hex.withColumn("geom", computed_once(polygon_from_wkb("geom")))
         stored = store_tiles(warehouse, shapes.observe(seen, readable), table)
     else:
