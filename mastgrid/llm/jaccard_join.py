@@ -164,7 +164,7 @@ def _listed_entries(sets: DataFrame, partitioning: Partitioning, store: Store) -
     """The index entries that can match another, with the lengths of their signature's two lists.
 
     ``wholes`` counts the sets that have the subset, and ``deletions`` those that have it after one deletion.
-    ``spare`` is how many of its possible steps a set may leave out in a band.
+    ``anchor`` is the first of them all, and ``spare`` is how many of its steps a set may leave out in a band.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +197,11 @@ def _listed_entries(sets: DataFrame, partitioning: Partitioning, store: Store) -
     )
     lists = (
         entries.groupBy("signature")
-        .agg(F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("deletions"))
+        .agg(
+            F.count_if("whole").alias("wholes"),
+            F.count_if(~F.col("whole")).alias("deletions"),
+            F.min("node").alias("anchor"),
+        )
         .where("wholes > 0 AND wholes + deletions > 1")
     )
     # With the lists stored, adaptive execution is free to split a crowded signature in this join.
@@ -237,10 +241,10 @@ def _probes(entries: DataFrame) -> DataFrame:
 
 
 def _blocks(entries: DataFrame, sets: DataFrame, block_sets: int, store: Store) -> DataFrame:
-    """A ``block`` for each ``node``. Sets with the same commonest subset go together, as far as a block has room."""
+    """A ``block`` for each ``node``. A set goes with the anchor of most of its subsets, as far as there is room."""
     homes = store(
         entries.groupBy("node")
-        .agg(F.expr("max(struct(whole AND filled, wholes, signature)).signature").alias("home"))
+        .agg(F.coalesce(F.mode(F.expr("IF(whole AND filled, anchor, NULL)"), deterministic=True), "node").alias("home"))
         .join(sets.select("node", F.ceil(F.col("n_shingles") / _TOKENS_PER_PLACE).alias("places")), "node")
     )
     parts = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_sets).alias("parts"))
