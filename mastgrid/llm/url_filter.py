@@ -45,12 +45,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         links = references.where("host != ''").select(F.col("address").alias("a"), _resolved().alias("b"))
 
         members = alias_classes(links, store).select(*_address_columns(F.expr("'://' || node")), "alias_class")
-        members = store(_with_rule(store(members), rules))
+        members = store(_with_rule(store(members), rules, store))
         # "allow" sorts before "block", so the least verdict gives an explicit allow precedence.
         classes = members.groupBy("alias_class").agg(F.min("verdict").alias("inherited"))
         inherited = skew_join(members, classes, ["alias_class"]).select("address", "alias_class", "inherited")
         return stored(
-            skew_join(store(_with_rule(parsed.drop("targets"), rules)), inherited, ["address"], "left")
+            skew_join(store(_with_rule(parsed.drop("targets"), rules, store)), inherited, ["address"], "left")
             .withColumn("verdict", F.coalesce("verdict", "inherited", F.lit(ALLOW)))
             .select("page_id", "host", "path", "rule", "verdict", "alias_class")
         )
@@ -127,7 +127,7 @@ def _without_dot_segments(address: Column) -> Column:
     return F.concat(F.array_join(segments, "/"), F.regexp_extract(address, r"(?s)\?.*", 0))
 
 
-def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def _with_rule(urls: DataFrame, rules: DataFrame, store: Store) -> DataFrame:
     """Stored rows of ``host`` and ``path``, with the ``rule`` that wins and its ``verdict``, or nulls."""
     named = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("path").isNotNull()).select(
         _lower_ascii("host").alias("domain"), "path", "verdict"
@@ -144,5 +144,5 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.collect_set(candidate).alias("candidates"))
     )
     winner = F.expr("array_min(filter(candidates, candidate -> startswith(path, candidate.prefix)))")
-    judged = skew_join(urls, by_host, ["host"], "left").withColumn("winner", winner)
+    judged = skew_join(urls, store(by_host), ["host"], "left").withColumn("winner", winner)
     return judged.select(*urls.columns, "winner.rule", "winner.verdict")
