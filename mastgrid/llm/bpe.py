@@ -5,11 +5,11 @@ in the middle of a pre-token, but its boundaries soon fall in step with the true
 the chunk before. The pieces between the boundaries are then merged by rank. Decoding joins the tokens' raw bytes.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ OVERLAP_BYTES = 256
 _UNSETTLED_PIECES = 2
 
 # Equal pieces of a slice are merged once, which pays more on larger slices.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 _ENCODED = "doc_id long, ids array<int>"
 
@@ -90,16 +90,14 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return concatenate(ids)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """A column of token ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
+def ids_digest(ids: Column | str) -> Column:
+    """The SHA-256, in hex, of a column of token ids as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("binary")
-    def pack(rows: pa.Array) -> pa.Array:
-        data = pc.list_flatten(rows).to_numpy().astype("<i4", copy=False)
-        offsets = 4 * (rows.offsets.to_numpy() - rows.offsets[0].as_py())
-        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    @F.arrow_udf("string")
+    def digest(rows: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
 
-    return pack(ids)
+    return digest(ids)
 
 
 def settled_boundaries(chunk: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
