@@ -107,14 +107,24 @@ def nearest_neighbours(
     spark = embeddings.sparkSession
     with workspace(spark) as store:
         asked = store(one_vector_per_id(queries))
-        found = [
-            _search(vectors, count, asked, k, settings, store)
-            for vectors, count in by_length(store(one_vector_per_id(embeddings)))
-        ]
+        candidates = store(possible_neighbours(one_vector_per_id(embeddings), k))
+        found = [_search(vectors, count, asked, k, settings, store) for vectors, count in by_length(candidates)]
         ranked = _ranked(reduce(DataFrame.union, found, small_table(spark, [], _FOUND)), k)
         return stored(ranked.select("query_id", "rank", "vec_id", "score"))
 
 
+def possible_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+    """Every distinct vector, under each of its ids that can be among some query's ``k`` nearest.
+
+    Equal vectors tie and ties go to the smaller id, so these are its first ``k`` ids and one more, in case the query
+    is itself among them. No result changes, but a query no longer meets every member of a crowd of copies. Spark
+    ranks each task's rows before the shuffle, so the crowd does not gather in one task either.
+    """
+    by_id = Window.partitionBy("embedding").orderBy("vec_id")
+    numbered = vectors.where("embedding IS NOT NULL").withColumn("copy", F.row_number().over(by_id))
+    return numbered.where(F.col("copy") <= k + 1).drop("copy")
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value below which a chi-square variable with an even number of degrees falls with this probability."""
     if degrees < 2 or degrees % 2 or not 0 < probability < 1:

@@ -6,7 +6,7 @@ import pytest
 
 from mastgrid.llm import queries
 from mastgrid.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
-from mastgrid.llm.neighbours import KdTree, SearchSettings, chi_square_quantile, nearest_neighbours
+from mastgrid.llm.neighbours import KdTree, SearchSettings, chi_square_quantile, nearest_neighbours, possible_neighbours
 from mastgrid.llm.product_quantiser import ProductQuantiser
 from tests.llm.corpus import lowest_linked, table, tuples
 
@@ -73,6 +73,13 @@ def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark):
     assert [row[2] for row in tuples(found)] == [0, 6, 9, 0, 3, 6]
 
 
+def test_a_crowd_of_copies_is_reduced_before_it_is_shuffled(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("id AS vec_id", "array(1D, IF(id % 3 = 0, 0, id)) AS embedding")
+    possible = possible_neighbours(rows, 2)
+    assert sorted(row.vec_id for row in possible.collect()) == [n for n in range(3000) if n % 3 or n <= 6]
+    assert "row_number(), 3, Partial" in possible._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_vectors_have_defined_neighbours(spark):
     rows = odd_table(spark)
     found = nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2, 3, 5) OR vec_id IS NULL"))
