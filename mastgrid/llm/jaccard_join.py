@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastgrid.llm.arrays import run_starts, scramble, slices
+from mastgrid.llm.arrays import offsets_of, run_starts, scramble, slices
 from mastgrid.llm.documents import KEY_TYPE, document_key, spare_name
 from mastgrid.llm.links import LINK_SUMMARY, summarize_links, with_groups
 from mastgrid.llm.shingle_sets import Partitioning, TokenSets
@@ -165,6 +165,7 @@ def _listed_entries(sets: DataFrame, partitioning: Partitioning, store: Store) -
 
     ``wholes`` counts the sets that have the subset, and ``deletions`` those that have it after one deletion.
     ``anchor`` is the first of them all, and ``spare`` is how many of its steps a set may leave out in a band.
+    Segments are numbered within their set, so a repeated task gives the same entries however its rows are batched.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +181,7 @@ def _listed_entries(sets: DataFrame, partitioning: Partitioning, store: Store) -
                 yield pa.record_batch(
                     {
                         "signature": signatures.view(np.int64),
-                        "segment": segment,
+                        "segment": segment - offsets_of(cut.segment_counts)[owner],
                         "node": nodes[cut.members][owner],
                         "band": np.full(len(segment), band),
                         "spare": ((1 + hemmed_in) * cut.segment_counts - cut.max_distance - 1)[owner],

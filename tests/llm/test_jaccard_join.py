@@ -3,10 +3,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from mastgrid.llm import queries, queries_sql
-from mastgrid.llm.jaccard_join import drop_near_duplicates, similar_groups
+from mastgrid.llm.jaccard_join import _listed_entries, drop_near_duplicates, similar_groups
+from mastgrid.llm.shingle_sets import Partitioning, TokenSets
+from mastgrid.scratch import stored
 from tests.llm.corpus import by_sql, edited, lowest_linked, prose, table, tuples, words_of
 
 
@@ -78,3 +81,14 @@ def test_the_query_matches_its_sql(spark, small_data):
     assert tuples(queries.jaccard_groups(spark, small_data)) == by_sql(
         small_data, "documents", queries_sql.JACCARD_GROUPS
     )
+
+
+def test_a_repeated_task_gives_the_same_index_entries_in_any_row_order(spark):
+    sets = TokenSets.of_texts(pa.array([edited(prose(seed % 3, 120), seed, 2) for seed in range(12)]), 5)
+    rows = [(node, tokens, node % 2 == 0) for node, tokens in enumerate(sets.pack())]
+    schema = "node long, tokens binary, hemmed_in boolean"
+    forwards, backwards = (
+        tuples(_listed_entries(table(spark, ordered, schema).coalesce(1), Partitioning(0.8), stored))
+        for ordered in (rows, rows[::-1])
+    )
+    assert forwards and forwards == backwards
