@@ -19,9 +19,10 @@ from mastgrid.llm.arrays import from_matrix, row_sums, slices, struct_array, tex
 from mastgrid.llm.documents import as_one_column, with_fields
 from mastgrid.llm.words import Words, split_words
 from mastgrid.scratch import workspace
+from mastgrid.sources.tables import small_table
 
 MAX_DOMAINS = 64
-MAX_SOURCES = 1000
+LARGEST_SOURCES = 1000
 UNKNOWN_DOMAIN = "unknown"
 
 _WORD_BUCKETS = 1 << 16
@@ -49,11 +50,15 @@ class Targets:
     exponent: float = 0.5
     others: float = 1.0
 
-    def shares(self, names: Sequence[str | None], tokens: np.ndarray) -> np.ndarray:
-        """The share of each named group, given the tokens that it has."""
+    def claims(self, tokens: np.ndarray) -> np.ndarray:
+        """What groups with so many tokens count for before they are weighted."""
+        return np.power(tokens, self.exponent, out=np.zeros(len(tokens)), where=tokens > 0)
+
+    def shares(self, names: Sequence[str | None], claims: np.ndarray) -> np.ndarray:
+        """The share of each named group, given its claim."""
         weights = np.array([self.weights.get(name, self.others) for name in names], float)
-        wanted = np.where(tokens > 0, weights * tokens**self.exponent, 0)
-        if weights.min() < 0 or tokens.any() and not wanted.any():
+        wanted = weights * claims
+        if weights.min() < 0 or claims.any() and not wanted.any():
             raise ValueError("Weights must not be negative, and some group with tokens must have one above zero")
         return wanted / (wanted.sum() or 1)
 
@@ -157,13 +162,15 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 0.002,
     max_steps: int = 40,
+    largest_sources: int = LARGEST_SOURCES,
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` to all rows of ``text`` and ``source``, for ``budget`` times their tokens.
 
-    Tokens are words between white space. Sources named in the targets, and then the largest, up to ``MAX_SOURCES``,
-    have their own target; the rest and null share one. The descent ends when every group is within ``tolerance``
-    of its target, or when it gains next to nothing more, as happens when the targets cannot all be met. Compare the
-    result's ``expected_tokens`` with its ``target_tokens`` to see how close it came.
+    Tokens are words between white space. Every source that the targets name, and the ``largest_sources``, are fitted
+    one by one. The rest, null among them, are fitted together to the sum of their targets, so no source's target
+    depends on how many are pooled. The descent ends when every group is within ``tolerance`` of its target, or when
+    it gains next to nothing more, as happens when the targets cannot all be met. Compare the result's
+    ``expected_tokens`` with its ``target_tokens`` to see how close it came.
     """
     if budget <= 0 or max_rate <= 0:
         raise ValueError("The budget and the highest rate must be above zero")
@@ -175,14 +182,17 @@ def fit_mixture(
     membership = text_udf(classify, "n_tokens long, posteriors array<double>")("text").alias("membership")
     with workspace(docs.sparkSession) as store:
         members = store(docs.select(F.col("source").cast("string"), membership).select("source", "membership.*"))
-        named = _main_sources(members, sources)
+        sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
+        named = _main_sources(sizes, sources, largest_sources)
         descent = Descent(classifier.domains, named, min(budget, max_rate), max_rate)
 
         expected = _expected_tokens(members, descent)
         tokens = expected / descent.first_rate
         by_domain, by_source = np.split(tokens, [len(classifier.domains)])
-        shares = np.append(domains.shares(classifier.domains, by_domain), sources.shares([*named, None], by_source))
-        target = budget * by_source.sum() * shares
+        pooled = _pooled_claim(sizes, named, sources) if by_source[-1] else 0
+        domain_shares = domains.shares(classifier.domains, domains.claims(by_domain))
+        source_shares = sources.shares([*named, None], np.append(sources.claims(by_source[:-1]), pooled))
+        target = budget * by_source.sum() * np.append(domain_shares, source_shares)
 
         loss = np.inf
         while len(descent.steps) < max_steps:
@@ -226,10 +236,16 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return rated.select(F.inline(F.array_repeat("row", "copies")))
 
 
-def _main_sources(members: DataFrame, targets: Targets) -> list[str]:
-    sizes = members.where("source IS NOT NULL").groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    ranked = sizes.orderBy(F.col("source").isin(*targets.weights).desc(), F.desc("tokens"), "source")
-    return sorted(row.source for row in ranked.take(MAX_SOURCES))
+def _main_sources(sizes: DataFrame, targets: Targets, count: int) -> list[str]:
+    largest = sizes.where("source IS NOT NULL").orderBy(F.desc("tokens"), "source").take(count)
+    return sorted({*targets.weights, *(row.source for row in largest)})
+
+
+def _pooled_claim(sizes: DataFrame, named: Sequence[str], targets: Targets) -> float:
+    """The sum of the claims of all sources but the named ones."""
+    apart = small_table(sizes.sparkSession, [(name,) for name in named], "source string")
+    pool = sizes.where("tokens > 0").join(apart, "source", "anti")
+    return pool.agg(F.sum(F.pow("tokens", float(targets.exponent)))).first()[0]
 
 
 def _expected_tokens(members: DataFrame, descent: Descent) -> np.ndarray:

@@ -53,6 +53,15 @@ def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
     assert mixture.expected_tokens[2] < 0.5 * mixture.target_tokens[2]
 
 
+def test_pooling_small_sources_changes_no_target(spark, classifier):
+    sizes = {"large": 400, "named": 1, "a": 4, "b": 9, None: 16, "blank": 0}
+    docs = table(spark, [(n, prose(n, words), source) for n, (source, words) in enumerate(sizes.items())], DOCS)
+    mixture = fit_mixture(docs, classifier, sources=Targets({"named": 14}), max_steps=0, largest_sources=1)
+    assert mixture.descent.sources == ["large", "named"]
+    # The weighted roots are 20, 14 and 2 + 3 + 4, and they share 430 tokens.
+    assert mixture.target_tokens[-3:] == pytest.approx([200, 140, 90])
+
+
 def test_odd_rows_pass_through_when_the_targets_are_already_met(spark, classifier):
     rows = [(None, None, None), (1, "", "a"), (2, prose(1, 250_000), "a"), (3, "sch ung", None), (3, "sch ung", None)]
     odd = table(spark, [(*row, "r", 0, "c") for row in rows], f"{DOCS}, rate string, row int, copies string")
