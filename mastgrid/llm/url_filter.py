@@ -16,8 +16,8 @@ from mastgrid.scratch import Store, stored, workspace
 ALLOW, BLOCK = "allow", "block"
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)([^#]*)"
-_CANONICAL_TAG = r"""(?i)<link\s[^<>]*?(?<![\w-])rel\s*=\s*["']?canonical["'\s/>][^<>]*"""
-_REFRESH_TAG = r"""(?i)<meta\s[^<>]*?(?<![\w-])http-equiv\s*=\s*["']?refresh["'\s/>][^<>]*"""
+_CANONICAL_TAG = r"""(?i)<link\s[^<>]*?(?<![\w-])rel\s*=\s*["']?canonical(?=["'\s/>])[^<>]*"""
+_REFRESH_TAG = r"""(?i)<meta\s[^<>]*?(?<![\w-])http-equiv\s*=\s*["']?refresh(?=["'\s/>])[^<>]*"""
 _HREF = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]+)"""
 _REFRESH_URL = r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s>]+)"""
 
@@ -32,7 +32,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     where the path starts with its own. The longest rule wins, and of equally long ones an allow. Links come from the
     canonical and refresh tags in ``html``, and from ``redirects`` with ``url`` and ``location``, such as a crawl's
     3xx responses. They may lead through URLs that are no page. ``alias_class`` is the first address of a linked
-    page's class. Scheme and fragment do not tell addresses apart.
+    page's class. Scheme and fragment do not tell addresses apart, and a bare host is the address of its root.
 
     A URL that is null or lacks ``://`` has an empty host and path, links with nothing and is allowed. Rules with a
     null are ignored. Repeated rows each keep their own row, and further columns are ignored.
@@ -84,7 +84,8 @@ def _address_columns(url: Column) -> list[Column]:
     """A URL's ``address`` (host, path and query), ``host`` and ``path``."""
     host, path, query = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2, 3))
     host = _lower_ascii(host)
-    return [F.concat(host, path, query).alias("address"), host.alias("host"), path.alias("path")]
+    address = F.concat(host, F.when((path == "") & (host != ""), "/").otherwise(path), query)
+    return [address.alias("address"), host.alias("host"), path.alias("path")]
 
 
 def _lower_ascii(text: Column | str) -> Column:

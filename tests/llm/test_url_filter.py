@@ -57,6 +57,9 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
         ("http://other.net/", canonical("http://good.org/fr/"), "block"),
         ("http://good.org/fr/", canonical(""), "allow"),
         (None, canonical("http://bad.net/x"), "allow"),
+        ("http://home.com", canonical("https://bad.net"), "block"),
+        ("https://home.com/", None, "block"),
+        ("http://e.com/", "<link rel=canonical> takes href=//bad.net/x as its target", "allow"),
     ]
     moves = [
         ("http://old.net/", "http://hop.com/"),
