@@ -3,8 +3,11 @@
 A gear hash rolls over each text, and the text is cut at those word starts where the hash is lower than at the
 words around. The cuts depend on nearby content only, so a passage falls into the same chunks wherever it stands
 and an insertion moves no cut but its neighbours. Chunks are deduplicated by digest: the first occurrence is the
-original and the others are copies. A run of copied chunks is then widened for as long as it still agrees with its
-original, which gives the passage's true ends. Runs that touch are one passage, which is removed if it is long enough.
+original and the others are copies.
+
+That decides most *windows*, the stretches of just enough words to be removed. A window inside a run of copied chunks
+is a copy, and one around a chunk that occurs once cannot be. The rest, such as those across the ends of a run and
+their originals, are compared by digests of their own, so that every passage is cut at its true first and last word.
 """
 
 import string
@@ -17,9 +20,9 @@ from pyspark.sql import functions as F
 
 from mastgrid.llm.arrays import flat_bytes, list_array, run_starts, scramble, slices, struct_array
 from mastgrid.llm.documents import KEY_TYPE, document_key, spare_name, with_fields
-from mastgrid.llm.words import span_hashes
+from mastgrid.llm.words import Words, span_hashes
 from mastgrid.operators.skew import skew_join
-from mastgrid.scratch import Store, stored, workspace
+from mastgrid.scratch import stored, workspace
 
 MIN_WORDS = 50
 
@@ -29,39 +32,42 @@ CUT_RADIUS = 4
 # A few words said over and over have no lowest hash, so a chunk also ends after so many. Short periods divide this.
 _MAX_CHUNK_WORDS = 24
 
-# The bytes that are compared on either side of a run, for each word of the radius.
-_MARGIN_BYTES_PER_WORD = 80
-
 # One random value per byte. They have 16 bits, so the hash forgets a byte after 16 more.
 _GEAR = scramble(np.arange(256)).astype(np.uint16)
+_GEAR_BYTES = 8 * _GEAR.itemsize
 
-# Chinese and Japanese have no spaces, so each character whose UTF-8 starts with one of these bytes is a word.
+# Chinese and Japanese have no spaces, so each character whose UTF-8 starts with one of these bytes starts a word.
 _UNSPACED_LEAD_BYTES = (0xE3, 0xE9)
 
 _IS_SPACE = bytes(chr(byte) in string.whitespace for byte in range(256))
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_DIGESTED_SPANS = f"key {KEY_TYPE}, start int, size int, digest long"
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, cut_radius: int = CUT_RADIUS) -> DataFrame:
-    """Every row, with those passages of at least ``min_words`` words cut from its ``text`` that occur earlier.
-
-    Earlier means in a document with a smaller id, or further up in the same one, so the first occurrence always
-    stays. ``removed_spans`` has the ``start`` and ``end`` of each cut in the bytes of the original text, and
-    ``removed_bytes`` their total. A text that is all copy becomes empty, and null and empty texts stay as they are.
-    A null id counts as the largest and a hash of the text settles ties. Rows with the same id and text are one
-    document and get the same result. Other columns pass through, unless they are named like the new ones.
+    """Every row, with exactly those passages of at least ``min_words`` words cut from its ``text`` that occur earlier.
+
+    Earlier means in a document with a smaller id, or starting further up in the same one, so of a phrase that is said
+    over and over the first saying stays. ``cut_radius`` steers the cost, never the result. ``removed_spans`` has the
+    ``start`` and ``end`` of each cut in the bytes of the original text, and ``removed_bytes`` their total. A text
+    that is all copy becomes empty, and null and empty texts stay as they are. A null id counts as the largest and a
+    hash of the text settles ties. Rows with the same id and text are one document and get the same result. Other
+    columns pass through, unless they are named like the new ones.
     """
+    if min_words < 2:
+        raise ValueError("A passage must have at least two words")
+    texts = docs.select(document_key().alias("key"), "text")
     with workspace(docs.sparkSession) as store:
-        runs = store(_copied_runs(store(content_chunks(docs, cut_radius))))
-        copies = stored(_with_margins(runs, docs, cut_radius * _MARGIN_BYTES_PER_WORD, store))
+        with workspace(docs.sparkSession) as store_briefly:
+            runs = store(_repeated_runs(store_briefly(content_chunks(docs, cut_radius))))
+        copies = stored(_copies(store(_suspects(texts.join(runs, "key", "left"), min_words, cut_radius))))
 
     @F.arrow_udf("text string, removed_spans array<struct<start long, end long>>, removed_bytes long")
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         kept, spans, ends, removed = [], [], [0], []
-        for text, own_runs in zip(texts, runs):
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            passages = _passages(data, own_runs.as_py(), min_words) if data else []
-            kept.append(_without(data, passages) if passages else None)
+        for text, own in zip(texts, found):
+            passages = _merged(*map(np.asarray, own.values.flatten())) if own.is_valid else []
+            kept.append(_without(text.as_buffer().to_pybytes(), passages) if passages else None)
             removed.append(sum(end - start for start, end in passages))
             spans += passages
             ends.append(len(spans))
@@ -84,21 +90,12 @@ def content_chunks(docs: DataFrame, cut_radius: int = CUT_RADIUS) -> DataFrame:
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, borders = flat_bytes(batch["text"])
-            cuts = np.union1d(borders, _cut_points(data, borders, cut_radius))
+            words = _words(data, borders)
+            cuts = np.union1d(borders, words.starts[_cuts(words, borders, cut_radius)[0]])
             starts, ends = cuts[:-1], cuts[1:]
-            row = np.searchsorted(borders, starts, "right") - 1
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(row),
-                    "start": (starts - borders[row]).astype(np.int32),
-                    "size": (ends - starts).astype(np.int32),
-                    "digest": span_hashes(data, starts, ends).view(np.int64),
-                }
-            )
-
-    return docs.select(document_key().alias("key"), "text").mapInArrow(
-        chunk, f"key {KEY_TYPE}, start int, size int, digest long"
-    )
+            yield _span_rows(batch["key"], borders, starts, ends, span_hashes(data, starts, ends))
+
+    return docs.select(document_key().alias("key"), "text").mapInArrow(chunk, _DIGESTED_SPANS)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -109,94 +106,134 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a word starts at each byte, and whether the byte is white space."""
-    space = np.frombuffer(data.tobytes().translate(_IS_SPACE), bool)
-    starts = ~space
-    starts[1:] &= space[:-1]
-    return starts | (data >= _UNSPACED_LEAD_BYTES[0]) & (data <= _UNSPACED_LEAD_BYTES[1]), space
-
-
-def _cut_points(data: np.ndarray, borders: np.ndarray, radius: int) -> np.ndarray:
-    places = np.flatnonzero(_word_starts(data)[0])
-    row = np.repeat(np.arange(len(borders) - 1), np.diff(np.searchsorted(places, borders)))
-    full_window = places - borders[row] >= 8 * _GEAR.itemsize
-    places, row = places[full_window], row[full_window]
-    hashes = gear_hashes(data)[places - 1]
-    lowest = np.ones(len(places), bool)
-    for step in range(1, radius + 1):
-        apart = row[step:] != row[:-step]
-        lowest[step:] &= apart | (hashes[step:] < hashes[:-step])
-        lowest[:-step] &= apart | (hashes[:-step] <= hashes[step:])
-    number = np.arange(len(places))
-    since_cut = number - np.maximum.accumulate(np.where(lowest | run_starts(row), number, 0))
-    return places[lowest | (since_cut > 0) & (since_cut % _MAX_CHUNK_WORDS == 0)]
-
-
-def _copied_runs(chunks: DataFrame) -> DataFrame:
-    """Runs of chunks that follow each other in their document and in the ``source`` where they first occur."""
+def _repeated(spans: DataFrame) -> DataFrame:
+    """The stored spans whose digest repeats, with the ``source`` of its first occurrence and the ``shift`` to that."""
     originals = (
-        chunks.groupBy("digest", "size")
+        spans.groupBy("digest", "size")
         .agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
-        .selectExpr("digest", "size", "first.key AS source", "first.start AS source_start")
     )
+    return (
+        skew_join(spans, originals, ["digest", "size"])
+        .selectExpr("key", "start", "size", "first.key AS source", "first.start - start AS shift")
+        .withColumn("copied", F.expr("key != source OR shift != 0"))
+    )
+
+
+def _repeated_runs(chunks: DataFrame) -> DataFrame:
+    """For each ``key`` its ``runs``: repeated chunks that follow each other here and where they first occur."""
     in_step = Window.partitionBy("key", "source", "shift").orderBy("start")
     return (
-        skew_join(chunks, originals, ["digest", "size"])
-        .where("key != source OR start != source_start")
-        .selectExpr("key", "start", "size", "source", "source_start - start AS shift")
+        _repeated(chunks)
         .distinct()
+        .repartition("key")
         .withColumn("run", F.col("start") + F.col("size") - F.sum("size").over(in_step))
-        .groupBy("key", "source", "shift", "run")
+        .groupBy("key", "source", "shift", "run", "copied")
         .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"))
-        .selectExpr("key", "start", "end", "source", "start + shift AS source_start", "end + shift AS source_end")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("start", "end", "copied")).alias("runs"))
     )
 
 
-def _with_margins(runs: DataFrame, docs: DataFrame, margin: int, store: Store) -> DataFrame:
-    """For each ``key`` its ``runs``, each with the bytes ``before`` and ``after`` it in its source."""
-    place = ["source", "source_start", "source_end"]
-    wanted = runs.groupBy("source").agg(F.collect_set(F.struct("source_start", "source_end")).alias("places"))
-    margins = F.expr(
-        f"""transform(places, p -> struct(
-                p.source_start AS source_start,
-                p.source_end AS source_end,
-                substring(bytes, greatest(p.source_start - {margin}, 0) + 1, least(p.source_start, {margin})) AS before,
-                substring(bytes, p.source_end + 1, {margin}) AS after))"""
+def _suspects(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
+    """The copied runs that are long enough, without a digest, and the windows that the chunks leave open, with one."""
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, borders = flat_bytes(batch["text"])
+            words, (*edges, copied) = _words(data, borders), map(np.asarray, batch["runs"].flatten().flatten())
+            run_counts = batch["runs"].value_lengths().fill_null(0).to_numpy()
+            first, stop = np.searchsorted(words.starts, edges + borders[:-1].repeat(run_counts))
+            long = copied & (stop - first >= min_words)
+            yield _span_rows(batch["key"], borders, words.starts[first[long]], words.ends[stop[long] - 1], None)
+
+            decided = _holds_unique_chunk(words, borders, _covered(words, first, stop), min_words, radius)
+            decided |= _covered(words, first[long], stop[long] - min_words + 1)
+            past_the_end = _covered(words, words.offsets[1:] - min_words + 1, words.offsets[1:])
+            windows = np.flatnonzero(~decided & ~past_the_end)
+            starts, ends = words.starts[windows], words.ends[windows + min_words - 1]
+            yield _span_rows(batch["key"], borders, starts, ends, _window_hashes(words, windows, min_words))
+
+    return texts.mapInArrow(examine, _DIGESTED_SPANS)
+
+
+def _copies(suspects: DataFrame) -> DataFrame:
+    """For each ``key`` the ``spans`` that occur earlier. They may overlap."""
+    span = ["key", "start", "size"]
+    later = _repeated(suspects.where("digest IS NOT NULL")).where("copied").select(*span)
+    spans = suspects.where("digest IS NULL").select(*span).union(later)
+    return spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
+
+
+def _words(data: np.ndarray, borders: np.ndarray) -> Words:
+    space = np.frombuffer(data.tobytes().translate(_IS_SPACE), bool)
+    gap = np.append(space | (data >= _UNSPACED_LEAD_BYTES[0]) & (data <= _UNSPACED_LEAD_BYTES[1]), True)
+    gap[1:] |= space
+    gap[borders] = True
+    starts = np.flatnonzero(gap[:-1] & ~space)
+    return Words(data, starts, np.flatnonzero(gap[1:] & ~space) + 1, np.searchsorted(starts, borders))
+
+
+def _cuts(words: Words, borders: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words before which a text is cut, and whether that is for a lowest hash rather than for a full chunk."""
+    text = words.texts
+    places = np.flatnonzero(words.starts - borders[text] >= _GEAR_BYTES)
+    text, hashes = text[places], gear_hashes(words.data)[words.starts[places] - 1]
+    lowest = np.ones(len(places), bool)
+    for step in range(1, radius + 1):
+        apart = text[step:] != text[:-step]
+        lowest[step:] &= apart | (hashes[step:] < hashes[:-step])
+        lowest[:-step] &= apart | (hashes[:-step] <= hashes[step:])
+    number = np.arange(len(places))
+    since_cut = number - np.maximum.accumulate(np.where(lowest | run_starts(text), number, 0))
+    is_cut = lowest | (since_cut > 0) & (since_cut % _MAX_CHUNK_WORDS == 0)
+    return places[is_cut], lowest[is_cut]
+
+
+def _holds_unique_chunk(words: Words, borders: np.ndarray, repeated: np.ndarray, width: int, radius: int) -> np.ndarray:
+    """Whether the window at each word holds a chunk that occurs once, and all the bytes that its cuts depend on."""
+    cuts, by_hash = _cuts(words, borders, radius)
+    unique = (by_hash & ~repeated[cuts])[:-1]
+    first_byte = words.starts[np.maximum(cuts[:-1][unique] - radius, 0)] - _GEAR_BYTES
+    last_word = cuts[1:][unique] + radius
+    return _covered(words, last_word - width + 1, np.searchsorted(words.starts, first_byte, "right"))
+
+
+def _covered(words: Words, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Whether each word is in one of the ranges ``first[i]:stop[i]``, which may be empty or begin below zero."""
+    size = len(words.starts) + 1
+    return (np.bincount(first.clip(0, stop), minlength=size) - np.bincount(stop, minlength=size)).cumsum()[:-1] > 0
+
+
+def _window_hashes(words: Words, windows: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the bytes of ``width`` words from each of the given ones. Overlapping windows share their work."""
+    later = np.flatnonzero(_covered(words, windows + 1, windows + width))
+    hashes, length = span_hashes(words.data, words.ends[later - 1], words.ends[later]), 1
+    while step := min(length, width - 1 - length):
+        hashes, length = scramble(hashes[:-step]) + hashes[step:], length + step
+    first = span_hashes(words.data, words.starts[windows], words.ends[windows])
+    return first + scramble(hashes[np.searchsorted(later, windows + 1)])
+
+
+def _span_rows(
+    keys: pa.Array, borders: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray | None
+) -> pa.RecordBatch:
+    row = np.searchsorted(borders, starts, "right") - 1
+    return pa.record_batch(
+        {
+            "key": keys.take(row),
+            "start": (starts - borders[row]).astype(np.int32),
+            "size": (ends - starts).astype(np.int32),
+            "digest": pa.nulls(len(row), pa.int64()) if hashes is None else hashes.view(np.int64),
+        }
     )
-    sources = docs.select(document_key().alias("source"), F.col("text").cast("binary").alias("bytes"))
-    around = sources.join(store(wanted), "source").select("source", F.inline(margins)).dropDuplicates(place)
-    found = F.collect_list(F.struct("start", "end", "before", "after"))
-    return skew_join(runs, around, place).groupBy("key").agg(found.alias("runs"))
-
-
-def _passages(text: bytes, runs: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """The widened and merged runs that hold enough whole words, from their first word to the end of their last."""
-    merged: list[list[int]] = []
-    for start, end in sorted(_widened(text, **run) for run in runs):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    merged = [span for span in merged if span[1] - span[0] >= 2 * min_words - 1]
-    if not merged:
-        return []
-    opens, space = _word_starts(np.frombuffer(text, np.uint8))
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(~space & np.append((opens | space)[1:], True)) + 1
-    words = ((np.searchsorted(starts, start), np.searchsorted(ends, end, "right")) for start, end in merged)
-    return [(int(starts[first]), int(ends[last - 1])) for first, last in words if last - first >= min_words]
-
-
-def _widened(text: bytes, start: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
-    back = _agreeing_bytes(text[max(start - len(before), 0) : start][::-1], before[::-1])
-    return start - back, end + _agreeing_bytes(text[end : end + len(after)], after)
-
-
-def _agreeing_bytes(one: bytes, other: bytes) -> int:
-    size = min(len(one), len(other))
-    difference = int.from_bytes(one[:size], "big") ^ int.from_bytes(other[:size], "big")
-    return size - (difference.bit_length() + 7) // 8
+
+
+def _merged(starts: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+    """The start and end of each stretch that sorted spans cover without a gap."""
+    reach = np.maximum.accumulate(starts + sizes)
+    apart = starts[1:] > reach[:-1]
+    return list(zip(starts[np.append(True, apart)].tolist(), reach[np.append(apart, True)].tolist()))
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:

@@ -1,9 +1,37 @@
 import random
+import re
 
 import numpy as np
+import pytest
 
+from mastgrid.llm import queries
 from mastgrid.llm.substring_dedup import content_chunks, gear_hashes, remove_repeats
-from tests.llm.corpus import prose, table, tuples
+from tests.llm.corpus import edited, prose, table, tuples
+
+
+def brute_force(texts, width):
+    seen, found = set(), []
+    for text in (text.encode() for text in texts):
+        words, spans = [word.span() for word in re.finditer(rb"\S[^\s\xe3-\xe9]*", text)], []
+        for (start, _), (_, end) in zip(words, words[width - 1 :]):
+            if text[start:end] in seen:
+                spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, end))
+            seen.add(text[start:end])
+        found.append(spans)
+    return found
+
+
+def hard_texts():
+    """Made-up patchworks of a few stock lines, near copies, stuttering, very long words and unspaced script."""
+    draw = random.Random(1)
+    lines = [prose(seed, draw.randint(5, 40)) for seed in range(6)]
+    lines += ["".join(chr(0x4E00 + draw.randrange(50)) for _ in range(30)), prose(9, 30).replace("e", "e" * 200)]
+    texts = ["", " \n", "one"]
+    for seed in range(100):
+        texts.append(draw.choice(["\n", "\n", "  ", ""]).join(draw.choices(lines, k=draw.randint(1, 6))))
+        texts.append(edited(prose(20 + seed % 4, 300, "de"), seed, draw.randint(0, 8)))
+        texts.append("".join(draw.choice(["a ", "the ", "to be "]) * draw.randint(10, 60) for _ in range(3)))
+    return draw.sample(texts, len(texts))
 
 
 def test_the_doubled_gear_hash_equals_the_rolling_one():
@@ -40,6 +68,18 @@ def test_every_later_copy_of_a_long_passage_is_cut_exactly(spark):
     assert tuples(remove_repeats(table(spark, rows))) == expected
 
 
+@pytest.mark.parametrize("min_words, cut_radius", [(50, 4), (30, 1), (2, 4)])
+def test_the_cuts_equal_a_comparison_of_all_windows(spark, min_words, cut_radius):
+    texts = hard_texts()
+    found = tuples(remove_repeats(table(spark, enumerate(texts)), min_words, cut_radius))
+    assert [row[2] for row in found] == brute_force(texts, min_words)
+
+
+def test_the_query_equals_a_comparison_of_all_windows(spark, medium_data):
+    texts = [row[1] or "" for row in tuples(queries.read(spark, medium_data, "documents"))]
+    assert [row[2] for row in tuples(queries.substring_dedup(spark, medium_data))] == brute_force(texts, 50)
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long = prose(1, 80, "fr"), prose(2, 250_000)
     unspaced = "".join(chr(0x4E00 + random.Random(place).randrange(3000)) for place in range(100))
@@ -51,9 +91,9 @@ def test_odd_rows_have_defined_results(spark):
         (4, passage, ""),
         (None, f"first {passage}", "first "),
         (5, f"{long} {passage} last", f"{long}  last"),
-        # Of words said over and over, one full chunk stays.
-        (8, "spam " * 500 + "end", "spam " * 24 + " end"),
-        (9, "buy it now " * 100 + "end", "buy it now " * 8 + " end"),
+        # Of words said over and over, the first saying stays.
+        (8, "spam " * 500 + "end", "spam  end"),
+        (9, "buy it now " * 100 + "end", "buy it now  end"),
         (6, unspaced, unspaced),
         (7, f"あ{unspaced}い", "あい"),
     ]
