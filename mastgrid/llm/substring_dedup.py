@@ -6,8 +6,8 @@ and an insertion moves no cut but its neighbours. Chunks are deduplicated by dig
 original and the others are copies.
 
 That decides most *windows*, the stretches of just enough words to be removed. A window inside a run of copied chunks
-is a copy, and one around a chunk that occurs once cannot be. The rest, such as those across the ends of a run and
-their originals, are compared by digests of their own, so that every passage is cut at its true first and last word.
+is a copy, one at the source of that run is an original, and so is one around a chunk that occurs once. The rest,
+mostly those across the end of a run, are compared by digests of their own, which gives each passage its true ends.
 """
 
 import string
@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, cut_radius: int
     texts = docs.select(document_key().alias("key"), "text")
     with workspace(docs.sparkSession) as store:
         with workspace(docs.sparkSession) as store_briefly:
-            runs = store(_repeated_runs(store_briefly(content_chunks(docs, cut_radius))))
+            runs = store(_runs(store_briefly(content_chunks(docs, cut_radius))))
         copies = stored(_copies(store(_suspects(texts.join(runs, "key", "left"), min_words, cut_radius))))
 
     @F.arrow_udf("text string, removed_spans array<struct<start long, end long>>, removed_bytes long")
@@ -106,8 +106,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _repeated(spans: DataFrame) -> DataFrame:
-    """The stored spans whose digest repeats, with the ``source`` of its first occurrence and the ``shift`` to that."""
+def _later_occurrences(spans: DataFrame) -> DataFrame:
+    """The stored spans whose digest occurs earlier, with the ``source`` of the first and the ``shift`` to its start."""
     originals = (
         spans.groupBy("digest", "size")
         .agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("occurrences"))
@@ -116,22 +116,24 @@ def _repeated(spans: DataFrame) -> DataFrame:
     return (
         skew_join(spans, originals, ["digest", "size"])
         .selectExpr("key", "start", "size", "first.key AS source", "first.start - start AS shift")
-        .withColumn("copied", F.expr("key != source OR shift != 0"))
+        .where("key != source OR shift != 0")
     )
 
 
-def _repeated_runs(chunks: DataFrame) -> DataFrame:
-    """For each ``key`` its ``runs``: repeated chunks that follow each other here and where they first occur."""
+def _runs(chunks: DataFrame) -> DataFrame:
+    """For each ``key`` its ``runs`` of chunks that are ``copied`` in one piece, and those that are copied from it."""
     in_step = Window.partitionBy("key", "source", "shift").orderBy("start")
+    both_places = """array(struct(key, start, end, true AS copied),
+                           struct(source AS key, start + shift AS start, end + shift AS end, false AS copied))"""
     return (
-        _repeated(chunks)
+        _later_occurrences(chunks)
         .distinct()
-        .repartition("key")
         .withColumn("run", F.col("start") + F.col("size") - F.sum("size").over(in_step))
-        .groupBy("key", "source", "shift", "run", "copied")
+        .groupBy("key", "source", "shift", "run")
         .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"))
+        .select(F.inline(F.expr(both_places)))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end", "copied")).alias("runs"))
+        .agg(F.collect_set(F.struct("start", "end", "copied")).alias("runs"))
     )
 
 
@@ -147,10 +149,7 @@ def _suspects(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
             long = copied & (stop - first >= min_words)
             yield _span_rows(batch["key"], borders, words.starts[first[long]], words.ends[stop[long] - 1], None)
 
-            decided = _holds_unique_chunk(words, borders, _covered(words, first, stop), min_words, radius)
-            decided |= _covered(words, first[long], stop[long] - min_words + 1)
-            past_the_end = _covered(words, words.offsets[1:] - min_words + 1, words.offsets[1:])
-            windows = np.flatnonzero(~decided & ~past_the_end)
+            windows = _open_windows(words, _cuts(words, borders, radius), first, stop, copied, min_words, radius)
             starts, ends = words.starts[windows], words.ends[windows + min_words - 1]
             yield _span_rows(batch["key"], borders, starts, ends, _window_hashes(words, windows, min_words))
 
@@ -160,7 +159,7 @@ def _suspects(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
 def _copies(suspects: DataFrame) -> DataFrame:
     """For each ``key`` the ``spans`` that occur earlier. They may overlap."""
     span = ["key", "start", "size"]
-    later = _repeated(suspects.where("digest IS NOT NULL")).where("copied").select(*span)
+    later = _later_occurrences(suspects.where("digest IS NOT NULL")).select(*span)
     spans = suspects.where("digest IS NULL").select(*span).union(later)
     return spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
 
@@ -190,13 +189,35 @@ def _cuts(words: Words, borders: np.ndarray, radius: int) -> tuple[np.ndarray, n
     return places[is_cut], lowest[is_cut]
 
 
-def _holds_unique_chunk(words: Words, borders: np.ndarray, repeated: np.ndarray, width: int, radius: int) -> np.ndarray:
-    """Whether the window at each word holds a chunk that occurs once, and all the bytes that its cuts depend on."""
-    cuts, by_hash = _cuts(words, borders, radius)
-    unique = (by_hash & ~repeated[cuts])[:-1]
-    first_byte = words.starts[np.maximum(cuts[:-1][unique] - radius, 0)] - _GEAR_BYTES
-    last_word = cuts[1:][unique] + radius
-    return _covered(words, last_word - width + 1, np.searchsorted(words.starts, first_byte, "right"))
+def _open_windows(
+    words: Words,
+    cuts: tuple[np.ndarray, np.ndarray],
+    first: np.ndarray,
+    stop: np.ndarray,
+    copied: np.ndarray,
+    width: int,
+    radius: int,
+) -> np.ndarray:
+    """The first word of each window that the runs ``first[i]:stop[i]`` do not decide.
+
+    A window that holds a chunk and all that its cuts depend on has this chunk wherever it stands. If the chunk is an
+    original, so is the window, and unless a run ends inside the window, each of its copies lies within one run.
+    """
+    places, by_hash = cuts
+    chunk, next_chunk = places[:-1][by_hash[:-1]], places[1:][by_hash[:-1]]
+    first_byte = words.starts[np.maximum(chunk - radius, 0)] - _GEAR_BYTES
+    holders = np.array([next_chunk + radius - width + 1, np.searchsorted(words.starts, first_byte, "right")])
+
+    def holds_chunk_outside(runs: np.ndarray | slice) -> np.ndarray:
+        return _covered(words, *holders[:, ~_covered(words, first[runs], stop[runs])[chunk]])
+
+    def crosses(edges: np.ndarray) -> np.ndarray:
+        return _covered(words, edges - width + 1, edges)
+
+    unique = holds_chunk_outside(slice(None))
+    original = holds_chunk_outside(copied) & ~crosses(np.append(first[~copied], stop[~copied]))
+    copy = _covered(words, first[copied], np.maximum(stop[copied] - width + 1, 0))
+    return np.flatnonzero(~(unique | original | copy | crosses(words.offsets)))
 
 
 def _covered(words: Words, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
