@@ -32,7 +32,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     where the path starts with its own. The longest rule wins, and of equally long ones an allow. Links come from the
     canonical and refresh tags in ``html``, and from ``redirects`` with ``url`` and ``location``, such as a crawl's
     3xx responses. They may lead through URLs that are no page. ``alias_class`` is the first address of a linked
-    page's class. Scheme and fragment do not tell addresses apart, and a bare host is the address of its root.
+    page's class. Scheme and fragment do not tell addresses apart, and a bare host is the same as its root.
 
     A URL that is null or lacks ``://`` has an empty host and path, links with nothing and is allowed. Rules with a
     null are ignored. Repeated rows each keep their own row, and further columns are ignored.
