@@ -12,7 +12,7 @@ from mastgrid.llm.language_id import identify_language, learn_profiles
 from mastgrid.llm.mixing import Mixture, Targets, fit_mixture, learn_domains, with_rates
 from mastgrid.llm.neighbours import nearest_neighbours
 from mastgrid.llm.substring_dedup import remove_repeats
-from mastgrid.llm.toxicity import score_toxicity, train_toxicity
+from mastgrid.llm.toxicity import score_toxicity, toxic_share, train_toxicity
 from mastgrid.llm.url_filter import ALLOW, BLOCK, filter_urls
 from mastgrid.llm.vocabulary import Vocabulary
 from mastgrid.operators.skew import broadcast_if_few
@@ -59,8 +59,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth is held out; the other labels give the confirmed examples and the prior."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(5, 0)
     labels = read(spark, data_dir, "labels").where(F.col("doc_id").isNotNull() & ~held_out)
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    model = train_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    training = docs.where(~held_out)
+    model = train_toxicity(training, labels.where("toxic = 1"), toxic_share(training, labels))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

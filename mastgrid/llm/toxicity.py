@@ -6,9 +6,11 @@ That estimate goes negative when a model learns the confirmed examples by heart,
 
 The classifier is linear. Its terms are words and their first letters, and each term gives two features: whether a
 text has it at all, and how densely. The second tells abuse from the stray use of a word that is not always abusive.
-Features are chosen by their totals over all documents, and their weights are fitted on a bounded sample.
+Features are chosen by their totals over all distinct texts, and their weights are fitted on a bounded sample.
+Copies of a text are no further evidence: counted one by one, they would make its ordinary words look toxic.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,14 +18,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.llm.arrays import list_array, slices, struct_array, text_udf, unroll
 from mastgrid.llm.documents import bounded_sample
 from mastgrid.llm.words import span_hashes, split_words
 from mastgrid.operators.skew import broadcast_if_few
-from mastgrid.scratch import workspace
+from mastgrid.scratch import Store, workspace
 
 # The lengths in bytes of the word beginnings that count as terms, so that inflected forms share evidence.
 _STEM_BYTES = (4, 5, 6, 7, 8)
@@ -39,8 +41,7 @@ _LEARNING_RATE = 0.2
 class TrainingSettings:
     """The bounds and the regularisation of a fit."""
 
-    max_candidates: int = 100_000  # The terms commonest in the confirmed examples are counted over the corpus,
-    max_features: int = 2048  # and the features with most evidence enter the model.
+    terms_per_pass: int = 1_000_000  # About the most terms that one pass over the corpus counts. More take more passes.
     presence_evidence: float = 12.0  # The least log-likelihood ratio of toxic to neutral for a presence feature,
     density_evidence: float = 2.0  # and for a density feature, which chance seldom favours.
     sample_rows: int = 100_000  # The most confirmed rows, and the most rows of the corpus, that fit the weights.
@@ -87,31 +88,41 @@ class ToxicityModel:
     bias: float
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts that have a ``toxic`` label of 1 on any copy; zero without labels."""
+    verdicts = broadcast_if_few(labels.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")))
+    judged = docs.select("doc_id", F.xxhash64(_text_or_empty()).alias("text_hash")).join(verdicts, "doc_id")
+    return judged.groupBy("text_hash").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def train_toxicity(
     docs: DataFrame, toxic_ids: DataFrame, prior: float, settings: TrainingSettings = TrainingSettings()
 ) -> ToxicityModel:
     """Learn from a corpus, the ``doc_id`` of some confirmed toxic documents in it, and its toxic share ``prior``.
 
-    All other documents, and those with a null id, are unknown rather than clean. Repeated rows count as often as they
-    occur, null texts count as empty, and further columns are ignored. Without a confirmed document, or a term that
-    sets such documents apart, every text is scored with the prior.
+    All other documents, and those with a null id, are unknown rather than clean. Equal texts count once, as they must
+    in the prior (see :func:`toxic_share`), and are confirmed if any copy is. Null texts count as empty, and further
+    columns are ignored. Every feature with enough evidence enters the model. Without a confirmed document, or a term
+    that sets such documents apart, every text is scored with the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    corpus = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", _text_or_empty().alias("text"))
     with workspace(docs.sparkSession) as store:
-        confirmed = store(corpus.join(broadcast_if_few(toxic_ids.select("doc_id")), "doc_id", "semi"))
+        reported = texts.join(broadcast_if_few(toxic_ids.select("doc_id")), "doc_id", "semi")
+        confirmed, corpus = store(reported.select("text").distinct()), _distinct_texts(texts, store)
         confirmed_rows, corpus_rows = confirmed.count(), corpus.count()
-        terms = _commonest_terms(confirmed, settings.max_candidates)
-        in_confirmed = _totals(confirmed, terms)
-        elsewhere = _totals(corpus, terms) - in_confirmed
 
         # A feature of toxic texts only is confirmed as often as those are, and a neutral one as often as any text.
         neutral_rate = min(confirmed_rows / max(corpus_rows, 1), 0.999)
         toxic_rate = min(neutral_rate / prior, 0.999)
-        evidence = -in_confirmed * np.log(prior) + elsewhere * np.log((1 - toxic_rate) / (1 - neutral_rate))
-        merit = evidence / [settings.presence_evidence, settings.density_evidence]
-        rank = (-merit).argsort(axis=None, kind="stable").argsort().reshape(merit.shape)
-        features = Features.choose(terms, (merit >= 1) & (rank < settings.max_features))
+        chosen = []
+        for terms in _in_portions(store(_shared_terms(confirmed)), settings.terms_per_pass):
+            in_confirmed = _totals(confirmed, terms)
+            elsewhere = _totals(corpus, terms) - in_confirmed
+            evidence = -in_confirmed * np.log(prior) + elsewhere * np.log((1 - toxic_rate) / (1 - neutral_rate))
+            used = evidence >= [settings.presence_evidence, settings.density_evidence]
+            chosen.append((terms[used.any(axis=1)], used[used.any(axis=1)]))
+        features = Features.choose(*map(np.concatenate, zip(*chosen)))
         if not features:
             return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
         positives = _examples(confirmed, confirmed_rows, settings.sample_rows, features)
@@ -182,8 +193,20 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64), words.counts
 
 
-def _commonest_terms(docs: DataFrame, count: int) -> np.ndarray:
-    """The terms that most documents have. A term of one document alone teaches nothing about others."""
+def _text_or_empty() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
+def _distinct_texts(docs: DataFrame, store: Store) -> DataFrame:
+    """Each text once. Only those whose hash occurs again are compared and stored; the rest are read where they are."""
+    hashed = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    repeated = broadcast_if_few(store(hashed.groupBy("text_hash").count().where("count > 1").select("text_hash")))
+    alone, copies = (hashed.join(repeated, "text_hash", how).select("text") for how in ("anti", "semi"))
+    return alone.union(store(copies.distinct()))
+
+
+def _shared_terms(docs: DataFrame) -> DataFrame:
+    """Every term that several documents have. A term of one document alone teaches nothing about others."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -193,7 +216,14 @@ def _commonest_terms(docs: DataFrame, count: int) -> np.ndarray:
 
     counted = docs.select("text").mapInArrow(occurrences, "term long, documents long")
     totals = counted.groupBy("term").agg(F.sum("documents").alias("documents")).where("documents > 1")
-    return totals.orderBy(F.desc("documents"), "term").limit(count).toArrow()["term"].to_numpy()
+    return totals.select("term")
+
+
+def _in_portions(terms: DataFrame, size: int) -> Iterator[np.ndarray]:
+    """All the stored terms, in one or more portions of about that size."""
+    portions = max(math.ceil(terms.count() / size), 1)
+    for portion in range(portions):
+        yield np.sort(terms.where(F.pmod("term", F.lit(portions)) == portion).toArrow()["term"].to_numpy())
 
 
 def _totals(docs: DataFrame, terms: np.ndarray) -> np.ndarray:

@@ -37,6 +37,28 @@ def test_without_confirmed_examples_the_score_is_the_prior(spark):
     assert [row.score for row in score_toxicity(docs, untrained).collect()] == pytest.approx([0.1, 0.1])
 
 
+def test_every_feature_with_enough_evidence_is_kept(spark):
+    # Codes made up for this test stand for 3,000 insults, each too short to have a stem.
+    insults = " ".join(f"{n:04}" for n in range(3000))
+    docs = table(spark, [(n, f"x{n} {insults if n < 10 else ''}") for n in range(100)])
+    for settings in (TrainingSettings(), TrainingSettings(terms_per_pass=1500)):
+        assert len(train_toxicity(docs, docs.where("doc_id < 10"), 0.1, settings).features) == 3000
+
+
+def test_thousands_of_copies_of_a_long_toxic_text_change_no_score(spark, tmp_path):
+    rows = [(n, f"{prose(n, 40)} {INSULTS[n % 3] if n % 5 == 0 else ''}", int(n % 5 == 0)) for n in range(1, 1000)]
+    long = f"{prose(0, 2500, 'de')} {INSULTS[0]}"
+    originals = table(spark, [(0, long, 1), *rows], "doc_id long, text string, toxic int")
+    copied = originals.union(spark.range(1000, 4000).select("id", F.lit(long), F.lit(1)))
+    scores = []
+    for folder, docs in ((tmp_path / "originals", originals), (tmp_path / "copied", copied)):
+        docs.drop("toxic").write.parquet(f"{folder}/documents.parquet")
+        docs.drop("text").where("doc_id % 2 = 0").write.parquet(f"{folder}/labels.parquet")
+        scores.append([row[2] for row in tuples(queries.toxicity_scores(spark, str(folder)))[:1000]])
+    assert scores[1] == pytest.approx(scores[0])
+    assert np.mean([(score >= 0.5) == (n % 5 == 0) for n, score in enumerate(scores[1])]) >= 0.98
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, medium_data, tmp_path):
     scores, labels = queries.toxicity_scores(spark, medium_data), queries.read(spark, medium_data, "labels")
     judged = scores.where("held_out").join(labels, "doc_id").collect()
