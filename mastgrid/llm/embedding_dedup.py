@@ -34,6 +34,9 @@ from mastgrid.sources.tables import small_table
 
 _QUERIES_PER_SCAN = 128
 
+# The most vectors that are kept out of the fit to calibrate the probes.
+_CALIBRATION_ROWS = 4096
+
 # Room for the rounding of distances in single precision.
 _ROUNDING = 1e-4
 
@@ -81,13 +84,28 @@ def near_duplicate_vectors(
         )
 
 
+def _fit_index(
+    vectors: DataFrame, count: int, threshold: float, settings: IndexSettings
+) -> tuple[ProductQuantiser, int]:
+    """The quantiser, and the number of probes that vectors need which it was not fitted on.
+
+    A vector draws its own centroid towards it, so those of the fit get by with far fewer probes than all the others.
+    A table with too few vectors beyond the sample spares a fifth, and one that can spare none probes every list.
+    """
+    random = np.random.default_rng(settings.seed)
+    drawn = random.permutation(unit_sample(vectors, count, settings.sample_rows + _CALIBRATION_ROWS))
+    spared = min(max(len(drawn) - settings.sample_rows, len(drawn) // 5), _CALIBRATION_ROWS)
+    unseen, sample = np.split(drawn, [spared])
+    quantiser = ProductQuantiser.fit(sample, min(math.ceil(count / settings.list_rows), MAX_CELLS), random)
+    if not spared:
+        return quantiser, len(quantiser.centroids)
+    return quantiser, quantiser.sufficient_probes(unseen, threshold, settings.recall, random)
+
+
 def _link_summaries(
     vectors: DataFrame, count: int, threshold: float, settings: IndexSettings, store: Store
 ) -> DataFrame:
-    random = np.random.default_rng(settings.seed)
-    sample = unit_sample(vectors, count, settings.sample_rows)
-    quantiser = ProductQuantiser.fit(sample, min(math.ceil(count / settings.list_rows), MAX_CELLS), random)
-    probes = quantiser.sufficient_probes(sample, threshold, settings.recall, random)
+    quantiser, probes = _fit_index(vectors, count, threshold, settings)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):

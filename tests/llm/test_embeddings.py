@@ -114,6 +114,19 @@ def test_duplicate_links_are_true_and_nearly_all_found(spark, list_rows, recall)
     assert np.mean([right[own] for own in degree if degree[own] == 1]) >= recall and np.mean(right) >= recall
 
 
+def test_links_at_the_threshold_are_found_with_eight_sample_rows_per_list(spark):
+    base, sideways = map(unit, np.random.default_rng(5).standard_normal((2, 6144, 64)))
+    sideways = unit(sideways - (sideways * base).sum(axis=1, keepdims=True) * base)
+    vectors = np.vstack([base, 0.901 * base + math.sqrt(1 - 0.901**2) * sideways])
+    degree = np.concatenate([(part @ vectors.T >= 0.9).sum(axis=1) - 1 for part in np.split(vectors, 12)])
+
+    settings = IndexSettings(sample_rows=8 * 256, list_rows=len(vectors) // 256)
+    found = tuples(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), VECTORS), 0.9, settings))
+    n_links = np.array([row[1] for row in found])
+    assert (n_links <= degree).all()
+    assert n_links.sum() / degree.sum() >= 0.98
+
+
 def test_odd_vectors_have_defined_groups(spark):
     linked = [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False)]
     alone = [(vec_id, 0, vec_id, True) for vec_id in range(10, 10 + len(UNUSABLE))]
