@@ -3,30 +3,33 @@
 A classifier, learned from a labelled table, gives each document a posterior over the domains. A document's source
 is a second, hard membership. Every document gets a rate, its expected number of copies, so that the expected tokens
 of each domain and each source meet their targets. The rates solve a least-squares problem with bounds, by projected
-gradient descent: each step is one pass over the memberships that returns a single short vector.
+gradient descent: each step is one pass over the memberships. The few domains are held as short vectors. Sources can
+be as many as the documents, so they stay in a table that is joined to the memberships.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.llm.arrays import from_matrix, row_sums, slices, struct_array, text_udf, to_matrix
-from mastgrid.llm.documents import as_one_column, with_fields
+from mastgrid.llm.documents import as_one_column, spare_name, with_fields
 from mastgrid.llm.words import Words, split_words
-from mastgrid.scratch import workspace
+from mastgrid.operators.skew import heavy_keys, salted_join
+from mastgrid.scratch import stored, workspace
 from mastgrid.sources.tables import small_table
 
 MAX_DOMAINS = 64
-LARGEST_SOURCES = 1000
 UNKNOWN_DOMAIN = "unknown"
 
 _WORD_BUCKETS = 1 << 16
 
+# So many sources and their steps take some 10 MB and are sent to every task. More are joined by a salted shuffle.
+_BROADCAST_SOURCES = 25_000
+
 # Errors are taken relative to each group's own tokens. The curvature is then at most 1 for the domains and 1 for
 # the sources, so every step size below 2 / (1 + 1) descends.
 _STEP_SIZE = 0.8
@@ -58,8 +61,7 @@ class Targets:
         """The share of each named group, given its claim."""
         weights = np.array([self.weights.get(name, self.others) for name in names], float)
         wanted = weights * claims
-        if weights.min() < 0 or claims.any() and not wanted.any():
-            raise ValueError("Weights must not be negative, and some group with tokens must have one above zero")
+        _require_usable_weights(weights.min(), claims.any(), wanted.any())
         return wanted / (wanted.sum() or 1)
 
 
@@ -81,35 +83,35 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Descent:
-    """Rates, held as the steps that led to them. Any task can replay a document's rate, so none is ever stored."""
+    """Rates, held as the steps that led to them. Any task can replay a document's rate, so none is ever stored.
+
+    These are the steps of the domains. Each document brings those of its own source.
+    """
 
-    domains: list[str]
-    sources: list[str]
     first_rate: float
     max_rate: float
     steps: list[np.ndarray] = field(default_factory=list)
 
-    def rates(self, posteriors: np.ndarray, source_groups: np.ndarray) -> np.ndarray:
-        """The rates of documents with these memberships."""
-        rates = np.full(len(posteriors), self.first_rate)
-        for step in self.steps:
-            rates = np.clip(rates - posteriors @ step[: len(self.domains)] - step[source_groups], 0, self.max_rate)
+    def rates(self, posteriors: np.ndarray, source_steps: np.ndarray) -> np.ndarray:
+        """The rates of documents with these posteriors, whose sources took these steps."""
+        rates = np.full(len(posteriors), self.first_rate, float)
+        for step, source_step in zip(self.steps, source_steps.T, strict=True):
+            rates = np.clip(rates - posteriors @ step - source_step, 0, self.max_rate)
         return rates
 
-    def source_groups(self, sources: pa.Array) -> np.ndarray:
-        """The number of each source among the groups: the domains, the sources, and the pool of all other sources."""
-        known = pc.index_in(sources, pa.array(self.sources, pa.string()))
-        return len(self.domains) + known.fill_null(len(self.sources)).to_numpy()
-
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, and for each group the tokens that were asked for and that the rates give."""
+    """Fitted rates, and for each domain the tokens that were asked for and that the rates give.
+
+    ``sources`` has a row for each ``source``: its ``tokens``, ``target_tokens``, ``expected_tokens`` and ``steps``.
+    """
 
     classifier: DomainClassifier
     descent: Descent
     target_tokens: np.ndarray
     expected_tokens: np.ndarray
+    sources: DataFrame
 
 
 def learn_domains(labelled: DataFrame) -> DomainClassifier:
@@ -162,15 +164,13 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 0.002,
     max_steps: int = 40,
-    largest_sources: int = LARGEST_SOURCES,
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` to all rows of ``text`` and ``source``, for ``budget`` times their tokens.
 
-    Tokens are words between white space. Every source that the targets name, and the ``largest_sources``, are fitted
-    one by one. The rest, null among them, are fitted together to the sum of their targets, so no source's target
-    depends on how many are pooled. The descent ends when every group is within ``tolerance`` of its target, or when
-    it gains next to nothing more, as happens when the targets cannot all be met. Compare the result's
-    ``expected_tokens`` with its ``target_tokens`` to see how close it came.
+    Tokens are words between white space. Every source, null among them, is fitted to its own target, however many
+    there are. The descent ends when every group is within ``tolerance`` of its target, or when it gains next to
+    nothing more, as happens when the targets cannot all be met. Compare ``expected_tokens`` with ``target_tokens``,
+    in the result and in its ``sources``, to see how close it came.
     """
     if budget <= 0 or max_rate <= 0:
         raise ValueError("The budget and the highest rate must be above zero")
@@ -181,28 +181,42 @@ def fit_mixture(
 
     membership = text_udf(classify, "n_tokens long, posteriors array<double>")("text").alias("membership")
     with workspace(docs.sparkSession) as store:
-        members = store(docs.select(F.col("source").cast("string"), membership).select("source", "membership.*"))
-        sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-        named = _main_sources(sizes, sources, largest_sources)
-        descent = Descent(classifier.domains, named, min(budget, max_rate), max_rate)
-
-        expected = _expected_tokens(members, descent)
-        tokens = expected / descent.first_rate
-        by_domain, by_source = np.split(tokens, [len(classifier.domains)])
-        pooled = _pooled_claim(sizes, named, sources) if by_source[-1] else 0
-        domain_shares = domains.shares(classifier.domains, domains.claims(by_domain))
-        source_shares = sources.shares([*named, None], np.append(sources.claims(by_source[:-1]), pooled))
-        target = budget * by_source.sum() * np.append(domain_shares, source_shares)
-
+        members = store(docs.select(_source_key(), membership).select("source_key", "membership.*"))
+        descent, domain_count = Descent(min(budget, max_rate), max_rate), len(classifier.domains)
+        by_domain = _sums(F.col("by_domain"), domain_count)
+
+        sizes = store(_tokens_by_source(members, F.col("n_tokens"), "tokens", domain_count))
+        source_count, tokens = sizes.agg(F.count("*"), by_domain).first()
+        tokens = np.array(tokens)
+        total = budget * float(tokens.sum())
+        target = total * domains.shares(classifier.domains, domains.claims(tokens))
+        with_steps = _steps_joiner(members, source_count)
+        state = _with_targets(sizes, sources, total).withColumns(
+            {
+                "expected_tokens": F.col("tokens") * float(descent.first_rate),
+                "by_domain": F.transform("by_domain", lambda part: part * descent.first_rate),
+                "steps": F.array().cast("array<double>"),
+            }
+        )
+
+        miss = F.col("expected_tokens") - F.col("target_tokens")
+        error = miss / F.greatest("tokens", F.lit(1))
         loss = np.inf
-        while len(descent.steps) < max_steps:
+        while True:
+            expected, source_loss, source_error = state.agg(by_domain, F.sum(error * miss), F.max(F.abs(error))).first()
+            expected = np.array(expected)
             errors = (expected - target) / np.maximum(tokens, 1)
-            previous, loss = loss, errors @ (expected - target)
-            if np.abs(errors).max() <= tolerance * budget or loss > (1 - _LEAST_GAIN) * previous:
+            previous, loss = loss, errors @ (expected - target) + (source_loss or 0)
+            is_close = max(np.abs(errors).max(), source_error or 0) <= tolerance * budget
+            if is_close or loss > (1 - _LEAST_GAIN) * previous or len(descent.steps) >= max_steps:
                 break
             descent.steps.append(_STEP_SIZE * errors)
-            expected = _expected_tokens(members, descent)
-    return Mixture(classifier, descent, target, expected)
+            steps = F.array_append("steps", _STEP_SIZE * error).alias("steps")
+            stepped = state.select("source_key", "tokens", "target_tokens", steps)
+            totals = _tokens_by_source(with_steps(stepped), _expected_tokens(descent), "expected_tokens", domain_count)
+            state = store(totals.join(stepped, "source_key"))
+        fitted = stored(state.select(_source_of_key(), "tokens", "target_tokens", "expected_tokens", "steps"))
+    return Mixture(classifier, descent, target, expected, fitted)
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -210,19 +224,25 @@ def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     The copies are the rate, rounded up or down by a hash of id, text and seed, so that the rate is their expectation
     and a repeated task draws the same. Repeated rows get the same result. A null or blank text has no tokens and the
-    prior as its posterior. Other columns pass through, unless they are named like the new ones.
+    prior as its posterior. A source that the fit never saw is rated by the domains alone. Other columns pass through,
+    unless they are named like the new ones.
     """
+    classifier, descent, steps = mixture.classifier, mixture.descent, spare_name()
 
-    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
+    def rate(texts: pa.Array, source_steps: pa.Array) -> pa.Array:
         words = split_words(texts)
-        posteriors = mixture.classifier.posteriors(words)
-        rates = mixture.descent.rates(posteriors, mixture.descent.source_groups(sources))
+        posteriors = classifier.posteriors(words)
+        rates = descent.rates(posteriors, to_matrix(source_steps))
         return struct_array(n_tokens=words.counts, posteriors=from_matrix(posteriors), rate=rates)
 
+    with_steps = _steps_joiner(docs.select(_source_key(), as_one_column("row")), mixture.sources.count())
+    joined = with_steps(mixture.sources.select(_source_key(), "steps")).select(
+        "row.*", F.coalesce("steps", F.array_repeat(F.lit(0.0), len(descent.steps))).alias(steps)
+    )
     rating = text_udf(rate, "n_tokens long, posteriors array<double>, rate double")
-    rated = rating("text", F.col("source").cast("string"))
+    rated = with_fields(joined, rating("text", steps), ["n_tokens", "posteriors", "rate"]).drop(steps)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**32)) / 2**32
-    return with_fields(docs, rated, ["n_tokens", "posteriors", "rate"]).withColumns(
+    return rated.withColumns(
         {
             "posteriors": F.map_from_arrays(F.lit(mixture.classifier.domains), "posteriors"),
             "copies": F.floor(F.col("rate") + draw).cast("int"),
@@ -236,39 +256,66 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return rated.select(F.inline(F.array_repeat("row", "copies")))
 
 
-def _main_sources(sizes: DataFrame, targets: Targets, count: int) -> list[str]:
-    largest = sizes.where("source IS NOT NULL").orderBy(F.desc("tokens"), "source").take(count)
-    return sorted({*targets.weights, *(row.source for row in largest)})
+def _source_key() -> Column:
+    """The source as a key that is never null, so that the null source is joined like any other."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
+
 
+def _source_of_key() -> Column:
+    return F.when(F.col("source_key") != "", F.substr("source_key", F.lit(2))).alias("source")
 
-def _pooled_claim(sizes: DataFrame, named: Sequence[str], targets: Targets) -> float:
-    """The sum of the claims of all sources but the named ones."""
-    apart = small_table(sizes.sparkSession, [(name,) for name in named], "source string")
-    pool = sizes.where("tokens > 0").join(apart, "source", "anti")
-    return pool.agg(F.sum(F.pow("tokens", float(targets.exponent)))).first()[0]
 
+def _steps_joiner(rows: DataFrame, source_count: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each of the stored rows the ``steps`` that a table of so many sources has for its own."""
+    keys = ["source_key"]
+    if source_count <= _BROADCAST_SOURCES:
+        return lambda sources: rows.join(F.broadcast(sources.select(*keys, "steps")), keys, "left")
+    heavy = rows.agg(heavy_keys(keys)).first()[0]
+    return lambda sources: salted_join(rows, sources.select(*keys, "steps"), keys, heavy, "left")
 
-def _expected_tokens(members: DataFrame, descent: Descent) -> np.ndarray:
-    """The tokens that each group can expect at the present rates."""
-    size = len(descent.domains) + len(descent.sources) + 1
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
-        for batch in batches:
-            posteriors, groups = to_matrix(batch["posteriors"]), descent.source_groups(batch["source"])
-            tokens = batch["n_tokens"].to_numpy() * descent.rates(posteriors, groups)
-            sums += np.bincount(groups, tokens, size)
-            sums[: len(descent.domains)] += tokens @ posteriors
-        yield pa.record_batch({"number": np.arange(size), "tokens": sums})
+def _with_targets(sizes: DataFrame, targets: Targets, total: float) -> DataFrame:
+    """The sources with their ``target_tokens``, which add up to ``total``."""
+    weights = [(name, float(weight)) for name, weight in targets.weights.items()]
+    named = small_table(sizes.sparkSession, weights, "source string, weight double").select(_source_key(), "weight")
+    weighted = sizes.join(F.broadcast(named), "source_key", "left")
+    claim = F.when(F.col("tokens") > 0, F.pow("tokens", float(targets.exponent))).otherwise(0.0)
+    wanted = F.coalesce("weight", F.lit(float(targets.others))) * claim
+    all_claims, all_wanted = weighted.agg(F.sum(claim), F.sum(wanted)).first()
+    _require_usable_weights(min([targets.others, *targets.weights.values()]), bool(all_claims), bool(all_wanted))
+    return weighted.withColumn("target_tokens", total * wanted / (all_wanted or 1)).drop("weight")
 
-    number, tokens = members.mapInArrow(total, "number long, tokens double").groupBy("number").sum("tokens").toArrow()
-    return np.bincount(number.to_numpy(), tokens.to_numpy(), size)
+
+def _expected_tokens(descent: Descent) -> Column:
+    """The tokens that a row of ``n_tokens``, ``posteriors`` and ``steps`` can expect at the present rates."""
+
+    def rate(posteriors: pa.Array, source_steps: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(to_matrix(posteriors), to_matrix(source_steps)))
+
+    return F.col("n_tokens") * F.arrow_udf(rate, "double")("posteriors", "steps")
+
+
+def _tokens_by_source(members: DataFrame, tokens: Column, name: str, domain_count: int) -> DataFrame:
+    """For each source the sum of the tokens under that name, and its parts ``by_domain``."""
+    counted = members.select("source_key", "posteriors", tokens.alias(name))
+    by_domain = _sums(F.col("posteriors"), domain_count, F.col(name))
+    return counted.groupBy("source_key").agg(by_domain.alias("by_domain"), F.sum(name).alias(name))
+
+
+def _sums(arrays: Column, length: int, weight: Column | float = 1.0) -> Column:
+    """Aggregate: the weighted sum of arrays of that length; zeros without a row."""
+    return F.array(*(F.coalesce(F.sum(arrays[place] * weight), F.lit(0.0)) for place in range(length)))
 
 
 def _buckets(words: Words) -> np.ndarray:
     return (words.hashes() % np.uint64(_WORD_BUCKETS)).astype(np.int64)
 
 
+def _require_usable_weights(lowest: float, any_claim: bool, any_wanted: bool) -> None:
+    if lowest < 0 or any_claim and not any_wanted:
+        raise ValueError("Weights must not be negative, and some group with tokens must have one above zero")
+
+
 def _require_few_domains(count: int) -> None:
     if count > MAX_DOMAINS:
         raise ValueError(f"The labelled table has more than {MAX_DOMAINS} domains")

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from mastgrid.llm import queries
+from mastgrid.llm import mixing, queries
 from mastgrid.llm.mixing import Targets, fit_mixture, learn_domains, resample, with_rates
 from tests.llm.corpus import SYLLABLES, prose, table
 
@@ -53,13 +53,41 @@ def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
     assert mixture.expected_tokens[2] < 0.5 * mixture.target_tokens[2]
 
 
-def test_pooling_small_sources_changes_no_target(spark, classifier):
-    sizes = {"large": 400, "named": 1, "a": 4, "b": 9, None: 16, "blank": 0}
+def test_every_source_has_its_own_target(spark, classifier):
+    sizes = {"large": 400, "named": 1, "a": 4, "": 9, None: 16, "blank": 0}
     docs = table(spark, [(n, prose(n, words), source) for n, (source, words) in enumerate(sizes.items())], DOCS)
-    mixture = fit_mixture(docs, classifier, sources=Targets({"named": 14}), max_steps=0, largest_sources=1)
-    assert mixture.descent.sources == ["large", "named"]
-    # The weighted roots are 20, 14 and 2 + 3 + 4, and they share 430 tokens.
-    assert mixture.target_tokens[-3:] == pytest.approx([200, 140, 90])
+    mixture = fit_mixture(docs, classifier, sources=Targets({"named": 14}), max_steps=0)
+    # The weighted roots are 20, 14, 2, 3 and 4, and they share 430 tokens.
+    wanted = {"large": 200, "named": 140, "a": 20, "": 30, None: 40, "blank": 0}
+    assert {row.source: row.target_tokens for row in mixture.sources.collect()} == pytest.approx(wanted)
+    assert {row.rate for row in with_rates(docs, mixture).collect()} == {1}
+
+
+def test_the_smallest_of_many_sources_meet_their_own_targets(spark, classifier):
+    sizes = {f"host{n}": 20 for n in range(1200)} | {"tiny": 1, "small": 16, None: 4}
+    docs = table(spark, [(n, "the " * words, source) for n, (source, words) in enumerate(sizes.items())], DOCS)
+    mixture = fit_mixture(docs, classifier, Targets(exponent=1), budget=0.5)
+    rates = {row.source: row.rate for row in with_rates(docs, mixture).collect()}
+    assert rates["tiny"] / rates["small"] == pytest.approx(4, rel=0.01)
+    scale = 0.5 * sum(sizes.values()) / sum(words**0.5 for words in sizes.values())
+    assert rates == pytest.approx({source: scale / words**0.5 for source, words in sizes.items()}, rel=0.01)
+    reported = {row.source: row.expected_tokens / row.tokens for row in mixture.sources.collect()}
+    assert reported == pytest.approx(rates)
+    unseen = with_rates(table(spark, [(0, "the " * 20, "unseen")], DOCS), mixture)
+    assert unseen.first().rate == pytest.approx(0.5, rel=0.05)
+
+
+def test_a_heavy_source_is_salted_when_sources_are_too_many_to_broadcast(spark, classifier):
+    hosts, crowd = mixing._BROADCAST_SOURCES + 1, 150**2
+    docs = spark.range(0, hosts + crowd, 1, 4).selectExpr(
+        "id AS doc_id", "'the' AS text", f"IF(id < {hosts}, string(id), NULL) AS source", "7 AS _salt"
+    )
+    mixture = fit_mixture(docs, classifier, Targets(exponent=1), Targets(exponent=0.9))
+    rated = with_rates(docs, mixture)
+    assert "monotonically_increasing_id" in rated._jdf.queryExecution().optimizedPlan().toString()
+    rows, scale = sorted(rated.select("doc_id", "rate", "_salt").collect()), (hosts + crowd) / (hosts + crowd**0.9)
+    assert [row.rate for row in rows] == pytest.approx([scale] * hosts + [scale / crowd**0.1] * crowd, rel=0.01)
+    assert {row["_salt"] for row in rows} == {7}
 
 
 def test_odd_rows_pass_through_when_the_targets_are_already_met(spark, classifier):
