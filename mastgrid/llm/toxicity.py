@@ -6,7 +6,7 @@ That estimate goes negative when a model learns the confirmed examples by heart,
 
 The classifier is linear. Its terms are words and their first letters, and each term gives two features: whether a
 text has it at all, and how densely. The second tells abuse from the stray use of a word that is not always abusive.
-Features are chosen by their totals over all distinct texts, and their weights are fitted on a bounded sample.
+Features are chosen by their totals over all distinct texts, and their weights are fitted on all of them too.
 Copies of a text are no further evidence: counted one by one, they would make its ordinary words look toxic.
 """
 
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastgrid.llm.arrays import list_array, slices, struct_array, text_udf, unroll
-from mastgrid.llm.documents import bounded_sample
 from mastgrid.llm.words import span_hashes, split_words
 from mastgrid.operators.skew import broadcast_if_few
 from mastgrid.scratch import Store, workspace
@@ -44,7 +43,7 @@ class TrainingSettings:
     terms_per_pass: int = 1_000_000  # About the most terms that one pass over the corpus counts. More take more passes.
     presence_evidence: float = 12.0  # The least log-likelihood ratio of toxic to neutral for a presence feature,
     density_evidence: float = 2.0  # and for a density feature, which chance seldom favours.
-    sample_rows: int = 100_000  # The most confirmed rows, and the most rows of the corpus, that fit the weights.
+    local_values: int = 5_000_000  # So many texts and feature values are summed in one process, and more by Spark.
     sparsity: float = 0.01  # What a unit of weight costs, in misjudged confirmed examples.
     epochs: int = 100
 
@@ -125,9 +124,9 @@ def train_toxicity(
         features = Features.choose(*map(np.concatenate, zip(*chosen)))
         if not features:
             return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
-        positives = _examples(confirmed, confirmed_rows, settings.sample_rows, features)
-        unlabelled = _examples(corpus, corpus_rows, settings.sample_rows, features)
-    return ToxicityModel(features, *fit_weights(positives, unlabelled, len(features), prior, settings))
+        positives = _examples(confirmed, features, settings.local_values, store)
+        unlabelled = _examples(corpus, features, settings.local_values, store)
+        return ToxicityModel(features, *fit_weights(positives, unlabelled, len(features), prior, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -153,6 +152,12 @@ class Examples:
     feature: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def from_lists(cls, lists: pa.Array) -> "Examples":
+        """The matrix of a column that lists the features and values of each text."""
+        text = unroll(lists.value_lengths().to_numpy())[0]
+        return cls(len(lists), text, *(column.to_numpy() for column in lists.flatten().flatten()))
+
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score under weights followed by a bias, and its gradient."""
         scores = _sigmoid(parameters[-1] + np.bincount(self.text, parameters[self.feature] * self.value, self.size))
@@ -161,8 +166,34 @@ class Examples:
         return scores.mean(), np.append(by_feature, slopes.sum())
 
 
+@dataclass(frozen=True)
+class StoredExamples:
+    """Like :class:`Examples`, for a matrix that stays in a table with the ``entries`` of each text."""
+
+    size: int
+    rows: DataFrame
+
+    def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean score and its gradient, from one pass over all the rows."""
+        size = self.size
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(1 + len(parameters))
+            for batch in batches:
+                sums += len(batch) / size * np.append(*Examples.from_lists(batch["entries"]).mean_score(parameters))
+            yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums != 0]})
+
+        place, total = self.rows.mapInArrow(add_up, "place long, total double").groupBy("place").sum("total").toArrow()
+        means = np.bincount(place.to_numpy(), total.to_numpy(), 1 + len(parameters))
+        return means[0], means[1:]
+
+
 def fit_weights(
-    positives: Examples, unlabelled: Examples, features: int, prior: float, settings: TrainingSettings
+    positives: Examples | StoredExamples,
+    unlabelled: Examples | StoredExamples,
+    features: int,
+    prior: float,
+    settings: TrainingSettings,
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that minimise the non-negative risk under the sigmoid loss, found by Adam."""
     parameters = np.append(np.zeros(features), np.log(prior / (1 - prior)))
@@ -242,16 +273,20 @@ def _totals(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     return np.bincount(feature.to_numpy(), total.to_numpy(), len(features)).reshape(-1, 2)
 
 
-def _examples(docs: DataFrame, count: int, max_rows: int, features: Features) -> Examples:
+def _examples(docs: DataFrame, features: Features, local_values: int, store: Store) -> Examples | StoredExamples:
+    """The features of every text, worked out once. A small matrix is fetched whole, which spares each epoch a job."""
+
     def listed(texts: pa.Array) -> pa.Array:
         text, feature, value = features.values(texts)
         entries = struct_array(feature=feature.astype(np.int32), value=value.astype(np.float32))
         return list_array(entries, np.searchsorted(text, np.arange(len(texts) + 1)))
 
     entries = text_udf(listed, "array<struct<feature int, value float>>")("text").alias("entries")
-    lists = bounded_sample(docs, count, max_rows, ["doc_id", "text"], entries).toArrow()["entries"].combine_chunks()
-    text = unroll(lists.value_lengths().to_numpy())[0]
-    return Examples(len(lists), text, *(column.to_numpy() for column in lists.flatten().flatten()))
+    rows = store(docs.select(entries))
+    size, values = rows.agg(F.count("*"), F.sum(F.size("entries"))).first()
+    if size + values > local_values:
+        return StoredExamples(size, rows)
+    return Examples.from_lists(rows.toArrow()["entries"].combine_chunks())
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

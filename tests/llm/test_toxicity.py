@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mastgrid.llm import queries
+from mastgrid.llm import queries, toxicity
 from mastgrid.llm.documents import in_fold
 from mastgrid.llm.toxicity import TrainingSettings, score_toxicity, train_toxicity
 from tests.llm.corpus import prose, table, tuples
@@ -19,7 +19,7 @@ def model(spark):
     rows = [(n, f"{prose(n, draw.randint(5, 200))} {draw.choice(INSULTS) if n % 5 == 0 else ''}") for n in range(1500)]
     confirmed = table(spark, [(n,) for n in [*range(0, 1500, 20), 0, None, 9999]], "doc_id long")
     docs = table(spark, [*rows, rows[0], (None, None), (20, None)])
-    return train_toxicity(docs, confirmed, prior=0.2, settings=TrainingSettings(sample_rows=1000))
+    return train_toxicity(docs, confirmed, prior=0.2)
 
 
 def test_toxic_texts_are_found_though_most_were_never_confirmed(spark, model):
@@ -59,6 +59,24 @@ def test_thousands_of_copies_of_a_long_toxic_text_change_no_score(spark, tmp_pat
     assert np.mean([(score >= 0.5) == (n % 5 == 0) for n, score in enumerate(scores[1])]) >= 0.98
 
 
+def test_the_risk_covers_every_text_of_a_large_corpus(spark, monkeypatch):
+    text = F.concat_ws(" ", F.col("id").cast("string"), F.when(F.col("id") % 10 == 0, INSULTS[0]))
+    docs = spark.range(0, 120_000, 1, 4).select(F.col("id").alias("doc_id"), text.alias("text"))
+    fit_weights, corpora = toxicity.fit_weights, []
+
+    def watched_fit(positives, unlabelled, *others):
+        corpora.append(unlabelled)
+        return fit_weights(positives, unlabelled, *others)
+
+    monkeypatch.setattr(toxicity, "fit_weights", watched_fit)
+    confirmed = docs.where("doc_id % 30 = 0")
+    fetched = train_toxicity(docs, confirmed, 0.1, TrainingSettings(epochs=3))
+    assert corpora[0].size == 120_000
+    summed = train_toxicity(docs, confirmed, 0.1, TrainingSettings(epochs=3, local_values=0))
+    assert corpora[1].size == 120_000 and isinstance(corpora[1], toxicity.StoredExamples)
+    assert fetched.weights.any() and [*summed.weights, summed.bias] == pytest.approx([*fetched.weights, fetched.bias])
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, medium_data, tmp_path):
     scores, labels = queries.toxicity_scores(spark, medium_data), queries.read(spark, medium_data, "labels")
     judged = scores.where("held_out").join(labels, "doc_id").collect()
