@@ -101,6 +101,17 @@ def polygon_from_wkt(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{_ANY_POLYGON}' THEN {polygon} END")
 
 
+def polygon_from_rings(rings: str) -> Column:
+    """:func:`polygon_of_rings` for a column. Rectangles that plainly have an area take a shortcut in generated code."""
+    first, second, opposite, last = (f"{rings}[0][{corner}]" for corner in (0, 1, 2, 4))
+    sides = (f"abs({opposite}.{axis} - {first}.{axis}) BETWEEN {10 * _MIN_THICKNESS} AND 360" for axis in "xy")
+    box = _rectangle(f"{first}.x", f"{first}.y", f"{opposite}.x", f"{opposite}.y", f"{first}.y = {second}.y")
+    return F.expr(f"""
+        CASE WHEN {_runs_along_axes(rings)} AND {first} = {last} AND {" AND ".join(sides)} THEN {box}
+             WHEN {rings} IS NOT NULL THEN {polygon_of_rings(rings)}
+        END""")
+
+
 def polygon_of_rings(rings: str) -> str:
     """SQL for the polygon with these rings; null unless they are closed and enclose some area."""
     shell = f"{rings}[0]"
@@ -115,14 +126,12 @@ def polygon_of_rings(rings: str) -> str:
         aggregate({triangles}, named_struct('area', 0D, 'x', 0D, 'y', 0D), (m, t) ->
             named_struct('area', m.area + t.area, 'x', m.x + t.area * t.x, 'y', m.y + t.area * t.y))"""
     extent = f"array_max({xs}) - array_min({xs}) + array_max({ys}) - array_min({ys})"
-    a, b, c, d = (f"{shell}[{corner}]" for corner in range(4))
+    a, b, c = (f"{shell}[{corner}]" for corner in range(3))
     polygon = f"""
         CASE WHEN exists({rings}, ring -> ring[0] != element_at(ring, -1))
                OR NOT (moments.area > {_MIN_THICKNESS} * ({extent}) AND moments.area < double('Infinity'))
              THEN NULL
-             WHEN size({rings}) = 1 AND size({shell}) = 5
-              AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x
-                OR {a}.x = {b}.x AND {b}.y = {c}.y AND {c}.x = {d}.x AND {d}.y = {a}.y)
+             WHEN {_runs_along_axes(rings)}
              THEN {_rectangle(f"{a}.x", f"{a}.y", f"{c}.x", f"{c}.y", f"{a}.y = {b}.y")}
              ELSE named_struct(
                 'xmin', array_min({xs}), 'ymin', array_min({ys}),
@@ -184,6 +193,14 @@ def _coordinates(pair: str) -> tuple[str, str]:
     return f"double(substring_index({pair}, ' ', 1))", f"double(substring_index({pair}, ' ', -1))"
 
 
+def _runs_along_axes(rings: str) -> str:
+    """SQL for whether there is one ring of four edges, which follow the two axes by turns."""
+    a, b, c, d = (f"{rings}[0][{corner}]" for corner in range(4))
+    return f"""size({rings}) = 1 AND size({rings}[0]) = 5
+        AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x
+          OR {a}.x = {b}.x AND {b}.y = {c}.y AND {c}.x = {d}.x AND {d}.y = {a}.y)"""
+
+
 def _rectangle(x1: str, y1: str, x2: str, y2: str, x_first: str) -> str:
     return f"""named_struct(
         'xmin', least({x1}, {x2}), 'ymin', least({y1}, {y2}),

@@ -1,87 +1,126 @@
 """Reading two-dimensional points and polygons from well-known binary, plain or extended with an SRID.
 
-The functions take the name of a column of hexadecimal digits, which is how databases export WKB as text and what
-``hex`` makes of the bytes. Byte order and form are told from each value. Anything else gives null, and so does a
-value that declares a coordinate system other than WGS 84, because nothing here could move it.
+The functions take a binary column, and tasks decode a whole batch of its values at once. Byte order and form are told
+from each value. Anything else gives null, and so does a value that declares a coordinate system other than WGS 84,
+because nothing here could move it.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mastgrid.functions.binding import let
-from mastgrid.functions.geometry import RINGS, WGS84, polygon_of_rings
+from mastgrid.functions.geometry import RINGS, WGS84
 
 # The type codes of the format, and the flag by which the extended form announces an SRID.
 POINT_CODE, POLYGON_CODE = 1, 3
 SRID_FLAG = 0x20000000
 
-# Hexadecimal digits in a 32-bit integer, and in a pair of doubles.
-_INT, _PAIR = 8, 32
-
-
-def wkb_type(digits: str) -> Column:
-    """The type code of a value."""
-    return F.expr(f"{_integer(digits, '3')} & ~{SRID_FLAG}")
-
-
-def point_from_wkb(digits: str) -> Column:
-    """The point that the digits spell."""
-    start = _start_of_body(digits, POINT_CODE)
-    point = f"named_struct({_pair(digits, 'at')}, 'srid', {WGS84})"
-    return F.expr(let("at", start, f"IF(length({digits}) = at + {_PAIR - 1}, {point}, NULL)"))
-
-
-def polygon_from_wkb(digits: str) -> Column:
-    """The polygon that the digits spell, if its rings are closed and enclose some area."""
-    size = f"length({digits})"
-    corners = f"transform(sequence(read.at + {_INT}, ring_end - 1, {_PAIR}), at -> named_struct({_pair(digits, 'at')}))"
-    next_ring = let(
-        "ring_end",
-        f"read.at + {_INT} + {_PAIR} * {_integer(digits, 'read.at')}",
-        f"""IF(ring_end BETWEEN read.at + {_INT + 4 * _PAIR} AND {size} + 1,
-               named_struct('at', ring_end, 'rings', array_append(read.rings, {corners})), NULL)""",
-    )
-    ring_count = _integer(digits, "body")
-    rings = f"""
-        IF({ring_count} BETWEEN 1 AND {size},
-           aggregate(sequence(1, {ring_count}), named_struct('at', body + {_INT}L, 'rings', CAST(array() AS {RINGS})),
-                     (read, ring_no) -> {next_ring}, read -> IF(read.at = {size} + 1, read.rings, NULL)),
-           NULL)"""
-    parsed = let("body", _start_of_body(digits, POLYGON_CODE), rings)
-    return F.expr(let("parsed", parsed, f"IF(parsed IS NULL, NULL, {polygon_of_rings('parsed')})"))
-
-
-def _start_of_body(digits: str, code: int) -> str:
-    """SQL for the place of the first digit after the header, if the header is that of the given type."""
-    kind = _integer(digits, "3")
-    return rf"""
-        CASE WHEN {digits} NOT RLIKE r'^0[01]\p{{XDigit}}++\z' THEN NULL
-             WHEN {kind} = {code} THEN {3 + _INT}
-             WHEN {kind} = {code | SRID_FLAG} AND {_integer(digits, str(3 + _INT))} IN (0, {WGS84}) THEN {3 + 2 * _INT}
-        END"""
-
-
-def _big_endian(digits: str, at: str, size: int) -> str:
-    backwards = ", ".join(f"substr(field, {place}, 2)" for place in range(size - 1, 0, -2))
-    return let(
-        "field", f"substr({digits}, {at}, {size})", f"IF(startswith({digits}, '01'), concat({backwards}), field)"
-    )
-
-
-def _integer(digits: str, at: str) -> str:
-    return f"try_cast(conv({_big_endian(digits, at, _INT)}, 16, 10) AS BIGINT)"
-
-
-def _pair(digits: str, at: str) -> str:
-    return f"'x', {_double(digits, at)}, 'y', {_double(digits, f'{at} + {_PAIR // 2}')}"
-
-
-def _double(digits: str, at: str) -> str:
-    """SQL that rebuilds an IEEE 754 double from its sign, exponent and fraction. Every step is exact."""
-    exponent, fraction = "(shiftrightunsigned(bits, 52) & 2047)", f"(bits & {2**52 - 1}L)"
-    value = f"""
-        IF(bits < 0, -1D, 1D) * CASE {exponent}
-            WHEN 2047 THEN double(IF({fraction} = 0, 'Infinity', 'NaN'))
-            WHEN 0 THEN {fraction} * pow(2, -1074)
-            ELSE ({fraction} + {2**52}L) * pow(2, {exponent} - 1075) END"""
-    return let("bits", f"bigint(conv({_big_endian(digits, at, _PAIR // 2)}, 16, -10))", value)
+# Bytes in a 32-bit integer, and in a pair of doubles.
+_INT, _PAIR = 4, 16
+
+_MIN_CORNERS = 4
+
+
+def wkb_type(wkb: str) -> Column:
+    """The type code of a value, from its first five bytes."""
+    backwards = ", ".join(f"substr({wkb}, {place}, 1)" for place in range(1 + _INT, 1, -1))
+    code = f"IF(substr({wkb}, 1, 1) = X'01', concat({backwards}), substr({wkb}, 2, {_INT}))"
+    return F.expr(f"try_cast(conv(hex({code}), 16, 10) AS BIGINT) & ~{SRID_FLAG}")
+
+
+def wkb_from_hex(digits: str) -> Column:
+    """The bytes that hexadecimal digits spell, which is how databases export WKB as text; null for other text."""
+    return F.expr(rf"IF({digits} RLIKE r'^\p{{XDigit}}++\z' AND length({digits}) % 2 = 0, unhex({digits}), NULL)")
+
+
+def point_from_wkb(wkb: Column | str) -> Column:
+    """The point that the bytes hold."""
+
+    @F.arrow_udf("struct<x: double, y: double, srid: int>")
+    def decode_points(values: pa.Array) -> pa.Array:
+        batch = _Batch(values)
+        rows, at = batch.bodies(POINT_CODE)
+        whole = at + _PAIR == batch.ends[rows]
+        rows, at = rows[whole], at[whole]
+        fields = [*batch.pairs(rows, at), np.full(len(rows), WGS84, np.int32)]
+        return batch.placed(rows, pa.StructArray.from_arrays(fields, ["x", "y", "srid"]))
+
+    return decode_points(wkb)
+
+
+def rings_from_wkb(wkb: Column | str) -> Column:
+    """The rings of the polygon that the bytes hold, if each has at least four corners."""
+
+    @F.arrow_udf(RINGS)
+    def decode_rings(values: pa.Array) -> pa.Array:
+        batch = _Batch(values)
+        owners, starts, sizes = batch.rings()
+        rows, ring_counts = np.unique(owners, return_counts=True)
+        at = (starts - _PAIR * _offsets(sizes)[:-1]).repeat(sizes) + _PAIR * np.arange(sizes.sum())
+        corners = pa.StructArray.from_arrays(batch.pairs(owners.repeat(sizes), at), ["x", "y"])
+        rings = pa.ListArray.from_arrays(_offsets(sizes), corners)
+        return batch.placed(rows, pa.ListArray.from_arrays(_offsets(ring_counts), rings))
+
+    return decode_rings(wkb)
+
+
+class _Batch:
+    """Binary values laid end to end. ``rows`` are numbers of values, and ``at`` is a place in the bytes of each."""
+
+    def __init__(self, values: pa.Array):
+        values = values.fill_null(b"").cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+        self.starts, self.ends = bounds[:-1], bounds[1:]
+        # The padding lets a header be read before it is known to lie within its value.
+        self._bytes = np.concatenate([np.frombuffer(data or b"", np.uint8), np.zeros(_PAIR, np.uint8)])
+        self._order = self._bytes[self.starts]
+
+    def bodies(self, code: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that have the header of the given type, and where each goes on after it."""
+        rows = np.flatnonzero(self._order <= 1)
+        at = self.starts[rows] + 1
+        kind, srid = self._integers(rows, at), self._integers(rows, at + _INT)
+        extended = (kind == code | SRID_FLAG) & ((srid == 0) | (srid == WGS84))
+        at += _INT + _INT * extended
+        fits = ((kind == code) | extended) & (at < self.ends[rows])
+        return rows[fits], at[fits]
+
+    def rings(self) -> np.ndarray:
+        """The row, the place of the first corner and the number of corners of each ring of the whole polygons."""
+        rows, at = self.bodies(POLYGON_CODE)
+        left, at = self._integers(rows, at), at + _INT
+        whole, found = np.zeros(len(self.ends), bool), [np.empty((3, 0), np.int64)]
+        while len(rows):
+            sizes = self._integers(rows, at)
+            found.append(np.array([rows, at + _INT, sizes]))
+            left, at = left - 1, at + _INT + _PAIR * sizes
+            whole[rows] = (sizes >= _MIN_CORNERS) & (left == 0) & (at == self.ends[rows])
+            more = (sizes >= _MIN_CORNERS) & (left > 0) & (at < self.ends[rows])
+            rows, left, at = rows[more], left[more], at[more]
+        rings = np.concatenate(found, axis=1)
+        rings = rings[:, whole[rings[0]]]
+        return rings[:, np.argsort(rings[0], kind="stable")]
+
+    def pairs(self, rows: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        """The x and the y at each place."""
+        return [self._words(rows, at + step, "<u8").view("<f8") for step in (0, _PAIR // 2)]
+
+    def placed(self, rows: np.ndarray, results: pa.Array) -> pa.Array:
+        """One result per value of the batch, null for all but the given rows."""
+        index = np.full(len(self.ends), -1)
+        index[rows] = np.arange(len(rows))
+        return results.take(pa.array(index, mask=index < 0))
+
+    def _integers(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return self._words(rows, at, "<u4").astype(np.int64)
+
+    def _words(self, rows: np.ndarray, at: np.ndarray, kind: str) -> np.ndarray:
+        places = len(self._bytes) - np.dtype(kind).itemsize + 1
+        words = np.ndarray(places, kind, self._bytes, strides=1)[at]
+        return np.where(self._order[rows] == 1, words, words.byteswap())
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], sizes.cumsum()])

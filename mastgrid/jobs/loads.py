@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.binding import computed_once
-from mastgrid.functions.geometry import BOUNDS, rings_of
+from mastgrid.functions.geometry import BOUNDS, polygon_from_rings, rings_of
 from mastgrid.functions.radio import technology
-from mastgrid.functions.wkb import POINT_CODE, POLYGON_CODE, polygon_from_wkb, wkb_type
+from mastgrid.functions.wkb import POINT_CODE, POLYGON_CODE, rings_from_wkb, wkb_type
 from mastgrid.operators.ordered import latest
 from mastgrid.operators.skew import spread
 from mastgrid.operators.tiles import ZONE, with_polygon_geometry, with_zone
@@ -87,18 +87,19 @@ def import_wkb_table(warehouse: Warehouse, parquet_path: str, table: str, defaul
     Every row and all other columns stay. An unreadable value gives a null ``geom``, and their number is logged.
     """
     rows = spread(warehouse.spark.read.parquet(parquet_path))
-    in_hex = rows.withColumnRenamed("wkb_geometry", "geom").withColumn("geom", computed_once(F.hex("geom")))
+    encoded = rows.withColumnRenamed("wkb_geometry", "geom").withColumn("geom", F.col("geom").cast("binary"))
     kinds = (F.count_if(wkb_type("geom") == code) for code in (POINT_CODE, POLYGON_CODE))
-    given, points, polygons = in_hex.agg(F.count("geom"), *kinds).first()
+    given, points, polygons = encoded.agg(F.count("geom"), *kinds).first()
     if points and polygons:
         raise ValueError(f"{parquet_path} holds both points and polygons")
 
     seen, readable = Observation(), F.count("geom").alias("readable")
     if polygons or not points and default_type == POLYGON_CODE:
-        shapes = in_hex.withColumn("geom", computed_once(polygon_from_wkb("geom")))
+        rings = encoded.withColumn("geom", computed_once(rings_from_wkb("geom")))
+        shapes = rings.withColumn("geom", computed_once(polygon_from_rings("geom")))
         stored = store_tiles(warehouse, shapes.observe(seen, readable), table)
     else:
-        stored = warehouse.replace(table, ensure_geometry(in_hex).observe(seen, readable))
+        stored = warehouse.replace(table, ensure_geometry(encoded).observe(seen, readable))
     log.info("Imported %s; %d of its %d geometries are unreadable", table, given - seen.get["readable"], given)
     return stored
 

@@ -11,7 +11,7 @@ from mastgrid.functions.measures import all_present
 from mastgrid.functions.radio import BROADBAND, loose_technology, technology
 from mastgrid.functions.sphere import is_located
 from mastgrid.functions.text import NUMBER, as_number
-from mastgrid.functions.wkb import point_from_wkb
+from mastgrid.functions.wkb import point_from_wkb, wkb_from_hex
 from mastgrid.schemas import NETWORK, POSITION
 
 # Stated ranges beyond this are implausible and are taken to cover nothing.
@@ -46,10 +46,12 @@ def ensure_geometry(rows: DataFrame, x: str = "lon", y: str = "lat") -> DataFram
     rows = rows.withColumnRenamed(source, "geom")
     if kinds[source].startswith("struct"):
         return set_srid(rows)
-    as_text = rows.withColumn("geom", F.hex("geom") if kinds[source] == "binary" else F.col("geom").cast("string"))
+    if kinds[source] == "binary":
+        return rows.withColumn("geom", point_from_wkb("geom"))
+    as_text = rows.withColumn("geom", F.col("geom").cast("string"))
     spelled = (as_number(F.regexp_extract("geom", _POINT_TEXT, axis)) for axis in (1, 2))
     return as_text.withColumn("geom", computed_once("geom")).withColumn(
-        "geom", F.coalesce(point_from_wkb("geom"), point(*spelled))
+        "geom", F.coalesce(point_from_wkb(wkb_from_hex("geom")), point(*spelled))
     )
 
 

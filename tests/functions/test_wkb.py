@@ -9,7 +9,7 @@ from mastgrid.operators.towers import ensure_geometry
 from mastgrid.plans.connectivity import count_towers
 from mastgrid.sources.tables import small_table
 from mastgrid.sources.warehouse import Warehouse
-from tests.support import box, point_wkb, wkt
+from tests.support import box, physical_plan, point_wkb, recorded_stages, wkt
 
 
 def polygon_wkb(*rings, order="<"):
@@ -49,3 +49,30 @@ def test_imported_polygons_equal_those_from_text_and_can_be_analysed(spark, tmp_
     assert {row.tile_id: row.towers_all for row in count_towers(tiles, towers).collect()} == {0: 1, 1: 0}
     with pytest.raises(ValueError, match="both points and polygons"):
         imported("mixed", [(1, whole), (2, point_wkb(0, 0))], "id int")
+
+
+@pytest.mark.parametrize("value", [point_wkb(1, 2), polygon_wkb(box(0, 0, 1, 1))], ids=["point", "polygon"])
+def test_an_import_decodes_the_bytes_without_spelling_them_as_text(spark, tmp_path, value):
+    small_table(spark, [(value,)], "wkb_geometry binary").write.parquet(f"{tmp_path}/export")
+    with recorded_stages() as stages:
+        stored = import_wkb_table(Warehouse(spark, f"{tmp_path}/tables"), f"{tmp_path}/export", "imports.decoded")
+    assert stored.first().geom.srid == 4326
+    plans = [physical_plan(frame) for frame in sum(stages.values(), [])]
+    assert plans and not any("hex(" in plan or "conv(" in plan for plan in plans)
+
+
+def test_rectangles_slivers_and_damaged_values_in_one_batch_equal_their_text(spark, tmp_path):
+    square = list(box(0, 0, 2, 1))
+    shapes = [[(ring * 2)[start : start + 4]] for ring in (square, square[::-1]) for start in range(4)]
+    shapes += [[box(0, 0, width, 1)] for width in (0, 1e-14, 2e-13, 1e-11, 1_000)]
+    shapes += [[box(0, 0, 9, 9), *(box(n, 1, n + 0.5, 2) for n in range(1, holes))] for holes in (5, 2, 3)]
+    good = [(wkt(*rings), polygon_wkb(*rings, order=order)) for rings in shapes for order in "<>"]
+    # Damaged on purpose: cut off at every length, too long, not closed, and with too few corners or rings.
+    whole = polygon_wkb(*shapes[-1])
+    damaged = [whole[:length] for length in range(len(whole))] + [whole + b"\0"]
+    damaged += [polygon_wkb(square)[:-1] + b"\x40", polygon_wkb(square, square[:2]), polygon_wkb()]
+    rows = [*good, *((None, value) for value in damaged), *good, (None, whole[:10])]
+    small_table(spark, rows, "tile string, wkb_geometry binary").coalesce(1).write.parquet(f"{tmp_path}/export")
+    tiles = import_wkb_table(Warehouse(spark, f"{tmp_path}/tables"), f"{tmp_path}/export", "imports.batch")
+    from_text = with_polygon_geometry(tiles.withColumnRenamed("geom", "imported")).collect()
+    assert [row.imported == row.geom for row in from_text] == [True] * len(rows)
