@@ -52,14 +52,14 @@ class BoxTree:
         return self._search(points, radius.copy(), None, 0.0)
 
     def nearest(
-        self, points: np.ndarray, count: int, limit: float, slack: float
+        self, points: np.ndarray, count: int, limit: float | np.ndarray, slack: float
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """Like :meth:`within`, for a tree of points, but with a radius that shrinks during the search.
 
         The pairs include each point's ``count`` nearest within ``limit`` and all that are at most ``slack``
         farther. The tree must have been built with ``min_leaf_size`` of at least ``count``.
         """
-        radius = np.full(points.shape[1], float(limit))
+        radius = np.full(points.shape[1], limit, float)
         if self.size < count:
             return self.within(points, radius)
         first = self._starts(self.depth)[self.nearby_leaf(points)]

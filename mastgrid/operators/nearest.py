@@ -5,26 +5,27 @@ task, and the points are not shuffled at all. Beyond that, a bounded sample of t
 partitioned join:
 
 1. The sample divides the sites into compact blocks of similar size, however uneven their density.
-2. A point's distance to the nearest sampled sites bounds its true answer, so it is sent only to the
-   blocks whose bounding box is that near, usually one.
-3. Each block is searched in its own task. A block that draws many points is searched in several.
+2. Each point is shuffled once, to the block that it lies in. Most find there sites that are nearer than any other
+   block's bounding box, and are done.
+3. The rest also ask the blocks that are near enough, and get back only the sites that can improve their answer.
+4. Each block is searched in its own task. A block that draws many points is searched in several.
 
 Neither way compares a remote point with whole towns, as a search in growing circles would.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mastgrid.functions.sphere import EARTH_RADIUS_M, earth_centred
 from mastgrid.operators.box_tree import BoxTree
-from mastgrid.operators.skew import with_summary
 from mastgrid.schemas import POSITION
 from mastgrid.scratch import materialize, materialize_counted
 
@@ -61,9 +62,8 @@ def with_nearest_sites(
     if site_count == 0:
         return points.withColumn(name, F.array().cast(_FOUND))
     if site_count > broadcast_limit:
-        search = partial(_search_in_blocks, sites=sites, site_count=site_count, ranking=ranking, limit=broadcast_limit)
-        joined = with_summary(points, keys, search, "left")
-        return joined.select(*points.columns, F.coalesce("_found", F.array().cast(_FOUND)).alias(name))
+        found = _search_in_blocks(points, sites, site_count, ranking, broadcast_limit)
+        return found.withColumn(name, F.col("_found")).drop("_found")
 
     index = _SiteIndex(sites.toArrow().columns, ranking)
 
@@ -95,6 +95,13 @@ class _Ranking(NamedTuple):
         """What the distances are sorted by."""
         return np.floor(meters / self.ties_m + 0.5) if self.ties_m else meters
 
+    def radius(self, points: int, point: np.ndarray, chord: np.ndarray) -> np.ndarray:
+        """For each of so many points, the chord beyond which no site can displace one of its ranked ones."""
+        last = _place_in_run(point) == self.sites - 1
+        radius = np.full(points, _LONGEST_CHORD)
+        radius[point[last]] = chord[last] + self.slack
+        return radius
+
     def best_of(self, candidates: Column) -> Column:
         """The wanted sites of an array, in order."""
 
@@ -114,10 +121,10 @@ class _SiteIndex:
         places = _coordinates(columns)
         self.tree = BoxTree(places, places, ranking.sites)
 
-    def ranked(self, places: np.ndarray) -> list[np.ndarray]:
-        """Arrays of point, site and chord for the nearest sites, ordered by point and then by rank."""
+    def ranked(self, places: np.ndarray, radius: float | np.ndarray = _LONGEST_CHORD) -> list[np.ndarray]:
+        """Arrays of point, site and chord for the nearest sites in the radius, ordered by point and then by rank."""
         parts = []
-        for point, site, chord in self.tree.nearest(places, self.ranking.sites, _LONGEST_CHORD, self.ranking.slack):
+        for point, site, chord in self.tree.nearest(places, self.ranking.sites, radius, self.ranking.slack):
             order = np.lexsort((self.lon[site], self.lat[site], self.ranking.keys(_meters(chord)), point))
             best = order[_place_in_run(point) < self.ranking.sites]
             parts.append((point[best], site[best], chord[best]))
@@ -125,57 +132,108 @@ class _SiteIndex:
 
     def search(self, columns: Sequence[pa.Array]) -> pa.Array:
         """The list of nearest sites of each point."""
-        point, site, chord = self.ranked(_coordinates(columns))
+        return self.listed(len(columns[0]), *self.ranked(_coordinates(columns)))
+
+    def listed(self, points: int, point: np.ndarray, site: np.ndarray, chord: np.ndarray) -> pa.Array:
+        """What :meth:`ranked` found, as one list for each of so many points."""
         found = pa.StructArray.from_arrays([self.lat[site], self.lon[site], _meters(chord)], [*POSITION, "meters"])
-        return _lists(point, len(columns[0]), found)
+        return _lists(point, points, found)
 
 
 def _search_in_blocks(points: DataFrame, sites: DataFrame, site_count: int, ranking: _Ranking, limit: int) -> DataFrame:
-    """The nearest sites of each distinct point, as ``_found``. No task holds much over ``limit`` rows."""
+    """The points with their nearest sites as ``_found``. No task holds much over ``limit`` rows."""
     keys = sites.columns
     # The one fixed site keeps the sample from being empty.
     sample = sites.sample(fraction=limit / 4 / site_count, seed=0).union(sites.limit(1)).distinct()
     guide = _SiteIndex(sample.toArrow().columns, ranking)
     block_count = min(guide.tree.leaves, 2 ** math.ceil(math.log2(8 * site_count / limit)))
 
+    def block_at(position: Sequence[pa.Array]) -> np.ndarray:
+        return guide.tree.nearby_leaf(_coordinates(position)) * block_count // guide.tree.leaves
+
     @F.arrow_udf("bigint")
     def block_of(*position: pa.Array) -> pa.Array:
-        return pa.array(guide.tree.nearby_leaf(_coordinates(position)) * block_count // guide.tree.leaves)
+        return pa.array(block_at(position))
 
     blocked = materialize(sites.withColumn("_block", block_of(*keys)))
     block_ids, block_boxes = _block_boxes(blocked, keys)
+    filled = np.sort(block_ids)
 
-    @F.arrow_udf("array<bigint>")
-    def blocks_to_search(*position: pa.Array) -> pa.Array:
-        places = _coordinates(position)
-        point, _, chord = guide.ranked(places)
-        last = _place_in_run(point) == ranking.sites - 1
-        radius = np.full(places.shape[1], _LONGEST_CHORD)
-        radius[point[last]] = chord[last] + ranking.slack
+    @F.arrow_udf("bigint")
+    def home_of(*position: pa.Array) -> pa.Array:
+        # A block without sites leaves its points to the next one.
+        return pa.array(filled.take(np.searchsorted(filled, block_at(position)), mode="clip"))
+
+    def search_home(asked: pa.Table, index: _SiteIndex) -> pa.Table:
+        """Add ``_found``, and the ``_radius`` left to search, which is null if no other block is that near."""
+        places = _coordinates(asked.select(keys).columns)
+        point, site, chord = index.ranked(places)
+        radius = ranking.radius(len(asked), point, chord)
+        settled = np.ones(len(asked), bool)
+        settled[other_blocks(places, radius, asked["_block"])[0]] = False
+        answered = asked.append_column("_found", index.listed(len(asked), point, site, chord))
+        return answered.append_column("_radius", pa.array(radius, mask=settled))
+
+    def other_blocks(places: np.ndarray, radius: np.ndarray, home: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         point, box, _ = (np.concatenate(part) for part in zip(*block_boxes.within(places, radius)))
-        return _lists(point, places.shape[1], pa.array(block_ids[box]))
+        away = block_ids[box] != np.asarray(home)[point]
+        return point[away], block_ids[box[away]]
 
-    distinct_points = points.select(*keys).distinct()
-    routed = materialize(distinct_points.withColumn("_block", F.explode(blocks_to_search(*keys))))
+    @F.arrow_udf("array<bigint>")
+    def blocks_to_search(home: pa.Array, radius: pa.Array, *position: pa.Array) -> pa.Array:
+        places = _coordinates(position)
+        point, _, chord = guide.ranked(places, np.asarray(radius))
+        point, block = other_blocks(places, np.minimum(radius, ranking.radius(len(home), point, chord)), home)
+        return _lists(point, len(home), pa.array(block))
+
+    def search_away(asked: pa.Table, index: _SiteIndex) -> pa.Table:
+        point, site, chord = index.ranked(_coordinates(asked.select(keys).columns), np.asarray(asked["_radius"]))
+        return asked.append_column("_rivals", index.listed(len(asked), point, site, chord)).take(np.unique(point))
+
+    at_home = points.withColumn("_block", home_of(*keys))
+    answers = StructType([*at_home.schema, *StructType.fromDDL(f"_found {_FOUND}, _radius double")])
+    answered = _in_each_block(at_home, blocked, ranking, limit, search_home, answers)
+    answered = materialize(answered.withColumn("_point", F.monotonically_increasing_id()))
+
+    unsettled = answered.where(F.isnotnull("_radius"))
+    visits = F.explode(blocks_to_search("_block", "_radius", *keys)).alias("_block")
+    away = unsettled.select("_point", "_radius", *keys, visits)
+    offers = StructType.fromDDL(f"_point bigint, _rivals {_FOUND}")
+    offered = _in_each_block(away, blocked, ranking, limit, search_away, offers)
+    rivals = offered.groupBy("_point").agg(F.flatten(F.collect_list("_rivals")).alias("_rivals"))
+    best = F.coalesce(ranking.best_of(F.concat("_found", "_rivals")), "_found")
+    merged = unsettled.join(rivals, "_point", "left").withColumn("_found", best).drop("_rivals")
+    return answered.where(F.isnull("_radius")).unionByName(merged).drop("_block", "_point", "_radius")
+
+
+def _in_each_block(
+    points: DataFrame,
+    sites: DataFrame,
+    ranking: _Ranking,
+    limit: int,
+    search: Callable[[pa.Table, _SiteIndex], pa.Table],
+    result: StructType,
+) -> DataFrame:
+    """The columns ``result`` of what ``search`` makes of a bounded share of a ``_block``'s points and all its sites."""
+    keys, points, schema = sites.drop("_block").columns, materialize(points), to_arrow_schema(result)
     # One row per block, and there are fewer blocks than sampled sites.
-    shares = F.broadcast(routed.groupBy("_block").agg(F.ceil(F.count("*") / (limit / 4)).alias("_shares")))
-    point_shares = routed.join(shares, "_block").select(
-        *keys, "_block", F.pmod(F.xxhash64(*keys), "_shares").alias("_share")
-    )
-    site_shares = blocked.join(shares, "_block").selectExpr(
+    shares = F.broadcast(points.groupBy("_block").agg(F.ceil(F.count("*") / (limit / 4)).alias("_shares")))
+    # Points are dealt out by their place in the checkpoint, so that copies of one point spread too.
+    dealt = points.withColumn("_share", F.xxhash64(F.monotonically_increasing_id())).join(shares, "_block")
+    point_shares = dealt.withColumn("_share", F.pmod("_share", "_shares")).drop("_shares")
+    site_shares = sites.join(shares, "_block").selectExpr(
         *keys, "_block", "explode(sequence(0, _shares - 1)) AS _share"
     )
 
     def search_block(block_points: pa.Table, block_sites: pa.Table) -> pa.Table:
-        asked, index = block_points.select(keys), _SiteIndex(block_sites.select(keys).columns, ranking)
-        return asked.append_column("_found", index.search(asked.columns))
+        index = _SiteIndex(block_sites.select(keys).columns, ranking)
+        return search(block_points, index).select(schema.names).cast(schema)
 
-    candidates = (
+    return (
         point_shares.groupBy("_block", "_share")
         .cogroup(site_shares.groupBy("_block", "_share"))
-        .applyInArrow(search_block, f"{sites.schema.toDDL()}, _found {_FOUND}")
+        .applyInArrow(search_block, result)
     )
-    return candidates.groupBy(*keys).agg(ranking.best_of(F.flatten(F.collect_list("_found"))).alias("_found"))
 
 
 def _block_boxes(blocked: DataFrame, keys: list[str]) -> tuple[np.ndarray, BoxTree]:

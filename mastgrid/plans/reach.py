@@ -1,5 +1,7 @@
 """Which sites serve each tile, from how far, and which tiles nothing serves."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,19 @@ from mastgrid.operators.skew import with_summary
 from mastgrid.operators.tiles import tile_centres
 from mastgrid.operators.towers import MAX_RANGE_M, filter_radio, located_towers, reaching_towers
 from mastgrid.schemas import NETWORK, POSITION
+from mastgrid.scratch import materialize
 from mastgrid.sources.tables import read_tables
 
 
 def rank_nearest_sites(tiles: DataFrame, towers: DataFrame, count: int = 3) -> DataFrame:
     """For each shaped tile, its ``count`` nearest LTE sites and 5G sites by ``place``, however far they are."""
-    found = tile_centres(tiles)
-    for label in BROADBAND:
-        found = with_nearest_sites(found, filter_radio(located_towers(towers), label), label, count)
-    lists = found.unpivot("tile_id", list(BROADBAND), "technology", "sites")
-    return lists.select("tile_id", "technology", F.posexplode("sites")).selectExpr(
+    centres = materialize(tile_centres(tiles))
+
+    def nearest(label: str) -> DataFrame:
+        found = with_nearest_sites(centres, filter_radio(located_towers(towers), label), "sites", count)
+        return found.select("tile_id", F.lit(label).alias("technology"), F.posexplode("sites"))
+
+    return reduce(DataFrame.union, map(nearest, BROADBAND)).selectExpr(
         "tile_id", "technology", "pos + 1 AS place", "col.lat AS site_lat", "col.lon AS site_lon", "col.meters"
     )
 

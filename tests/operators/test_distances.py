@@ -1,4 +1,5 @@
 import random
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -32,6 +33,17 @@ def ranked(point, sites, count):
     return [(*site, meters(point, site)) for site in best]
 
 
+def shuffled_rows(node):
+    """The rows that the shuffles of an executed plan wrote."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    own = metric.get().value() if metric.isDefined() else 0
+    return own + sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+
+
 @both_ways
 @pytest.mark.parametrize("count", [1, 3])
 def test_nearest_sites_equal_a_search_of_all_pairs(spark, limit, count):
@@ -53,6 +65,26 @@ def test_a_point_sees_only_the_sites_of_its_group(spark, limit):
     assert_same_rows(found, [(*point, ranked(point[:2], sites[point[2]], 2)) for point in points])
 
 
+def test_points_that_their_own_block_settles_are_not_shuffled_again(spark):
+    rng = random.Random(7)
+    sites = scatter(rng, [(10, 10)], 2_000, 1)
+    points = [(lat + 1e-5, lon) for lat, lon in sites]
+    found = with_nearest_sites(places(spark, points), places(spark, sites), "found", broadcast_limit=1_500)
+    assert sorted(row.found[0][:2] for row in found.collect()) == sorted(sites)
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < len(points) / 4
+
+
+@both_ways
+def test_repeated_points_keep_their_other_columns(spark, limit):
+    rng = random.Random(8)
+    sites, seen = scatter(rng, TOWNS, 300), datetime(2024, 5, 1, tzinfo=timezone.utc)
+    rows = [(*point, seen, tags) for point in scatter(rng, TOWNS, 10) * 20 for tags in (None, ["a", None])]
+    points = places(spark, rows, ", seen timestamp, tags array<string>")
+    found = with_nearest_sites(points, places(spark, sites), "found", 2, broadcast_limit=limit).collect()
+    assert sorted(repr(row[:4]) for row in found) == sorted(repr(row[:4]) for row in points.collect())
+    assert all([site[:2] for site in row.found] == [site[:2] for site in ranked(row[:2], sites, 2)] for row in found)
+
+
 def test_sites_tie_to_the_millimetre_but_the_distance_is_the_least(spark):
     origin, sites = places(spark, [(0, 0)]), places(spark, [(0.001, 0), (-0.001_000_002, 0)])
     assert with_nearest_sites(origin, sites, "found").first().found[0].lat < 0
