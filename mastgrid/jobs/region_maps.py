@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.geometry import rectangle
-from mastgrid.functions.json_values import json_number, json_whole_number, member
+from mastgrid.functions.json_values import json_number, json_whole_number
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.functions.sphere import is_located
 from mastgrid.operators.containment import points_in_shapes, shapes_in_boxes
@@ -20,9 +20,16 @@ from mastgrid.operators.tiles import shaped
 from mastgrid.operators.towers import with_point_geometry
 from mastgrid.plans.connectivity import ALL, count_column, distance_column, layer_columns, tile_connectivity
 from mastgrid.schemas import POSITION
-from mastgrid.scratch import materialize, materialize_observed, new_folder
+from mastgrid.scratch import materialize_observed, new_folder
 from mastgrid.sources import files
-from mastgrid.sources.geojson import CLOSING, collection_opening, feature_of, parse_collections
+from mastgrid.sources.geojson import (
+    CLOSING,
+    collection_opening,
+    feature_of,
+    parse_collections,
+    read_in_pieces,
+    with_geometry_text,
+)
 from mastgrid.sources.tables import read_tables
 
 POINTS, SPEEDS = "towers_points", "speed_tiles"
@@ -50,7 +57,7 @@ def publish_region_maps(
     with files.replacing(spark, folder, always_draft=True) as draft:
         _write_files(wanted, _with_path(_features(regions, tiles, towers, layers)), draft)
         faulty = F.count_if(F.expr("NOT coalesce(sound, false)"))
-        report, faults = materialize_observed(wanted.join(_read_back(spark, draft), "path", "left"), faulty)
+        report, faults = materialize_observed(wanted.join(_read_back(wanted, draft), "path", "left"), faulty)
         if faults:
             raise ValueError(f"{faults} files in {draft} are unreadable or have a feature without geometry")
         entries = report.select(F.to_json(F.struct("area_id", "layer", "path", "features")).alias("value"))
@@ -73,25 +80,26 @@ def _with_path(rows: DataFrame) -> DataFrame:
 
 def _features(regions: DataFrame, tiles: DataFrame, towers: DataFrame, layers: Sequence[str]) -> DataFrame:
     """``area_id``, ``layer`` and the text of each ``feature``."""
-    tables = {}
+    properties = {POINTS: ["radio"], SPEEDS: ["tile_id", "avg_d_kbps", "avg_u_kbps"]}
+    properties |= {layer: layer_columns(label) for layer, label in COUNT_LAYERS.items()}
+
+    def texts(rows: DataFrame, *names: str) -> DataFrame:
+        features = (feature_of(rows.select("geom", *properties[name])).alias(f"_{name}") for name in names)
+        stacked = ", ".join(f"'{name}', _{name}" for name in names)
+        wide = rows.select("area_id", *features)
+        return wide.selectExpr("area_id", f"stack({len(names)}, {stacked}) AS (layer, feature)")
+
+    parts = []
     if POINTS in layers:
         points = points_in_shapes(regions, towers.where(is_located()).select(*POSITION, "radio"))
-        tables[POINTS] = with_point_geometry(points), ["radio"]
+        parts.append(texts(with_point_geometry(points), POINTS))
     if layers != [POINTS]:
         shapes = shapes_in_boxes(shaped(tiles).select("tile_id", "geom", "avg_d_kbps", "avg_u_kbps"), regions)
         if labels := [label for layer, label in COUNT_LAYERS.items() if layer in layers]:
             technologies = [label for label in labels if label != ALL]
             shapes = tile_connectivity(shapes, towers, technologies, technologies, keep=["area_id"])
-        shapes = materialize(shapes)
-        tables[SPEEDS] = shapes, ["tile_id", "avg_d_kbps", "avg_u_kbps"]
-        tables |= {layer: (shapes, layer_columns(label)) for layer, label in COUNT_LAYERS.items()}
-
-    def texts(layer: str) -> DataFrame:
-        rows, properties = tables[layer]
-        feature = feature_of(rows.select("geom", *properties))
-        return rows.select("area_id", F.lit(layer).alias("layer"), feature.alias("feature"))
-
-    return reduce(DataFrame.union, map(texts, layers))
+        parts.append(texts(with_geometry_text(shapes), *(layer for layer in layers if layer != POINTS)))
+    return reduce(DataFrame.union, parts)
 
 
 def _write_files(wanted: DataFrame, features: DataFrame, folder: str) -> None:
@@ -112,8 +120,6 @@ def _write_files(wanted: DataFrame, features: DataFrame, folder: str) -> None:
     # A row without a feature for every path makes the files of empty layers too.
     rows = features.unionByName(wanted, allowMissingColumns=True).select("path", F.col("feature").cast("binary"))
     ordered = fan_out(rows, "path").sortWithinPartitions("path", "feature")
-    # The mark makes the folder, which must be there to be read back even if there is no region.
-    files.write_text(wanted.sparkSession, f"{folder}/_STARTED", "")
     ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
@@ -126,25 +132,27 @@ def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, byte
         yield from zip(runs.values.to_pylist(), texts.to_pylist())
 
 
-def _read_back(spark: SparkSession, folder: str) -> DataFrame:
+def _read_back(wanted: DataFrame, folder: str) -> DataFrame:
     """For each file's ``path`` whether it is ``sound``, and the totals of its features."""
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.geojson")
-    path = F.regexp_extract("path", r"[^/]+/(data/)?[^/]+\z", 0).alias("path")
-    collections = parse_collections(found.select(path, F.col("content").cast("string").alias("body")))
+    counts, distances = [*map(count_column, COUNT_LAYERS.values())], [*map(distance_column, BROADBAND)]
+    speeds = ["avg_d_kbps", "avg_download_kbps"]
+    measures = ", ".join(f"{name}: variant" for name in (*counts, *distances, *speeds))
+    members = f"geometry: struct<type: string>, properties: struct<{measures}>"
+    collections = parse_collections(read_in_pieces(wanted, folder), members)
     features = collections.select(
         "path", F.isnotnull("features").alias("readable"), F.explode_outer("features").alias("f")
     )
 
-    def first_of(*names: str) -> Column:
-        return F.coalesce(*(member("f.properties", name) for name in names))
+    def first_of(names: Sequence[str]) -> Column:
+        return F.coalesce(*(f"f.properties.{name}" for name in names))
 
-    drawable = F.isnull("f") | F.isnotnull(member("f.geometry", "type", "string"))
+    drawable = F.isnull("f") | F.isnotnull("f.geometry.type")
     return features.groupBy("path").agg(
         F.bool_and(F.col("readable") & drawable).alias("sound"),
         F.count("f").alias("features"),
-        F.sum(json_whole_number(first_of(*map(count_column, COUNT_LAYERS.values())))).alias("towers"),
-        F.avg(json_number(first_of(*map(distance_column, BROADBAND)))).alias("mean_meters"),
-        F.avg(json_number(first_of("avg_d_kbps", "avg_download_kbps"))).alias("mean_kbps"),
+        F.sum(json_whole_number(first_of(counts))).alias("towers"),
+        F.avg(json_number(first_of(distances))).alias("mean_meters"),
+        F.avg(json_number(first_of(speeds))).alias("mean_kbps"),
     )
 
 

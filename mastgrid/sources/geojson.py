@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,14 @@ INDEX_FILE = "_index.jsonl"
 
 # The crs member that says "longitude and latitude on WGS 84".
 _CRS = {"type": "name", "properties": {"name": "urn:ogc:def:crs:OGC:1.3:CRS84"}}
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 _FEATURE_START = '{"type":"Feature",'
 CLOSING = "]}"
 
+# A file is read back in pieces of about this size, cut where one feature's line ends and the next one's begins.
+PIECE_BYTES = 1 << 20
+_SEAM = b"},\n{"
+
 
 def geometry_of(layer: DataFrame) -> Column:
     """The layer's ``geom`` as a GeoJSON geometry, unless it is one. A point that is not finite gives null."""
@@ -57,13 +63,21 @@ def geometry_of(layer: DataFrame) -> Column:
     return F.when(present, F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
 
 
+def with_geometry_text(layer: DataFrame) -> DataFrame:
+    """Replace ``geom`` by its GeoJSON text, so that several features of one row need not each spell it."""
+    return layer.withColumn("geom", computed_once(F.to_json(geometry_of(layer), _KEEP_NULLS)))
+
+
 def feature_of(layer: DataFrame) -> Column:
     """A row as the text of a Feature. Every column but ``geom`` is a property, null ones included."""
     properties = F.struct(*(f"`{name}`" for name in layer.columns if name != "geom"))
+    if dict(layer.dtypes)["geom"] == "string":
+        start = F.lit(f'{_FEATURE_START}"geometry":'), F.coalesce("geom", F.lit("null")), F.lit(',"properties":')
+        return F.concat(*start, F.to_json(properties, _KEEP_NULLS), F.lit("}"))
     feature = F.struct(
         F.lit("Feature").alias("type"), geometry_of(layer).alias("geometry"), properties.alias("properties")
     )
-    return F.to_json(feature, {"ignoreNullFields": "false"})
+    return F.to_json(feature, _KEEP_NULLS)
 
 
 def collection_opening(name: str | None = None) -> str:
@@ -152,20 +166,55 @@ def read_layer_files(spark: SparkSession, folder: str, layer: str) -> DataFrame:
     return bodies.union(empty).select("file_id", F.lit(layer).alias("layer"), F.col("content").alias("body"))
 
 
-def parse_collections(layer_files: DataFrame) -> DataFrame:
+def read_in_pieces(paths: DataFrame, folder: str) -> DataFrame:
+    """The file at each ``path`` in a folder as rows of ``path`` and ``body``, for :func:`parse_collections`.
+
+    Tasks find and read the files, so the folder is never listed. A large file whose features end their lines with a
+    comma is cut into several collections, and is valid if all of them are. A missing file has no row.
+    """
+    uri, length = files.task_uri(paths.sparkSession, folder), PIECE_BYTES
+
+    @F.arrow_udf("bigint")
+    def size_of(names: pa.Array) -> pa.Array:
+        system, root = FileSystem.from_uri(uri)
+        found = system.get_file_info([f"{root}/{name}" for name in names.to_pylist()])
+        return pa.array([entry.size for entry in found], pa.int64())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            names, bodies, held = [], [], 0
+            for number, piece in enumerate(batch.to_pylist(), 1):
+                with system.open_input_file(f"{root}/{piece['path']}") as file:
+                    bodies.append(_piece(file, piece["start"], length))
+                names.append(piece["path"])
+                held += len(bodies[-1])
+                if held >= length or number == len(batch):
+                    yield pa.record_batch({"path": names, "body": bodies})
+                    names, bodies, held = [], [], 0
+
+    sized = paths.select("path", computed_once(size_of("path")).alias("bytes")).where(F.isnotnull("bytes"))
+    starts = sized.selectExpr("path", f"explode(sequence(0L, greatest(bytes - 1, 0L), {length}L)) AS start")
+    pieces = fan_out(starts, "path", "start").mapInArrow(read, "path string, body binary")
+    return pieces.withColumn("body", F.col("body").cast("string"))
+
+
+def parse_collections(layer_files: DataFrame, members: str | None = None) -> DataFrame:
     """Replace ``body`` by ``features``: an array of ``struct<geometry, properties>``, both variants.
 
     It is null unless the body is one valid JSON FeatureCollection whose ``features`` is a list of objects.
     A list that is null or absent counts as empty, and of repeated members the last counts. Each feature is parsed
-    into a variant of its own, so the size limit of a variant does not limit a file.
+    into a variant of its own, so the size limit of a variant does not limit a file. Given a schema of ``members``,
+    all the text is checked just the same, but only those members of a feature are built, and they must fit the schema.
     """
     accept_repeated_members(layer_files.sparkSession)
-    kind = "array<struct<geometry: variant, properties: variant>>"
+    kind = f"array<struct<{members or 'geometry: variant, properties: variant'}>>"
     others = [name for name in layer_files.columns if name != "body"]
 
     # The parser ignores what follows a value, so the body is followed by an end mark that only a whole one reaches.
     marked = F.expr("""concat('{"values":[', body, ',{"end_of_body":"', octet_length(body), '"}]}')""")
-    schema = "values array<struct<type: string, features: array<variant>, end_of_body: string>>, fault string"
+    feature = f"struct<{members}>" if members else "variant"
+    schema = f"values array<struct<type: string, features: array<{feature}>, end_of_body: string>>, fault string"
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
     is_collection = """
         parsed.fault IS NULL AND size(parsed.values) = 2 AND get(parsed.values, 0).type = 'FeatureCollection'
@@ -188,6 +237,22 @@ def layer_features(layer_files: DataFrame) -> DataFrame:
     return numbered.select(*others, (F.col("pos") + 1).alias("feature_no"), "col.*")
 
 
+def _piece(file: pa.NativeFile, start: int, length: int) -> bytes:
+    """As a collection, the text from the first seam in a range of bytes to the first seam after that range.
+
+    The first piece has the file's own opening, and the last its own closing.
+    """
+    opening, closing = collection_opening().encode(), CLOSING.encode()
+    file.seek(start)
+    text = file.read(min(length + len(_SEAM) - 1, file.size() - start))
+    if start and _SEAM not in text:
+        return opening + closing
+    while (end := text.find(_SEAM, length)) < 0 and (more := file.read(max(len(text) - length, 1 << 10))):
+        text += more
+    first = text.index(_SEAM) + len(_SEAM) - 1 if start else 0
+    return (opening if start else b"") + (text[first:] if end < 0 else text[first : end + 1] + closing)
+
+
 def _rounded(degrees: str) -> str:
     """SQL that rounds half away from zero, many times faster than ``round``, which goes through text."""
     scale = f"1e{COORDINATE_DECIMALS}"

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from mastgrid.jobs import region_maps
 from mastgrid.jobs.region_maps import POINTS, SPEEDS, publish_region_maps, region_map_publish
 from mastgrid.jobs.region_maps_sql import MAP_FILE_TOTALS
+from mastgrid.sources import geojson
+from mastgrid.sources.tables import small_table
 from tests.support import assert_matches_sql, box, table, wkt
 
 
@@ -44,3 +46,35 @@ def test_a_rerun_leaves_no_stale_layer_and_a_failed_one_leaves_the_last_map(spar
     with pytest.raises(ValueError, match="without geometry"):
         publish_region_maps(*inputs, [SPEEDS])
     assert published(tmp_path / "maps") == {"5/towers_points.geojson": []}
+
+
+def test_a_large_layer_is_checked_in_pieces_and_counted_whole(spark, tmp_path, monkeypatch):
+    sides = dict(zip(("lon_min", "lat_min", "lon_max", "lat_max"), map(Decimal, "0011")))
+    areas, tiles = table(spark, "harvest_areas", [{"area_id": 5, **sides}]), table(spark, "speed_tiles", [])
+    towers = spark.range(40_000).selectExpr("id / 40000D AS lat", "0.5D AS lon", "'LTE' AS radio")
+    longest = []
+
+    def measured(layer_files, *more):
+        longest.append(layer_files.agg(F.max(F.octet_length("body"))).first()[0])
+        return geojson.parse_collections(layer_files, *more)
+
+    monkeypatch.setattr(region_maps, "parse_collections", measured)
+    assert publish_region_maps(areas, tiles, towers, f"{tmp_path}/maps", [POINTS]).first().features == 40_000
+    assert max(longest) < (tmp_path / "maps/5/towers_points.geojson").stat().st_size / 3
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 150, 10_000])
+def test_damage_is_found_wherever_a_file_is_cut(spark, tmp_path, monkeypatch, piece_bytes):
+    feature = '{"type":"Feature","geometry":{"type":"Point","coordinates":[1,2]},"properties":{"towers_all":%d}}'
+    whole = geojson.collection_opening() + "\n" + ",\n".join(feature % n for n in range(5)) + "\n]}\n"
+    # Damaged on purpose.
+    damaged = ["", whole[1:], whole[:-3], whole + "x", whole[: whole.rindex(",\n")], whole.replace("\n]", ",\n]")]
+    damaged += [whole.replace("2}},", new) for new in ("2}}", "2}},,", "2},", "2}},\n{},", "2}},7,", "2}},null,")]
+    damaged += [whole.replace("[1,2]", "[1,,2]", 1), whole.replace("[\n", "[,\n")]
+    texts = {"whole": whole, **{f"damaged{number}": text for number, text in enumerate(damaged)}}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    monkeypatch.setattr(geojson, "PIECE_BYTES", piece_bytes)
+    wanted = small_table(spark, [(name,) for name in (*texts, "missing")], "path string")
+    sound = region_maps._read_back(wanted, str(tmp_path)).where("sound")
+    assert sound.select("path", "features", "towers").collect() == [("whole", 5, 10)]
