@@ -100,7 +100,9 @@ def import_wkb_table(warehouse: Warehouse, parquet_path: str, table: str, defaul
         stored = store_tiles(warehouse, shapes.observe(seen, readable), table)
     else:
         stored = warehouse.replace(table, ensure_geometry(encoded).observe(seen, readable))
-    log.info("Imported %s; %d of its %d geometries are unreadable", table, given - seen.get["readable"], given)
+    # Spark may drop the observation from a plan that has no rows.
+    unreadable = given - seen.get["readable"] if given else 0
+    log.info("Imported %s; %d of its %d geometries are unreadable", table, unreadable, given)
     return stored
 
 
