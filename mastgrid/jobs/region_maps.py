@@ -7,7 +7,7 @@ from itertools import groupby
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mastgrid.functions.geometry import rectangle
@@ -15,7 +15,7 @@ from mastgrid.functions.json_values import json_number, json_whole_number
 from mastgrid.functions.radio import BROADBAND, FIVE_G, LTE
 from mastgrid.functions.sphere import is_located
 from mastgrid.operators.containment import points_in_shapes, shapes_in_boxes
-from mastgrid.operators.skew import fan_out
+from mastgrid.operators.skew import fan_out, heavy_keys, is_heavy
 from mastgrid.operators.tiles import shaped
 from mastgrid.operators.towers import with_point_geometry
 from mastgrid.plans.connectivity import ALL, count_column, distance_column, layer_columns, tile_connectivity
@@ -55,7 +55,7 @@ def publish_region_maps(
     wanted = _with_path(regions.select("area_id").distinct().withColumn("layer", F.explode(F.lit(layers))))
 
     with files.replacing(spark, folder, always_draft=True) as draft:
-        _write_files(wanted, _with_path(_features(regions, tiles, towers, layers)), draft)
+        _write_files(_features(regions, tiles, towers, layers), draft)
         faulty = F.count_if(F.expr("NOT coalesce(sound, false)"))
         report, faults = materialize_observed(wanted.join(_read_back(wanted, draft), "path", "left"), faulty)
         if faults:
@@ -79,32 +79,62 @@ def _with_path(rows: DataFrame) -> DataFrame:
 
 
 def _features(regions: DataFrame, tiles: DataFrame, towers: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """``area_id``, ``layer`` and the text of each ``feature``."""
-    properties = {POINTS: ["radio"], SPEEDS: ["tile_id", "avg_d_kbps", "avg_u_kbps"]}
-    properties |= {layer: layer_columns(label) for layer, label in COUNT_LAYERS.items()}
-
-    def texts(rows: DataFrame, *names: str) -> DataFrame:
-        features = (feature_of(rows.select("geom", *properties[name])).alias(f"_{name}") for name in names)
-        stacked = ", ".join(f"'{name}', _{name}" for name in names)
-        wide = rows.select("area_id", *features)
-        return wide.selectExpr("area_id", f"stack({len(names)}, {stacked}) AS (layer, feature)")
+    """``path`` and the text of each ``feature``, with all rows of a path in one partition.
 
+    A tile is shuffled once, to its region's task, and spelled out there for every layer. The text of a large region
+    is built before the shuffle instead, so that the task of each of its files only sorts and streams it.
+    """
+    # A row without a feature for every region makes the files of empty layers too.
+    blanks = regions.select("area_id", F.lit(True).alias("blank"))
     parts = []
     if POINTS in layers:
         points = points_in_shapes(regions, towers.where(is_located()).select(*POSITION, "radio"))
-        parts.append(texts(with_point_geometry(points), POINTS))
-    if layers != [POINTS]:
-        shapes = shapes_in_boxes(shaped(tiles).select("tile_id", "geom", "avg_d_kbps", "avg_u_kbps"), regions)
-        if labels := [label for layer, label in COUNT_LAYERS.items() if layer in layers]:
-            technologies = [label for label in labels if label != ALL]
-            shapes = tile_connectivity(shapes, towers, technologies, technologies, keep=["area_id"])
-        parts.append(texts(with_geometry_text(shapes), *(layer for layer in layers if layer != POINTS)))
+        rows = with_point_geometry(points).unionByName(blanks, allowMissingColumns=True)
+        parts.append(fan_out(_texts(rows, [POINTS]), "path"))
+    if tile_layers := [layer for layer in layers if layer != POINTS]:
+        shapes, in_large_region = _region_tiles(regions, tiles, towers, tile_layers)
+        outlines = shapes.withColumn("geom", F.col("geom").dropFields("area", "centroid_x", "centroid_y"))
+        rows = outlines.unionByName(blanks, allowMissingColumns=True)
+        parts.append(_texts(with_geometry_text(fan_out(rows.where(~in_large_region), "area_id")), tile_layers))
+        parts.append(fan_out(_texts(with_geometry_text(rows.where(in_large_region)), tile_layers), "path"))
     return reduce(DataFrame.union, parts)
 
 
-def _write_files(wanted: DataFrame, features: DataFrame, folder: str) -> None:
+def _region_tiles(
+    regions: DataFrame, tiles: DataFrame, towers: DataFrame, layers: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """Each region's tiles with the properties of the layers, and a condition that holds for the large regions."""
+    shapes = shapes_in_boxes(shaped(tiles).select("tile_id", "geom", "avg_d_kbps", "avg_u_kbps"), regions)
+    sizes = heavy_keys(["area_id"])
+    if labels := [label for layer, label in COUNT_LAYERS.items() if layer in layers]:
+        technologies = [label for label in labels if label != ALL]
+        # tile_connectivity stores its tiles when it is called, and the regions are sized in that pass.
+        observation = Observation()
+        observed = shapes.observe(observation, sizes.alias("largest"))
+        shapes = tile_connectivity(observed, towers, technologies, technologies, keep=["area_id"])
+        largest = observation.get["largest"]
+    else:
+        shapes, largest = materialize_observed(shapes, sizes)
+    return shapes, is_heavy(["area_id"], largest)
+
+
+def _texts(rows: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """For each row and layer, the ``path`` of the file and the text of the ``feature``, null for a ``blank`` row."""
+    properties = {POINTS: ["radio"], SPEEDS: ["tile_id", "avg_d_kbps", "avg_u_kbps"]}
+    properties |= {layer: layer_columns(label) for layer, label in COUNT_LAYERS.items()}
+    features = (
+        F.when(F.isnull("blank"), feature_of(rows.select("geom", *properties[layer]))).alias(f"_{layer}")
+        for layer in layers
+    )
+    stacked = ", ".join(f"'{layer}', _{layer}" for layer in layers)
+    wide = rows.select("area_id", *features)
+    texts = wide.selectExpr("area_id", f"stack({len(layers)}, {stacked}) AS (layer, feature)")
+    return _with_path(texts).select("path", F.col("feature").cast("binary"))
+
+
+def _write_files(features: DataFrame, folder: str) -> None:
     """Stream each path's features into its file. A repeated task writes the same bytes to the same names."""
-    uri, opening = files.task_uri(wanted.sparkSession, folder), collection_opening().encode()
+    uri, opening = files.task_uri(features.sparkSession, folder), collection_opening().encode()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -117,9 +147,7 @@ def _write_files(wanted: DataFrame, features: DataFrame, folder: str) -> None:
                 file.write(f"\n{CLOSING}\n".encode())
         return iter(())
 
-    # A row without a feature for every path makes the files of empty layers too.
-    rows = features.unionByName(wanted, allowMissingColumns=True).select("path", F.col("feature").cast("binary"))
-    ordered = fan_out(rows, "path").sortWithinPartitions("path", "feature")
+    ordered = features.sortWithinPartitions("path", "feature")
     ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 

@@ -56,6 +56,11 @@ def heavy_keys(keys: Sequence[str]) -> Column:
     return F.expr(f"named_struct('rows', count(*), 'frequent', {frequent})")
 
 
+def is_heavy(keys: Sequence[str], heavy: Row) -> Column:
+    """Whether a row has one of those :func:`heavy_keys` that are too large to leave to one task. Never null."""
+    return F.xxhash64(*keys).isin([key for key, count in heavy.frequent if count > _HEAVY_ROWS])
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], heavy: Row, how: str = "inner") -> DataFrame:
     """An inner or left join that spreads the :func:`heavy_keys` of ``rows`` over many tasks.
 

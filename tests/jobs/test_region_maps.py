@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from mastgrid.jobs import region_maps
 from mastgrid.jobs.region_maps import POINTS, SPEEDS, publish_region_maps, region_map_publish
 from mastgrid.jobs.region_maps_sql import MAP_FILE_TOTALS
+from mastgrid.operators import skew
 from mastgrid.sources import geojson
 from mastgrid.sources.tables import small_table
-from tests.support import assert_matches_sql, box, table, wkt
+from tests.support import assert_matches_sql, box, recorded_stages, shuffles, table, wkt
 
 
 def published(folder):
@@ -19,6 +20,22 @@ def published(folder):
     return {entry["path"]: json.loads((folder / entry["path"]).read_text())["features"] for entry in index}
 
 
+def three_regions(spark):
+    """Areas, tiles and towers. Region 1 has 30 tiles, region 2 is listed twice and has 3 tiles, region 3 is empty."""
+    areas = [
+        {"area_id": area, "lon_min": Decimal(area), "lon_max": area + Decimal("0.5"), "lat_min": 0, "lat_max": 1}
+        for area in (1, 2, 2, 3)
+    ]
+    tiles = [{"tile_id": n, "tile": wkt(box(1.1, n / 100, 1.11, (n + 1) / 100)), "avg_d_kbps": n} for n in range(30)]
+    tiles += [{"tile_id": number, "tile": wkt(box(2.1, 0.1, 2.11, 0.11))} for number in (30, 30, None)]
+    towers = [{"lat": 0.105, "lon": lon, "radio": radio} for lon in (1.105, 2.105) for radio in ("LTE", "LTE", None)]
+    return (
+        table(spark, "harvest_areas", areas),
+        table(spark, "speed_tiles", [*tiles, {"tile_id": 31}]),
+        table(spark, "towers", [*towers, {}]),
+    )
+
+
 def test_every_region_has_five_files_that_hold_what_the_sql_says(spark, data, tmp_path):
     report = region_map_publish(spark, data, str(tmp_path))
     assert_matches_sql(report.drop("location"), data, MAP_FILE_TOTALS)
@@ -48,6 +65,30 @@ def test_a_rerun_leaves_no_stale_layer_and_a_failed_one_leaves_the_last_map(spar
     assert published(tmp_path / "maps") == {"5/towers_points.geojson": []}
 
 
+@pytest.mark.parametrize("layers", [[SPEEDS], [SPEEDS, *region_maps.COUNT_LAYERS]], ids=["one layer", "four layers"])
+def test_only_the_tiles_of_large_regions_are_shuffled_as_text(spark, tmp_path, monkeypatch, layers):
+    monkeypatch.setattr(skew, "_HEAVY_ROWS", 20)
+    with recorded_stages() as stages:
+        publish_region_maps(*three_regions(spark), f"{tmp_path}/maps", layers)
+    (writing,) = (frame for frames in stages.values() for frame in frames if frame.columns == ["path"])
+    moved = shuffles(writing)
+    # Each listing of a region adds one blank row.
+    assert [rows for columns, rows in moved if "feature" in columns] == [(30 + 1) * len(layers)]
+    assert [rows for columns, rows in moved if "blank" in columns] == [2 * 3 + 3]
+
+
+def test_repeated_and_null_rows_give_the_same_files_in_large_and_small_regions(spark, tmp_path, monkeypatch):
+    publish_region_maps(*three_regions(spark), f"{tmp_path}/small")
+    monkeypatch.setattr(skew, "_HEAVY_ROWS", 0)
+    publish_region_maps(*three_regions(spark), f"{tmp_path}/large")
+    maps = published(tmp_path / "small")
+    assert maps == published(tmp_path / "large")
+    assert [len(maps[f"{area}/towers_points.geojson"]) for area in (1, 2, 3)] == [3, 6, 0]
+    assert [len(maps[f"{area}/speed_tiles.geojson"]) for area in (1, 2, 3)] == [30, 6, 0]
+    properties = [tuple(feature["properties"].values()) for feature in maps["2/data/towers_per_tile.geojson"]]
+    assert properties == [(30, 3, None, None)] * 4 + [(None, 3, None, None)] * 2
+
+
 def test_a_large_layer_is_checked_in_pieces_and_counted_whole(spark, tmp_path, monkeypatch):
     sides = dict(zip(("lon_min", "lat_min", "lon_max", "lat_max"), map(Decimal, "0011")))
     areas, tiles = table(spark, "harvest_areas", [{"area_id": 5, **sides}]), table(spark, "speed_tiles", [])

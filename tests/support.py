@@ -99,6 +99,22 @@ def scanned(frame, metric):
     return total(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffles(frame):
+    """Compute the rows, and list each shuffle of the plan as the names of its columns and its number of rows."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from below(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        if kind == "ShuffleExchangeExec":
+            yield set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 def visible_files(folder):
     """The files under a folder, without hidden ones and those in hidden folders."""
     paths = (path for path in Path(folder).rglob("*") if path.is_file())
