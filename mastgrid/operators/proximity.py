tile_range_coverage: send less into the distance join

Symptom: Finding the towers that reach each tile shuffled 307 MB for 0.05 GB of input.
Evidence: 205 MB went into the distance join: five copies of each tile centre and over four of each tower, all carrying x, y and z.
Fix: The join leaves out its two finest grids, copies a tower only to the cubes its flat disc can meet, and screens pairs by latitude and longitude, so rows carry just the cube key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 766 -> 616 s, shuffle 3.68 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 3002 -> 1993 s, shuffle 22.81 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 369 -> 638 MB; with hot keys, at 1 GB of input CPU 780 -> 705 s, shuffle 3.68 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -1,18 +1,24 @@
 """The distance join: all pairs of places that are at most a given number of metres apart."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastgrid.functions.sphere import earth_centred, meters_between
+from mastgrid.functions.sphere import EARTH_RADIUS_M, earth_centred, meters_between
 from mastgrid.operators.skew import heavy_keys, salted_join
 from mastgrid.scratch import materialize_observed
 
 _AXES = ("x", "y", "z")
+_ROUNDING_M = 0.001
 
 # Cubes of at least this side have indexes that fit the 18 bits that a key gives each axis.
 _MIN_SIDE_M = 100.0
 _SIDE_PER_RADIUS = 3
-_SMALLEST_VARYING_SIDE_M = 1_000.0
+
+# Each grid costs a copy of every point, and each cube border a copy of the sites near it. Turning a pair down is far
+# cheaper than shuffling a row, and a cube of this side still has room for only some hundreds of speed tiles.
+_SMALLEST_VARYING_SIDE_M = 9_000.0
 _GRID_STEP = 3
 
 
@@ -42,37 +48,50 @@ def within_reach(sites: DataFrame, points: DataFrame, reach: str, longest_reach:
 
 
 def _join_on_cubes(sites: DataFrame, points: DataFrame, radius: Column, sides: list[float]) -> DataFrame:
-    """Put each point in one cube per grid and each site in the cubes, eight at most, that its ball meets."""
+    """Put each point in one cube per grid and each site in the cubes, eight at most, that its disc can meet.
+
+    Only the cube's key is added to the rows that are shuffled.
+    """
     side = F.get(F.lit([float(side) for side in sides]), "_grid")
     finest_fit = [F.when(radius * 2 <= length, grid) for grid, length in enumerate(sides[:-1])]
-    balls = sites.withColumns(
-        {
-            "_radius": radius,
-            # A chord is shorter than its arc, and the extra millimetre covers rounding.
-            "_chord": radius + 0.001,
-            "_grid": F.coalesce(*finest_fit, F.lit(len(sides) - 1)),
-            **{f"_site_{axis}": value for axis, value in zip(_AXES, earth_centred("site_lat", "site_lon"))},
-        }
-    ).withColumn("_side", side)
-    for axis in _AXES:
-        span = f"sequence(floor((_site_{axis} - _chord) / _side), floor((_site_{axis} + _chord) / _side))"
-        balls = balls.withColumn(f"_cube_{axis}", F.explode(F.expr(span)))
-    balls = balls.withColumn("_cube", _cube_key(*(f"_cube_{axis}" for axis in _AXES)))
+    discs = sites.withColumn("_grid", F.coalesce(*finest_fit, F.lit(len(sides) - 1))).withColumn("_side", side)
+    for axis, centre in zip(_AXES, earth_centred("site_lat", "site_lon")):
+        discs = discs.withColumn(f"_cube_{axis}", F.explode(_cubes_along(centre, radius)))
+    discs = discs.select(*sites.columns, _cube_key(*(f"_cube_{axis}" for axis in _AXES)).alias("_cube"))
 
     placed = (
         points.withColumns({f"_{axis}": value for axis, value in zip(_AXES, earth_centred())})
         .withColumn("_grid", F.explode(F.lit(list(range(len(sides))))))
         .withColumn("_side", side)
-        .withColumn("_cube", _cube_key(*(f"floor(_{axis} / _side)" for axis in _AXES)))
+        .select(*points.columns, _cube_key(*(f"floor(_{axis} / _side)" for axis in _AXES)).alias("_cube"))
     )
-    placed, crowded_cubes = materialize_observed(placed.drop("_grid", "_side"), heavy_keys(["_cube"]))
+    placed, crowded_cubes = materialize_observed(placed, heavy_keys(["_cube"]))
     # Both sides are larger than Spark estimates; the hint keeps it from broadcasting either.
-    pairs = salted_join(placed, balls.hint("merge"), ["_cube"], crowded_cubes)
-    squared_chord = " + ".join(f"(_{axis} - _site_{axis}) * (_{axis} - _site_{axis})" for axis in _AXES)
+    pairs = salted_join(placed, discs.hint("merge"), ["_cube"], crowded_cubes)
     meters = meters_between("lat", "lon", "site_lat", "site_lon")
-    close = pairs.where(F.expr(f"{squared_chord} <= _chord * _chord") & (meters <= F.col("_radius")))
+    close = pairs.where(_may_be_within(radius) & (meters <= radius))
     return close.select(*points.columns, *sites.columns, meters.alias("meters"))
 
 
+def _cubes_along(centre: Column, radius: Column) -> Column:
+    """The indexes along one axis of the cubes that a disc on the ground can meet.
+
+    A disc is nearly flat: along an axis it spans its radius times its tilt, and what the Earth's curve adds.
+    """
+    tilt = F.sqrt(1 - F.pow(centre / EARTH_RADIUS_M, 2))
+    extent = F.least(radius, radius * tilt + radius * radius / (2 * EARTH_RADIUS_M)) + _ROUNDING_M
+    return F.sequence(F.floor((centre - extent) / F.col("_side")), F.floor((centre + extent) / F.col("_side")))
+
+
+def _may_be_within(radius: Column) -> Column:
+    """A cheap test in degrees that spares most distant pairs the exact one. Latitudes beyond a pole always pass."""
+    degrees = (radius + _ROUNDING_M) * math.degrees(1 / EARTH_RADIUS_M)
+    lat_gap, lon_gap = F.expr("abs(lat - site_lat)"), F.expr("greatest(180 - abs(180 - abs(lon - site_lon)), 0)")
+    # Nowhere within the radius are the meridians closer together than at its poleward end.
+    narrowing = F.cos(F.radians(F.abs("site_lat") + degrees))
+    in_box = (lat_gap <= degrees) & (lon_gap * narrowing <= degrees)
+    return in_box | F.expr("abs(lat) > 90 OR abs(site_lat) > 90")
+
+
 def _cube_key(x: str, y: str, z: str) -> Column:
     return F.expr(f"shiftleft(bigint(_grid), 54) + shiftleft({x}, 36) + shiftleft({y}, 18) + {z}")

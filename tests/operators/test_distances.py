@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from mastgrid.operators.box_tree import BoxTree
 from mastgrid.operators.nearest import BROADCAST_LIMIT, with_nearest_distance, with_nearest_sites
 from mastgrid.operators.proximity import within_distance, within_reach
+from mastgrid.plans.reach import count_covering_towers
 from mastgrid.sources.tables import small_table
-from tests.support import assert_same_rows, meters, physical_plan
+from tests.support import assert_same_rows, box, meters, physical_plan, shuffles, table, wkt
 
 TOWNS = [(13.1, -59.6), (-16.8, 180), (89.99, 0), (0, 0), (-45, 100)]
 
@@ -130,3 +131,37 @@ def test_each_site_reaches_its_own_distance_also_beyond_the_expected_longest(spa
     frame = small_table(spark, sites, "site_lat double, site_lon double, reach int")
     found = within_reach(frame, places(spark, points), "reach", 35_000).drop("meters")
     assert_same_rows(found, [(*p, *s) for p in points for s in sites if meters(p, s[:2]) <= s[2]])
+
+
+def test_the_distance_join_shuffles_few_copies_and_adds_only_its_key(spark):
+    rng = random.Random(7)
+    spots = [(rng.uniform(-80, 80), rng.uniform(-180, 180)) for _ in range(300)]
+    sites = small_table(spark, [(*spot, 1_000) for spot in spots], "site_lat double, site_lon double, reach int")
+    points, discs = shuffles(within_reach(sites, places(spark, spots), "reach", 35_000))
+    assert points == ({"lat", "lon", "_cube"}, 3 * len(spots))
+    assert discs[0] == {*sites.columns, "_cube"} and discs[1] < 2 * len(spots)
+
+
+def test_points_at_the_rim_of_a_disc_are_found_anywhere_on_earth(spark):
+    rng = random.Random(8)
+    towns = [*TOWNS, (-90, 0), (0, 90), *((rng.uniform(-89, 89), rng.uniform(-180, 180)) for _ in range(40))]
+    sites, points = [], []
+    for town in rng.choices(towns, k=600):
+        pair = scatter(rng, [town], 2, rng.choice([0.02, 0.2, 2]))
+        site, point = ((max(lat, -90.0), lon) for lat, lon in pair)
+        sites.append((*site, meters(site, point) + 0.0001))
+        points.append(point)
+    frame = small_table(spark, sites, "site_lat double, site_lon double, reach double")
+    found = within_reach(frame, places(spark, points), "reach", 35_000).drop("meters")
+    assert_same_rows(found, [(*p, *s) for p in points for s in sites if meters(p, s[:2]) <= s[2]])
+
+
+def test_coverage_counts_repeats_skips_null_networks_and_wraps_centroids_that_are_out_of_range(spark):
+    # The first four centroids are one place on Earth.
+    centres = [(1, 10, 20), (1, 10, 20), (5, 10, 380), (2, 170, 200), (3, 11, 20)]
+    tiles = [{"tile_id": n, "tile": wkt(box(lon - 1, lat - 1, lon + 1, lat + 1))} for n, lat, lon in centres]
+    tower = {"lat": 10.001, "lon": 20.0, "mcc": 1, "mnc": 1, "radio": "LTE", "range_m": 500}
+    changes = [{}, {}, {"mnc": None}, {"mnc": 2, "radio": "NR"}, {"range_m": None}, {"lat": None}, {"radio": None}]
+    towers = table(spark, "towers", (tower | change for change in changes))
+    covered = count_covering_towers(table(spark, "speed_tiles", [*tiles, {"tile_id": 4}]), towers)
+    assert_same_rows(covered, [*((number, 3, 1, 2) for number in (1, 1, 5, 2)), (3, 0, 0, 0)])
